@@ -27,10 +27,10 @@ MIN_TUKEY_P_VALUE = 1e-4
 _COUNTS_PER_DRAW = 1 << 22
 
 
-def anova(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def anova(scores: DataFrame, by: Sequence[str], min_p_value: float = MIN_P_VALUE) -> DataFrame:
     """One-way ANOVA between the classifiers: ``(*by, metric, df1, df2, f, p_value, eta2)``."""
     tested = _variance_parts(scores, by).withColumn("f", F.expr("if(df1 > 0 AND ssw > 0, (ssb / df1) / (ssw / df2), NULL)"))
-    p_value = _at_least(f_tail(F.col("f"), F.col("df1"), F.col("df2")), MIN_P_VALUE, F.col("f"))
+    p_value = _at_least(f_tail(F.col("f"), F.col("df1"), F.col("df2")), min_p_value, F.col("f"))
     return tested.select(*by, "metric", "df1", "df2", "f", p_value, F.expr("try_divide(ssb, ssb + ssw) AS eta2"))
 
 

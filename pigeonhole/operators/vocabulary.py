@@ -73,7 +73,10 @@ def estimate_frequent_words(texts: DataFrame, min_share: float = 0.001, error: f
     sketches = _occurrences(texts).withColumn("merge_no", merge_no).groupBy("merge_no").agg(
         F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.count("*").alias("n_words")
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n_words) AS n_words")
+    # Combining no sketches at all is an error. Under a constant key, a task without input does nothing.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n_words").alias("n_words")
+    )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (term, n)", "n_words")
     return top.where(F.col("n") >= F.col("n_words") * (min_share - error))
 

@@ -133,7 +133,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = _result_lines(spark, data_dir).where("fold IS NOT NULL")
     scores = _store_with_quarantine(metrics.summarize(accepted_predictions(lines), FOLD), lines, folder, "fold_scores")
     anova, pairs = concurrently(
-        lambda: write_table(significance.anova(scores, RUN), f"{folder}/anova"),
+        lambda: write_table(significance.anova(scores, RUN, significance.MIN_TUKEY_P_VALUE), f"{folder}/anova"),
         lambda: write_table(significance.tukey(scores, RUN), f"{folder}/pairwise"),
         spark=spark,
     )
