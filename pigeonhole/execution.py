@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.sources.storage import materialize
+from pigeonhole.sources.storage import materialize, readers_of
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_ROWS_RANKED_IN_ONE_TASK = 1_000_000
@@ -28,10 +28,16 @@ def concurrently(*actions: Callable[[], Any], spark: SparkSession) -> list[Any]:
         return [future.result() for future in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few partitions out to all cores ahead of costly per-row work. Large scans stay put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if their files would leave most cores idle.
+
+    A table of many files, as any large one is, stays where it is.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) <= cores / 2 and sum(readers_of(spark, file) for file in files) <= cores / 2:
+        return rows.repartition(cores)
+    return rows
 
 
 @contextmanager
@@ -76,15 +82,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def _payload_bytes(table: DataFrame) -> int:
-    """Roughly the memory that a table of numbers, strings and arrays of numbers takes."""
+    """Roughly the memory that a table of numbers and strings takes."""
     sizes = [str(8 + 8 * len(table.columns))]
     sizes += [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    sizes += [f"8 * coalesce(array_size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array")]
     return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows of a stored table from 0 by a total order.
+    """Number rows that are cheap to compute from 0, by a total order.
 
     Many rows are cut into ranges that are numbered separately and shifted by the rows before them.
     """

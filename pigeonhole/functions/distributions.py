@@ -127,7 +127,7 @@ def _studentized_range_tail(q: np.ndarray, groups: np.ndarray, dof: np.ndarray)
     """Average the normal range's tail over the distribution of the estimated standard deviation."""
     nodes, node_weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
     high = np.minimum(1 + 8 / np.sqrt(dof), _WIDEST_RANGE / np.maximum(q, _TINY))
-    low = np.clip(1 - 6 / np.sqrt(dof), 0, high / 2)
+    low = np.clip(1 - 6 / np.sqrt(dof), 0, high)
     deviation = low + (high - low) * (nodes[:, None] + 1) / 2
     log_scale = math.log(2) + dof / 2 * np.log(dof / 2) - _log_gamma(dof / 2)
     integrand = np.exp(log_scale + (dof - 1) * np.log(deviation) - dof * deviation**2 / 2)

@@ -6,6 +6,8 @@ Features that aren't listed are 0, and listed ones may be.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 18
+MAX_DENSE_CELLS = 1 << 22
+_WORK_PER_CHUNK = 1 << 17
 
 
 def entries(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -47,8 +51,75 @@ class SparseRows:
 
     def where(self, mask: np.ndarray) -> SparseRows:
         """The same rows with only the entries that the mask picks."""
-        return SparseRows(self.n_rows, self.row[mask], self.column[mask], self.value[mask])
+        picks = np.flatnonzero(mask)
+        return SparseRows(self.n_rows, self.row[picks], self.column[picks], self.value[picks])
 
     def offsets(self) -> np.ndarray:
         """Where each row's entries start, followed by the number of entries."""
         return np.searchsorted(self.row, np.arange(self.n_rows + 1))
+
+    def chunks(self, work_per_row: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """Runs of whole rows that are little enough work to stay in the CPU cache, and their entries."""
+        bounds = [*np.flatnonzero(np.diff(np.cumsum(work_per_row) // _WORK_PER_CHUNK, prepend=-1)), self.n_rows]
+        offsets = self.offsets()
+        return ((slice(first, end), slice(offsets[first], offsets[end])) for first, end in itertools.pairwise(bounds))
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix in compressed rows: the entries of row ``keys[i]`` lie from ``starts[i]`` up to ``starts[i + 1]``."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    width: int
+    column: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def alike(cls, key: np.ndarray, column: np.ndarray, width: int, values: Sequence[np.ndarray]) -> list[SparseMatrix]:
+        """One matrix for each array of values, all sharing the places of their entries."""
+        order = np.argsort(key)
+        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        places = (key[order[starts]], np.append(starts, len(key)), width, column[order].astype(np.int32))
+        return [cls(*places, value[order]) for value in values]
+
+    def products(self, rows: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
+        """Rows times this matrix, a few rows at a time, with -inf wherever no two entries meet.
+
+        The rows' columns are this matrix's keys, and every row must have an entry. Nothing is
+        yielded if no entries meet at all.
+        """
+        keys, key_of_entry = np.unique(rows.column, return_inverse=True)
+        starts = self.starts[self.keys.searchsorted(keys, "left")]
+        lengths = self.starts[self.keys.searchsorted(keys, "right")] - starts
+        if not lengths.any():
+            return iter(())
+        if len(keys) * self.width <= MAX_DENSE_CELLS:
+            return self._dense_products(rows, key_of_entry, starts, lengths)
+        return self._sparse_products(rows, starts[key_of_entry], lengths[key_of_entry])
+
+    def _dense_products(
+        self, rows: SparseRows, key_of_entry: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Spell out the matrix rows that are needed. With few columns, that is several times faster."""
+        places = spans(starts, lengths)
+        cells = np.repeat(np.arange(len(starts)), lengths), self.column[places]
+        dense, is_entry = np.zeros((len(starts), self.width)), np.zeros((len(starts), self.width), bool)
+        dense[cells], is_entry[cells] = self.value[places], True
+        entry_bits, offsets = np.packbits(is_entry, axis=1), rows.offsets()
+        for some, part in rows.chunks(np.diff(offsets) * self.width):
+            firsts = offsets[some] - part.start
+            sums = np.add.reduceat(dense[key_of_entry[part]] * rows.value[part, None], firsts)
+            met = np.unpackbits(np.bitwise_or.reduceat(entry_bits[key_of_entry[part]], firsts), 1, self.width)
+            yield some, np.where(met, sums, -np.inf)
+
+    def _sparse_products(
+        self, rows: SparseRows, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        for some, part in rows.chunks(np.bincount(rows.row, lengths, rows.n_rows) + self.width):
+            places = spans(starts[part], lengths[part])
+            cells = np.repeat((rows.row[part] - some.start) * self.width, lengths[part]) + self.column[places]
+            sums = np.full((some.stop - some.start) * self.width, -np.inf)
+            sums[cells] = 0
+            sums += np.bincount(cells, np.repeat(rows.value[part], lengths[part]) * self.value[places], len(sums))
+            yield some, sums.reshape(-1, self.width)

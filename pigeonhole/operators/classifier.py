@@ -44,7 +44,8 @@ class Trainer:
 
     def only(self, fits: Sequence[int]) -> Trainer:
         """The same preparation, seen for some of its fits."""
-        return replace(self, training=self.training.only(fits), selection=self.selection.where(F.col("held_out").isin(*fits)))
+        selection = self.selection.where(F.col("held_out").isin(*fits))
+        return replace(self, training=self.training.only(fits), selection=selection)
 
     def fit(
         self,

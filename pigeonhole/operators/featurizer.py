@@ -19,7 +19,6 @@ from pigeonhole.execution import lookup, number_rows
 from pigeonhole.functions.sparse import NUM_FEATURES
 from pigeonhole.functions.text import tokens
 from pigeonhole.sources.model_store import SavedModel, load_model, save_model
-from pigeonhole.sources.storage import materialize
 
 MIN_DOC_FREQ = 2
 _KIND = "featurizer"
@@ -61,9 +60,13 @@ def idf(doc_freq: Column, n_documents: Column | int, min_doc_freq: int = MIN_DOC
     return F.when(doc_freq >= min_doc_freq, F.log((n_documents + 1) / (doc_freq + 1))).otherwise(0.0)
 
 
-def index_labels(documents: DataFrame) -> DataFrame:
-    """``(category, label, n_rows)``, numbered from 0 by descending size and then in code point order."""
-    sizes = materialize(documents.groupBy("category").agg(F.count("*").alias("n_rows")))
+def category_sizes(documents: DataFrame) -> DataFrame:
+    """``(category, n_rows)``."""
+    return documents.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("n_rows"))
+
+
+def number_categories(sizes: DataFrame) -> DataFrame:
+    """``(category, label, n_rows)``, with labels from 0 by descending size and then in code point order."""
     numbered = number_rows(sizes, [F.desc("n_rows"), F.asc("category")], "label")
     return numbered.select("category", F.col("label").cast("double"), "n_rows")
 
@@ -81,10 +84,10 @@ class Featurizer:
     @classmethod
     def fit(cls, counted: DataFrame, path: str, min_doc_freq: int = MIN_DOC_FREQ) -> Featurizer:
         """Learn from stored ``count_terms`` rows with a ``category``, and save in place of an earlier fit."""
-        n_documents = counted.count()
+        n_documents = counted.agg(F.count("*")).scalar()
         weights = document_frequencies(counted).withColumn("idf", idf(F.col("doc_freq"), n_documents, min_doc_freq))
-        settings = {"n_documents": n_documents, "min_doc_freq": min_doc_freq}
-        return cls(save_model(path, _KIND, settings, {"labels": index_labels(counted), "weights": weights}))
+        tables = {"labels": number_categories(category_sizes(counted)), "weights": weights}
+        return cls(save_model(path, _KIND, {"min_doc_freq": min_doc_freq}, tables))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Featurizer:
@@ -118,8 +121,7 @@ class Featurizer:
 
     def unknown_categories(self, documents: DataFrame) -> DataFrame:
         """``(category, n_rows)`` of the categories that didn't occur when this featurizer was fitted."""
-        sizes = documents.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("n_rows"))
-        return sizes.join(self.labels, "category", "left_anti")
+        return category_sizes(documents).join(self.labels, "category", "left_anti")
 
     @cached_property
     def _idf_vector(self) -> DenseVector:

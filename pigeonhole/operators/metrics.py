@@ -95,7 +95,8 @@ def ranked_confusions(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion cells with their ``share`` of the label, and the mistakes ranked by size."""
     is_hit = F.col("label") == F.col("prediction")
     mistakes_first = Window.partitionBy(*by).orderBy(is_hit, F.desc("n"), "label", "prediction")
-    ranked = confusion_cells(predictions, by).withColumn("error_rank", F.when(~is_hit, F.row_number().over(mistakes_first)))
+    error_rank = F.when(~is_hit, F.row_number().over(mistakes_first))
+    ranked = confusion_cells(predictions, by).withColumn("error_rank", error_rank)
     share = F.col("n") / F.sum("n").over(Window.partitionBy(*by, "label"))
     return ranked.select(*by, "label", "prediction", "n", share.alias("share"), "error_rank")
 
@@ -103,7 +104,8 @@ def ranked_confusions(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def label_names(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The distinct ``(*by, label, category)``, flagged ``ambiguous`` where the two aren't one to one."""
     named = predictions.where("category IS NOT NULL AND label IS NOT NULL AND NOT isnan(label)")
-    names_of_label, labels_of_name = (F.count("*").over(Window.partitionBy(*by, side)) for side in ("label", "category"))
+    names_of_label = F.count("*").over(Window.partitionBy(*by, "label"))
+    labels_of_name = F.count("*").over(Window.partitionBy(*by, "category"))
     pairs = named.select(*by, "label", "category").distinct()
     return pairs.withColumn("ambiguous", (names_of_label > 1) | (labels_of_name > 1))
 

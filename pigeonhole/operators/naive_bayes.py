@@ -21,7 +21,7 @@ from pigeonhole.operators.configs import NaiveBayes
 from pigeonhole.operators.scaling import CONSTANT_VALUE
 from pigeonhole.operators.scoring import Scorer
 from pigeonhole.operators.selection import KeptFeatures, collect_selection
-from pigeonhole.operators.training_set import TrainingSet
+from pigeonhole.operators.training_set import TrainingSet, stack_fits
 
 # A fit's evidence keys: first the features by rank, then the constant features taken together,
 # then for each configuration its floor and its prior.
@@ -38,21 +38,19 @@ def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[NaiveBaye
     """
     # A selection has a fixed number of rows per fit.
     varying = F.broadcast(selection.where("high > low").select("held_out", "feature", "rank", "low", "high"))
-    scaled = training.value_counts().join(varying, ["held_out", "feature"])
-    scaled = scaled.withColumn("mass", F.expr("n * ((weight - low) / (high - low))"))
+    cells = stack_fits(training.cell_counts, training.fits, ["feature", "weight", "label"], ["n"]).where("n > 0")
+    scaled = cells.join(varying, ["held_out", "feature"]).selectExpr("*", "n * ((weight - low) / (high - low)) AS mass")
     masses = scaled.groupBy("held_out", "label", "rank").agg(F.sum("mass").alias("mass"))
 
     def up_to_each_count(value: str, name: str) -> Column:
         sums = ", ".join(f"sum(if(rank <= {config.num_features}, {value}, 0))" for config in configs)
         return F.expr(f"array({sums}) AS {name}")
 
-    sizes = training.class_sizes()
-    per_fit = sizes.groupBy("held_out").agg(F.sum("n_rows").alias("n"), F.count("*").alias("n_labels"))
     constants = selection.groupBy("held_out").agg(up_to_each_count("int(high = low)", "n_constant"))
     totals = scaled.groupBy("held_out", "label").agg(up_to_each_count("mass", "total_mass"))
     classes = (
-        sizes.join(totals, ["held_out", "label"], "left")
-        .join(F.broadcast(per_fit), "held_out")
+        training.with_totals(training.class_sizes())
+        .join(totals, ["held_out", "label"], "left")
         .join(F.broadcast(constants), "held_out")
         .select("*", _each_config(configs))
         .selectExpr(
@@ -60,7 +58,7 @@ def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[NaiveBaye
             "config_no",
             "label",
             "n_rows",
-            "ln((n_rows + smoothing) / (n + smoothing * n_labels)) AS log_prior",
+            "ln((n_rows + smoothing) / (total_rows + smoothing * total_labels)) AS log_prior",
             f"""ln(smoothing / (coalesce(total_mass[config_no], 0)
                 + n_constant[config_no] * n_rows * {CONSTANT_VALUE}D + smoothing * num_features)) AS log_floor""",
         )
@@ -79,7 +77,12 @@ def parameters(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes]) -
     cells = ranks.join(F.broadcast(tables["selection"]), ["held_out", "rank"])
     mass = f"if(high = low, n_rows * {CONSTANT_VALUE}D, coalesce(mass, 0))"
     return cells.join(tables["masses"], ["held_out", "label", "rank"], "left").selectExpr(
-        "held_out", "config_no", "label", "feature", "log_prior", f"log_floor + log1p({mass} / smoothing) AS log_likelihood"
+        "held_out",
+        "config_no",
+        "label",
+        "feature",
+        "log_prior",
+        f"log_floor + log1p({mass} / smoothing) AS log_likelihood",
     )
 
 
@@ -87,14 +90,15 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], fits:
     """Score a label by its log prior plus each scaled value times its log likelihood."""
     smoothings = sorted({config.smoothing for config in configs})
 
-    def weights(rows: DataFrame, key: str, weight: str) -> DataFrame:
-        channels = ", ".join(weight.format(smoothing=f"{smoothing!r}D") for smoothing in smoothings)
-        return rows.selectExpr(f"(held_out + 1) * {_KEYS_PER_FIT} + {key} AS key", "label", f"array({channels}) AS weights")
+    def weights(rows: DataFrame, key: str | int, weight: str) -> DataFrame:
+        channels = [f"{weight.format(smoothing=f'{a}D')} AS weight_{no}" for no, a in enumerate(smoothings)]
+        return rows.selectExpr(f"(held_out + 1) * {_KEYS_PER_FIT} + {key} AS key", "label", *channels)
 
     classes = tables["classes"]
+    constants = classes.where("config_no = 0").withColumn("mass", F.col("n_rows") * CONSTANT_VALUE)
     table = (
         weights(tables["masses"], "rank - 1", "log1p(mass / {smoothing})")
-        .union(weights(classes.where("config_no = 0"), f"{_CONSTANTS_KEY}", f"log1p(n_rows * {CONSTANT_VALUE}D / {{smoothing}})"))
+        .union(weights(constants, _CONSTANTS_KEY, "log1p(mass / {smoothing})"))
         .union(weights(classes, f"{_FLOOR_KEY} + 2 * config_no", "log_floor"))
         .union(weights(classes, f"{_PRIOR_KEY} + 2 * config_no", "log_prior"))
     )
@@ -128,5 +132,5 @@ def _evidence(rows: SparseRows, kept: KeptFeatures, counts: Sequence[int], first
 
 
 def _each_config(configs: Sequence[NaiveBayes]) -> Column:
-    rows = ", ".join(f"{no}, {config.smoothing!r}D, {config.num_features}" for no, config in enumerate(configs))
+    rows = ", ".join(f"{no}, {config.smoothing}D, {config.num_features}" for no, config in enumerate(configs))
     return F.expr(f"stack({len(configs)}, {rows}) AS (config_no, smoothing, num_features)")

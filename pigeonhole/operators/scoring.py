@@ -14,18 +14,20 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pigeonhole.execution import lookup, share
-from pigeonhole.functions.sparse import SparseRows, spans
-from pigeonhole.sources.storage import materialize
+from pigeonhole.execution import share
+from pigeonhole.functions.sparse import SparseMatrix, SparseRows
 
 # Scores this close to the highest tie with it, and the lowest label among them wins.
 TIE_TOLERANCE = 1e-9
-MAX_BROADCAST_WEIGHTS = 24_000_000
-_PRODUCTS_PER_STEP = 1 << 20
+MAX_BROADCAST_MODEL_BYTES = 384 << 20
+MODEL_BYTES_PER_BLOCK = 128 << 20
+ROWS_PER_BLOCK = 200_000
+_ROWS_PER_BATCH = 10_000
 _INPUTS = ["held_out", "indices", "weights"]
 
 # Given one fit and rows to predict with it, yields their evidence under each configuration in turn.
@@ -34,7 +36,7 @@ Encoder = Callable[[int, SparseRows], Iterator[SparseRows]]
 
 @dataclass(frozen=True)
 class Scorer:
-    """``weights`` has rows ``(key, label, weights)``, and configuration ``i`` uses ``weights[channels[i]]``."""
+    """``weights`` has ``key``, ``label`` and a column per channel. Configuration ``i`` uses ``channels[i]``."""
 
     weights: DataFrame
     channels: Sequence[int]
@@ -44,27 +46,29 @@ class Scorer:
         """Replace ``held_out`` and the vector by ``config_no``, ``prediction`` and its ``softmax`` share.
 
         Weights that are few enough are broadcast, and the rows are then scored where they lie.
-        Otherwise the evidence is joined to the weights, for which ``row_id`` must identify a row.
+        Otherwise they are multiplied block by block, for which ``row_id`` must identify a row.
         """
-        keep = rows.drop(*_INPUTS).schema
-        rows = rows.select(*keep.names, *_INPUTS)
-        return self._predict_in_place(rows, keep) if self._matrix else self._predict_by_join(rows)
+        if self._model_bytes <= MAX_BROADCAST_MODEL_BYTES:
+            return self._predict_in_place(rows)
+        return self._predict_by_blocks(rows)
 
     @cached_property
-    def _matrix(self) -> Broadcast | None:
-        width = max(self.channels) + 1
-        if self.weights.count() * width > MAX_BROADCAST_WEIGHTS:
-            return None
-        columns = [F.col("weights")[channel].alias(f"w{channel}") for channel in range(width)]
-        table = self.weights.select("key", "label", *columns).toArrow()
-        return share(self.weights.sparkSession, _WeightMatrix.of(table))
+    def _model_bytes(self) -> int:
+        return self.weights.count() * 8 * len(self.weights.columns)
 
-    def _predict_in_place(self, rows: DataFrame, keep: StructType) -> DataFrame:
-        matrix, channels, encode = self._matrix, self.channels, self.encode
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return share(self.weights.sparkSession, _matrices(self.weights.toArrow()))
+
+    def _predict_in_place(self, rows: DataFrame) -> DataFrame:
+        shared, channels, encode = self._shared, self.channels, self.encode
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            labels, matrices = shared.value
             for kept, config_no, evidence in _encoded(batches, encode):
-                prediction, softmax = matrix.value.best_labels(evidence, channels[config_no])
+                prediction, softmax = np.full((2, evidence.n_rows), np.nan)
+                for some, scores in matrices[channels[config_no]].products(evidence):
+                    prediction[some], softmax[some] = _winners(scores, labels)
                 yield pa.record_batch(
                     {
                         **dict(zip(kept.schema.names, kept.columns)),
@@ -74,41 +78,63 @@ class Scorer:
                     }
                 )
 
-        return rows.mapInArrow(score, _extended(keep, "config_no int, prediction double, softmax double"))
-
-    def _predict_by_join(self, rows: DataFrame) -> DataFrame:
-        encode = self.encode
-
-        def list_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for kept, config_no, evidence in _encoded(batches, encode):
-                yield pa.record_batch(
-                    {
-                        "row_id": kept["row_id"].take(evidence.row),
-                        "config_no": np.full(len(evidence.row), config_no, np.int32),
-                        "key": evidence.column.astype(np.int64),
-                        "value": evidence.value,
-                    }
-                )
-
-        schema = _extended(rows.select("row_id").schema, "config_no int, key bigint, value double")
-        evidence = materialize(rows.select("row_id", *_INPUTS).mapInArrow(list_evidence, schema))
-        weight = F.get("weights", F.get(F.lit(list(self.channels)), "config_no"))
-        case = ["row_id", "config_no"]
-        scores = lookup(evidence, self.weights, ["key"]).groupBy(*case, "label").agg(
-            F.sum(F.col("value") * weight).alias("score")
+        schema = _extended(rows.drop(*_INPUTS), "config_no int, prediction double, softmax double")
+        return rows.mapInArrow(score, schema)
+
+    def _predict_by_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each task scores one block of rows for one block of labels, and names the labels that could win."""
+        channels, encode = self.channels, self.encode
+
+        def nominate(some_rows: pa.Table, some_weights: pa.Table) -> pa.Table:
+            labels, matrices = _matrices(some_weights.drop_columns(block))
+            found = []
+            for kept, config_no, evidence in _encoded(some_rows.to_batches(_ROWS_PER_BATCH), encode):
+                for some, scores in matrices[channels[config_no]].products(evidence):
+                    row, column, mass = _nominees(scores)
+                    ids, numbers = kept["row_id"][some].take(row), np.full(len(row), config_no, np.int32)
+                    columns = [ids, numbers, labels[column], scores[row, column], mass]
+                    found.append(pa.record_batch(columns, arrow_schema))
+            return pa.Table.from_batches(found, arrow_schema)
+
+        block, case = ["row_block", "label_block"], ["row_id", "config_no"]
+        schema = _extended(rows.select("row_id"), "config_no int, label double, score double, mass double")
+        arrow_schema = to_arrow_schema(schema)
+        row_blocks, label_blocks = rows.count() // ROWS_PER_BLOCK + 1, self._model_bytes // MODEL_BYTES_PER_BLOCK + 1
+        dealt_rows = rows.select("row_id", *_INPUTS).withColumns(
+            {"row_block": _one_of(row_blocks, "row_id"), "label_block": _each_of(label_blocks)}
+        )
+        dealt_weights = self.weights.withColumns(
+            {"row_block": _each_of(row_blocks), "label_block": _one_of(label_blocks, "label")}
         )
-        behind = F.max("score").over(Window.partitionBy(*case)) - F.col("score")
-        best = scores.withColumn("behind", behind).groupBy(*case).agg(
+        left, right = (side.repartition(row_blocks * label_blocks, *block) for side in (dealt_rows, dealt_weights))
+        nominees = left.groupBy(block).cogroup(right.groupBy(block)).applyInArrow(nominate, schema)
+        compared = nominees.withColumn("behind", F.max("score").over(Window.partitionBy(*case)) - F.col("score"))
+        best = compared.groupBy(*case).agg(
             F.min(F.when(F.col("behind") <= TIE_TOLERANCE, F.struct("label", "behind"))).alias("best"),
-            F.expr("sum(exp(-behind)) AS total"),
+            F.expr("sum(mass * exp(-behind)) AS total"),
         )
         chosen = best.selectExpr(*case, "best.label AS prediction", "exp(-best.behind) / total AS softmax")
-        cases = rows.drop(*_INPUTS).withColumn("config_no", F.explode(F.lit(list(range(len(self.channels))))))
+        cases = rows.drop(*_INPUTS).withColumn("config_no", _each_of(len(channels)))
         return cases.join(chosen, case, "left").select(*cases.columns, "prediction", "softmax")
 
 
-def _extended(schema: StructType, columns: str) -> StructType:
-    return StructType([*schema, *StructType.fromDDL(columns)])
+def _one_of(count: int, key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(count))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _matrices(weights: pa.Table) -> tuple[np.ndarray, list[SparseMatrix]]:
+    """The labels in ascending order, and for each channel the matrix of keys by labels."""
+    key, label, *channels = (column.to_numpy() for column in weights.columns)
+    labels = np.unique(label)
+    return labels, SparseMatrix.alike(key, labels.searchsorted(label), len(labels), channels)
+
+
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tuple[pa.RecordBatch, int, SparseRows]]:
@@ -121,49 +147,22 @@ def _encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tup
                 yield part.drop_columns(_INPUTS), config_no, evidence
 
 
-@dataclass(frozen=True)
-class _WeightMatrix:
-    """The weights in compressed rows: those of ``keys[i]`` lie from ``starts[i]`` up to ``starts[i + 1]``."""
-
-    keys: np.ndarray
-    starts: np.ndarray
-    labels: np.ndarray
-    label_places: np.ndarray
-    weights: list[np.ndarray]
-
-    @classmethod
-    def of(cls, table: pa.Table) -> _WeightMatrix:
-        order = np.argsort(table["key"].to_numpy())
-        key, label, *weights = (column.to_numpy()[order] for column in table.columns)
-        starts = np.flatnonzero(np.diff(key, prepend=-1))
-        labels = np.unique(label)
-        return cls(key[starts], np.append(starts, len(key)), labels, np.searchsorted(labels, label).astype("i4"), weights)
-
-    def best_labels(self, evidence: SparseRows, channel: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's best label and its softmax share, or NaN where no label competes."""
-        prediction, softmax = np.full((2, evidence.n_rows), np.nan)
-        if not len(self.labels):
-            return prediction, softmax
-        starts = self.starts[np.searchsorted(self.keys, evidence.column, "left")]
-        lengths = self.starts[np.searchsorted(self.keys, evidence.column, "right")] - starts
-        offsets, n_labels = evidence.offsets(), len(self.labels)
-        work = np.bincount(evidence.row, lengths, evidence.n_rows) + n_labels
-        firsts = np.flatnonzero(np.diff(np.cumsum(work) // _PRODUCTS_PER_STEP, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], evidence.n_rows]):
-            part = slice(offsets[first], offsets[end])
-            places = spans(starts[part], lengths[part])
-            cells = np.repeat((evidence.row[part] - first) * n_labels, lengths[part]) + self.label_places[places]
-            products = np.repeat(evidence.value[part], lengths[part]) * self.weights[channel][places]
-            scores = np.full((end - first) * n_labels, -np.inf)
-            scores[cells] = 0
-            scores += np.bincount(cells, products, len(scores))
-            prediction[first:end], softmax[first:end] = self._winners(scores.reshape(-1, n_labels))
-        return prediction, softmax
-
-    def _winners(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        with np.errstate(invalid="ignore"):
-            behind = scores.max(axis=1, keepdims=True) - scores
-        winner = np.argmax(behind <= TIE_TOLERANCE, axis=1)
-        shares = np.exp(-behind)
-        softmax = shares[np.arange(len(scores)), winner] / shares.sum(axis=1)
-        return np.where(np.isnan(softmax), np.nan, self.labels[winner]), softmax
+def _winners(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's best label and its softmax share, or NaN where no label competes."""
+    with np.errstate(invalid="ignore"):
+        behind = scores.max(axis=1, keepdims=True) - scores
+    winner = np.argmax(behind <= TIE_TOLERANCE, axis=1)
+    shares = np.exp(-behind)
+    softmax = shares[np.arange(len(scores)), winner] / shares.sum(axis=1)
+    return np.where(np.isnan(softmax), np.nan, labels[winner]), softmax
+
+
+def _nominees(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and column of each score that ties with its row's best and beats all lower labels.
+
+    The third array carries each row's sum of exp(score - best), once, at the best score.
+    """
+    best = scores.max(axis=1, keepdims=True)
+    before = np.insert(np.maximum.accumulate(scores, axis=1)[:, :-1], 0, -np.inf, axis=1)
+    row, column = np.nonzero((scores >= best - TIE_TOLERANCE) & (scores > before))
+    return row, column, np.exp(scores[row] - best[row]).sum(axis=1) * (scores == best)[row, column]

@@ -18,43 +18,47 @@ from pyspark.sql import functions as F
 from pigeonhole.execution import lookup
 from pigeonhole.functions.distributions import chi_square_log_tail
 from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
-from pigeonhole.operators.training_set import TrainingSet
+from pigeonhole.operators.training_set import TrainingSet, per_fit, stack_fits
 from pigeonhole.sources.storage import materialize
 
 
-def chi_square_tests(training: TrainingSet) -> DataFrame:
-    """Test each feature that is non-zero somewhere in a fit for independence from the label.
+def chi_square_tests(training: TrainingSet, include_first: int = 0) -> DataFrame:
+    """Test features for independence from the label, in every fit.
 
+    Tested are the features that are non-zero in some row, and those numbered below ``include_first``.
     Returns ``(held_out, feature, statistic, dof, log_p)`` and what the same aggregation shows of
     the feature's values: the smallest (``low``), the smallest above zero (``least``), the largest
     (``high``) and how many different ones there are (``n_values``).
     """
+    fits = training.fits
     # Weight 0 marks the counts over all of a feature's weights, from which its zeros follow.
-    cells = training.value_counts().unionByName(training.presence_counts().withColumn("weight", F.lit(0.0)))
+    presence = training.cell_counts.groupBy("feature", "label").agg(*per_fit(fits, n="sum(@n)"))
+    cells = training.cell_counts.unionByName(presence.withColumn("weight", F.lit(0.0)))
     per_value = (
-        lookup(cells, training.class_sizes(), ["held_out", "label"])
-        .groupBy("held_out", "feature", "weight")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(n / n_rows * n) AS squares"))
+        lookup(cells, training.label_counts, ["label"])
+        .groupBy("feature", "weight")
+        .agg(*per_fit(fits, n="sum(@n)", squares="sum(@n / greatest(@n_rows, 1) * @n)"))
     )
-    per_feature = per_value.groupBy("held_out", "feature").agg(
-        F.expr("sum(n) FILTER (WHERE weight = 0) AS n_present"),
-        F.expr("sum(squares) FILTER (WHERE weight = 0) AS present_squares"),
-        F.expr("sum(squares / n) FILTER (WHERE weight > 0) AS ratios"),
-        F.expr("count_if(weight > 0) AS n_weights"),
-        F.expr("min(weight) FILTER (WHERE weight > 0) AS least"),
-        F.expr("max(weight) AS high"),
-    )
-    totals = training.class_sizes().groupBy("held_out").agg(F.sum("n_rows").alias("n"), F.count("*").alias("n_labels"))
-    # Pearson's statistic is n * (sum(observed^2 / (value total * label total)) - 1). The row of zeros
-    # adds 1 + (present_squares - n_present) / (n - n_present) to that sum.
-    tested = per_feature.join(F.broadcast(totals), "held_out").selectExpr(
+    unused = training.spark.range(0, include_first, 1, 1).selectExpr("int(id) AS feature")
+    sums = {
+        "n_present": "sum(if(weight = 0, @n, 0))",
+        "present_squares": "sum(if(weight = 0, @squares, 0))",
+        "ratios": "sum(if(weight > 0, @squares / greatest(@n, 1), 0))",
+        "n_weights": "count_if(weight * @n > 0)",
+        "least": "coalesce(min(if(weight * @n > 0, weight, NULL)), 0)",
+        "high": "max(if(@n > 0, weight, 0))",
+    }
+    per_feature = per_value.unionByName(unused, allowMissingColumns=True).groupBy("feature").agg(*per_fit(fits, **sums))
+    # Pearson's statistic is total_rows * (sum(observed^2 / (value total * label total)) - 1). The
+    # non-zero values add `ratios` to that sum, and the zeros, if there are any, 1 + `of_zeros`.
+    of_zeros = "coalesce(try_divide(present_squares - n_present, total_rows - n_present), -1)"
+    tested = training.with_totals(stack_fits(per_feature, fits, ["feature"], list(sums))).selectExpr(
         "held_out",
         "feature",
-        "n_weights + int(n_present < n) AS n_values",
-        "(n_values - 1) * (n_labels - 1) AS dof",
-        """if(dof = 0, 0, n * greatest(0, ratios + coalesce(try_divide(present_squares - n_present, n - n_present), -1)))
-            AS statistic""",
-        "if(n_present < n, 0, least) AS low",
+        "n_weights + int(n_present < total_rows) AS n_values",
+        "if(n_values < 2, 0, (n_values - 1) * (total_labels - 1)) AS dof",
+        f"if(dof = 0, 0, total_rows * greatest(0, ratios + {of_zeros})) AS statistic",
+        "if(n_present < total_rows, 0, least) AS low",
         "least",
         "high",
     )
@@ -70,20 +74,11 @@ def select_features(training: TrainingSet, count: int) -> DataFrame:
     """
     if not 1 <= count <= NUM_FEATURES:
         raise ValueError(f"Between 1 and {NUM_FEATURES} features can be selected, not {count}.")
-    tests = chi_square_tests(training).withColumn("merit", F.expr("if(dof > 0, bigint(rint(log_p * 1e6)), NULL)"))
     # Any place that testable features leave open goes to one of the first `count` numbers.
-    reserves = training.spark.range(0, count, 1, 1).select(
-        F.explode(F.lit(training.fits)).alias("held_out"), F.col("id").cast("int").alias("feature")
-    )
-    ranges = ["low", "least", "high", "n_values"]
-    candidates = (
-        tests.unionByName(reserves, allowMissingColumns=True)
-        .groupBy("held_out", "feature")
-        .agg(*(F.max(name).alias(name) for name in ["merit", *ranges]))
-        .fillna(0, ranges)
-    )
-    rank = F.row_number().over(Window.partitionBy("held_out").orderBy(F.asc_nulls_last("merit"), "feature"))
-    ranked = candidates.select("held_out", "feature", rank.alias("rank"), *ranges)
+    tests = chi_square_tests(training, include_first=count)
+    merit = F.expr("if(dof > 0, bigint(rint(log_p * 1e6)), NULL)")
+    rank = F.row_number().over(Window.partitionBy("held_out").orderBy(merit.asc_nulls_last(), "feature"))
+    ranked = tests.select("held_out", "feature", rank.alias("rank"), "low", "least", "high", "n_values")
     return materialize(ranked.where(F.col("rank") <= count))
 
 
@@ -101,6 +96,11 @@ class KeptFeatures:
     least: np.ndarray
     high: np.ndarray
 
+    @property
+    def n_varying(self) -> int:
+        """How many of the features aren't constant. Given two labels or more, these rank first."""
+        return np.count_nonzero(self.high > self.low)
+
     def places(self, features: np.ndarray) -> np.ndarray:
         """Each feature's place in rank order, from 0, or -1 if it isn't kept."""
         place_of = np.full(NUM_FEATURES, -1, np.int32)

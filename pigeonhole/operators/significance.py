@@ -29,7 +29,8 @@ _COUNTS_PER_DRAW = 1 << 22
 
 def anova(scores: DataFrame, by: Sequence[str], min_p_value: float = MIN_P_VALUE) -> DataFrame:
     """One-way ANOVA between the classifiers: ``(*by, metric, df1, df2, f, p_value, eta2)``."""
-    tested = _variance_parts(scores, by).withColumn("f", F.expr("if(df1 > 0 AND ssw > 0, (ssb / df1) / (ssw / df2), NULL)"))
+    f = F.expr("if(df1 > 0 AND ssw > 0, (ssb / df1) / (ssw / df2), NULL)")
+    tested = _variance_parts(scores, by).withColumn("f", f)
     p_value = _at_least(f_tail(F.col("f"), F.col("df1"), F.col("df2")), min_p_value, F.col("f"))
     return tested.select(*by, "metric", "df1", "df2", "f", p_value, F.expr("try_divide(ssb, ssb + ssw) AS eta2"))
 
@@ -77,6 +78,18 @@ def paired_t_tests(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return moments.withColumn("t", t).drop("squares").select("*", _at_least(tail, MIN_P_VALUE, F.col("t")))
 
 
+def mcnemar(agreement: DataFrame, by: Sequence[str]) -> DataFrame:
+    """McNemar's exact two-sided test on the rows of ``metrics.agreement``.
+
+    It compares case by case, so unlike the tests on fold scores it needs neither several folds nor
+    normally distributed scores. The binomial tail is taken from the F distribution, which equals it.
+    """
+    fewer, more = F.least("only_a_right", "only_b_right"), F.greatest("only_a_right", "only_b_right")
+    tail = f_tail(F.when(more > fewer, more / (fewer + 1)), 2 * (fewer + 1), 2 * more)
+    p_value = _at_least(F.least(2 * tail, F.lit(1.0)), MIN_P_VALUE, more)
+    return agreement.select(*by, "a", "b", "only_a_right", "only_b_right", p_value)
+
+
 def bootstrap_macro_f1(
     predictions: DataFrame, by: Sequence[str], resamples: int = 1000, level: float = 0.95, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -2,16 +2,17 @@
 
 A *fit* is named by the fold it holds out, in the column ``held_out``; ``ALL_ROWS`` holds out none.
 Chi-square tests, feature ranges and Naive Bayes all follow from how often each feature takes each
-value under each label. One pass over the vectors takes these counts for every fit side by side,
-so ten folds cost one scan and not ten.
+value under each label. One pass over the vectors takes these counts for every fit side by side, in
+a column each, so ten folds cost one scan and shuffle no more rows than one fold does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import concurrently
@@ -23,12 +24,37 @@ from pigeonhole.sources.tables import require_columns
 ALL_ROWS = -1
 
 
+def per_fit(fits: Sequence[int], **expressions: str) -> list[Column]:
+    """Each SQL expression once for every fit, where ``@name`` stands for that fit's column of the name."""
+    return [_for_fit(f"{expression} AS @{name}", fit) for name, expression in expressions.items() for fit in fits]
+
+
+def stack_fits(rows: DataFrame, fits: Sequence[int], keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Turn columns made by ``per_fit`` into one row ``(*keep, held_out, *names)`` for every fit."""
+    values = ", ".join(", ".join([str(fit), *(_column(name, fit) for name in names)]) for fit in fits)
+    return rows.selectExpr(*keep, f"stack({len(fits)}, {values}) AS (held_out, {', '.join(names)})")
+
+
+def _for_fit(expression: str, fit: int) -> Column:
+    return F.expr(re.sub(r"@(\w+)", lambda match: _column(match[1], fit), expression))
+
+
+def _column(name: str, fit: int) -> str:
+    return f"{name}_of_all" if fit == ALL_ROWS else f"{name}_without_{fit}"
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """The rows of several fits, each fit's number of rows, and the stored counts with one column per fit."""
+    """The rows of several fits, with each fit's number of rows and of labels.
+
+    The stored ``label_counts`` have a column ``n_rows`` per fit for each ``label``. The stored
+    ``cell_counts`` have a column ``n`` per fit for each ``feature``, non-zero ``weight`` and ``label``.
+    """
 
     rows: DataFrame
-    sizes: dict[int, int]
+    fits: list[int]
+    n_rows: dict[int, int]
+    n_labels: dict[int, int]
     label_counts: DataFrame
     cell_counts: DataFrame
 
@@ -37,50 +63,37 @@ class TrainingSet:
         """Count sound vectors. They need a non-null ``fold`` only if a fit holds one out."""
         require_columns(rows, VECTOR_SCHEMA, "the training rows")
         fits = list(fits)
-        counts = [F.expr(f"count_if({learns_from(fit)}) AS {_column(fit)}") for fit in fits]
-        cells = entries(rows, "label", *({"fold"} & {*rows.columns})).groupBy("feature", "weight", "label")
-        label_counts, cell_counts = concurrently(
-            lambda: materialize(rows.groupBy("label").agg(*counts)),
-            lambda: materialize(cells.agg(*counts)),
-            spark=rows.sparkSession,
-        )
-        totals = label_counts.agg(*(F.sum(_column(fit)) for fit in fits)).first()
-        return cls(rows, {fit: total or 0 for fit, total in zip(fits, totals)}, label_counts, cell_counts)
+        rows = rows.withColumn("fold", F.lit(0)) if fits == [ALL_ROWS] else rows
+
+        def counts(name: str) -> list[Column]:
+            conditions = {fit: "true" if fit == ALL_ROWS else f"fold != {fit}" for fit in fits}
+            return [_for_fit(f"count_if({condition}) AS @{name}", fit) for fit, condition in conditions.items()]
+
+        def count_labels() -> tuple[dict[int, int], dict[int, int], DataFrame]:
+            stored = materialize(rows.groupBy("label").agg(*counts("n_rows")))
+            totals = stored.agg(*per_fit(fits, n="coalesce(sum(@n_rows), 0)", labels="count_if(@n_rows > 0)")).first()
+            return dict(zip(fits, totals)), dict(zip(fits, totals[len(fits) :])), stored
+
+        cells = entries(rows, "label", "fold").groupBy("feature", "weight", "label").agg(*counts("n"))
+        labels, cell_counts = concurrently(count_labels, lambda: materialize(cells), spark=rows.sparkSession)
+        return cls(rows, fits, *labels, cell_counts)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    @property
-    def fits(self) -> list[int]:
-        return list(self.sizes)
-
     def only(self, fits: Iterable[int]) -> TrainingSet:
         """The same counts, seen for some of the fits."""
-        return replace(self, sizes={fit: self.sizes[fit] for fit in fits})
+        return replace(self, fits=list(fits))
 
     def class_sizes(self) -> DataFrame:
-        """``(held_out, label, n_rows)`` for the labels that occur in each fit."""
-        return self._per_fit(self.label_counts, "label").withColumnRenamed("n", "n_rows")
-
-    def value_counts(self) -> DataFrame:
-        """``(held_out, feature, weight, label, n)``: the rows in which a feature has a given non-zero weight."""
-        return self._per_fit(self.cell_counts, "feature", "weight", "label")
-
-    def presence_counts(self) -> DataFrame:
-        """``(held_out, feature, label, n)``: the rows in which a feature has any non-zero weight."""
-        sums = [F.sum(_column(fit)).alias(_column(fit)) for fit in self.fits]
-        return self._per_fit(self.cell_counts.groupBy("feature", "label").agg(*sums), "feature", "label")
-
-    def _per_fit(self, counts: DataFrame, *keys: str) -> DataFrame:
-        columns = ", ".join(f"{fit}, {_column(fit)}" for fit in self.fits)
-        return counts.selectExpr(f"stack({len(self.fits)}, {columns}) AS (held_out, n)", *keys).where("n > 0")
-
+        """``(label, held_out, n_rows)`` for the labels that occur in each fit."""
+        return stack_fits(self.label_counts, self.fits, ["label"], ["n_rows"]).where("n_rows > 0")
 
-def learns_from(fit: int) -> str:
-    """The SQL condition for the rows that a fit learns from."""
-    return "true" if fit == ALL_ROWS else f"fold != {fit}"
+    def with_totals(self, rows: DataFrame) -> DataFrame:
+        """Add the ``total_rows`` and ``total_labels`` of each row's fit."""
 
+        def of_fit(totals: dict[int, int]) -> str:
+            return f"map({', '.join(f'{fit}, {total}L' for fit, total in totals.items())})[held_out]"
 
-def _column(fit: int) -> str:
-    return "n_all" if fit == ALL_ROWS else f"n_without_{fit}"
+        return rows.selectExpr("*", f"{of_fit(self.n_rows)} AS total_rows", f"{of_fit(self.n_labels)} AS total_labels")

@@ -7,7 +7,8 @@ level grows all trees of all configurations and folds from the non-zero entries
 - ``specs`` lists the trees that a set of configurations needs, and the random draws of each;
 - ``histograms`` is a level's map side, which counts labels per node, feature and value;
 - ``splits`` is its reduce side, which finds each node's best split in the shuffled counts;
-- ``growth`` runs the levels and returns the nodes as a table;
+- ``growth`` runs the levels, and ``routes`` sends rows down the trees as far as they have grown;
+- ``census`` turns the finished trees into a table of nodes;
 - ``forest`` predicts with that table and reports on it.
 
 Nothing depends on row order or partitioning, so a retried task or another cluster gives the same trees.

@@ -1,0 +1,92 @@
+"""A last pass of the rows through the finished trees, to count each node's labels and centre its threshold."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pigeonhole.execution import share
+from pigeonhole.operators.training_set import ALL_ROWS
+from pigeonhole.operators.trees.histograms import Setup, sort_and_group
+from pigeonhole.operators.trees.routes import Routes
+
+_NODE = ["tree", "node_id", "depth", "feature", "gain"]
+_FINDINGS = {"label": pa.float64(), "n": pa.int64(), "below": pa.float64(), "above": pa.float64()}
+_CENSUS_SCHEMA = """
+    tree bigint, node_id bigint, depth bigint, feature bigint, gain double,
+    label double, n bigint, below double, above double"""
+
+
+def describe_nodes(rows: DataFrame, setup: Broadcast, routes: Routes, nodes: pd.DataFrame) -> DataFrame:
+    """One row per node.
+
+    The columns are ``tree``, ``node_id`` (the root is 1, and node i has the children 2i and 2i + 1),
+    ``depth``, then ``feature``, ``threshold`` and ``gain``, which are null in leaves, and ``n_rows``,
+    ``prediction`` and the rows per label as ``classes``. Fold models serve only to predict, so they
+    have these last three only in the nodes where a prediction can end.
+
+    Thresholds are unscaled weights: min-max scaling keeps the order of values and so changes no split.
+    """
+    trees = setup.value.trees
+    ends = {(tree_id, depth) for tree_id, tree in enumerate(trees) for depth in tree.depths}
+    of_all_rows = np.array([tree.held_out == ALL_ROWS for tree in trees])[nodes["tree"]]
+    is_counted = of_all_rows | (routes.feature < 0) | pd.MultiIndex.from_frame(nodes[["tree", "depth"]]).isin(ends)
+    shared = share(rows.sparkSession, (routes, pa.record_batch(dict(nodes[_NODE])), is_counted))
+    census = rows.mapInArrow(lambda batches: _census(batches, setup.value, *shared.value), _CENSUS_SCHEMA)
+    gap = [F.max("below").alias("below"), F.min("above").alias("above")]
+    per_label = census.groupBy(*_NODE, "label").agg(F.sum("n").alias("n"), *gap)
+    per_node = per_label.groupBy(*_NODE).agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sort_array(collect_list(if(n > 0, struct(label, n), NULL))) AS classes"),
+        *gap,
+    )
+    # Between two neighbouring doubles the midpoint may be the upper one, which must go right.
+    threshold = "if(below / 2 + above / 2 < above, below / 2 + above / 2, below)"
+    return per_node.selectExpr(
+        "int(tree) AS tree",
+        "int(node_id) AS node_id",
+        "int(depth) AS depth",
+        "int(nullif(feature, -1)) AS feature",
+        f"{threshold} AS threshold",
+        "if(feature < 0, NULL, gain) AS gain",
+        "n_rows",
+        "get(classes.label, int(array_position(classes.n, array_max(classes.n))) - 1) AS prediction",
+        "classes",
+    )
+
+
+def _census(
+    batches: Iterator[pa.RecordBatch], setup: Setup, routes: Routes, nodes: pa.RecordBatch, is_counted: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows per node and label, and per split the largest weight going left and the smallest going right."""
+
+    def findings(node: np.ndarray, **found: np.ndarray) -> pa.RecordBatch:
+        batch = nodes.take(node)
+        for name, kind in _FINDINGS.items():
+            batch = batch.append_column(name, pa.array(found[name]) if name in found else pa.nulls(len(node), kind))
+        return batch
+
+    below, above = np.zeros(len(nodes)), np.full(len(nodes), np.inf)
+    for samples in setup.samples(batches, range(len(setup.trees))):
+        row, tree = np.nonzero(samples.times.T)
+        times, labels = samples.times[tree, row], samples.label[row]
+        visits = []
+        for step in routes.walk(samples.levels, row, samples.tree_ids[tree]):
+            node, weight = step.node[step.holder], samples.weights.value[step.entry]
+            np.maximum.at(below, node[~step.goes_right], weight[~step.goes_right])
+            np.minimum.at(above, node[step.goes_right], weight[step.goes_right])
+            counted = np.flatnonzero(is_counted[step.node])
+            visits.append(np.array([step.walk[counted], step.node[counted]], np.int32))
+        if visits:
+            walk, node = np.concatenate(visits, axis=1)
+            order, starts = sort_and_group(node, labels[walk])
+            first = order[starts]
+            yield findings(node[first], label=labels[walk[first]], n=np.add.reduceat(times[walk[order]], starts))
+    split = np.flatnonzero((below > 0) | np.isfinite(above))
+    yield findings(split, below=below[split], above=above[split])

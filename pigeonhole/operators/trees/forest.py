@@ -34,7 +34,7 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[DecisionTree], fit
     """Score a label by its share of the rows in each leaf reached, summed over the trees."""
     nodes = tables["nodes"]
     ends = nodes.where(F.isnull("feature") | F.col("depth").isin({config.max_depth for config in configs}))
-    votes = ends.selectExpr(_NODE_KEY, "inline(classes)", "n_rows").selectExpr("key", "label", "array(n / n_rows) AS weights")
+    votes = ends.selectExpr(_NODE_KEY, "inline(classes)", "n_rows").selectExpr("key", "label", "n / n_rows AS share")
     forest = share(nodes.sparkSession, _Forest.of(nodes, configs, trees_for(configs, fits)))
     return Scorer(votes, [0] * len(configs), lambda held_out, rows: forest.value.leaves(held_out, rows))
 
@@ -45,7 +45,8 @@ def feature_importances(nodes: DataFrame) -> DataFrame:
     per_tree = splits.groupBy("tree", "feature").agg(F.expr("sum(gain * n_rows) AS reduction"))
     shares = per_tree.withColumn("share", F.col("reduction") / F.sum("reduction").over(Window.partitionBy("tree")))
     summed = shares.groupBy("feature").agg(F.sum("share").alias("shares"))
-    return summed.select("feature", (F.col("shares") / splits.agg(F.count_distinct("tree")).scalar()).alias("importance"))
+    n_trees = splits.agg(F.count_distinct("tree")).scalar()
+    return summed.select("feature", (F.col("shares") / n_trees).alias("importance"))
 
 
 def portable_nodes(nodes: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ class _Forest:
     @classmethod
     def of(cls, nodes: DataFrame, configs: Sequence[DecisionTree], trees: Sequence[TreeSpec]) -> _Forest:
         """Collect the splits. Growing has already checked that they are few enough to broadcast."""
-        splits = nodes.selectExpr(_NODE_KEY, "coalesce(feature, -1)", "coalesce(threshold, 0D)").toArrow().sort_by("key")
+        columns = nodes.selectExpr(_NODE_KEY, "coalesce(feature, -1)", "coalesce(threshold, 0D)")
+        splits = columns.toArrow().sort_by("key")
         stand_in = (len(trees) * _KEYS_PER_TREE, -1, 0.0)
         keys, feature, bound = (np.append(column.to_numpy(), last) for column, last in zip(splits.columns, stand_in))
         root_keys = np.arange(len(trees)) * _KEYS_PER_TREE + 1
@@ -96,11 +98,12 @@ class _Forest:
         ids = [tree_id for tree_id, tree in enumerate(self.trees) if tree.held_out == held_out]
         start = np.tile(self.roots[ids], rows.n_rows)
         ends = {config.max_depth: start.copy() for config in self.configs}
-        for depth, step in enumerate(self.routes.walk(rows, np.arange(rows.n_rows).repeat(len(ids)), start)):
+        for step in self.routes.walk(rows, np.arange(rows.n_rows).repeat(len(ids)), start):
             for max_depth, end in ends.items():
-                if depth <= max_depth:
+                if step.depth <= max_depth:
                     end[step.walk] = step.node
         for config in self.configs:
             first, count = [self.trees[tree_id].rule for tree_id in ids].index(SplitRule.of(config)), tree_count(config)
             reached = ends[config.max_depth].reshape(rows.n_rows, -1)[:, first : first + count].ravel()
-            yield SparseRows(rows.n_rows, np.arange(rows.n_rows).repeat(count), self.keys[reached], np.ones(len(reached)))
+            row = np.arange(rows.n_rows).repeat(count)
+            yield SparseRows(rows.n_rows, row, self.keys[reached], np.ones(len(row)))

@@ -4,49 +4,40 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import cached, share
 from pigeonhole.operators.selection import collect_selection
-from pigeonhole.operators.training_set import ALL_ROWS, TrainingSet
-from pigeonhole.operators.trees.histograms import CELLS_SCHEMA, Frontier, Setup, count_cells, sort_and_group
+from pigeonhole.operators.training_set import TrainingSet, per_fit
+from pigeonhole.operators.trees.census import describe_nodes
+from pigeonhole.operators.trees.histograms import CELLS_SCHEMA, Frontier, Setup, count_cells
 from pigeonhole.operators.trees.routes import Routes, require_few_nodes
 from pigeonhole.operators.trees.specs import TreeSpec
 from pigeonhole.operators.trees.splits import SPLITS_SCHEMA, best_splits, contenders
 
 CELLS_PER_SHARD = 4_000_000
 WEIGHTS_PER_BAND = 200_000
-_CENSUS_SCHEMA = """
-    tree bigint, node_id bigint, feature bigint, gain double, label double, n bigint, below double, above double"""
 
 
 def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> DataFrame:
-    """Grow the trees and return one row per node.
-
-    The columns are ``tree`` (its place in ``trees``), ``node_id`` (the root is 1, and node i has the
-    children 2i and 2i + 1), ``depth``, ``n_rows``, ``prediction``, the rows per label as ``classes``,
-    and ``feature``, ``threshold`` and ``gain``, which are null in leaves. Thresholds are unscaled
-    weights: min-max scaling keeps the order of values and so changes no split.
-    """
+    """Grow the trees and return one row per node, as ``describe_nodes`` gives them."""
     setup = _set_up(training, selection, trees)
     shared_setup = share(training.spark, setup)
     nodes = _Nodes(training, setup)
-    fold = F.lit(0) if training.fits == [ALL_ROWS] else F.col("fold")
-    columns = ["label", "indices", "weights", fold.alias("fold"), F.xxhash64("row_id").alias("row_hash")]
+    columns = ["label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash")]
     with cached(training.rows, *columns) as rows:
         for depth in itertools.count():
             open_nodes = nodes.open_at(depth)
             if open_nodes.empty:
                 break
             nodes.split(open_nodes, _search(rows, shared_setup, nodes.frontier(open_nodes, depth)))
-    return _describe(training.rows.select(*columns), shared_setup, nodes)
+    return describe_nodes(training.rows.select(*columns), shared_setup, nodes.routes(), nodes.table)
 
 
 def _set_up(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> Setup:
@@ -94,14 +85,14 @@ class _Nodes:
     def __init__(self, training: TrainingSet, setup: Setup) -> None:
         self.n_rules = len(setup.rules)
         self.cores = training.spark.sparkContext.defaultParallelism
-        n_cells, n_entries = training.value_counts().agg(F.count("*"), F.sum("n")).first()
-        self.cells_per_fit = n_cells / len(training.fits)
-        self.entries_per_row = (n_entries or 0) / max(sum(training.sizes.values()), 1)
+        largest = max(training.fits, key=training.n_rows.get)
+        self.cells_per_fit, n_entries = training.cell_counts.agg(F.count("*"), *per_fit([largest], n="sum(@n)")).first()
+        self.entries_per_row = n_entries / training.n_rows[largest] if n_entries else 0
         self.trees = pd.DataFrame(
             {
                 "held_out": tree.held_out,
                 "rule": setup.rules.index(tree.rule),
-                "max_depth": tree.max_depth,
+                "max_depth": max(tree.depths),
                 "feature_share": tree.rule.features_per_node / tree.rule.num_features,
                 "sample": tree.sample,
             }
@@ -111,7 +102,7 @@ class _Nodes:
             tree=self.trees.index,
             node_id=1,
             depth=0,
-            n=self.trees["held_out"].map(training.sizes),
+            n=self.trees["held_out"].map(training.n_rows),
             row_set=self.trees["sample"].factorize()[0],
         )
 
@@ -173,52 +164,3 @@ class _Nodes:
     @staticmethod
     def _leaves(**columns: object) -> pd.DataFrame:
         return pd.DataFrame({**columns, "feature": -1, "bound": np.inf, "gain": 0.0, "left": -1})
-
-
-def _describe(rows: DataFrame, setup: Broadcast, nodes: _Nodes) -> DataFrame:
-    """Send the rows down the finished trees to count each node's labels and to centre its threshold."""
-    shape = {name: nodes.table[name].to_numpy() for name in ("tree", "node_id", "feature", "gain")}
-    shared = share(rows.sparkSession, (nodes.routes(), shape))
-    census = rows.mapInArrow(lambda batches: _census(batches, setup.value, *shared.value), _CENSUS_SCHEMA)
-    gaps = [F.max("below").alias("below"), F.min("above").alias("above")]
-    per_label = census.groupBy(*shape, "label").agg(F.sum("n").alias("n"), *gaps)
-    per_node = per_label.groupBy(*shape).agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("min(struct(-n, label)).label AS prediction"),
-        F.expr("sort_array(collect_list(struct(label, n))) AS classes"),
-        *gaps,
-    )
-    # Between two neighbouring doubles the midpoint may be the upper one, which must go right.
-    threshold = "if(below / 2 + above / 2 < above, below / 2 + above / 2, below)"
-    return per_node.selectExpr(
-        "int(tree) AS tree",
-        "int(node_id) AS node_id",
-        "length(bin(node_id)) - 1 AS depth",
-        "n_rows",
-        "prediction",
-        "int(nullif(feature, -1)) AS feature",
-        f"if(feature < 0, NULL, {threshold}) AS threshold",
-        "if(feature < 0, NULL, gain) AS gain",
-        "classes",
-    )
-
-
-def _census(
-    batches: Iterator[pa.RecordBatch], setup: Setup, routes: Routes, shape: dict[str, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    """Per node and label: the rows, the largest weight that goes left and the smallest that goes right."""
-    for samples in setup.samples(batches, range(len(setup.trees))):
-        tree, row = np.nonzero(samples.times)
-        times, labels, weights = samples.times[tree, row], samples.label[row], np.append(samples.weights.value, 0)
-        for step in routes.walk(samples.levels, row, samples.tree_ids[tree]):
-            label, weight = labels[step.walk], weights[step.entry]
-            order, starts = sort_and_group(step.node, label)
-            yield pa.record_batch(
-                {
-                    **{name: column[step.node[order[starts]]] for name, column in shape.items()},
-                    "label": label[order[starts]],
-                    "n": np.add.reduceat(times[step.walk][order], starts),
-                    "below": np.maximum.reduceat(np.where(step.goes_right, 0, weight)[order], starts),
-                    "above": np.minimum.reduceat(np.where(step.goes_right, weight, np.inf)[order], starts),
-                }
-            )

@@ -25,14 +25,15 @@ CELLS_SCHEMA = "shard int, slot binary, feature binary, label binary, level bina
 _CELL_TYPES = (np.int32, np.int64, np.float64, np.float64, np.int64)
 _BLOCK_BYTES = 32 << 20
 _BLOCK_ROWS = 50_000
-_CELLS_PER_SUM = 2_000_000
+_WALKS_PER_SAMPLE = 500_000
+_CELLS_PER_SUM = 200_000
 
 
 def sort_and_group(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts rows by the columns, and where each run of equal rows starts in that order."""
     key = np.zeros(len(columns[0]), np.int64)
     for column in columns:
-        code = column - column.min() if column.dtype.kind == "i" else np.searchsorted(np.unique(column), column)
+        code = _codes(column)
         radix = int(code.max()) + 1
         if (int(key.max()) + 1) * radix >= 1 << 63:
             key = np.unique(key, return_inverse=True)[1]
@@ -41,6 +42,16 @@ def sort_and_group(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(key[order], prepend=-1))
 
 
+def _codes(column: np.ndarray) -> np.ndarray:
+    """Small whole numbers from 0 that sort like the column. Most columns only need shifting."""
+    lowest, highest = column.min(), column.max()
+    if -(1 << 31) < lowest and highest < 1 << 31:
+        whole = column.astype(np.int64, copy=False)
+        if np.array_equal(whole, column):
+            return whole - int(lowest)
+    return np.unique(column, return_inverse=True)[1]
+
+
 class Cells(NamedTuple):
     """``n`` rows of the open node ``slot`` have this label and this level of this feature."""
 
@@ -78,7 +89,7 @@ class Cells(NamedTuple):
 
 
 class Samples(NamedTuple):
-    """A block of rows as the trees of one fit see it. ``times`` holds each tree's draws of each row."""
+    """A block of rows as some trees of one fit see it. ``times`` holds each tree's draws of each row."""
 
     tree_ids: np.ndarray
     times: np.ndarray
@@ -109,12 +120,12 @@ class Setup:
             rows = SparseRows.of(block)
             label, fold, row_hash = (block[name].to_numpy() for name in ("label", "fold", "row_hash"))
             for fit, members in itertools.groupby(tree_ids, lambda tree_id: self.trees[tree_id].held_out):
-                ids = np.fromiter(members, np.int64)
-                times = np.array([self.trees[tree_id].times_drawn(row_hash) for tree_id in ids])
-                if fit != ALL_ROWS:
-                    times[:, fold == fit] = 0
-                weights, place = self.kept[fit].restrict(rows)
-                yield Samples(ids, times, label, weights, self._levels(weights, place, self.kept[fit]), place)
+                learned = (fold != fit) | (fit == ALL_ROWS)
+                weights, place = self.kept[fit].restrict(rows.where(learned[rows.row]))
+                levels = self._levels(weights, place, self.kept[fit])
+                for ids in itertools.batched(members, max(_WALKS_PER_SAMPLE // rows.n_rows, 1)):
+                    times = np.array([self.trees[tree_id].times_drawn(row_hash) for tree_id in ids]) * learned
+                    yield Samples(np.array(ids), times, label, weights, levels, place)
 
     def bin_of(self, level: np.ndarray, max_bins: int | None) -> np.ndarray:
         """Each level's bin. Zero has a bin to itself."""
@@ -175,25 +186,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cells_by_tree(batches: Iterator[pa.RecordBatch], setup: Setup, frontier: Frontier) -> Iterator[Cells]:
+    """One unsummed cell for each entry that counts in a tree, and one for each row's share of the totals."""
     for samples in setup.samples(batches, frontier.counted_trees):
         levels = samples.levels
-        tree, row = np.nonzero(samples.times)
-        reached = samples.tree_ids[tree]
-        for step in frontier.routes.walk(levels, row, reached.copy()):
-            reached[step.walk] = step.node
-        nodes = np.zeros(samples.times.shape, np.int64)
-        nodes[tree, row] = reached
-        for tree_id, times, node in zip(samples.tree_ids, samples.times, nodes):
-            slot = frontier.slot_of_node[node]
+        for tree_id, times, node in zip(samples.tree_ids, samples.times, _nodes_reached(samples, frontier.routes)):
+            tree, slot = setup.trees[tree_id], frontier.slot_of_node[node]
             counted = (times > 0) & (slot >= 0)
-            considered = setup.trees[tree_id].considers(samples.place, levels.row, frontier.node_ids[node], frontier.depth)
-            entry = np.flatnonzero(considered & counted[levels.row])
+            n_varying = setup.kept[tree.held_out].n_varying
+            considered = tree.considers(samples.place, levels.row, frontier.node_ids[node], frontier.depth, n_varying)
+            entry = np.flatnonzero(considered)
+            entry = entry[counted[levels.row[entry]]]
             row = np.concatenate([levels.row[entry], np.flatnonzero(counted)])
             totals = np.zeros(len(row) - len(entry), np.int64)
             feature, level = np.append(levels.column[entry], totals - 1), np.append(levels.value[entry], totals)
             yield Cells(slot[row], feature, samples.label[row], level, times[row])
 
 
+def _nodes_reached(samples: Samples, routes: Routes) -> np.ndarray:
+    """For each tree and each row in its sample, the node where the row is by now."""
+    row, tree = np.nonzero(samples.times.T)
+    reached = np.empty(len(row), np.int64)
+    for step in routes.walk(samples.levels, row, samples.tree_ids[tree]):
+        reached[step.walk] = step.node
+    nodes = np.zeros(samples.times.shape, np.int64)
+    nodes[tree, row] = reached
+    return nodes
+
+
 def _addressed(cells: Cells, setup: Setup, frontier: Frontier) -> pa.RecordBatch:
     """Deal each slot's features over its shards, and send its totals to all of them."""
     if setup.bands:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,16 +13,21 @@ from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
 
 # Trees of depth d have under 2^(d + 1) nodes, whatever the data. This allows 512 full trees of depth 15.
 MAX_NODES = 1 << 25
+_FILTER_SIZE = 1 << 9
+_WALKS_PER_STEP = 1 << 16
 
 
 class Step(NamedTuple):
-    """The walks that reach one depth: which they are, their nodes, and what the nodes' splits make of them.
+    """Some walks at one depth, and the node each is at.
 
-    ``entry`` is the row's entry for the split feature, or -1 if it has none.
+    ``holder`` points to those whose row has the node's split feature, and the last two arrays
+    say of each such row which entry that is and where it leads. All other rows go left.
     """
 
+    depth: int
     walk: np.ndarray
     node: np.ndarray
+    holder: np.ndarray
     entry: np.ndarray
     goes_right: np.ndarray
 
@@ -37,19 +43,29 @@ class Routes:
     bound: np.ndarray
     left: np.ndarray
 
-    def walk(self, rows: SparseRows, row: np.ndarray, node: np.ndarray) -> Iterator[Step]:
-        """Follow each ``row[i]`` from ``node[i]`` to a leaf, one depth at a time."""
+    def walk(self, rows: SparseRows, row: np.ndarray, start: np.ndarray) -> Iterator[Step]:
+        """Follow each ``row[i]`` from node ``start[i]`` to a leaf. It is fastest if ``row`` ascends."""
         keys = np.append(rows.row * NUM_FEATURES + rows.column, np.iinfo(np.int64).max)
-        values = np.append(rows.value, 0)
-        walk = np.arange(len(row))
-        while len(walk):
-            feature = self.feature[node]
-            wanted = row[walk] * NUM_FEATURES + feature
-            entry = np.searchsorted(keys, wanted)
-            entry[keys[entry] != wanted] = -1
-            goes_right = values[entry] > self.bound[node]
-            yield Step(walk, node, entry, goes_right)
-            walk, node = walk[feature >= 0], (self.left[node] + goes_right)[feature >= 0]
+        # A row lacks nearly every split feature. A small filter per row shows that without a search.
+        may_have = np.zeros(rows.n_rows * _FILTER_SIZE, bool)
+        may_have[rows.row * _FILTER_SIZE + rows.column % _FILTER_SIZE] = True
+        for first in range(0, len(row), _WALKS_PER_STEP):
+            walk = np.arange(first, min(first + _WALKS_PER_STEP, len(row)))
+            node, filter_start = start[walk], row[walk] * _FILTER_SIZE
+            for depth in itertools.count():
+                feature = self.feature[node]
+                holder = np.flatnonzero(may_have[filter_start + (feature & _FILTER_SIZE - 1)])
+                wanted = row[walk[holder]] * NUM_FEATURES + feature[holder]
+                entry = keys.searchsorted(wanted)
+                holder, entry = holder[keys[entry] == wanted], entry[keys[entry] == wanted]
+                goes_right = rows.value[entry] > self.bound[node[holder]]
+                yield Step(depth, walk, node, holder, entry, goes_right)
+                node = self.left[node]
+                node[holder] += goes_right
+                inner = np.flatnonzero(feature >= 0)
+                if not len(inner):
+                    break
+                walk, node, filter_start = walk[inner], node[inner], filter_start[inner]
 
 
 def require_few_nodes(count: int) -> None:

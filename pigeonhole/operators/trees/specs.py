@@ -34,12 +34,12 @@ class SplitRule:
 
 @dataclass(frozen=True)
 class TreeSpec:
-    """One tree to grow."""
+    """One tree to grow, and the depths at which the configurations that it serves cut it off."""
 
     held_out: int
     rule: SplitRule
     tree_no: int
-    max_depth: int
+    depths: frozenset[int]
 
     @property
     def sample(self) -> tuple:
@@ -54,13 +54,16 @@ class TreeSpec:
             return np.ones(len(row_hashes), np.int64)
         return np.searchsorted(_POISSON_CDF, self._uniform(row_hashes))
 
-    def considers(self, place: np.ndarray, row: np.ndarray, node_ids: np.ndarray, depth: int) -> np.ndarray:
+    def considers(
+        self, place: np.ndarray, row: np.ndarray, node_ids: np.ndarray, depth: int, n_varying: int
+    ) -> np.ndarray:
         """For entries given by feature place and row: may that row's node split on that feature?
 
         A forest shuffles the features once per tree and depth, and each node takes its own random
-        stretch of that order.
+        stretch of that order. No draw is wasted on the constant features that pad a selection
+        after its first ``n_varying``.
         """
-        count = self.rule.num_features
+        count = max(min(self.rule.num_features, n_varying), 1)
         if self.rule.seed is None:
             return place < count
         shuffled = np.random.default_rng([self.rule.seed, self.tree_no, depth]).permutation(count).astype(np.int32)
@@ -92,7 +95,7 @@ def trees_for(configs: Sequence[DecisionTree], fits: Sequence[int]) -> list[Tree
     for config in sorted(configs, key=lambda config: -config.num_features):
         served.setdefault(SplitRule.of(config), []).append(config)
     return [
-        TreeSpec(fit, rule, tree_no, max(config.max_depth for config in members))
+        TreeSpec(fit, rule, tree_no, frozenset(config.max_depth for config in members))
         for fit in fits
         for rule, members in served.items()
         for tree_no in range(max(map(tree_count, members)))

@@ -76,7 +76,8 @@ def _judge_cuts(cells: Cells, impurities: set[str]) -> dict[str, np.ndarray]:
     """
     totals, cells = cells.take(cells.feature < 0), cells.take(cells.feature >= 0)
     labels = np.unique(totals.label)
-    total_keys, cell_keys = (part.slot * np.int64(len(labels)) + labels.searchsorted(part.label) for part in (totals, cells))
+    total_keys = totals.slot * np.int64(len(labels)) + labels.searchsorted(totals.label)
+    cell_keys = cells.slot * np.int64(len(labels)) + labels.searchsorted(cells.label)
     right = _running_counts(cells.n, _starts_run(cells.slot, cells.feature, cells.label))
     left = totals.n[total_keys.searchsorted(cell_keys)] - right
 

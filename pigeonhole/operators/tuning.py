@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,54 +16,66 @@ from pigeonhole.operators.training_set import ALL_ROWS
 from pigeonhole.sources.storage import materialize
 
 
-def fold_scores(trainer: Trainer, configs: Sequence[Config]) -> DataFrame:
-    """``(config_no, fold, n_rows, accuracy, mean_accuracy)`` for each fold with rows inside and outside it.
+@dataclass(frozen=True)
+class GridSearch:
+    """A finished search.
 
-    The trainer must hold out each fold of its rows. The mean weighs all folds the same.
+    ``scores`` is ``(config_no, fold, n_rows, accuracy, mean_accuracy)`` for each fold that has rows
+    both inside and outside it; the mean weighs all folds the same. ``best_config_no`` is None if no
+    fold could be scored.
     """
-    rows = trainer.training.rows.select("row_id", "fold", "label", "indices", "weights")
-    scores = accuracy(trainer.fit(configs).predict_out_of_fold(rows), ["config_no", "fold"])
-    # Adding the folds in a fixed order gives equal scores the same mean to the last bit.
-    all_folds = Window.partitionBy("config_no").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return scores.drop("n_right").withColumn("mean_accuracy", F.avg("accuracy").over(all_folds))
 
+    grid: Grid
+    trainer: Trainer
+    scores: DataFrame
+    best_config_no: int | None
 
-def tune(
-    rows: DataFrame, grid: Grid, path: str | None = None, tie_tolerance: float = 0.0, notes: Mapping[str, Any] | None = None
-) -> Classifier:
-    """Search a grid on rows that each have a ``fold`` of it, refit the best configuration on all, and save that.
+    @classmethod
+    def run(cls, rows: DataFrame, grid: Grid, tie_tolerance: float = 0.0) -> GridSearch:
+        """Score the grid on labelled vectors that each have one of its folds.
 
-    Of the configurations within ``tie_tolerance`` of the highest mean accuracy, the first wins. The
-    model keeps the ``scores`` table of ``fold_scores``, and notes ``best_config_no`` and the
-    ``mean_accuracies`` by configuration, which are null if no fold could be scored.
-    """
-    configs, folds = grid.configs, grid.folds.numbers
-    trainer = Trainer.prepare(rows, configs, [*folds, ALL_ROWS])
-    scores = materialize(fold_scores(trainer.only(folds), configs))
-    means = dict(scores.select("config_no", "mean_accuracy").collect())
-    best = min((no for no, mean in means.items() if mean >= max(means.values()) - tie_tolerance), default=0)
-    outcome = {
-        "grid": {name: list(values) for name, values in grid.settings.items()},
-        "mean_accuracies": [means.get(no) for no in range(len(configs))],
-        "best_config_no": best,
-    }
-    return trainer.only([ALL_ROWS]).fit([configs[best]], path, {**(notes or {}), **outcome}, {"scores": scores})
+        Selection, scaling and learner are all fitted anew for each fold. Of the configurations within
+        ``tie_tolerance`` of the highest mean accuracy, the first is the best.
+        """
+        trainer = Trainer.prepare(rows, grid.configs, [*grid.folds.numbers, ALL_ROWS])
+        fold_models = trainer.only(grid.folds.numbers).fit(grid.configs)
+        predictions = fold_models.predict_out_of_fold(rows.select("row_id", "fold", "label", "indices", "weights"))
+        # Adding the folds in a fixed order gives equal scores the same mean to the last bit.
+        by_fold = Window.partitionBy("config_no").orderBy("fold")
+        mean = F.avg("accuracy").over(by_fold.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        per_fold = accuracy(predictions, ["config_no", "fold"]).drop("n_right")
+        scores = materialize(per_fold.withColumn("mean_accuracy", mean))
+        means = dict(scores.select("config_no", "mean_accuracy").collect())
+        tied = [config_no for config_no in means if means[config_no] >= max(means.values()) - tie_tolerance]
+        return cls(grid, trainer, scores, min(tied, default=None))
+
+    @property
+    def best_config(self) -> Config:
+        """The best configuration, or the first if there was nothing to score."""
+        return self.grid.configs[self.best_config_no or 0]
+
+    def refit(self, path: str | None = None, notes: Mapping[str, Any] | None = None) -> Classifier:
+        """Fit the best configuration on all rows, and save it together with the grid and its scores."""
+        settings = {name: list(values) for name, values in self.grid.settings.items()}
+        notes = {**(notes or {}), "grid": settings, "best_config_no": self.best_config_no or 0}
+        return self.trainer.only([ALL_ROWS]).fit([self.best_config], path, notes, {"scores": self.scores})
 
 
 def setting_columns(grid: Grid) -> list[Column]:
     """One column per parameter of the grid, with the setting of each row's ``config_no``."""
-    return [
-        F.get(F.lit([getattr(config, name) for config in grid.configs]), "config_no").alias(name)
-        for name in grid.settings
-    ]
+    columns, repeats = [], len(grid.configs)
+    for name, values in grid.settings.items():
+        repeats //= len(values)
+        columns.append(F.get(F.lit(list(values)), F.expr(f"int(config_no div {repeats} % {len(values)})")).alias(name))
+    return columns
 
 
 def search_results(model: Classifier) -> DataFrame:
-    """A tuned model's search as ``(config_no, *settings, mean_accuracy, is_best)``."""
+    """The search that a saved model came from, as ``(config_no, *settings, mean_accuracy, is_best)``."""
     if "grid" not in model.notes:
         raise ValueError("This classifier was fitted without tuning, so it has no search results.")
     grid, scores = Grid(model.configs[0], model.notes["grid"]), model.tables["scores"]
-    numbers = scores.sparkSession.range(0, len(grid.configs), 1, 1).select(F.col("id").cast("int").alias("config_no"))
+    numbers = scores.sparkSession.range(0, len(grid.configs), 1, 1).selectExpr("int(id) AS config_no")
     means = numbers.join(scores.select("config_no", "mean_accuracy").distinct(), "config_no", "left")
     is_best = F.col("config_no") == model.notes["best_config_no"]
     return means.select("config_no", *setting_columns(grid), "mean_accuracy", is_best.alias("is_best"))

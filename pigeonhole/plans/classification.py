@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pigeonhole.execution import concurrently, spread
 from pigeonhole.operators import metrics
 from pigeonhole.operators.classifier import Classifier
 from pigeonhole.operators.cleaning import clean_texts
-from pigeonhole.operators.configs import Config, DecisionTree, NaiveBayes, RandomForest
+from pigeonhole.operators.configs import PRESETS, Config, DecisionTree, NaiveBayes, RandomForest
 from pigeonhole.operators.featurizer import count_terms
 from pigeonhole.operators.tuning import search_results
 from pigeonhole.plans.corpus import multilabel_import
 from pigeonhole.plans.experiment import Experiment, Mode
 from pigeonhole.plans.inputs import article_texts, labelled_articles
+from pigeonhole.plans.reports import compare_fold_scores
 from pigeonhole.sources.lexicons import Lexicon
 from pigeonhole.sources.storage import output_folder, write_table
 from pigeonhole.sources.tables import read_table
@@ -26,19 +28,28 @@ def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None, job: st
     return Experiment(read_table(spark, data_dir, "articles"), output_folder(spark, out_dir, job), mode)
 
 
-def naive_bayes_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
+def naive_bayes_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
+) -> DataFrame:
     """Train and save the Naive Bayes preset on the training articles, and predict the test articles."""
-    return _experiment(spark, data_dir, out_dir, "naive_bayes_holdout", mode).holdout(NaiveBayes(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "naive_bayes_holdout", mode)
+    return experiment.holdout(NaiveBayes(), mode)
 
 
-def decision_tree_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
+def decision_tree_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
+) -> DataFrame:
     """Train and save the decision-tree preset on the training articles, and predict the test articles."""
-    return _experiment(spark, data_dir, out_dir, "decision_tree_holdout", mode).holdout(DecisionTree(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "decision_tree_holdout", mode)
+    return experiment.holdout(DecisionTree(), mode)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
+def random_forest_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
+) -> DataFrame:
     """Train and save the random-forest preset on the training articles, and predict the test articles."""
-    return _experiment(spark, data_dir, out_dir, "random_forest_holdout", mode).holdout(RandomForest(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "random_forest_holdout", mode)
+    return experiment.holdout(RandomForest(), mode)
 
 
 def _search_report(experiment: Experiment, config: Config, mode: Mode) -> DataFrame:
@@ -48,17 +59,23 @@ def _search_report(experiment: Experiment, config: Config, mode: Mode) -> DataFr
     return search_results(model).withColumn("holdout_accuracy", F.when(F.col("is_best"), tested))
 
 
-def tune_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE) -> DataFrame:
+def tune_naive_bayes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
+) -> DataFrame:
     """Search the Naive Bayes grid on 10 folds, then refit, save and test the best model, or load it."""
     return _search_report(_experiment(spark, data_dir, out_dir, "tune_naive_bayes", mode), NaiveBayes(), mode)
 
 
-def tune_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE) -> DataFrame:
+def tune_decision_tree(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
+) -> DataFrame:
     """Search the decision-tree grid on 10 folds, then refit, save and test the best model, or load it."""
     return _search_report(_experiment(spark, data_dir, out_dir, "tune_decision_tree", mode), DecisionTree(), mode)
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE) -> DataFrame:
+def tune_random_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
+) -> DataFrame:
     """Search the random-forest grid on 3 folds, then refit, save and test the best model, or load it."""
     return _search_report(_experiment(spark, data_dir, out_dir, "tune_random_forest", mode), RandomForest(), mode)
 
@@ -67,21 +84,32 @@ def cross_validate_naive_bayes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the Naive Bayes preset, keeping each fold's model."""
-    return _experiment(spark, data_dir, out_dir, "cross_validate_naive_bayes", mode).cross_validate(NaiveBayes(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_naive_bayes", mode)
+    return experiment.cross_validate(NaiveBayes(), mode)
 
 
 def cross_validate_decision_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the decision-tree preset, keeping each fold's model."""
-    return _experiment(spark, data_dir, out_dir, "cross_validate_decision_tree", mode).cross_validate(DecisionTree(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_decision_tree", mode)
+    return experiment.cross_validate(DecisionTree(), mode)
 
 
 def cross_validate_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the random-forest preset, keeping each fold's model."""
-    return _experiment(spark, data_dir, out_dir, "cross_validate_random_forest", mode).cross_validate(RandomForest(), mode)
+    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_random_forest", mode)
+    return experiment.cross_validate(RandomForest(), mode)
+
+
+def compare_presets(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
+    """Cross-validate all three presets on the same folds, and test by ANOVA and Tukey whether they differ."""
+    experiment = _experiment(spark, data_dir, out_dir, "compare_presets", mode)
+    predictions = experiment.cross_validate_all(list(PRESETS.values()), mode)
+    scores = write_table(metrics.summarize(predictions, ["classifier", "fold"]), f"{experiment.folder}/fold_scores")
+    return compare_fold_scores(scores, [], experiment.folder)
 
 
 def multilabel_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,14 +136,11 @@ def classify_unlabelled(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(suggestions, f"{experiment.folder}/suggestions")
 
 
-def cleaner_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the number of features and the Naive Bayes hold-out scores of raw and of cleaned articles."""
-    folder = output_folder(spark, out_dir, "cleaner_effect")
-    raw = spread(labelled_articles(spark, data_dir))
-    cleaned = clean_texts(raw, Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines")), "row_id")
+def _compare_variants(spark: SparkSession, **variants: Callable[[], Experiment]) -> DataFrame:
+    """Each variant's number of weighted features and Naive Bayes hold-out scores."""
 
-    def evaluate(variant: str, documents: DataFrame) -> DataFrame:
-        experiment = Experiment(documents, f"{folder}/{variant}")
+    def evaluate(variant: str) -> DataFrame:
+        experiment = variants[variant]()
         scores = metrics.summarize(experiment.holdout(NaiveBayes())).where("n_rows > 0")
         return scores.select(
             F.lit(variant).alias("variant"),
@@ -125,5 +150,23 @@ def cleaner_effect(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             "f1_macro",
         )
 
-    first, second = concurrently(partial(evaluate, "raw", raw), partial(evaluate, "cleaned", cleaned), spark=spark)
-    return first.union(second)
+    return reduce(DataFrame.union, concurrently(*(partial(evaluate, variant) for variant in variants), spark=spark))
+
+
+def cleaner_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure whether cleaning the articles first shrinks the feature space and improves Naive Bayes."""
+    folder, raw = output_folder(spark, out_dir, "cleaner_effect"), labelled_articles(spark, data_dir)
+    cleaned = clean_texts(spread(raw), Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines")), "row_id")
+    return _compare_variants(
+        spark, raw=lambda: Experiment(raw, f"{folder}/raw"), cleaned=lambda: Experiment(cleaned, f"{folder}/cleaned")
+    )
+
+
+def strict_holdout_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure how far Naive Bayes hold-out scores depend on the featurizer having seen the test split."""
+    folder, articles = output_folder(spark, out_dir, "strict_holdout_effect"), labelled_articles(spark, data_dir)
+    return _compare_variants(
+        spark,
+        all_splits=lambda: Experiment(articles, f"{folder}/all_splits"),
+        training_only=lambda: Experiment(articles, f"{folder}/training_only", strict_holdout=True),
+    )

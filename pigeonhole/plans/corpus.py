@@ -14,6 +14,7 @@ from pigeonhole.operators.cleaning import clean_texts
 from pigeonhole.operators.corpus_store import CorpusStore, StoredFrequencies, invalid_changes
 from pigeonhole.operators.featurizer import idf
 from pigeonhole.operators.learned_tokenizer import LearnedTokenizer
+from pigeonhole.plans.outputs import store_with_quarantine
 from pigeonhole.sources.file_tree import read_tree, write_tree
 from pigeonhole.sources.lexicons import Lexicon
 from pigeonhole.sources.storage import materialize, output_folder, scratch_folder, write_table
@@ -22,28 +23,23 @@ from pigeonhole.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def store_with_quarantine(rows: DataFrame, files: DataFrame, folder: str, name: str) -> DataFrame:
+def _store_import(rows: DataFrame, files: DataFrame, folder: str, name: str) -> DataFrame:
     """Write what was made of the accepted files as a table by split, and the rejected files beside it."""
-    stored, _ = concurrently(
-        lambda: write_table(rows, f"{folder}/{name}", ["split"]),
-        lambda: write_table(corpus.rejected_files(files), f"{folder}/quarantine"),
-        spark=files.sparkSession,
-    )
-    return stored
+    return store_with_quarantine(rows, corpus.rejected_files(files), folder, name, ["split"])
 
 
 def corpus_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the files of the category folders into a table of labelled text, quarantining unreadable ones."""
     files = read_table(spark, data_dir, "corpus_files")
     folder = output_folder(spark, out_dir, "corpus_import")
-    return store_with_quarantine(corpus.accepted_files(files), files, folder, "texts")
+    return _store_import(corpus.accepted_files(files), files, folder, "texts")
 
 
 def import_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Import a real ``SPLIT/CATEGORY/ID`` folder tree, opening each of its many small files only once."""
     files = materialize(read_tree(spark, root).hint("rebalance"))
     sized = files.withColumn("n_bytes", F.length("content").cast("bigint"))
-    return store_with_quarantine(corpus.accepted_files(sized, "n_bytes"), files, folder, "texts")
+    return _store_import(corpus.accepted_files(sized, "n_bytes"), files, folder, "texts")
 
 
 def corpus_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +55,7 @@ def multilabel_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     files = read_table(spark, data_dir, "corpus_files")
     articles = corpus.join_categories(corpus.merge_copies(corpus.accepted_files(files)))
     folder = output_folder(spark, out_dir, "multilabel_import")
-    return store_with_quarantine(articles.orderBy("split", "doc_id"), files, folder, "articles")
+    return _store_import(articles.orderBy("split", "doc_id"), files, folder, "articles")
 
 
 def clean_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +64,7 @@ def clean_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lexicon = Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines"))
     cleaned = clean_texts(corpus.accepted_files(spread(files)), lexicon, "path")
     folder = output_folder(spark, out_dir, "clean_corpus")
-    return store_with_quarantine(cleaned.withColumnRenamed("text", "clean_text"), files, folder, "clean_texts")
+    return _store_import(cleaned.withColumnRenamed("text", "clean_text"), files, folder, "clean_texts")
 
 
 def clean_with_learned_tokenizer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +76,7 @@ def clean_with_learned_tokenizer(spark: SparkSession, data_dir: str, out_dir: st
     unmarked = texts.select(strip_punctuation(F.col("text"), lexicon.marks).alias("text"))
     tokenizer = LearnedTokenizer.fit(unmarked, f"{folder}/models/tokenizer")
     cleaned = clean_texts(texts, lexicon, "path", tokenizer.tokenize)
-    return store_with_quarantine(cleaned.withColumnRenamed("text", "clean_text"), files, folder, "clean_texts")
+    return _store_import(cleaned.withColumnRenamed("text", "clean_text"), files, folder, "clean_texts")
 
 
 def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from enum import Enum
 from functools import partial, reduce
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from pigeonhole.operators.corpus import TEST, TRAINING, in_split, labelled
 from pigeonhole.operators.featurizer import Featurizer, count_terms
 from pigeonhole.operators.folds import Folds
 from pigeonhole.operators.training_set import ALL_ROWS
-from pigeonhole.operators.tuning import tune
+from pigeonhole.operators.tuning import GridSearch
 from pigeonhole.plans.corpus import corpus_import
 from pigeonhole.sources.model_store import ModelNotFoundError
 from pigeonhole.sources.prediction_csv import write_predictions
@@ -37,6 +38,8 @@ from pigeonhole.sources.tables import require_columns, table_path
 
 log = logging.getLogger(__name__)
 Model = TypeVar("Model", Featurizer, Classifier)
+# The label of a category that the featurizer never saw. Such rows are predicted, always wrongly, but not learned.
+UNKNOWN_LABEL = -1.0
 
 
 class Mode(str, Enum):
@@ -53,32 +56,33 @@ class Experiment:
 
     Documents have ``split``, ``category``, ``text``, a unique ``row_id`` and a ``doc_id`` that the
     copies of an article share. The featurizer learns from all splits, or with ``strict_holdout``
-    from the training split alone; a test row of a category it never saw then has no label.
+    from the training split alone. ``mode`` says how the featurizer is got.
     """
 
-    def __init__(self, documents: DataFrame, folder: str, mode: Mode = Mode.FIT, strict_holdout: bool = False) -> None:
+    def __init__(
+        self,
+        documents: DataFrame,
+        folder: str,
+        mode: Mode = Mode.FIT,
+        strict_holdout: bool = False,
+        folds: Folds = Folds(),
+        grids: Mapping[str, Grid] = GRIDS,
+    ) -> None:
         require_columns(documents, "split string, category string, text string", "the documents")
-        self.spark, self.folder = documents.sparkSession, folder
-        texts = labelled(documents).select("row_id", "doc_id", "split", "category", "text")
+        self.spark, self.folder, self.folds, self.grids = documents.sparkSession, folder, folds, grids
         path = f"{folder}/models/featurizer"
         saved = self._saved(Featurizer.load, path, mode)
+        texts = labelled(documents).select("row_id", "doc_id", "split", "category", "text")
         counted = materialize(count_terms(spread(texts)))
         self.featurizer = saved or Featurizer.fit(in_split(counted, TRAINING) if strict_holdout else counted, path)
-        self.vectors = self.featurizer.transform(counted)
-        self._learnable = self.vectors.where("label IS NOT NULL")
+        self.vectors = self.featurizer.transform(counted).fillna(UNKNOWN_LABEL, "label")
+        self._learnable = self.vectors.where(F.col("label") != UNKNOWN_LABEL)
 
-    def train(
-        self, configs: Sequence[Config], mode: Mode = Mode.FIT, grids: Mapping[str, Grid] = GRIDS
-    ) -> list[Classifier]:
+    def train(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> list[Classifier]:
         """One model of the training split for each configuration, no two of which may be of one kind."""
-        rows = in_split(self._learnable, TRAINING)
-        if mode is not Mode.TUNE:
-            return self._models(configs, mode, rows, [ALL_ROWS], "", self._notes())
-        searches = [grids[config.name] for config in configs]
-        return [
-            tune(grid.folds.assign(rows), grid, f"{self.folder}/models/{grid.base.name}", notes=self._notes())
-            for grid in searches
-        ]
+        if mode is Mode.TUNE:
+            return [self._search(config).refit(self._model_path(config), self._notes()) for config in configs]
+        return self._models(configs, mode, in_split(self._learnable, TRAINING), [ALL_ROWS], "", self._notes())
 
     def test(self, model: Classifier) -> DataFrame:
         """Predict the test split, write that as CSV, report the accuracy and return the written rows."""
@@ -95,36 +99,61 @@ class Experiment:
         """Train one classifier and test it."""
         return self.test(*self.train([config], mode))
 
-    def fold_models(self, configs: Sequence[Config], mode: Mode = Mode.FIT, folds: Folds = Folds()) -> list[Classifier]:
+    def fold_models(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> list[Classifier]:
         """For each configuration, one model per fold of the documents of all splits, and one of them all."""
         if mode is Mode.TUNE:
-            raise ValueError("Fold models are fitted or loaded. Tune the hold-out stage instead.")
-        notes = self._notes(folds=asdict(folds))
-        return self._models(configs, mode, folds.assign(self._learnable), [*folds.numbers, ALL_ROWS], "_folds", notes)
+            configs = [self._search(config).best_config for config in configs]
+        rows, fits = self.folds.assign(self._learnable), [*self.folds.numbers, ALL_ROWS]
+        return self._models(configs, mode, rows, fits, "_folds", self._notes(folds=asdict(self.folds)))
 
     def predict_out_of_fold(self, model: Classifier) -> DataFrame:
         """Predict each document with the fold model that didn't see it, and write one CSV folder per fold."""
-        dealt = Folds(**model.notes["folds"]).assign(self.vectors.drop("split"))
-        predicted = model.predict_out_of_fold(dealt).select("row_id", "doc_id", "category", "label", "fold", "prediction")
-        return write_predictions(predicted, f"{self.folder}/folds/classifier={model.configs[0].name}", ["fold"])
+        predicted = model.predict_out_of_fold(Folds(**model.notes["folds"]).assign(self.vectors.drop("split")))
+        columns = predicted.select("row_id", "doc_id", "category", "label", "fold", "prediction")
+        return write_predictions(columns, f"{self.folder}/folds/classifier={model.configs[0].name}", ["fold"])
 
-    def cross_validate(self, config: Config, mode: Mode = Mode.FIT, folds: Folds = Folds()) -> DataFrame:
+    def cross_validate(self, config: Config, mode: Mode = Mode.FIT) -> DataFrame:
         """Get one classifier's fold models and return its out-of-fold predictions."""
-        return self.predict_out_of_fold(*self.fold_models([config], mode, folds))
+        return self.predict_out_of_fold(*self.fold_models([config], mode))
 
-    def scores(self, configs: Sequence[Config], holdout: Mode = Mode.FIT, cv: Mode = Mode.FIT) -> DataFrame:
-        """Run both stages for each classifier: ``(classifier, stage, n_rows, accuracy, f1_macro, f1_weighted)``."""
+    def holdout_all(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> DataFrame:
+        """``holdout`` for several classifiers side by side, told apart by the column ``classifier``."""
+        return self._side_by_side(self.test, self.train(configs, mode))
+
+    def cross_validate_all(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> DataFrame:
+        """``cross_validate`` for several classifiers side by side, told apart by the column ``classifier``."""
+        return self._side_by_side(self.predict_out_of_fold, self.fold_models(configs, mode))
 
-        def stage(name: str, models: Callable[[], list[Classifier]], predict: Callable) -> list[DataFrame]:
-            predictions = concurrently(*(partial(predict, model) for model in models()), spark=self.spark)
-            return [_stage_scores(rows, config.name, name) for config, rows in zip(configs, predictions)]
+    def scores(self, configs: Sequence[Config], holdout: Mode = Mode.FIT, cv: Mode = Mode.FIT) -> DataFrame:
+        """Run both stages for each classifier: ``(classifier, stage, n_rows, accuracy, f1_macro, f1_weighted)``.
 
+        The scores of stage ``cv`` are plain means over the folds.
+        """
         tested, validated = concurrently(
-            partial(stage, "holdout", partial(self.train, configs, holdout), self.test),
-            partial(stage, "cv", partial(self.fold_models, configs, cv), self.predict_out_of_fold),
+            lambda: self.holdout_all(configs, holdout).withColumn("stage", F.lit("holdout")),
+            lambda: self.cross_validate_all(configs, cv).withColumn("stage", F.lit("cv")),
             spark=self.spark,
         )
-        return reduce(DataFrame.union, tested + validated)
+        predictions, key = tested.unionByName(validated, allowMissingColumns=True), ["classifier", "stage"]
+        per_fold = metrics.summarize(predictions, [*key, "fold"])
+        means = per_fold.groupBy(key).agg(*(F.avg(name).alias(name) for name in metrics.METRICS))
+        sizes = predictions.groupBy(key).agg(F.count("*").alias("n_rows"))
+        wanted = [{"classifier": config.name, "stage": stage} for config in configs for stage in ("holdout", "cv")]
+        rows = self.spark.createDataFrame(pa.Table.from_pylist(wanted))
+        return rows.join(sizes, key, "left").fillna(0).join(means, key, "left")
+
+    def _side_by_side(self, predict: Callable[[Classifier], DataFrame], models: Sequence[Classifier]) -> DataFrame:
+        def named(model: Classifier) -> DataFrame:
+            return predict(model).withColumn("classifier", F.lit(model.configs[0].name))
+
+        return reduce(DataFrame.union, concurrently(*(partial(named, model) for model in models), spark=self.spark))
+
+    def _search(self, config: Config) -> GridSearch:
+        grid = self.grids[config.name]
+        return GridSearch.run(grid.folds.assign(in_split(self._learnable, TRAINING)), grid)
+
+    def _model_path(self, config: Config, suffix: str = "") -> str:
+        return f"{self.folder}/models/{config.name}{suffix}"
 
     def _notes(self, **more: Any) -> dict[str, Any]:
         return {"featurizer_version": self.featurizer.saved.version, **more}
@@ -140,32 +169,26 @@ class Experiment:
             return None
 
     def _models(
-        self, configs: Sequence[Config], mode: Mode, rows: DataFrame, fits: list[int], suffix: str, notes: dict[str, Any]
+        self, configs: Sequence[Config], mode: Mode, rows: DataFrame, fits: list[int], suffix: str, notes: dict
     ) -> list[Classifier]:
         """Load what the mode allows, and fit the rest side by side from one shared feature selection."""
-        paths = {config: f"{self.folder}/models/{config.name}{suffix}" for config in configs}
-        models = {config: self._saved(Classifier.load, path, mode) for config, path in paths.items()}
-        # A model left over from an earlier featurizer or other folds isn't part of the attempt being resumed.
-        missing = [
-            config
-            for config, model in models.items()
-            if model is None or (mode is Mode.RESUME and model.notes != {**model.notes, **notes})
-        ]
-        if missing:
+
+        def usable(config: Config) -> Classifier | None:
+            model = self._saved(Classifier.load, self._model_path(config, suffix), mode)
+            if model is None or mode is Mode.LOAD:
+                return model
+            # A model of other settings, other folds or an earlier featurizer isn't part of what is resumed.
+            same_settings = model.configs == [config] or "grid" in model.notes
+            return model if same_settings and model.notes == {**model.notes, **notes} else None
+
+        models = {config: usable(config) for config in configs}
+        if missing := [config for config in configs if models[config] is None]:
             trainer = Trainer.prepare(rows, missing, fits)
-            fitting = (partial(trainer.fit, [config], paths[config], notes) for config in missing)
+            fitting = (partial(trainer.fit, [config], self._model_path(config, suffix), notes) for config in missing)
             models.update(zip(missing, concurrently(*fitting, spark=self.spark)))
         return list(models.values())
 
 
-def _stage_scores(predictions: DataFrame, classifier: str, stage: str) -> DataFrame:
-    """One row with the number of predictions and their scores, averaged over the folds if there are any."""
-    by = ["fold"] if "fold" in predictions.columns else []
-    means = metrics.summarize(predictions, by).agg(*(F.avg(name).alias(name) for name in metrics.METRICS))
-    n_rows = predictions.agg(F.count("*")).scalar()
-    return means.select(F.lit(classifier).alias("classifier"), F.lit(stage).alias("stage"), n_rows.alias("n_rows"), "*")
-
-
 def run_experiment(
     spark: SparkSession,
     data_dir: str,
@@ -206,7 +229,7 @@ def classify_table(
         F.col(text_column).alias("text"),
     )
     # Without anything to learn from there is no prediction, which counts as a miss.
-    predictions = Experiment(documents, folder).holdout(config).fillna(-1.0, "prediction")
+    predictions = Experiment(documents, folder).holdout(config).fillna(UNKNOWN_LABEL, "prediction")
     report = metrics.class_scores(metrics.label_tallies(predictions, named=True))
     return report.select(F.col("category").alias(class_column), "precision", "recall", "f1", "support")
 

@@ -19,6 +19,7 @@ from pigeonhole.operators.vectors import sound_vectors, with_status
 from pigeonhole.operators.vocabulary import tokens_of_features
 from pigeonhole.plans.experiment import Experiment
 from pigeonhole.plans.inputs import article_texts, labelled_articles, labelled_vectors
+from pigeonhole.plans.outputs import store_with_quarantine
 from pigeonhole.sources.model_store import save_model
 from pigeonhole.sources.storage import materialize, output_folder, write_table
 from pigeonhole.sources.tables import read_table
@@ -29,7 +30,7 @@ MIN_CHI_SQUARE_P_VALUE = 1e-300
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the categories from 0, the most frequent first."""
-    return featurizer.index_labels(labelled_articles(spark, data_dir))
+    return featurizer.number_categories(materialize(featurizer.category_sizes(labelled_articles(spark, data_dir))))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +49,8 @@ def featurize_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Fit and save the featurizer, store every labelled article's TF-IDF vector, and list the non-zero weights."""
     folder = output_folder(spark, out_dir, "featurize_corpus")
     articles = read_table(spark, data_dir, "articles")
-    vectors, _ = concurrently(
-        lambda: write_table(Experiment(articles, folder).vectors, f"{folder}/vectors", ["split"]),
-        lambda: write_table(incomplete(articles), f"{folder}/quarantine"),
-        spark=spark,
-    )
+    featurized = Experiment(articles, folder).vectors
+    vectors = store_with_quarantine(featurized, incomplete(articles), folder, "vectors", ["split"])
     return entries(vectors, "row_id", "split", "label").select("row_id", "feature", "split", "label", "weight")
 
 
@@ -115,7 +113,7 @@ def selection_stability(spark: SparkSession, data_dir: str, num_features: int =
     """Show how often and how high each feature is selected when the selector is refitted in every fold."""
     folds = Folds()
     training = TrainingSet.count(folds.members(labelled_vectors(spark, data_dir, TRAINING)), [*folds.numbers, ALL_ROWS])
-    usable = [fold for fold in folds.numbers if 0 < training.sizes[fold] < training.sizes[ALL_ROWS]]
+    usable = [fold for fold in folds.numbers if 0 < training.n_rows[fold] < training.n_rows[ALL_ROWS]]
     chosen = selection.select_features(training.only(folds.numbers), num_features)
     return chosen.where(F.col("held_out").isin(usable)).groupBy("feature").agg(
         F.count("*").cast("int").alias("n_folds"), F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank")

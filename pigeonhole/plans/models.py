@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently
-from pigeonhole.operators import metrics, naive_bayes, tuning
+from pigeonhole.operators import metrics, naive_bayes
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import GRIDS, Config, DecisionTree, NaiveBayes, RandomForest
 from pigeonhole.operators.corpus import TEST, TRAINING
 from pigeonhole.operators.folds import Folds
 from pigeonhole.operators.trees import forest
+from pigeonhole.operators.tuning import GridSearch, setting_columns
 from pigeonhole.operators.vectors import sound_vectors
 from pigeonhole.plans.inputs import labelled_vectors
+from pigeonhole.plans.outputs import store_with_quarantine
+from pigeonhole.plans.resumable import ResumableCrossValidation
 from pigeonhole.sources.storage import output_folder, write_table
 from pigeonhole.sources.tables import read_table
 
@@ -28,39 +30,48 @@ def kfold_split(spark: SparkSession, data_dir: str, folds: Folds = Folds()) -> D
     return folds.assign(read_table(spark, data_dir, "articles").select("row_id", "doc_id"))
 
 
-def kfold_by_column(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: Folds = Folds()) -> DataFrame:
-    """Split the vectors by their own fold column, and show each label's training and validation size.
+def store_by_fold(vectors: DataFrame, folder: str, folds: Folds = Folds()) -> DataFrame:
+    """Store vectors by their own ``fold``, quarantine those without a usable one, and return the stored rows.
 
-    The fold is stored as the folder ``folds/fold=i`` and not in the files. That folder is fold i's
-    validation set and the others are its training set; ``Folds.sets`` hands out both.
+    The fold is in the folder name, ``folds/fold=i``, and not in the files. That folder is fold i's
+    validation set and the others are its training set; ``Folds.sets`` hands out both as DataFrames.
     """
-    folder = output_folder(spark, out_dir, "kfold_by_column")
+    return store_with_quarantine(folds.members(vectors), folds.strays(vectors), folder, "folds", ["fold"])
+
+
+def kfold_by_column(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the vectors by their own fold column, and show each label's training and validation size."""
     vectors = sound_vectors(read_table(spark, data_dir, "term_vectors"))
-    stored, _ = concurrently(
-        lambda: write_table(folds.members(vectors), f"{folder}/folds", ["fold"]),
-        lambda: write_table(folds.strays(vectors), f"{folder}/quarantine"),
-        spark=spark,
-    )
-    return folds.set_sizes(stored)
+    return Folds().set_sizes(store_by_fold(vectors, output_folder(spark, out_dir, "kfold_by_column")))
 
 
 def cv_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every Naive Bayes configuration on each of the training vectors' own folds."""
     grid = GRIDS["NB"]
     rows = grid.folds.members(labelled_vectors(spark, data_dir, TRAINING))
-    scores = tuning.fold_scores(Trainer.prepare(rows, grid.configs, grid.folds.numbers), grid.configs)
-    return scores.select("config_no", "fold", *tuning.setting_columns(grid), "n_rows", "accuracy", "mean_accuracy")
+    scores = GridSearch.run(rows, grid).scores
+    return scores.select("config_no", "fold", *setting_columns(grid), "n_rows", "accuracy", "mean_accuracy")
 
 
 def cv_best_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune Naive Bayes on the vectors' own folds, save the refitted best model and predict the test split."""
     grid = GRIDS["NB"]
     rows = grid.folds.members(labelled_vectors(spark, data_dir, TRAINING))
-    model = tuning.tune(rows, grid, f"{output_folder(spark, out_dir, 'cv_best_refit')}/models/NB", tie_tolerance=1e-9)
-    best = model.notes["best_config_no"]
-    was_scored = F.lit(model.notes["mean_accuracies"][best] is not None)
-    predictions = model.predict(labelled_vectors(spark, data_dir, TEST).where(was_scored))
-    return predictions.select("row_id", "label", "prediction", F.lit(best).alias("config_no"))
+    search = GridSearch.run(rows, grid, tie_tolerance=1e-9)
+    model = search.refit(f"{output_folder(spark, out_dir, 'cv_best_refit')}/models/NB")
+    predictions = model.predict(labelled_vectors(spark, data_dir, TEST)).select("row_id", "label", "prediction")
+    return predictions.withColumn("config_no", F.lit(search.best_config_no).cast("int")).where("config_no IS NOT NULL")
+
+
+def cv_fold_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a Naive Bayes model and predictions for each of the vectors' own folds, and score each fold.
+
+    Run again on the same ``out_dir``, it finishes only the folds that an earlier run did not.
+    """
+    folder = output_folder(spark, out_dir, "cv_fold_models")
+    validation = ResumableCrossValidation(labelled_vectors(spark, data_dir), NaiveBayes(), folder)
+    validation.attempt()
+    return metrics.summarize(validation.predictions(), ["fold"])
 
 
 def feature_budget_sweep(spark: SparkSession, data_dir: str, budgets: Sequence[int] = FEATURE_BUDGETS) -> DataFrame:
@@ -84,7 +95,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def grow_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow and save a Gini tree that tries every threshold, and publish its nodes as readable rules."""
-    model = _fit_and_save(spark, data_dir, output_folder(spark, out_dir, "grow_decision_tree"), DecisionTree(max_bins=None))
+    folder = output_folder(spark, out_dir, "grow_decision_tree")
+    model = _fit_and_save(spark, data_dir, folder, DecisionTree(max_bins=None))
     return model.tables["nodes"].select("node_id", "depth", "n_rows", "prediction", "feature", "threshold")
 
 

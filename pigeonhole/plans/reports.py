@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import concurrently, lookup, spread
 from pigeonhole.operators import metrics, significance
+from pigeonhole.plans.outputs import store_with_quarantine
 from pigeonhole.sources.prediction_csv import write_predictions
 from pigeonhole.sources.result_files import accepted_predictions, parse_lines, rejected_lines
 from pigeonhole.sources.storage import output_folder, write_table
@@ -68,6 +71,11 @@ def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.agreement(read_table(spark, data_dir, "fold_predictions"), RUN)
 
 
+def mcnemar_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, for each two classifiers of a run, whether one is right more often where only one of them is."""
+    return significance.mcnemar(classifier_agreement(spark, data_dir), RUN)
+
+
 def multilabel_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much accuracy is lost because an article in several categories gets only one prediction."""
     return metrics.multilabel_scores(read_table(spark, data_dir, "fold_predictions"), CLASSIFIER)
@@ -94,48 +102,51 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | No
     return folds.unionByName(holdout, allowMissingColumns=True)
 
 
-def _result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(spread(read_table(spark, data_dir, "result_files")))
-
-
-def _store_with_quarantine(rows: DataFrame, lines: DataFrame, folder: str, name: str) -> DataFrame:
-    stored, _ = concurrently(
-        lambda: write_table(rows, f"{folder}/{name}"),
-        lambda: write_table(rejected_lines(lines), f"{folder}/quarantine"),
-        spark=lines.sparkSession,
-    )
-    return stored
-
-
 def result_files_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the prediction files of all runs into one typed table, quarantining bad files and lines."""
-    lines, folder = _result_lines(spark, data_dir), output_folder(spark, out_dir, "result_files_import")
-    return _store_with_quarantine(accepted_predictions(lines), lines, folder, "predictions")
+    lines = parse_lines(spread(read_table(spark, data_dir, "result_files")))
+    folder = output_folder(spark, out_dir, "result_files_import")
+    return store_with_quarantine(accepted_predictions(lines), rejected_lines(lines), folder, "predictions")
 
 
-def holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the hold-out files, write a report per class and a summary per classifier, and return them joined."""
-    folder = output_folder(spark, out_dir, "holdout_report")
-    lines = _result_lines(spark, data_dir).where("fold IS NULL")
+def report_holdout_files(files: DataFrame, folder: str) -> DataFrame:
+    """From hold-out result files, write a report per class and a summary per classifier, and return them joined."""
+    lines = parse_lines(spread(files)).where("fold IS NULL")
     counted = metrics.label_tallies(accepted_predictions(lines), CLASSIFIER, named=True)
-    tallies = _store_with_quarantine(counted, lines, folder, "label_tallies")
+    tallies = store_with_quarantine(counted, rejected_lines(lines), folder, "label_tallies")
     report, summary = concurrently(
         lambda: write_table(metrics.class_scores(tallies).orderBy(*CLASSIFIER, "label"), f"{folder}/class_report"),
         lambda: write_table(metrics.overall_scores(tallies, CLASSIFIER), f"{folder}/classifier_summary"),
-        spark=spark,
+        spark=files.sparkSession,
     )
     return lookup(report, summary.drop("n_rows"), CLASSIFIER)
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the fold files, write fold scores, ANOVA and Tukey tables, and return each pair with both tests."""
-    folder = output_folder(spark, out_dir, "compare_classifiers")
-    lines = _result_lines(spark, data_dir).where("fold IS NOT NULL")
-    scores = _store_with_quarantine(metrics.summarize(accepted_predictions(lines), FOLD), lines, folder, "fold_scores")
+def holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the hold-out CSV files, report precision, recall and F1 per class, with each classifier's scores."""
+    files = read_table(spark, data_dir, "result_files")
+    return report_holdout_files(files, output_folder(spark, out_dir, "holdout_report"))
+
+
+def compare_fold_scores(scores: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+    """Write the ANOVA and the Tukey table of fold scores, and return each pair of classifiers with both tests."""
     anova, pairs = concurrently(
-        lambda: write_table(significance.anova(scores, RUN, significance.MIN_TUKEY_P_VALUE), f"{folder}/anova"),
-        lambda: write_table(significance.tukey(scores, RUN), f"{folder}/pairwise"),
-        spark=spark,
+        lambda: write_table(significance.anova(scores, by, significance.MIN_TUKEY_P_VALUE), f"{folder}/anova"),
+        lambda: write_table(significance.tukey(scores, by), f"{folder}/pairwise"),
+        spark=scores.sparkSession,
     )
-    both = pairs.withColumnRenamed("p_value", "tukey_p").join(anova, [*RUN, "metric"])
-    return both.select(*RUN, "metric", "a", "b", "diff", "f", F.col("p_value").alias("anova_p"), "tukey_p")
+    both = pairs.withColumnRenamed("p_value", "tukey_p").join(anova, [*by, "metric"])
+    return both.select(*by, "metric", "a", "b", "diff", "f", F.col("p_value").alias("anova_p"), "tukey_p")
+
+
+def compare_fold_files(files: DataFrame, folder: str) -> DataFrame:
+    """From fold result files, write each fold's scores and compare the classifiers of each run."""
+    lines = parse_lines(spread(files)).where("fold IS NOT NULL")
+    scores = metrics.summarize(accepted_predictions(lines), FOLD)
+    return compare_fold_scores(store_with_quarantine(scores, rejected_lines(lines), folder, "fold_scores"), RUN, folder)
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the fold CSV files, test whether classifiers differ, by one-way ANOVA and Tukey's comparison."""
+    files = read_table(spark, data_dir, "result_files")
+    return compare_fold_files(files, output_folder(spark, out_dir, "compare_classifiers"))

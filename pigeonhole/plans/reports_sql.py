@@ -100,7 +100,9 @@ CONFUSION_CELLS = f"""
 SELECT *, n / sum(n) OVER (PARTITION BY run_id, classifier, label) AS share,
     if(label = prediction, NULL, row_number() OVER (
         PARTITION BY run_id, classifier, label = prediction ORDER BY n DESC, label, prediction))::INTEGER AS error_rank
-FROM (SELECT run_id, classifier, label, prediction, count(*) AS n FROM fold_predictions WHERE {ANSWERED} GROUP BY ALL)"""
+FROM (
+    SELECT run_id, classifier, label, prediction, count(*) AS n FROM fold_predictions WHERE {ANSWERED} GROUP BY ALL
+)"""
 
 AGREEMENT = f"""
 WITH answers AS (
@@ -115,9 +117,16 @@ SELECT run_id, x.classifier AS a, y.classifier AS b,
     count(*) FILTER (x.prediction = y.prediction) AS n_same
 FROM answers x JOIN answers y USING (run_id, doc_id, label) WHERE x.classifier < y.classifier GROUP BY ALL"""
 
+MCNEMAR_TESTS = f"""
+SELECT run_id, a, b, only_a_right, only_b_right, greatest(1e-9, least(1, 2 * list_sum(list_transform(
+    range(least(only_a_right, only_b_right) + 1),
+    lambda i: exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) - n * ln(2)))))) AS p_value
+FROM (SELECT *, only_a_right + only_b_right AS n FROM ({AGREEMENT}))"""
+
 MULTILABEL_SCORES = f"""
 WITH used AS (
-    SELECT *, list(label) OVER article AS labels, count(*) OVER (PARTITION BY run_id, classifier, doc_id, label) AS copies
+    SELECT *, list(label) OVER article AS labels,
+        count(*) OVER (PARTITION BY run_id, classifier, doc_id, label) AS copies
     FROM fold_predictions WHERE {ANSWERED} WINDOW article AS (PARTITION BY run_id, classifier, doc_id)
 ),
 per_article AS (

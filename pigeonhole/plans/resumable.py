@@ -64,7 +64,8 @@ class ResumableCrossValidation:
         if unfinished := self.unfinished():
             raise RuntimeError(f"Folds {unfinished} in {self.folder} are unfinished. Run another attempt.")
         others = StructType.fromDDL("fold int, label double, prediction double, attempt int")
-        return read_predictions(self.spark, f"{self.folder}/folds", StructType([self.rows.schema["row_id"], *others]), ["fold"])
+        schema = StructType([self.rows.schema["row_id"], *others])
+        return read_predictions(self.spark, f"{self.folder}/folds", schema, ["fold"])
 
     def _fold_models(self) -> Classifier:
         path = f"{self.folder}/models/{self.config.name}_folds"

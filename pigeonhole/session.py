@@ -15,12 +15,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An experiment repeats a few hundred query stages, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+LOCAL_SETTINGS = {
+    # These sockets save a delayed TCP acknowledgement per Python task, but need short temporary paths.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Batch work cares for throughput and not for pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("pigeonhole").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("pigeonhole").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local[") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -6,6 +6,7 @@ import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pigeonhole.execution import greatest_per_key
 from pigeonhole.sources.storage import Version, Versions
@@ -53,19 +54,21 @@ class MergedTable:
         self._write(self.read(), "compaction")
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """One row per key, now or at an earlier version. Only updated keys are aggregated."""
+        """One row per key, now or at an earlier version. Few updates are applied without a shuffle."""
         snapshot, updates = self._parts(as_of)
         if not snapshot and not updates:
             raise FileNotFoundError(f"No table is stored in {self._versions.path}.")
         if not updates:
             return self._scan(snapshot)
-        updated = self._scan(updates)
+        latest = greatest_per_key(self._scan(updates), self.key, self.order)
         if not snapshot:
-            return greatest_per_key(updated, self.key, self.order)
-        stored, keys = self._scan(snapshot), updated.select(self.key)
-        rivals = stored.join(keys, self.key, "left_semi").unionByName(updated)
-        untouched = stored.join(keys, self.key, "left_anti")
-        return untouched.unionByName(greatest_per_key(rivals, self.key, self.order)).select(stored.columns)
+            return latest
+        stored, rank = self._scan(snapshot), F.struct(*self.order)
+        row = F.struct(*stored.columns)
+        challenged = stored.join(latest.select(*self.key, rank.alias("new_rank"), row.alias("new")), self.key, "left")
+        kept = challenged.select(F.when(F.col("new_rank") > rank, F.col("new")).otherwise(row).alias("winner"))
+        known_keys = stored.select(self.key).join(self._scan(updates), self.key, "left_semi")
+        return kept.select("winner.*").unionByName(latest.join(known_keys, self.key, "left_anti"))
 
     def keys_updated_since(self, version: int) -> DataFrame:
         """The keys that merges after a version have named."""

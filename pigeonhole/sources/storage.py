@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -63,6 +65,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def readers_of(spark: SparkSession, uri: str) -> int:
+    """About how many tasks get rows when a file is scanned. Parquet can be split only between row groups."""
+    files, location = _locate(spark, unquote(uri))
+    by_size = files.getFileStatus(location).getLen() // _SMALLEST_SPLIT_BYTES + 1
+    if by_size == 1 or not uri.endswith(".parquet"):
+        return by_size
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return min(by_size, parquet.readFooter(files.getConf(), location).getBlocks().size())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
