@@ -51,8 +51,11 @@ class Featurized:
         self.categories = sorted(sizes, key=lambda category: (-sizes[category], category))
         labels = {category: float(label) for label, category in enumerate(self.categories)}
         frequencies = Counter(feature for row in labelled for feature in set(map(bucket, tokens(row["text"]))))
-        self.idf = {f: math.log((len(labelled) + 1) / (n + 1)) for f, n in frequencies.items() if 2 <= n < len(labelled)}
-        self.documents = [{**row, "label": labels[row["category"]], "vector": self.weigh(row["text"])} for row in labelled]
+        total = len(labelled)
+        self.idf = {feature: math.log((total + 1) / (n + 1)) for feature, n in frequencies.items() if 2 <= n < total}
+        self.documents = [
+            {**row, "label": labels[row["category"]], "vector": self.weigh(row["text"])} for row in labelled
+        ]
 
     def weigh(self, text):
         return {f: n * self.idf[f] for f, n in Counter(map(bucket, tokens(text))).items() if f in self.idf}
@@ -191,7 +194,8 @@ def tree(rows, features, max_depth=15, impurity="gini"):
 
     def grow(node_id, depth, members):
         counts = np.bincount(codes[members], minlength=len(labels))
-        node = {"node_id": node_id, "depth": depth, "n_rows": len(members), "prediction": float(labels[counts.argmax()])}
+        majority = float(labels[counts.argmax()])
+        node = {"node_id": node_id, "depth": depth, "n_rows": len(members), "prediction": majority}
         candidates, own = [], values[members]
         for column in np.flatnonzero(np.ptp(own, axis=0)) if depth < max_depth else []:
             for lower, upper in pairwise(np.unique(own[:, column])):
@@ -203,7 +207,8 @@ def tree(rows, features, max_depth=15, impurity="gini"):
             return [{**node, "feature": None, "threshold": None}]
         column, threshold = next((c, t) for drop, c, t in candidates if drop >= largest - 1e-12)
         goes_left = own[:, column] <= threshold
-        children = grow(2 * node_id, depth + 1, members[goes_left]) + grow(2 * node_id + 1, depth + 1, members[~goes_left])
+        children = grow(2 * node_id, depth + 1, members[goes_left])
+        children += grow(2 * node_id + 1, depth + 1, members[~goes_left])
         return [{**node, "feature": features[column], "threshold": threshold}, *children]
 
     return grow(1, 0, np.arange(len(rows))) if rows else []

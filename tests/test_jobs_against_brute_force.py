@@ -122,8 +122,9 @@ def test_feature_budget_sweep(spark, data_dir):
     training, test = training_vectors(data_dir), split(sound_vectors(data_dir), "test")
     ranked = brute_force.select(training, 16000)
     expected = [
-        {"num_features": k, "n_test": len(test), **brute_force.scores(NaiveBayes(training, 0.5, ranked[:k]).predict(test))}
+        {"num_features": k, "n_test": len(test), **brute_force.scores(model.predict(test))}
         for k in (50, 342, 2339, 5367, 10683, 16000)
+        for model in [NaiveBayes(training, 0.5, ranked[:k])]
         if training and test
     ]
     assert_rows(models.feature_budget_sweep(spark, data_dir), expected)
@@ -131,12 +132,14 @@ def test_feature_budget_sweep(spark, data_dir):
 
 def test_grow_decision_tree(spark, data_dir):
     training = training_vectors(data_dir)
-    assert_rows(models.grow_decision_tree(spark, data_dir), brute_force.tree(training, brute_force.select(training, 4025)))
+    expected = brute_force.tree(training, brute_force.select(training, 4025))
+    assert_rows(models.grow_decision_tree(spark, data_dir), expected)
 
 
 def test_classify_unlabelled(spark, data_dir):
     corpus = articles(data_dir)
-    unlabelled = [row for row in table_rows(data_dir, "articles") if row["category"] is None and row["text"] is not None]
+    rows = table_rows(data_dir, "articles")
+    unlabelled = [row for row in rows if row["category"] is None and row["text"] is not None]
     answers = NaiveBayes(corpus.documents).answers([{"vector": corpus.weigh(row["text"])} for row in unlabelled])
     expected = [
         {**row, "predicted_category": corpus.name(label), "probability": probability}
@@ -170,7 +173,8 @@ def test_cleaner_effect(spark, data_dir):
     blanks = {ord(mark[0]): " " for mark in [*lists["punctuation"] - {""}, *"\t\n\x0b\x0c\r"]}
 
     def clean(text):
-        return text and " ".join(w for w in text.lower().translate(blanks).split(" ") if w and w not in lists["stopwords"])
+        words = (text or "").lower().translate(blanks).split(" ")
+        return text and " ".join(word for word in words if word and word not in lists["stopwords"])
 
     raw, expected = table_rows(data_dir, "articles"), []
     for variant, rows in {"raw": raw, "cleaned": [{**row, "text": clean(row["text"])} for row in raw]}.items():
@@ -183,12 +187,15 @@ def test_cleaner_effect(spark, data_dir):
 
 def test_documents_class_report(spark, data_dir):
     rows = table_rows(data_dir, "documents")
-    corpus = Featurized([{**r, "category": r["lang"], "split": "training" if r["doc_id"] % 4 else "test"} for r in rows])
+    corpus = Featurized(
+        [{**row, "category": row["lang"], "split": "training" if row["doc_id"] % 4 else "test"} for row in rows]
+    )
     pairs = [(row["lang"], corpus.name(row["prediction"])) for row in brute_force.holdout(corpus.documents)]
     expected = []
     for lang, support in Counter(lang for lang, _ in pairs).items():
         hits, predicted = pairs.count((lang, lang)), sum(guess == lang for _, guess in pairs)
-        scores = {"precision": hits / (predicted or 1), "recall": hits / support, "f1": 2 * hits / (support + predicted)}
+        f1 = 2 * hits / (support + predicted)
+        scores = {"precision": hits / (predicted or 1), "recall": hits / support, "f1": f1}
         expected.append({"lang": lang, **scores, "support": support})
     assert_rows(experiment.documents_class_report(spark, data_dir), expected)
 
@@ -202,11 +209,12 @@ def test_tukey_hsd(spark, data_dir):
 
 def test_compare_classifiers(spark, data_dir):
     pairs = brute_force.tukey(sql_result(data_dir, monitoring_sql.FOLD_FILE_SCORES).to_pylist())
-    anova = {(row["run_id"], row["metric"]): row for row in sql_result(data_dir, reports_sql.FOLD_FILE_ANOVA).to_pylist()}
+    tests = sql_result(data_dir, reports_sql.FOLD_FILE_ANOVA).to_pylist()
+    anova = {(row["run_id"], row["metric"]): (row["f"], row["p_value"]) for row in tests}
     expected = [
-        {**pair, "f": overall["f"], "anova_p": overall["p_value"] and max(overall["p_value"], 1e-4), "tukey_p": pair["p_value"]}
+        {**pair, "f": f, "anova_p": p_value and max(p_value, 1e-4), "tukey_p": pair["p_value"]}
         for pair in pairs
-        for overall in [anova[pair["run_id"], pair["metric"]]]
+        for f, p_value in [anova[pair["run_id"], pair["metric"]]]
     ]
     assert_rows(reports.compare_classifiers(spark, data_dir), expected, tolerance=1e-5)
 

@@ -56,6 +56,7 @@ STATEMENTS = {
     reports.class_f1_across_folds: reports_sql.F1_ACROSS_FOLDS,
     reports.confusion_matrix: reports_sql.CONFUSION_CELLS,
     reports.classifier_agreement: reports_sql.AGREEMENT,
+    reports.mcnemar_test: reports_sql.MCNEMAR_TESTS,
     reports.multilabel_accuracy: reports_sql.MULTILABEL_SCORES,
     reports.label_dictionary: reports_sql.LABEL_NAMES,
     reports.predictions_csv_export: reports_sql.ALL_PREDICTIONS,
