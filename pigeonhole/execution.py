@@ -109,12 +109,15 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str |
     return winners.select(*key, "winner.*").select(*rows.columns)
 
 
-def ordered_pairs(sets: DataFrame, members: str) -> DataFrame:
+def ordered_pairs(sets: DataFrame, members: str, rebalance: bool = False) -> DataFrame:
     """Replace an array column by one row per pair of its elements, ``a`` sorting before ``b``.
 
     This is for reports whose rows are pairs of classifiers or of categories. Callers aggregate
-    first, so an array lists the few things compared and never the documents or predictions.
+    first, so an array lists the things compared, never documents or predictions, and gives no more
+    pairs than the report has rows. With ``rebalance``, many tasks share the pairs of a long array.
     """
     keep = [name for name in sets.columns if name != members]
-    firsts = sets.withColumn(members, F.sort_array(members)).select("*", F.posexplode(members).alias("place", "a"))
-    return firsts.select(*keep, "a", F.explode(F.slice(members, F.col("place") + 2, F.size(members))).alias("b"))
+    ordered = sets.withColumn(members, F.sort_array(members))
+    firsts = ordered.select("*", F.posexplode(members).alias("place", "a"))
+    partners = firsts.select(*keep, "a", F.slice(members, F.col("place") + 2, F.size(members)).alias("later"))
+    return (partners.hint("rebalance") if rebalance else partners).select(*keep, "a", F.explode("later").alias("b"))

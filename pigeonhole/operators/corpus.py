@@ -117,6 +117,6 @@ def shared_articles(filings: DataFrame) -> DataFrame:
     category_sets = per_article.agg(F.sort_array(F.collect_set("category")).alias("categories"))
     sets = materialize(category_sets.groupBy("categories").agg(F.count("*").alias("n")))
     sizes = sets.select(F.explode("categories").alias("category"), "n").groupBy("category").agg(F.sum("n"))
-    pairs = ordered_pairs(sets, "categories").groupBy("a", "b").agg(F.sum("n").alias("n_both"))
+    pairs = ordered_pairs(sets, "categories", rebalance=True).groupBy("a", "b").agg(F.sum("n").alias("n_both"))
     sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
     return sized.selectExpr("a", "b", "n_both", "n_a", "n_b", "n_both / (n_a + n_b - n_both) AS jaccard")

@@ -19,6 +19,7 @@ from pigeonhole.execution import lookup, number_rows
 from pigeonhole.functions.sparse import NUM_FEATURES
 from pigeonhole.functions.text import tokens
 from pigeonhole.sources.model_store import SavedModel, load_model, save_model
+from pigeonhole.sources.storage import materialize
 
 MIN_DOC_FREQ = 2
 _KIND = "featurizer"
@@ -60,6 +61,14 @@ def idf(doc_freq: Column, n_documents: Column | int, min_doc_freq: int = MIN_DOC
     return F.when(doc_freq >= min_doc_freq, F.log((n_documents + 1) / (doc_freq + 1))).otherwise(0.0)
 
 
+def idf_table(counted: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """``(feature, doc_freq, idf)`` from a single pass, in which an extra feature -1 counts the documents."""
+    features = counted.select(F.explode(F.array_append(F.unwrap_udt("term_counts")["indices"], -1)).alias("feature"))
+    frequencies = materialize(features.groupBy("feature").agg(F.count("*").alias("doc_freq")))
+    n_documents = frequencies.where("feature = -1").select("doc_freq").scalar()
+    return frequencies.where("feature >= 0").withColumn("idf", idf(F.col("doc_freq"), n_documents, min_doc_freq))
+
+
 def category_sizes(documents: DataFrame) -> DataFrame:
     """``(category, n_rows)``."""
     return documents.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("n_rows"))

@@ -12,12 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import StructType
 
 from pigeonhole.execution import ordered_pairs
 from pigeonhole.functions.distributions import f_tail, student_two_sided_tail, studentized_range_tail
 from pigeonhole.operators.folds import DEFAULT_SEED
-from pigeonhole.operators.metrics import METRICS, confusion_cells, summarize
+from pigeonhole.operators.metrics import METRICS, confusion_cells
 
 # Differences and sums of squares below this are float noise and count as 0.
 NOISE = 1e-12
@@ -98,34 +98,36 @@ def bootstrap_macro_f1(
     Drawing rows with replacement is one multinomial draw over the cells of the confusion matrix. So
     the rows are only counted, and resampling costs the same for a billion of them as for a thousand.
     """
-    quantiles = [(1 - level) / 2, (1 + level) / 2]
-
-    def interval(group: pd.Series, label: pd.Series, prediction: pd.Series, n: pd.Series) -> list:
-        cells = pd.DataFrame({"label": label, "prediction": prediction, "n": n}).sort_values(["label", "prediction"])
-        generator = np.random.default_rng([seed, abs(int(group.iloc[0]))])
-        return np.quantile(_resampled_macro_f1(cells, resamples, generator), quantiles).tolist()
-
-    bounds = F.pandas_udf(interval, ArrayType(DoubleType()))(F.xxhash64(*by), "label", "prediction", "n")
-    intervals = confusion_cells(predictions, by).groupBy(*by).agg(bounds.alias("bounds"))
-    scored = summarize(predictions, by).join(intervals, list(by))
-    return scored.selectExpr(*by, "n_rows", "f1_macro", "bounds[0] AS low", "bounds[1] AS high")
-
-
-def _resampled_macro_f1(cells: pd.DataFrame, resamples: int, generator: np.random.Generator) -> np.ndarray:
+    by = list(by)
+
+    def estimate(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["label", "prediction"])
+        sizes, generator = cells["n"].to_numpy(), np.random.default_rng([seed, abs(int(cells["group_hash"].iloc[0]))])
+        at_once = max(_COUNTS_PER_DRAW // len(sizes), 1)
+        scores = [
+            _macro_f1(cells, generator.multinomial(sizes.sum(), sizes / sizes.sum(), min(at_once, resamples - done)))
+            for done in range(0, resamples, at_once)
+        ]
+        low, high = np.quantile(np.concatenate(scores), [(1 - level) / 2, (1 + level) / 2])
+        return cells[by].head(1).assign(n_rows=sizes.sum(), f1_macro=_macro_f1(cells, sizes[None]), low=low, high=high)
+
+    results = StructType.fromDDL("n_rows bigint, f1_macro double, low double, high double")
+    groups = confusion_cells(predictions, by).withColumn("group_hash", F.xxhash64(*by)).groupBy(by)
+    return groups.applyInPandas(estimate, StructType([*predictions.select(by).schema, *results]))
+
+
+def _macro_f1(cells: pd.DataFrame, counts: np.ndarray) -> np.ndarray:
+    """The macro F1 of each row of ``counts``, which gives a size to every cell of a confusion matrix."""
     labels, places = np.unique(cells[["label", "prediction"]].to_numpy(), return_inverse=True)
     true, predicted = places.reshape(-1, 2).T
-    sizes = cells["n"].to_numpy()
-    scores = []
-    for part in np.array_split(np.arange(resamples), min(resamples, resamples * len(sizes) // _COUNTS_PER_DRAW + 1)):
-        counts = generator.multinomial(sizes.sum(), sizes / sizes.sum(), len(part))
-        first_label = np.arange(len(part))[:, None] * len(labels)
-        support, times_predicted, hits = (
-            np.bincount((first_label + place).ravel(), drawn.ravel(), len(part) * len(labels)).reshape(len(part), -1)
-            for place, drawn in ((true, counts), (predicted, counts), (true, counts * (true == predicted)))
-        )
-        involved = support + times_predicted
-        scores.append((2 * hits / np.maximum(involved, 1)).sum(axis=1) / np.count_nonzero(involved, axis=1))
-    return np.concatenate(scores)
+
+    def per_label(place: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        bins = np.arange(len(counts))[:, None] * len(labels) + place
+        return np.bincount(bins.ravel(), sizes.ravel(), len(counts) * len(labels)).reshape(len(counts), -1)
+
+    involved = per_label(true, counts) + per_label(predicted, counts)
+    hits = per_label(true, counts * (true == predicted))
+    return (2 * hits / np.maximum(involved, 1)).sum(axis=1) / np.count_nonzero(involved, axis=1)
 
 
 def _by_metric(scores: DataFrame, by: Sequence[str]) -> DataFrame:

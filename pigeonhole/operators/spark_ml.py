@@ -6,8 +6,8 @@ results then line up fold by fold with those of the built-in classifiers.
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Estimator, Pipeline, Transformer, classification
+from pyspark.ml.feature import ChiSqSelector, MinMaxScaler, VectorSlicer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols, HasLabelCol, HasOutputCol
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pigeonhole.functions.sparse import NUM_FEATURES
+from pigeonhole.operators.configs import Config, NaiveBayes, RandomForest
+from pigeonhole.operators.folds import DEFAULT_SEED
 from pigeonhole.operators.selection import collect_selection, select_features
 from pigeonhole.operators.training_set import ALL_ROWS, TrainingSet
 
@@ -70,3 +72,22 @@ class ProjectAndCache(Transformer, HasInputCols, DefaultParamsReadable, DefaultP
         """Free everything that this stage and its copies have cached."""
         while self._cached:
             self._cached.pop().unpersist()
+
+
+def stock_pipeline(config: Config, input_col: str, stock_selector: bool = False) -> Pipeline:
+    """A configuration as a pipeline of selector, scaler and Spark ML's own learner.
+
+    It is far slower to fit than ``Classifier``, but gives a model that any Spark ML consumer can
+    load. ``stock_selector`` also uses Spark ML's selector, whose smallest p-values tie at 0.
+    """
+    selector_type = ChiSqSelector if stock_selector else SparseChiSquareSelector
+    selector = selector_type(numTopFeatures=config.num_features, featuresCol=input_col, outputCol="selected")
+    if isinstance(config, NaiveBayes):
+        learner = classification.NaiveBayes(smoothing=config.smoothing)
+    else:
+        shape = {"maxDepth": config.max_depth, "maxBins": config.max_bins, "impurity": config.impurity}
+        if isinstance(config, RandomForest):
+            learner = classification.RandomForestClassifier(**shape, numTrees=config.num_trees, seed=config.seed)
+        else:
+            learner = classification.DecisionTreeClassifier(**shape, seed=DEFAULT_SEED)
+    return Pipeline(stages=[selector, MinMaxScaler(inputCol="selected", outputCol="features"), learner])

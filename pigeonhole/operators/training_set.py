@@ -84,7 +84,10 @@ class TrainingSet:
 
     def only(self, fits: Iterable[int]) -> TrainingSet:
         """The same counts, seen for some of the fits."""
-        return replace(self, fits=list(fits))
+        fits = list(fits)
+        labels = self.label_counts.select("label", *per_fit(fits, n_rows="@n_rows"))
+        cells = self.cell_counts.select("feature", "weight", "label", *per_fit(fits, n="@n"))
+        return replace(self, fits=fits, label_counts=labels, cell_counts=cells)
 
     def class_sizes(self) -> DataFrame:
         """``(label, held_out, n_rows)`` for the labels that occur in each fit."""

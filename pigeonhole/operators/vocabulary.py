@@ -20,6 +20,8 @@ BUDGET_SHARE = 0.3
 # 2^15 registers give a relative standard error of 0.6%.
 _HLL_LOG_REGISTERS = 15
 _TASKS_PER_SKETCH_MERGE = 512
+# With exactly one empty token in each document, counting tokens also counts the documents.
+_WITH_ONE_EMPTY_TOKEN = "array_append(array_remove(tokens, ''), '')"
 
 
 def feature_budget(vocab_size: Column, share: float = BUDGET_SHARE) -> Column:
@@ -104,39 +106,40 @@ def tokens_of_features(documents: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def top_tokens_per_category(documents: DataFrame, top: int = 20) -> DataFrame:
-    """Each category's tokens with the highest total TF-IDF, unhashed."""
-    once_per_document = F.transform(F.array_distinct("tokens"), lambda token: _tally(token, n=0, n_documents=1))
-    every_occurrence = F.transform("tokens", lambda token: _tally(token, n=1, n_documents=0))
-    tallies = tokenize(documents).select("category", F.inline(F.concat(once_per_document, every_occurrence)))
+    """Each category's non-empty tokens with the highest total TF-IDF, unhashed."""
+    lists = tokenize(documents).selectExpr("category", f"{_WITH_ONE_EMPTY_TOKEN} AS tokens")
+    # Each list is followed by its distinct tokens, so that one pass counts both occurrences and documents.
+    both = lists.selectExpr("category", "size(tokens) AS length", "posexplode(concat(tokens, array_distinct(tokens)))")
     counts = materialize(
-        tallies.where("token != ''")
-        .groupBy("category", "token")
-        .agg(F.sum("n").alias("n"), F.sum("n_documents").alias("n_documents"))
-    )
-    frequencies = counts.groupBy("token").agg(F.sum("n_documents").alias("doc_freq"))
-    scored = counts.join(frequencies.where(F.col("doc_freq") >= MIN_DOC_FREQ), "token").withColumn(
-        "score", F.col("n") * idf(F.col("doc_freq"), documents.agg(F.count("*")).scalar())
+        both.groupBy("category", F.col("col").alias("token")).agg(
+            F.expr("count_if(pos < length) AS n"), F.expr("count_if(pos >= length) AS n_documents")
+        )
     )
+    n_documents = counts.where("token = ''").agg(F.sum("n_documents")).scalar()
+    frequencies = counts.where("token != ''").groupBy("token").agg(F.sum("n_documents").alias("doc_freq"))
+    common = counts.join(frequencies.where(F.col("doc_freq") >= MIN_DOC_FREQ), "token")
+    scored = common.withColumn("score", F.col("n") * idf(F.col("doc_freq"), n_documents))
     # Spark applies the rank limit before the shuffle too, so a large category isn't sorted in one task.
     rank = F.row_number().over(Window.partitionBy("category").orderBy(F.round("score", 6).desc(), "token"))
     return scored.select("category", rank.alias("rank"), "token", "n", "score").where(F.col("rank") <= top)
 
 
 def unseen_test_tokens(documents: DataFrame) -> DataFrame:
-    """Per category, how many of the test split's tokens occur in no training document."""
-    used = documents.where(F.col("split").isin(TRAINING, TEST))
+    """Per category, how many of the test split's non-empty tokens occur in no training document."""
     # Training rows lose their category, which leaves them one row per token.
-    tested = used.withColumn("category", F.when(F.col("split") == TEST, F.col("category")))
-    counts = _tokens(tested, "category").where("token != ''").groupBy("token", "category").agg(F.count("*").alias("n"))
-    judged = counts.withColumn("seen", F.bool_or(F.isnull("category")).over(Window.partitionBy("token")))
+    occurrences = tokenize(documents.where(F.col("split").isin(TRAINING, TEST))).selectExpr(
+        f"if(split = '{TEST}', category, NULL) AS category", f"explode({_WITH_ONE_EMPTY_TOKEN}) AS token"
+    )
+    counts = occurrences.groupBy("token", "category").agg(F.count("*").alias("n"))
+    seen = F.bool_or(F.isnull("category")).over(Window.partitionBy("token"))
+    judged = counts.withColumn("unseen", ~seen & (F.col("token") != "")).where("category IS NOT NULL")
     coverage = judged.groupBy("category").agg(
-        F.expr("sum(n) AS n_tokens"),
-        F.expr("sum(if(seen, 0, n)) AS n_unseen"),
-        F.expr("count_if(NOT seen) AS n_unseen_distinct"),
+        F.expr("sum(if(token = '', n, 0)) AS n_rows"),
+        F.expr("sum(if(token = '', 0, n)) AS n_tokens"),
+        F.expr("sum(if(unseen, n, 0)) AS n_unseen"),
+        F.expr("count_if(unseen) AS n_unseen_distinct"),
     )
-    sizes = documents.where(F.col("split") == TEST).groupBy("category").agg(F.count("*").alias("n_rows"))
-    complete = sizes.join(coverage, "category", "left").fillna(0)
-    return complete.withColumn("unseen_share", F.try_divide("n_unseen", "n_tokens"))
+    return coverage.withColumn("unseen_share", F.try_divide("n_unseen", "n_tokens"))
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
@@ -148,10 +151,6 @@ def _tokens(documents: DataFrame, *keep: str) -> DataFrame:
     return tokenize(documents).select(*keep, F.explode_outer("tokens").alias("token")).where("token IS NOT NULL")
 
 
-def _tally(token: Column, **counts: int) -> Column:
-    return F.struct(token.alias("token"), *(F.lit(count).alias(name) for name, count in counts.items()))
-
-
 def _most_frequent(name: str) -> Column:
     """The value with the largest ``n``, the first in code point order on ties."""
     return F.min(F.struct(-F.col("n"), name))[name]

@@ -40,9 +40,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each hash bucket's document frequency and inverse document frequency."""
-    documents = labelled_articles(spark, data_dir)
-    frequencies = featurizer.document_frequencies(count_terms(spread(documents)))
-    return frequencies.withColumn("idf", featurizer.idf(F.col("doc_freq"), documents.agg(F.count("*")).scalar()))
+    return featurizer.idf_table(count_terms(spread(labelled_articles(spark, data_dir))))
 
 
 def featurize_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

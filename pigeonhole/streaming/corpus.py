@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pigeonhole.operators.classifier import Classifier
@@ -15,7 +16,7 @@ from pigeonhole.plans.inputs import labelled_articles
 from pigeonhole.sources.storage import Versions, output_folder, write_table
 from pigeonhole.streaming.backfill import appending, checkpointed, run_until_caught_up, stream_table
 
-PREDICTIONS_SCHEMA = "change_id bigint, doc_id bigint, category string, predicted_category string"
+_PREDICTIONS_SCHEMA = "change_id bigint, doc_id bigint, category string, predicted_category string, batch_no bigint"
 
 
 def import_writers(files: DataFrame, folder: str) -> list[DataStreamWriter]:
@@ -53,22 +54,34 @@ def stream_corpus_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read()
 
 
+def stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``classification_writers`` appends to."""
+    return spark.read.schema(_PREDICTIONS_SCHEMA).parquet(f"{folder}/predictions")
+
+
 def classification_writers(
     changes: DataFrame, featurizer: Featurizer, model: Classifier, folder: str
 ) -> list[DataStreamWriter]:
     """Append a predicted category for each put to ``predictions``, once however often it is delivered.
 
-    The stream's state is one id per put. Each batch has its own folder, which a retry replaces.
+    A repeat may come at any time, so the table itself says what is done and the stream keeps no
+    state. Each batch has its own folder, which a retry replaces.
     """
 
     def classify(puts: DataFrame, batch_no: int) -> None:
-        texts = puts.selectExpr("change_id AS row_id", "doc_id", "category", "text")
+        fresh = puts.dropDuplicates(["change_id"])
+        if batch_no > 0:
+            # Ids grow with time, so the lower bound lets the scan skip most earlier files.
+            recent = F.col("change_id") >= puts.agg(F.min("change_id")).first()[0]
+            earlier = stored_predictions(puts.sparkSession, folder).where(recent & (F.col("batch_no") < batch_no))
+            fresh = fresh.join(earlier, "change_id", "left_anti")
+        texts = fresh.selectExpr("change_id AS row_id", "doc_id", "category", "text")
         named = featurizer.name_predictions(model.predict(featurizer.weigh(count_terms(texts))))
         predictions = named.selectExpr("row_id AS change_id", "doc_id", "category", "predicted_category")
         write_table(predictions, f"{folder}/predictions/batch_no={batch_no}")
 
-    first_deliveries = changes.where("change_kind = 'put' AND text IS NOT NULL").dropDuplicates(["change_id"])
-    return [checkpointed(first_deliveries, folder, "predictions").foreachBatch(classify)]
+    puts = changes.where("change_kind = 'put' AND text IS NOT NULL")
+    return [checkpointed(puts, folder, "predictions").foreachBatch(classify)]
 
 
 def stream_classify_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,4 +93,4 @@ def stream_classify_articles(spark: SparkSession, data_dir: str, out_dir: str |
     featurizer, model = Featurizer.load(spark, f"{folder}/models/featurizer"), Classifier.load(spark, model_path)
     changes = stream_table(spark, data_dir, "article_changes", folder)
     run_until_caught_up(classification_writers(changes, featurizer, model, folder))
-    return spark.read.schema(PREDICTIONS_SCHEMA).parquet(f"{folder}/predictions").drop("batch_no")
+    return stored_predictions(spark, folder).drop("batch_no")
