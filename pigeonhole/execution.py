@@ -40,6 +40,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Asking for it outright keeps Spark from merging partitions that are few bytes but much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame, *columns: str | Column) -> Iterator[DataFrame]:
     """Narrow rows to the given columns and keep them cached for the length of a ``with`` block."""

@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import share
+from pigeonhole.execution import concurrently, share
 from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
 from pigeonhole.operators.configs import NaiveBayes
 from pigeonhole.operators.scaling import CONSTANT_VALUE
 from pigeonhole.operators.scoring import Scorer
 from pigeonhole.operators.selection import KeptFeatures, collect_selection
-from pigeonhole.operators.training_set import TrainingSet, stack_fits
+from pigeonhole.operators.training_set import TrainingSet
 
 # A fit's evidence keys: first the features by rank, then the constant features taken together,
 # then for each configuration its floor and its prior.
@@ -33,50 +33,23 @@ _KEYS_PER_FIT = 1 << 32
 def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[NaiveBayes]) -> dict[str, DataFrame]:
     """The model's tables, from the training set's counts alone: the vectors aren't read again.
 
-    ``masses`` is ``(held_out, label, rank, mass)`` and ``classes`` is
-    ``(held_out, config_no, label, n_rows, log_prior, log_floor)``.
+    ``masses`` is ``(held_out, label, feature, rank, mass)`` for the features that vary, and ``classes``
+    is ``(label, held_out, n_rows, total_rows, total_labels)``. Neither depends on the smoothing.
     """
     # A selection has a fixed number of rows per fit.
     varying = F.broadcast(selection.where("high > low").select("held_out", "feature", "rank", "low", "high"))
-    cells = stack_fits(training.cell_counts, training.fits, ["feature", "weight", "label"], ["n"]).where("n > 0")
-    scaled = cells.join(varying, ["held_out", "feature"]).selectExpr("*", "n * ((weight - low) / (high - low)) AS mass")
-    masses = scaled.groupBy("held_out", "label", "rank").agg(F.sum("mass").alias("mass"))
-
-    def up_to_each_count(value: str, name: str) -> Column:
-        sums = ", ".join(f"sum(if(rank <= {config.num_features}, {value}, 0))" for config in configs)
-        return F.expr(f"array({sums}) AS {name}")
-
-    constants = selection.groupBy("held_out").agg(up_to_each_count("int(high = low)", "n_constant"))
-    totals = scaled.groupBy("held_out", "label").agg(up_to_each_count("mass", "total_mass"))
-    classes = (
-        training.with_totals(training.class_sizes())
-        .join(totals, ["held_out", "label"], "left")
-        .join(F.broadcast(constants), "held_out")
-        .select("*", _each_config(configs))
-        .selectExpr(
-            "held_out",
-            "config_no",
-            "label",
-            "n_rows",
-            "ln((n_rows + smoothing) / (total_rows + smoothing * total_labels)) AS log_prior",
-            f"""ln(smoothing / (coalesce(total_mass[config_no], 0)
-                + n_constant[config_no] * n_rows * {CONSTANT_VALUE}D + smoothing * num_features)) AS log_floor""",
-        )
-    )
-    return {"masses": masses, "classes": classes}
+    cells = training.value_counts(["feature", "label"]).join(varying, ["held_out", "feature"])
+    mass = F.expr("sum(n * ((weight - low) / (high - low))) AS mass")
+    masses = cells.groupBy("held_out", "label", "feature", "rank").agg(mass)
+    return {"masses": masses, "classes": training.with_totals(training.class_sizes())}
 
 
 def parameters(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes]) -> DataFrame:
     """The model spelled out: ``log_prior`` and ``log_likelihood`` for every label and kept feature."""
-    ranks = tables["classes"].withColumns(
-        {
-            "smoothing": F.get(F.lit([float(config.smoothing) for config in configs]), "config_no"),
-            "rank": F.explode(F.sequence(F.lit(1), F.get(F.lit([c.num_features for c in configs]), "config_no"))),
-        }
-    )
+    ranks = _class_terms(tables, configs).withColumn("rank", F.expr("explode(sequence(1, num_features))"))
     cells = ranks.join(F.broadcast(tables["selection"]), ["held_out", "rank"])
     mass = f"if(high = low, n_rows * {CONSTANT_VALUE}D, coalesce(mass, 0))"
-    return cells.join(tables["masses"], ["held_out", "label", "rank"], "left").selectExpr(
+    return cells.join(tables["masses"], ["held_out", "label", "feature"], "left").selectExpr(
         "held_out",
         "config_no",
         "label",
@@ -91,24 +64,28 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], fits:
     smoothings = sorted({config.smoothing for config in configs})
 
     def weights(rows: DataFrame, key: str | int, weight: str) -> DataFrame:
-        channels = [f"{weight.format(smoothing=f'{a}D')} AS weight_{no}" for no, a in enumerate(smoothings)]
-        return rows.selectExpr(f"(held_out + 1) * {_KEYS_PER_FIT} + {key} AS key", "label", *channels)
+        columns = [f"{weight.format(smoothing=f'{a}D')} AS weight_{no}" for no, a in enumerate(smoothings)]
+        return rows.selectExpr(f"(held_out + 1) * {_KEYS_PER_FIT} + {key} AS key", "label", *columns)
 
-    classes = tables["classes"]
-    constants = classes.where("config_no = 0").withColumn("mass", F.col("n_rows") * CONSTANT_VALUE)
+    masses, classes = tables["masses"], tables["classes"]
+    constants = classes.withColumn("mass", F.col("n_rows") * CONSTANT_VALUE)
+    both_terms = f"stack(2, {_FLOOR_KEY}, log_floor, {_PRIOR_KEY}, log_prior) AS (first_key, term)"
     table = (
-        weights(tables["masses"], "rank - 1", "log1p(mass / {smoothing})")
+        weights(masses, "rank - 1", "log1p(mass / {smoothing})")
         .union(weights(constants, _CONSTANTS_KEY, "log1p(mass / {smoothing})"))
-        .union(weights(classes, f"{_FLOOR_KEY} + 2 * config_no", "log_floor"))
-        .union(weights(classes, f"{_PRIOR_KEY} + 2 * config_no", "log_prior"))
+        .union(weights(_class_terms(tables, configs).selectExpr("*", both_terms), "first_key + 2 * config_no", "term"))
+    )
+    kept, n_masses, n_classes = concurrently(
+        lambda: collect_selection(tables["selection"]), masses.count, classes.count, spark=masses.sparkSession
     )
-    selection = share(classes.sparkSession, collect_selection(tables["selection"]))
+    selection = share(masses.sparkSession, kept)
     counts = [config.num_features for config in configs]
 
     def encode(held_out: int, rows: SparseRows) -> Iterator[SparseRows]:
         return _evidence(rows, selection.value[held_out], counts, (held_out + 1) * _KEYS_PER_FIT)
 
-    return Scorer(table, [smoothings.index(config.smoothing) for config in configs], encode)
+    channels = [smoothings.index(config.smoothing) for config in configs]
+    return Scorer(table, n_masses + n_classes * (1 + 2 * len(configs)), channels, encode)
 
 
 def _evidence(rows: SparseRows, kept: KeptFeatures, counts: Sequence[int], first_key: int) -> Iterator[SparseRows]:
@@ -131,6 +108,24 @@ def _evidence(rows: SparseRows, kept: KeptFeatures, counts: Sequence[int], first
         yield SparseRows(rows.n_rows, row[order], key[order], value[order])
 
 
-def _each_config(configs: Sequence[NaiveBayes]) -> Column:
-    rows = ", ".join(f"{no}, {config.smoothing}D, {config.num_features}" for no, config in enumerate(configs))
-    return F.expr(f"stack({len(configs)}, {rows}) AS (config_no, smoothing, num_features)")
+def _class_terms(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes]) -> DataFrame:
+    """The rows of ``classes`` for each configuration, with its settings, ``log_prior`` and ``log_floor``."""
+
+    def sum_per_config(value: str) -> Column:
+        return F.array(*(F.expr(f"sum(if(rank <= {config.num_features}, {value}, 0))") for config in configs))
+
+    totals = tables["masses"].groupBy("held_out", "label").agg(sum_per_config("mass").alias("varying_mass"))
+    constants = tables["selection"].groupBy("held_out").agg(sum_per_config("int(high = low)").alias("n_constant"))
+    settings = ", ".join(f"{no}, {config.smoothing}D, {config.num_features}" for no, config in enumerate(configs))
+    total_mass = f"coalesce(varying_mass[config_no], 0) + n_constant[config_no] * n_rows * {CONSTANT_VALUE}D"
+    return (
+        tables["classes"]
+        .join(totals, ["held_out", "label"], "left")
+        .join(F.broadcast(constants), "held_out")
+        .selectExpr("*", f"stack({len(configs)}, {settings}) AS (config_no, smoothing, num_features)")
+        .selectExpr(
+            "*",
+            "ln((n_rows + smoothing) / (total_rows + smoothing * total_labels)) AS log_prior",
+            f"ln(smoothing / ({total_mass} + smoothing * num_features)) AS log_floor",
+        )
+    )

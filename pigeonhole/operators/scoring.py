@@ -36,9 +36,13 @@ Encoder = Callable[[int, SparseRows], Iterator[SparseRows]]
 
 @dataclass(frozen=True)
 class Scorer:
-    """``weights`` has ``key``, ``label`` and a column per channel. Configuration ``i`` uses ``channels[i]``."""
+    """``weights`` has ``n_weights`` rows of ``key``, ``label`` and one more column per channel.
+
+    Configuration ``i`` takes its weights from channel ``channels[i]``.
+    """
 
     weights: DataFrame
+    n_weights: int
     channels: Sequence[int]
     encode: Encoder
 
@@ -52,9 +56,9 @@ class Scorer:
             return self._predict_in_place(rows)
         return self._predict_by_blocks(rows)
 
-    @cached_property
+    @property
     def _model_bytes(self) -> int:
-        return self.weights.count() * 8 * len(self.weights.columns)
+        return self.n_weights * 8 * len(self.weights.columns)
 
     @cached_property
     def _shared(self) -> Broadcast:

@@ -18,41 +18,43 @@ from pyspark.sql import functions as F
 from pigeonhole.execution import lookup
 from pigeonhole.functions.distributions import chi_square_log_tail
 from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
-from pigeonhole.operators.training_set import TrainingSet, per_fit, stack_fits
+from pigeonhole.operators.training_set import TrainingSet
 from pigeonhole.sources.storage import materialize
 
 
 def chi_square_tests(training: TrainingSet, include_first: int = 0) -> DataFrame:
     """Test features for independence from the label, in every fit.
 
-    Tested are the features that are non-zero in some row, and those numbered below ``include_first``.
+    Tested are the features that are non-zero in a row of the fit, and those below ``include_first``.
     Returns ``(held_out, feature, statistic, dof, log_p)`` and what the same aggregation shows of
     the feature's values: the smallest (``low``), the smallest above zero (``least``), the largest
     (``high``) and how many different ones there are (``n_values``).
     """
-    fits = training.fits
-    # Weight 0 marks the counts over all of a feature's weights, from which its zeros follow.
-    presence = training.cell_counts.groupBy("feature", "label").agg(*per_fit(fits, n="sum(@n)"))
-    cells = training.cell_counts.unionByName(presence.withColumn("weight", F.lit(0.0)))
+    cells = training.value_counts(["feature", "weight"], with_presence=True)
     per_value = (
-        lookup(cells, training.label_counts, ["label"])
-        .groupBy("feature", "weight")
-        .agg(*per_fit(fits, n="sum(@n)", squares="sum(@n / greatest(@n_rows, 1) * @n)"))
+        lookup(cells, training.class_sizes(), ["held_out", "label"])
+        .groupBy("feature", "weight", "held_out")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(n / n_rows * n) AS squares"))
+    )
+    unused = training.spark.range(0, include_first, 1, 1).select(
+        F.col("id").cast("int").alias("feature"), F.explode(F.lit(training.fits)).alias("held_out")
+    )
+    per_feature = (
+        per_value.unionByName(unused, allowMissingColumns=True)
+        .groupBy("held_out", "feature")
+        .agg(
+            F.expr("sum(if(weight = 0, n, 0)) AS n_present"),
+            F.expr("sum(if(weight = 0, squares, 0)) AS present_squares"),
+            F.expr("sum(if(weight > 0, squares / n, 0)) AS ratios"),
+            F.expr("count_if(weight > 0) AS n_weights"),
+            F.expr("coalesce(min(nullif(weight, 0)), 0) AS least"),
+            F.expr("coalesce(max(weight), 0) AS high"),
+        )
     )
-    unused = training.spark.range(0, include_first, 1, 1).selectExpr("int(id) AS feature")
-    sums = {
-        "n_present": "sum(if(weight = 0, @n, 0))",
-        "present_squares": "sum(if(weight = 0, @squares, 0))",
-        "ratios": "sum(if(weight > 0, @squares / greatest(@n, 1), 0))",
-        "n_weights": "count_if(weight * @n > 0)",
-        "least": "coalesce(min(if(weight * @n > 0, weight, NULL)), 0)",
-        "high": "max(if(@n > 0, weight, 0))",
-    }
-    per_feature = per_value.unionByName(unused, allowMissingColumns=True).groupBy("feature").agg(*per_fit(fits, **sums))
     # Pearson's statistic is total_rows * (sum(observed^2 / (value total * label total)) - 1). The
     # non-zero values add `ratios` to that sum, and the zeros, if there are any, 1 + `of_zeros`.
     of_zeros = "coalesce(try_divide(present_squares - n_present, total_rows - n_present), -1)"
-    tested = training.with_totals(stack_fits(per_feature, fits, ["feature"], list(sums))).selectExpr(
+    tested = training.with_totals(per_feature).selectExpr(
         "held_out",
         "feature",
         "n_weights + int(n_present < total_rows) AS n_values",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pigeonhole.execution import ordered_pairs
+from pigeonhole.execution import ordered_pairs, shuffle_partitions
 from pigeonhole.functions.distributions import f_tail, student_two_sided_tail, studentized_range_tail
 from pigeonhole.operators.folds import DEFAULT_SEED
 from pigeonhole.operators.metrics import METRICS, confusion_cells
@@ -112,7 +112,8 @@ def bootstrap_macro_f1(
         return cells[by].head(1).assign(n_rows=sizes.sum(), f1_macro=_macro_f1(cells, sizes[None]), low=low, high=high)
 
     results = StructType.fromDDL("n_rows bigint, f1_macro double, low double, high double")
-    groups = confusion_cells(predictions, by).withColumn("group_hash", F.xxhash64(*by)).groupBy(by)
+    matrices = confusion_cells(predictions, by).withColumn("group_hash", F.xxhash64(*by))
+    groups = matrices.repartition(shuffle_partitions(predictions.sparkSession), *by).groupBy(by)
     return groups.applyInPandas(estimate, StructType([*predictions.select(by).schema, *results]))
 
 

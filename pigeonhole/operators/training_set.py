@@ -8,14 +8,13 @@ a column each, so ten folds cost one scan and shuffle no more rows than one fold
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently
+from pigeonhole.execution import concurrently, shuffle_partitions
 from pigeonhole.functions.sparse import entries
 from pigeonhole.operators.vectors import VECTOR_SCHEMA
 from pigeonhole.sources.storage import materialize
@@ -24,32 +23,9 @@ from pigeonhole.sources.tables import require_columns
 ALL_ROWS = -1
 
 
-def per_fit(fits: Sequence[int], **expressions: str) -> list[Column]:
-    """Each SQL expression once for every fit, where ``@name`` stands for that fit's column of the name."""
-    return [_for_fit(f"{expression} AS @{name}", fit) for name, expression in expressions.items() for fit in fits]
-
-
-def stack_fits(rows: DataFrame, fits: Sequence[int], keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Turn columns made by ``per_fit`` into one row ``(*keep, held_out, *names)`` for every fit."""
-    values = ", ".join(", ".join([str(fit), *(_column(name, fit) for name in names)]) for fit in fits)
-    return rows.selectExpr(*keep, f"stack({len(fits)}, {values}) AS (held_out, {', '.join(names)})")
-
-
-def _for_fit(expression: str, fit: int) -> Column:
-    return F.expr(re.sub(r"@(\w+)", lambda match: _column(match[1], fit), expression))
-
-
-def _column(name: str, fit: int) -> str:
-    return f"{name}_of_all" if fit == ALL_ROWS else f"{name}_without_{fit}"
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """The rows of several fits, with each fit's number of rows and of labels.
-
-    The stored ``label_counts`` have a column ``n_rows`` per fit for each ``label``. The stored
-    ``cell_counts`` have a column ``n`` per fit for each ``feature``, non-zero ``weight`` and ``label``.
-    """
+    """The rows of several fits, each fit's number of rows and of labels, and the stored counts."""
 
     rows: DataFrame
     fits: list[int]
@@ -64,19 +40,21 @@ class TrainingSet:
         require_columns(rows, VECTOR_SCHEMA, "the training rows")
         fits = list(fits)
         rows = rows.withColumn("fold", F.lit(0)) if fits == [ALL_ROWS] else rows
+        counts = [F.expr("count(*)" if fit == ALL_ROWS else f"count_if(fold != {fit})") for fit in fits]
+        counts = [count.alias(_column(fit)) for count, fit in zip(counts, fits)]
 
-        def counts(name: str) -> list[Column]:
-            conditions = {fit: "true" if fit == ALL_ROWS else f"fold != {fit}" for fit in fits}
-            return [_for_fit(f"count_if({condition}) AS @{name}", fit) for fit, condition in conditions.items()]
+        def count_labels() -> tuple[DataFrame, list]:
+            stored = materialize(_per_fit(rows.groupBy("label").agg(*counts), fits, "label"))
+            return stored, stored.groupBy("held_out").agg(F.sum("n"), F.count("*")).collect()
 
-        def count_labels() -> tuple[dict[int, int], dict[int, int], DataFrame]:
-            stored = materialize(rows.groupBy("label").agg(*counts("n_rows")))
-            totals = stored.agg(*per_fit(fits, n="coalesce(sum(@n_rows), 0)", labels="count_if(@n_rows > 0)")).first()
-            return dict(zip(fits, totals)), dict(zip(fits, totals[len(fits) :])), stored
+        def count_cells() -> DataFrame:
+            return materialize(entries(rows, "label", "fold").groupBy("feature", "weight", "label").agg(*counts))
 
-        cells = entries(rows, "label", "fold").groupBy("feature", "weight", "label").agg(*counts("n"))
-        labels, cell_counts = concurrently(count_labels, lambda: materialize(cells), spark=rows.sparkSession)
-        return cls(rows, fits, *labels, cell_counts)
+        (label_counts, totals), cell_counts = concurrently(count_labels, count_cells, spark=rows.sparkSession)
+        n_rows, n_labels = dict.fromkeys(fits, 0), dict.fromkeys(fits, 0)
+        for fit, total_rows, total_labels in totals:
+            n_rows[fit], n_labels[fit] = total_rows, total_labels
+        return cls(rows, fits, n_rows, n_labels, label_counts, cell_counts)
 
     @property
     def spark(self) -> SparkSession:
@@ -84,14 +62,25 @@ class TrainingSet:
 
     def only(self, fits: Iterable[int]) -> TrainingSet:
         """The same counts, seen for some of the fits."""
-        fits = list(fits)
-        labels = self.label_counts.select("label", *per_fit(fits, n_rows="@n_rows"))
-        cells = self.cell_counts.select("feature", "weight", "label", *per_fit(fits, n="@n"))
-        return replace(self, fits=fits, label_counts=labels, cell_counts=cells)
+        return replace(self, fits=list(fits))
 
     def class_sizes(self) -> DataFrame:
         """``(label, held_out, n_rows)`` for the labels that occur in each fit."""
-        return stack_fits(self.label_counts, self.fits, ["label"], ["n_rows"]).where("n_rows > 0")
+        return self.label_counts.where(F.col("held_out").isin(self.fits)).withColumnRenamed("n", "n_rows")
+
+    def value_counts(self, grouped_by: Sequence[str] = (), with_presence: bool = False) -> DataFrame:
+        """``(feature, weight, label, held_out, n)``: the rows in which a feature has a given non-zero weight.
+
+        ``with_presence`` adds, under weight 0, the rows in which it has any. Naming the columns that
+        the result will be ``grouped_by`` moves that shuffle to before the rows multiply by the fits.
+        """
+        counts = [_column(fit) for fit in self.fits]
+        cells = self.cell_counts.select("feature", "weight", "label", *counts)
+        if with_presence:
+            cells = cells.union(cells.groupBy("feature", F.lit(0.0), "label").sum(*counts))
+        if grouped_by and len(self.fits) > 1:
+            cells = cells.repartition(shuffle_partitions(self.spark), *grouped_by)
+        return _per_fit(cells, self.fits, "feature", "weight", "label")
 
     def with_totals(self, rows: DataFrame) -> DataFrame:
         """Add the ``total_rows`` and ``total_labels`` of each row's fit."""
@@ -100,3 +89,13 @@ class TrainingSet:
             return f"map({', '.join(f'{fit}, {total}L' for fit, total in totals.items())})[held_out]"
 
         return rows.selectExpr("*", f"{of_fit(self.n_rows)} AS total_rows", f"{of_fit(self.n_labels)} AS total_labels")
+
+
+def _per_fit(counts: DataFrame, fits: list[int], *keys: str) -> DataFrame:
+    """Turn a column of counts per fit into one row ``(*keys, held_out, n)`` for each count above 0."""
+    columns = ", ".join(f"{fit}, {_column(fit)}" for fit in fits)
+    return counts.selectExpr(*keys, f"stack({len(fits)}, {columns}) AS (held_out, n)").where("n > 0")
+
+
+def _column(fit: int) -> str:
+    return "n_of_all" if fit == ALL_ROWS else f"n_without_{fit}"

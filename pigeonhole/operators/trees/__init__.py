@@ -2,14 +2,14 @@
 
 Spark ML's trees make every row dense, which at 8000 features and 50 words a text is over a hundred
 times the data, and they take a full fit for each configuration and fold. Here one Spark job per
-level grows all trees of all configurations and folds from the non-zero entries alone:
+depth grows all trees of all configurations and folds from the non-zero entries alone:
 
+- ``forest`` is the way in: it fits a table of nodes, predicts with it and reports on it;
 - ``specs`` lists the trees that a set of configurations needs, and the random draws of each;
-- ``histograms`` is a level's map side, which counts labels per node, feature and value;
-- ``splits`` is its reduce side, which finds each node's best split in the shuffled counts;
-- ``growth`` runs the levels, and ``routes`` sends rows down the trees as far as they have grown;
-- ``census`` turns the finished trees into a table of nodes;
-- ``forest`` predicts with that table and reports on it.
+- ``growth`` runs the job of each depth, and ``census`` the one that describes the finished trees;
+- on a job's map side, ``samples`` prepares the rows, ``routes`` sends them down the trees, and
+  ``histograms`` counts them into ``cells``;
+- on its reduce side, ``splits`` finds each node's best split in the shuffled cells.
 
 Nothing depends on row order or partitioning, so a retried task or another cluster gives the same trees.
 """

@@ -7,14 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import share
 from pigeonhole.operators.training_set import ALL_ROWS
-from pigeonhole.operators.trees.histograms import Setup, sort_and_group
+from pigeonhole.operators.trees.cells import sort_and_group
 from pigeonhole.operators.trees.routes import Routes
+from pigeonhole.operators.trees.samples import Setup
 
 _NODE = ["tree", "node_id", "depth", "feature", "gain"]
 _FINDINGS = {"label": pa.float64(), "n": pa.int64(), "below": pa.float64(), "above": pa.float64()}
@@ -23,7 +23,7 @@ _CENSUS_SCHEMA = """
     label double, n bigint, below double, above double"""
 
 
-def describe_nodes(rows: DataFrame, setup: Broadcast, routes: Routes, nodes: pd.DataFrame) -> DataFrame:
+def describe_nodes(rows: DataFrame, setup: Setup, routes: Routes, nodes: pd.DataFrame) -> DataFrame:
     """One row per node.
 
     The columns are ``tree``, ``node_id`` (the root is 1, and node i has the children 2i and 2i + 1),
@@ -33,12 +33,12 @@ def describe_nodes(rows: DataFrame, setup: Broadcast, routes: Routes, nodes: pd.
 
     Thresholds are unscaled weights: min-max scaling keeps the order of values and so changes no split.
     """
-    trees = setup.value.trees
+    trees = setup.trees
     ends = {(tree_id, depth) for tree_id, tree in enumerate(trees) for depth in tree.depths}
     of_all_rows = np.array([tree.held_out == ALL_ROWS for tree in trees])[nodes["tree"]]
     is_counted = of_all_rows | (routes.feature < 0) | pd.MultiIndex.from_frame(nodes[["tree", "depth"]]).isin(ends)
-    shared = share(rows.sparkSession, (routes, pa.record_batch(dict(nodes[_NODE])), is_counted))
-    census = rows.mapInArrow(lambda batches: _census(batches, setup.value, *shared.value), _CENSUS_SCHEMA)
+    shared = share(rows.sparkSession, (setup, routes, pa.record_batch(dict(nodes[_NODE])), is_counted))
+    census = rows.mapInArrow(lambda batches: _census(batches, *shared.value), _CENSUS_SCHEMA)
     gap = [F.max("below").alias("below"), F.min("above").alias("above")]
     per_label = census.groupBy(*_NODE, "label").agg(F.sum("n").alias("n"), *gap)
     per_node = per_label.groupBy(*_NODE).agg(

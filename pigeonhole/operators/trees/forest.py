@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import share
+from pigeonhole.execution import concurrently, share
 from pigeonhole.functions.sparse import SparseRows
 from pigeonhole.operators.configs import MAX_DEPTH, DecisionTree
 from pigeonhole.operators.scoring import Scorer
@@ -35,8 +35,11 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[DecisionTree], fit
     nodes = tables["nodes"]
     ends = nodes.where(F.isnull("feature") | F.col("depth").isin({config.max_depth for config in configs}))
     votes = ends.selectExpr(_NODE_KEY, "inline(classes)", "n_rows").selectExpr("key", "label", "n / n_rows AS share")
-    forest = share(nodes.sparkSession, _Forest.of(nodes, configs, trees_for(configs, fits)))
-    return Scorer(votes, [0] * len(configs), lambda held_out, rows: forest.value.leaves(held_out, rows))
+    splits, n_votes = concurrently(
+        lambda: _Forest.of(nodes, configs, trees_for(configs, fits)), votes.count, spark=nodes.sparkSession
+    )
+    forest = share(nodes.sparkSession, splits)
+    return Scorer(votes, n_votes, [0] * len(configs), lambda held_out, rows: forest.value.leaves(held_out, rows))
 
 
 def feature_importances(nodes: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Growing many trees level by level, with one shuffle of summed counts per level."""
+"""Growing many trees depth by depth, with one shuffle of summed counts for each depth."""
 
 from __future__ import annotations
 
 import itertools
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,21 +15,24 @@ from pyspark.sql import functions as F
 
 from pigeonhole.execution import cached, share
 from pigeonhole.operators.selection import collect_selection
-from pigeonhole.operators.training_set import TrainingSet, per_fit
+from pigeonhole.operators.training_set import TrainingSet
+from pigeonhole.operators.trees.cells import CELLS_SCHEMA
 from pigeonhole.operators.trees.census import describe_nodes
-from pigeonhole.operators.trees.histograms import CELLS_SCHEMA, Frontier, Setup, count_cells
+from pigeonhole.operators.trees.histograms import Frontier, count_cells
 from pigeonhole.operators.trees.routes import Routes, require_few_nodes
+from pigeonhole.operators.trees.samples import Setup
 from pigeonhole.operators.trees.specs import TreeSpec
 from pigeonhole.operators.trees.splits import SPLITS_SCHEMA, best_splits, contenders
 
 CELLS_PER_SHARD = 4_000_000
 WEIGHTS_PER_BAND = 200_000
+_CELLS_WORTH_A_TASK = 50_000
 
 
 def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> DataFrame:
     """Grow the trees and return one row per node, as ``describe_nodes`` gives them."""
     setup = _set_up(training, selection, trees)
-    shared_setup = share(training.spark, setup)
+    sides = share(training.spark, {"map": partial(count_cells, setup), "reduce": partial(best_splits, setup)})
     nodes = _Nodes(training, setup)
     columns = ["label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash")]
     with cached(training.rows, *columns) as rows:
@@ -36,8 +40,8 @@ def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec])
             open_nodes = nodes.open_at(depth)
             if open_nodes.empty:
                 break
-            nodes.split(open_nodes, _search(rows, shared_setup, nodes.frontier(open_nodes, depth)))
-    return describe_nodes(training.rows.select(*columns), shared_setup, nodes.routes(), nodes.table)
+            nodes.split(open_nodes, _search(rows, sides, nodes.frontier(open_nodes, depth)))
+    return describe_nodes(training.rows.select(*columns), setup, nodes.routes(), nodes.table)
 
 
 def _set_up(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> Setup:
@@ -62,13 +66,13 @@ def _bands(training: TrainingSet, selection: DataFrame) -> dict[int, np.ndarray]
     return {feature: np.array(points) for feature, points in cuts.collect()}
 
 
-def _search(rows: DataFrame, setup: Broadcast, frontier: Frontier) -> pd.DataFrame:
+def _search(rows: DataFrame, sides: Broadcast, frontier: Frontier) -> pd.DataFrame:
     """The winning split of each slot under each of its rules. Only a few rows per open node are collected."""
     shared = share(rows.sparkSession, frontier)
     found = (
-        rows.mapInArrow(lambda batches: count_cells(batches, setup.value, shared.value), CELLS_SCHEMA)
+        rows.mapInArrow(lambda batches: sides.value["map"](shared.value, batches), CELLS_SCHEMA)
         .repartitionById(frontier.n_shards, "shard")
-        .mapInArrow(lambda batches: best_splits(batches, setup.value, shared.value), SPLITS_SCHEMA)
+        .mapInArrow(lambda batches: sides.value["reduce"](shared.value, batches), SPLITS_SCHEMA)
         .toArrow()
     )
     shared.destroy()
@@ -86,7 +90,7 @@ class _Nodes:
         self.n_rules = len(setup.rules)
         self.cores = training.spark.sparkContext.defaultParallelism
         largest = max(training.fits, key=training.n_rows.get)
-        self.cells_per_fit, n_entries = training.cell_counts.agg(F.count("*"), *per_fit([largest], n="sum(@n)")).first()
+        self.cells_per_fit, n_entries = training.only([largest]).value_counts().agg(F.count("*"), F.sum("n")).first()
         self.entries_per_row = n_entries / training.n_rows[largest] if n_entries else 0
         self.trees = pd.DataFrame(
             {
@@ -113,10 +117,10 @@ class _Nodes:
 
     def open_at(self, depth: int) -> pd.DataFrame:
         """The nodes of a depth that may still split, with their tree's settings and their ``slot``."""
-        level = self.table[(self.table["depth"] == depth) & (self.table["n"] > 1)]
-        level = level[["tree", "node_id", "depth", "n", "row_set"]].join(self.trees, on="tree")
-        level = level[level["max_depth"] > depth].sort_values("tree", kind="stable")
-        return level.assign(slot=level["row_set"].factorize()[0])
+        nodes = self.table[(self.table["depth"] == depth) & (self.table["n"] > 1)]
+        nodes = nodes[["tree", "node_id", "depth", "n", "row_set"]].join(self.trees, on="tree")
+        nodes = nodes[nodes["max_depth"] > depth].sort_values("tree", kind="stable")
+        return nodes.assign(slot=nodes["row_set"].factorize()[0])
 
     def frontier(self, open_nodes: pd.DataFrame, depth: int) -> Frontier:
         """Pick the node that is counted for each slot, and give each slot shards for its expected cells."""
@@ -128,7 +132,7 @@ class _Nodes:
         uses_rule[open_nodes["slot"], open_nodes["rule"]] = True
         all_cells = np.minimum(counted["n"] * self.entries_per_row, self.cells_per_fit)
         cells = (all_cells * counted["feature_share"]).to_numpy() + 1
-        n_shards = max(self.cores, math.ceil(cells.sum() / CELLS_PER_SHARD))
+        n_shards = math.ceil(max(min(self.cores, cells.sum() / _CELLS_WORTH_A_TASK), cells.sum() / CELLS_PER_SHARD))
         shards = cells * n_shards / cells.sum()
         return Frontier(
             depth=depth,

@@ -1,152 +1,33 @@
-"""The map side of a level: label counts per open node, feature and level of value.
+"""The map side of a depth: label counts per open node, feature and level of weight.
 
-A count is a *cell*. Cells exist only for non-zero values; a node's zeros follow from its label
-totals, which travel as cells with a negative feature. Each task sums its own cells before the
-shuffle, and a large node's features are dealt over as many shards as its size calls for.
+Each task sums its own counts before the shuffle, and a large node's features are dealt over as
+many shards as its size calls for.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows, spans
-from pigeonhole.operators.selection import KeptFeatures
-from pigeonhole.operators.training_set import ALL_ROWS
+from pigeonhole.functions.sparse import NUM_FEATURES, spans
+from pigeonhole.operators.trees.cells import Cells, sort_and_group
 from pigeonhole.operators.trees.routes import Routes
-from pigeonhole.operators.trees.specs import SplitRule, TreeSpec
+from pigeonhole.operators.trees.samples import Samples, Setup
 
-CELLS_SCHEMA = "shard int, slot binary, feature binary, label binary, level binary, n binary"
-_CELL_TYPES = (np.int32, np.int64, np.float64, np.float64, np.int64)
-_BLOCK_BYTES = 32 << 20
-_BLOCK_ROWS = 50_000
-_WALKS_PER_SAMPLE = 500_000
 _CELLS_PER_SUM = 200_000
 
 
-def sort_and_group(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows by the columns, and where each run of equal rows starts in that order."""
-    key = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        code = _codes(column)
-        radix = int(code.max()) + 1
-        if (int(key.max()) + 1) * radix >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * radix + code
-    order = np.argsort(key)
-    return order, np.flatnonzero(np.diff(key[order], prepend=-1))
-
-
-def _codes(column: np.ndarray) -> np.ndarray:
-    """Small whole numbers from 0 that sort like the column. Most columns only need shifting."""
-    lowest, highest = column.min(), column.max()
-    if -(1 << 31) < lowest and highest < 1 << 31:
-        whole = column.astype(np.int64, copy=False)
-        if np.array_equal(whole, column):
-            return whole - int(lowest)
-    return np.unique(column, return_inverse=True)[1]
-
-
-class Cells(NamedTuple):
-    """``n`` rows of the open node ``slot`` have this label and this level of this feature."""
-
-    slot: np.ndarray
-    feature: np.ndarray
-    label: np.ndarray
-    level: np.ndarray
-    n: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Iterable[Cells]) -> Cells:
-        return cls(*map(np.concatenate, zip(*parts)))
-
-    @classmethod
-    def unpacked(cls, batch: pa.RecordBatch) -> Cells:
-        """The cells in a batch of ``CELLS_SCHEMA`` rows."""
-        blobs = (b"".join(batch[name].to_pylist()) for name in cls._fields)
-        return cls(*map(np.frombuffer, blobs, _CELL_TYPES))
-
-    def packed(self, shard: np.ndarray) -> pa.RecordBatch:
-        """One ``CELLS_SCHEMA`` row per shard, so that the JVM shuffles a few blobs and not millions of rows."""
-        order, starts = sort_and_group(shard)
-        columns = {"shard": shard[order[starts]].astype(np.int32)}
-        for name, column, kind in zip(self._fields, self.take(order), _CELL_TYPES):
-            columns[name] = [part.tobytes() for part in np.split(column.astype(kind, copy=False), starts[1:])]
-        return pa.record_batch(columns)
-
-    def take(self, picks: np.ndarray) -> Cells:
-        return type(self)(*(column[picks] for column in self))
-
-    def summed(self) -> Cells:
-        """Equal cells added up, in order of slot, feature, label and descending level."""
-        order, starts = sort_and_group(self.slot, self.feature, self.label, -self.level)
-        return self.take(order[starts])._replace(n=np.add.reduceat(self.n[order], starts))
-
-
-class Samples(NamedTuple):
-    """A block of rows as some trees of one fit see it. ``times`` holds each tree's draws of each row."""
-
-    tree_ids: np.ndarray
-    times: np.ndarray
-    label: np.ndarray
-    weights: SparseRows
-    levels: SparseRows
-    place: np.ndarray
-
-
 @dataclass(frozen=True)
-class Setup:
-    """What stays the same from level to level.
+class Frontier:
+    """The open nodes of one depth.
 
-    With a ``resolution``, a weight's level is one of that many steps of equal ratio between the
-    feature's least and highest weight, and bins are runs of steps. That suits term frequencies,
-    where 1 against 2 matters more than 50 against 60. Without one, the level is the weight itself,
-    and ``bands`` holds cut points for each feature with too many weights for one task.
+    Nodes that hold the same rows share a *slot*, and only one of them is counted: ``slot_of_node``
+    is -1 for all others. A slot's cells go to ``slot_shards`` shards from ``slot_first_shard`` on.
     """
 
-    trees: Sequence[TreeSpec]
-    rules: Sequence[SplitRule]
-    kept: Mapping[int, KeptFeatures]
-    resolution: int | None
-    bands: Mapping[int, np.ndarray]
-
-    def samples(self, batches: Iterator[pa.RecordBatch], tree_ids: Sequence[int]) -> Iterator[Samples]:
-        for block in _blocks(batches):
-            rows = SparseRows.of(block)
-            label, fold, row_hash = (block[name].to_numpy() for name in ("label", "fold", "row_hash"))
-            for fit, members in itertools.groupby(tree_ids, lambda tree_id: self.trees[tree_id].held_out):
-                learned = (fold != fit) | (fit == ALL_ROWS)
-                weights, place = self.kept[fit].restrict(rows.where(learned[rows.row]))
-                levels = self._levels(weights, place, self.kept[fit])
-                for ids in itertools.batched(members, max(_WALKS_PER_SAMPLE // rows.n_rows, 1)):
-                    times = np.array([self.trees[tree_id].times_drawn(row_hash) for tree_id in ids]) * learned
-                    yield Samples(np.array(ids), times, label, weights, levels, place)
-
-    def bin_of(self, level: np.ndarray, max_bins: int | None) -> np.ndarray:
-        """Each level's bin. Zero has a bin to itself."""
-        if max_bins is None:
-            return level
-        return np.minimum((level.astype(np.int64) - 1) * max_bins // self.resolution, max_bins - 2)
-
-    def _levels(self, weights: SparseRows, place: np.ndarray, kept: KeptFeatures) -> SparseRows:
-        if self.resolution is None:
-            return weights
-        with np.errstate(divide="ignore", invalid="ignore"):
-            floor, ceiling = np.log(kept.least), np.log(kept.high)
-            height = np.nan_to_num((np.log(weights.value) - floor[place]) / (ceiling - floor)[place]).clip(0, 1)
-        # The nudge keeps a weight that lies exactly on a step from depending on the last bit of a logarithm.
-        return replace(weights, value=np.floor(height * self.resolution + 1e-9) + 1)
-
-
-@dataclass(frozen=True)
-class Frontier:
-    """The open nodes of one depth. Nodes that hold the same rows share a *slot*, and only one is counted."""
-
     depth: int
     routes: Routes
     counted_trees: Sequence[int]
@@ -159,7 +40,7 @@ class Frontier:
     n_shards: int
 
 
-def count_cells(batches: Iterator[pa.RecordBatch], setup: Setup, frontier: Frontier) -> Iterator[pa.RecordBatch]:
+def count_cells(setup: Setup, frontier: Frontier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a task's rows into summed cells, addressed to the shards that judge them."""
     pending, size = [], 0
     for cells in _cells_by_tree(batches, setup, frontier):
@@ -172,19 +53,6 @@ def count_cells(batches: Iterator[pa.RecordBatch], setup: Setup, frontier: Front
         yield _addressed(Cells.joined(pending).summed(), setup, frontier)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Arrow batches into larger blocks: the more rows are summed together, the less is shuffled."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        block = pa.Table.from_batches(pending)
-        if block.nbytes >= _BLOCK_BYTES or block.num_rows >= _BLOCK_ROWS:
-            yield from block.combine_chunks().to_batches()
-            pending = []
-    if pending:
-        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
-
-
 def _cells_by_tree(batches: Iterator[pa.RecordBatch], setup: Setup, frontier: Frontier) -> Iterator[Cells]:
     """One unsummed cell for each entry that counts in a tree, and one for each row's share of the totals."""
     for samples in setup.samples(batches, frontier.counted_trees):

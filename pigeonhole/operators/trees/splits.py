@@ -1,4 +1,4 @@
-"""The reduce side of a level: the best split of each open node among the features of one shard."""
+"""The reduce side of a depth: the best split of each open node among the features of one shard."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import pandas as pd
 import pyarrow as pa
 
 from pigeonhole.functions.sparse import NUM_FEATURES
-from pigeonhole.operators.trees.histograms import Cells, Frontier, Setup, sort_and_group
+from pigeonhole.operators.trees.cells import Cells, sort_and_group
+from pigeonhole.operators.trees.histograms import Frontier
+from pigeonhole.operators.trees.samples import Setup
 
 # A split sends the levels from `cut` upwards to the right child.
 SPLITS_SCHEMA = "slot bigint, rule bigint, feature bigint, cut double, gain double, n_left bigint, n_right bigint"
@@ -28,7 +30,7 @@ _IMPURITIES = {
 }
 
 
-def best_splits(batches: Iterator[pa.RecordBatch], setup: Setup, frontier: Frontier) -> Iterator[pa.RecordBatch]:
+def best_splits(setup: Setup, frontier: Frontier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum a shard's cells as they arrive and yield the splits that could still win, as ``SPLITS_SCHEMA`` rows."""
     merged: list[Cells] = []
     for batch in batches:

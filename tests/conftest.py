@@ -8,6 +8,7 @@ import pytest
 from pigeonhole.session import build_session
 from tests import odd_tables
 
+ATTEMPTS_PER_TASK = 2
 STANDARD_TABLES = ["sf0.001", "odd", "empty"]
 
 
@@ -33,7 +34,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset shows up any job that takes the session's zone for UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session(f"local[4,{ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

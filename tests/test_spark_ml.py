@@ -7,13 +7,16 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from pigeonhole.operators.configs import Grid, NaiveBayes
+from pigeonhole.operators.classifier import Classifier
+from pigeonhole.operators.configs import DecisionTree, Grid, NaiveBayes, RandomForest
 from pigeonhole.operators.folds import Folds
+from pigeonhole.operators.metrics import accuracy
 from pigeonhole.operators.selection import chi_square_tests, select_features
-from pigeonhole.operators.spark_ml import ProjectAndCache, SparseChiSquareSelector, as_ml_vectors
+from pigeonhole.operators.spark_ml import ProjectAndCache, SparseChiSquareSelector, as_ml_vectors, stock_pipeline
 from pigeonhole.operators.training_set import TrainingSet
 from pigeonhole.operators.tuning import GridSearch
 from pigeonhole.plans.experiment import Experiment
+from pigeonhole.plans.inputs import labelled_vectors
 from tests.support import frame_of
 
 OIL, CORN, WHEAT, PRICE = 73171, 94043, 249711, 201386
@@ -88,3 +91,12 @@ def test_grid_search_equals_the_stock_cross_validator(vectors, tmp_path):
     assert means[0] != means[1]
     stock.bestModel.save(f"{tmp_path}/model")
     assert PipelineModel.load(f"{tmp_path}/model").stages[1].getInputCols() == ["selected", "label"]
+
+
+@pytest.mark.parametrize("config", [DecisionTree(), RandomForest()], ids=["DT", "RF"])
+def test_trees_are_as_accurate_as_the_stock_learners(spark, generated_dir, config):
+    training, test = (labelled_vectors(spark, f"{generated_dir}/sf0.01", split) for split in ("training", "test"))
+    stock = stock_pipeline(config, "tfidf").fit(as_ml_vectors(training, "tfidf"))
+    theirs = accuracy(stock.transform(as_ml_vectors(test, "tfidf"))).first().accuracy
+    ours = accuracy(Classifier.fit(training, config).predict(test)).first().accuracy
+    assert ours > theirs - 0.04 > 0.1

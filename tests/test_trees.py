@@ -1,12 +1,14 @@
 """Trees and forests: against a textbook tree, and against themselves under other ways of running."""
 
 import json
+import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import IMPURITIES, DecisionTree, Grid, RandomForest
@@ -78,6 +80,23 @@ def test_a_forest_depends_on_its_seed_and_not_on_the_partitioning(spark, rows):
     assert Counter(node["feature"] for node in reseeded) != Counter(node["feature"] for node in nodes)
 
 
+def test_tasks_that_die_after_doing_their_work_change_no_tree(spark, monkeypatch, rows):
+    def dying_once(side):
+        def run(*arguments):
+            yield from side(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+        return run
+
+    config = RandomForest(max_depth=2, num_trees=3, num_features=41)
+    trainer = Trainer.prepare(vectors_frame(spark, rows), [config])
+    undisturbed = rows_of(trainer.fit([config]).tables["nodes"])
+    monkeypatch.setattr(growth, "count_cells", dying_once(growth.count_cells))
+    monkeypatch.setattr(growth, "best_splits", dying_once(growth.best_splits))
+    assert_same_rows(rows_of(trainer.fit([config]).tables["nodes"]), undisturbed, tolerance=0)
+
+
 def test_a_forest_draws_full_size_samples_and_the_square_root_of_the_features_per_node():
     first, second = trees_for([RandomForest(num_trees=2, num_features=8000)], [0])
     times, other_times = (tree.times_drawn(np.arange(-50_000, 50_000)) for tree in (first, second))
@@ -131,6 +150,12 @@ def test_importances_follow_from_the_label_counts_of_the_nodes(spark, data_dir,
     assert_rows(found, expected)
 
 
+def test_a_forest_relies_mostly_on_the_features_that_chi_square_ranks_first(spark, generated_dir):
+    importances = rows_of(models.forest_feature_importance(spark, f"{generated_dir}/sf0.1"))
+    assert sum(row["importance"] for row in importances) == pytest.approx(1)
+    assert sum(row["importance"] for row in importances if row["chi2_rank"] <= 800) > 0.5
+
+
 @pytest.mark.parametrize("settings", [{"max_depth": 31}, {"max_bins": 1}, {"impurity": "variance"}, {"num_trees": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
