@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 ASCII_SPACES = "\t\n\x0b\x0c\r "
 
 _LINE_PADDING = "".join(map(chr, range(0x21)))
-# A whole run of padding that holds a line end. The look-behind tries each run only once.
-_LINE_BREAK = r"(?<![\x00-\x20])[\x00-\x09\x0B\x0C\x0E-\x20]*+[\r\n][\x00-\x20]*+"
 _WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def class_members(characters: Iterable[str]) -> str:
     """Spell characters so that they can stand between the brackets of a regular expression."""
-    return "".join(rf"\x{{{ord(character):X}}}" for character in characters)
+    # Java matches a class several times faster if its Latin-1 members come first.
+    return "".join(rf"\x{{{ord(character):X}}}" for character in sorted(characters))
 
 
 def flatten_lines(text: Column) -> Column:
     """Trim every line of spaces and control characters, drop blank lines and join the rest with one space."""
-    return F.regexp_replace(F.btrim(text, F.lit(_LINE_PADDING)), _LINE_BREAK, " ")
+    lines = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_LINE_PADDING)))
+    return F.array_join(F.array_remove(trimmed, ""), " ")
 
 
 def tokens(text: Column) -> Column:

@@ -77,8 +77,8 @@ class ProjectAndCache(Transformer, HasInputCols, DefaultParamsReadable, DefaultP
 def stock_pipeline(config: Config, input_col: str, stock_selector: bool = False) -> Pipeline:
     """A configuration as a pipeline of selector, scaler and Spark ML's own learner.
 
-    It is far slower to fit than ``Classifier``, but gives a model that any Spark ML consumer can
-    load. ``stock_selector`` also uses Spark ML's selector, whose smallest p-values tie at 0.
+    Unlike ``Classifier`` it takes a whole fit per configuration and fold, but any Spark ML user can
+    load its model. ``stock_selector`` also uses Spark ML's selector, whose smallest p-values tie at 0.
     """
     selector_type = ChiSqSelector if stock_selector else SparseChiSquareSelector
     selector = selector_type(numTopFeatures=config.num_features, featuresCol=input_col, outputCol="selected")

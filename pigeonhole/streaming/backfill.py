@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pigeonhole.sources.storage import exists, write_table
+from pigeonhole.sources.storage import exists, readers_of, write_table
 from pigeonhole.sources.tables import SCHEMAS, read_table, table_path
 
 MIN_BATCHES = 3
@@ -17,17 +19,22 @@ MAX_FILES_PER_BATCH = 10_000
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """An input table as a stream of several batches, with its declared schema.
 
-    A folder of files is streamed where it lies, and a later run picks up the files added since. A
-    single file is first dealt into several in the job's ``inbox``, once.
+    A table of enough files is streamed where it lies. Otherwise each file is first dealt into
+    several in the job's ``inbox``, once. Either way a later run picks up the files added since.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    inbox, n_files = f"{folder}/inbox/{name}", len(table.inputFiles())
-    if n_files < 2:
-        path, n_files = inbox, MIN_BATCHES * max(table.rdd.getNumPartitions(), 1)
-        if not exists(spark, f"{inbox}/_SUCCESS"):
-            write_table(table.repartition(n_files), inbox)
-    per_batch = min(-(-n_files // MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+    path, inbox = table_path(data_dir, name), f"{folder}/inbox/{name}"
+    files = read_table(spark, data_dir, name).inputFiles()
+    per_batch = len(files) // MIN_BATCHES
+    is_first_run = not exists(spark, f"{folder}/checkpoints")
+    if exists(spark, inbox) or (is_first_run and 0 < len(files) < MIN_BATCHES):
+        path, per_batch = f"{inbox}/*", max(readers_of(spark, file) for file in files)
+        for file in files:
+            delivery = f"{inbox}/{uuid.uuid5(uuid.NAMESPACE_URL, file)}"
+            if not exists(spark, f"{delivery}/_SUCCESS"):
+                rows = spark.read.schema(SCHEMAS[name]).parquet(unquote(file))
+                write_table(rows.repartition(MIN_BATCHES * per_batch), delivery)
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:

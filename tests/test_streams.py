@@ -17,24 +17,24 @@ STREAMS = {
 }
 
 
-def run_with_a_crash(spark, job, table, folder):
+def run_with_a_crash(spark, job, table, folder, files_at_first=3):
     """Deliver the newest rows first, lose the last commit of the first run, and deliver the rest to a second."""
     tables = odd_tables.rows()
     arriving = sorted(tables.pop(table), key=lambda row: row[-1], reverse=True)
     data_dir, out_dir = odd_tables.write(folder / "data", tables), folder / "out"
 
-    def deliver(*parts):
+    def deliver(parts):
         for part in parts:
-            rows = arriving[part * len(arriving) // 4 : (part + 1) * len(arriving) // 4]
+            rows = arriving[part * len(arriving) // 5 : (part + 1) * len(arriving) // 5]
             odd_tables.write_file(folder / "data" / f"{table}.parquet" / f"{part}.parquet", table, rows)
 
-    deliver(0, 1)
+    deliver(range(files_at_first))
     job(spark, data_dir, str(out_dir))
-    last_commits = list(out_dir.glob("checkpoints/*/commits/*1*"))
+    last_commits = [*out_dir.glob("checkpoints/*/commits/2*"), *out_dir.glob("checkpoints/*/commits/.2*")]
     assert last_commits
     for commit in last_commits:
         commit.unlink()
-    deliver(2, 3)
+    deliver(range(files_at_first, 5))
     return job(spark, data_dir, str(out_dir))
 
 
@@ -55,3 +55,8 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd_d
         hourly = monitoring.stream_hourly_accuracy(spark, odd_dir, str(tmp_path))
         assert_matches_sql(hourly, odd_dir, monitoring_sql.HOURLY_ACCURACY)
         assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_table_that_starts_as_one_file_is_followed_as_it_grows(spark, odd_dir, tmp_path):
+    hourly = run_with_a_crash(spark, monitoring.stream_hourly_accuracy, "holdout_predictions", tmp_path, 1)
+    assert_matches_sql(hourly, odd_dir, monitoring_sql.HOURLY_ACCURACY)
