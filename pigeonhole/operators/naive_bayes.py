@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently, share
+from pigeonhole.execution import concurrently, share, shuffle_partitions
 from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
 from pigeonhole.operators.configs import NaiveBayes
 from pigeonhole.operators.scaling import CONSTANT_VALUE
@@ -38,7 +38,7 @@ def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[NaiveBaye
     """
     # A selection has a fixed number of rows per fit.
     varying = F.broadcast(selection.where("high > low").select("held_out", "feature", "rank", "low", "high"))
-    cells = training.value_counts(["feature", "label"]).join(varying, ["held_out", "feature"])
+    cells = training.value_counts().join(varying, ["held_out", "feature"])
     mass = F.expr("sum(n * ((weight - low) / (high - low))) AS mass")
     masses = cells.groupBy("held_out", "label", "feature", "rank").agg(mass)
     return {"masses": masses, "classes": training.with_totals(training.class_sizes())}
@@ -46,7 +46,8 @@ def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[NaiveBaye
 
 def parameters(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes]) -> DataFrame:
     """The model spelled out: ``log_prior`` and ``log_likelihood`` for every label and kept feature."""
-    ranks = _class_terms(tables, configs).withColumn("rank", F.expr("explode(sequence(1, num_features))"))
+    classes = _class_terms(tables, configs).repartition(shuffle_partitions(tables["classes"].sparkSession), "label")
+    ranks = classes.withColumn("rank", F.expr("explode(sequence(1, num_features))"))
     cells = ranks.join(F.broadcast(tables["selection"]), ["held_out", "rank"])
     mass = f"if(high = low, n_rows * {CONSTANT_VALUE}D, coalesce(mass, 0))"
     return cells.join(tables["masses"], ["held_out", "label", "feature"], "left").selectExpr(
@@ -61,34 +62,36 @@ def parameters(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes]) -
 
 def scorer(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], fits: Sequence[int]) -> Scorer:
     """Score a label by its log prior plus each scaled value times its log likelihood."""
-    smoothings = sorted({config.smoothing for config in configs})
-
-    def weights(rows: DataFrame, key: str | int, weight: str) -> DataFrame:
-        columns = [f"{weight.format(smoothing=f'{a}D')} AS weight_{no}" for no, a in enumerate(smoothings)]
-        return rows.selectExpr(f"(held_out + 1) * {_KEYS_PER_FIT} + {key} AS key", "label", *columns)
-
-    masses, classes = tables["masses"], tables["classes"]
-    constants = classes.withColumn("mass", F.col("n_rows") * CONSTANT_VALUE)
-    both_terms = f"stack(2, {_FLOOR_KEY}, log_floor, {_PRIOR_KEY}, log_prior) AS (first_key, term)"
-    table = (
-        weights(masses, "rank - 1", "log1p(mass / {smoothing})")
-        .union(weights(constants, _CONSTANTS_KEY, "log1p(mass / {smoothing})"))
-        .union(weights(_class_terms(tables, configs).selectExpr("*", both_terms), "first_key + 2 * config_no", "term"))
-    )
+    spark = tables["masses"].sparkSession
     kept, n_masses, n_classes = concurrently(
-        lambda: collect_selection(tables["selection"]), masses.count, classes.count, spark=masses.sparkSession
+        lambda: collect_selection(tables["selection"]), tables["masses"].count, tables["classes"].count, spark=spark
     )
-    selection = share(masses.sparkSession, kept)
-    counts = [config.num_features for config in configs]
+    selection, counts = share(spark, kept), [config.num_features for config in configs]
 
     def encode(held_out: int, rows: SparseRows) -> Iterator[SparseRows]:
         return _evidence(rows, selection.value[held_out], counts, (held_out + 1) * _KEYS_PER_FIT)
 
+    smoothings = sorted({config.smoothing for config in configs})
     channels = [smoothings.index(config.smoothing) for config in configs]
-    return Scorer(table, n_masses + n_classes * (1 + 2 * len(configs)), channels, encode)
+    n_weights = n_masses + n_classes * (1 + 2 * len(configs))
+    return Scorer(_weights(tables, configs, smoothings), n_weights, channels, encode)
+
+
+def _weights(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], smoothings: Sequence[float]) -> DataFrame:
+    """Each label's weight for each evidence key, in one column per smoothing."""
+    first_key = f"(held_out + 1) * {_KEYS_PER_FIT}"
+    varying = tables["masses"].selectExpr(f"{first_key} + rank - 1 AS key", "label", "mass")
+    constant = tables["classes"].selectExpr(f"{first_key} + {_CONSTANTS_KEY}", "label", f"n_rows * {CONSTANT_VALUE}D")
+    gains = [F.log1p(F.col("mass") / smoothing).alias(f"weight_{no}") for no, smoothing in enumerate(smoothings)]
+    terms = _class_terms(tables, configs).selectExpr(
+        "*", f"stack(2, {_FLOOR_KEY}, log_floor, {_PRIOR_KEY}, log_prior) AS (term_key, term)"
+    )
+    per_config = terms.selectExpr(f"{first_key} + term_key + 2 * config_no", "label", *["term"] * len(smoothings))
+    return varying.union(constant).select("key", "label", *gains).union(per_config)
 
 
 def _evidence(rows: SparseRows, kept: KeptFeatures, counts: Sequence[int], first_key: int) -> Iterator[SparseRows]:
+    """For each feature count: a row's scaled values, the sum of the constant ones, the sum of all, and 1."""
     rows, place = kept.restrict(rows)
     width = (kept.high - kept.low)[place]
     # Below the training minimum a scaled value would be negative, which a multinomial can't take.

@@ -30,9 +30,8 @@ def chi_square_tests(training: TrainingSet, include_first: int = 0) -> DataFrame
     the feature's values: the smallest (``low``), the smallest above zero (``least``), the largest
     (``high``) and how many different ones there are (``n_values``).
     """
-    cells = training.value_counts(["feature", "weight"], with_presence=True)
     per_value = (
-        lookup(cells, training.class_sizes(), ["held_out", "label"])
+        lookup(training.value_and_presence_counts(), training.class_sizes(), ["held_out", "label"])
         .groupBy("feature", "weight", "held_out")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(n / n_rows * n) AS squares"))
     )

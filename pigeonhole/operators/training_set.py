@@ -8,7 +8,7 @@ a column each, so ten folds cost one scan and shuffle no more rows than one fold
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,8 @@ class TrainingSet:
         require_columns(rows, VECTOR_SCHEMA, "the training rows")
         fits = list(fits)
         rows = rows.withColumn("fold", F.lit(0)) if fits == [ALL_ROWS] else rows
-        counts = [F.expr("count(*)" if fit == ALL_ROWS else f"count_if(fold != {fit})") for fit in fits]
-        counts = [count.alias(_column(fit)) for count, fit in zip(counts, fits)]
+        learns_from = {fit: "true" if fit == ALL_ROWS else f"fold != {fit}" for fit in fits}
+        counts = [F.expr(f"count_if({learns_from[fit]}) AS {_column(fit)}") for fit in fits]
 
         def count_labels() -> tuple[DataFrame, list]:
             stored = materialize(_per_fit(rows.groupBy("label").agg(*counts), fits, "label"))
@@ -68,18 +68,18 @@ class TrainingSet:
         """``(label, held_out, n_rows)`` for the labels that occur in each fit."""
         return self.label_counts.where(F.col("held_out").isin(self.fits)).withColumnRenamed("n", "n_rows")
 
-    def value_counts(self, grouped_by: Sequence[str] = (), with_presence: bool = False) -> DataFrame:
-        """``(feature, weight, label, held_out, n)``: the rows in which a feature has a given non-zero weight.
+    def value_counts(self) -> DataFrame:
+        """``(feature, weight, label, held_out, n)``: the rows in which a feature has a given non-zero weight."""
+        return _per_fit(self.cell_counts, self.fits, "feature", "weight", "label")
 
-        ``with_presence`` adds, under weight 0, the rows in which it has any. Naming the columns that
-        the result will be ``grouped_by`` moves that shuffle to before the rows multiply by the fits.
-        """
+    def value_and_presence_counts(self) -> DataFrame:
+        """``value_counts`` and, under weight 0, the rows in which a feature has any non-zero weight."""
         counts = [_column(fit) for fit in self.fits]
-        cells = self.cell_counts.select("feature", "weight", "label", *counts)
-        if with_presence:
-            cells = cells.union(cells.groupBy("feature", F.lit(0.0), "label").sum(*counts))
-        if grouped_by and len(self.fits) > 1:
-            cells = cells.repartition(shuffle_partitions(self.spark), *grouped_by)
+        values = self.cell_counts.select("feature", "weight", "label", *counts)
+        cells = values.union(values.groupBy("feature", F.lit(0.0), "label").sum(*counts))
+        if len(self.fits) > 1:
+            # They are summed over the labels next. Shuffling for that now moves a row once and not once per fit.
+            cells = cells.repartition(shuffle_partitions(self.spark), "feature", "weight")
         return _per_fit(cells, self.fits, "feature", "weight", "label")
 
     def with_totals(self, rows: DataFrame) -> DataFrame:

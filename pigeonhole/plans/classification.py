@@ -1,4 +1,13 @@
-"""Jobs that train, tune, cross-validate and apply classifiers, starting from text."""
+"""Jobs that train, tune, cross-validate and apply classifiers, starting from text.
+
+Each runs a stage of an ``Experiment`` and keeps its folder layout. With ``mode=Mode.LOAD`` and the
+``out_dir`` of an earlier run, a job uses the saved models and fits nothing.
+
+- The hold-out jobs return ``(row_id, category, label, prediction)`` for each test article.
+- The tuning jobs return one row per configuration, with its settings and ``mean_accuracy`` over
+  the folds. The row that ``is_best`` also has the refitted model's ``holdout_accuracy``.
+- The cross-validation jobs return every labelled article with its ``fold`` and ``prediction``.
+"""
 
 from __future__ import annotations
 
@@ -105,7 +114,10 @@ def cross_validate_random_forest(
 
 
 def compare_presets(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
-    """Cross-validate all three presets on the same folds, and test by ANOVA and Tukey whether they differ."""
+    """Cross-validate all three presets on the same folds, and test by ANOVA and Tukey whether they differ.
+
+    One row per metric and pair of classifiers. Also writes ``fold_scores``, ``anova`` and ``pairwise``.
+    """
     experiment = _experiment(spark, data_dir, out_dir, "compare_presets", mode)
     predictions = experiment.cross_validate_all(list(PRESETS.values()), mode)
     scores = write_table(metrics.summarize(predictions, ["classifier", "fold"]), f"{experiment.folder}/fold_scores")
@@ -126,7 +138,10 @@ def multilabel_classify(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def classify_unlabelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Suggest a category, with its probability, for each article without one, learning from all the others."""
+    """Suggest a category, with its probability, for each article without one, learning from all the others.
+
+    The model learns from the labelled articles of all splits. Writes it, the featurizer and ``suggestions``.
+    """
     experiment = _experiment(spark, data_dir, out_dir, "classify_unlabelled")
     model = Classifier.fit(experiment.vectors, NaiveBayes(), f"{experiment.folder}/models/NB_all_splits")
     unlabelled = article_texts(spark, data_dir).where("category IS NULL").select("row_id", "doc_id", "text")
@@ -154,7 +169,10 @@ def _compare_variants(spark: SparkSession, **variants: Callable[[], Experiment])
 
 
 def cleaner_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure whether cleaning the articles first shrinks the feature space and improves Naive Bayes."""
+    """Measure whether cleaning the articles first shrinks the feature space and improves Naive Bayes.
+
+    One row each for the variants ``raw`` and ``cleaned``, with the weighted features and hold-out scores.
+    """
     folder, raw = output_folder(spark, out_dir, "cleaner_effect"), labelled_articles(spark, data_dir)
     cleaned = clean_texts(spread(raw), Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines")), "row_id")
     return _compare_variants(
@@ -163,7 +181,10 @@ def cleaner_effect(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def strict_holdout_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure how far Naive Bayes hold-out scores depend on the featurizer having seen the test split."""
+    """Measure how far Naive Bayes hold-out scores depend on the featurizer having seen the test split.
+
+    One row each for the variants ``all_splits`` and ``training_only``, on the same test articles.
+    """
     folder, articles = output_folder(spark, out_dir, "strict_holdout_effect"), labelled_articles(spark, data_dir)
     return _compare_variants(
         spark,

@@ -29,7 +29,11 @@ def _store_import(rows: DataFrame, files: DataFrame, folder: str, name: str) ->
 
 
 def corpus_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the files of the category folders into a table of labelled text, quarantining unreadable ones."""
+    """Turn the files of the category folders into a table of labelled text, quarantining unreadable ones.
+
+    A file is accepted if it lies at ``training|test/CATEGORY/ID`` and is valid UTF-8 throughout. Each one is a
+    row, so an article filed twice is two rows. Writes ``texts`` by split, and ``quarantine``.
+    """
     files = read_table(spark, data_dir, "corpus_files")
     folder = output_folder(spark, out_dir, "corpus_import")
     return _store_import(corpus.accepted_files(files), files, folder, "texts")
@@ -43,7 +47,11 @@ def import_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 
 def corpus_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack the corpus into a real folder tree and import it from there."""
+    """Unpack the corpus into a real folder tree and import it from there.
+
+    This is the route for corpora that exist as folders. The rows are those of ``corpus_import`` with each
+    file's ``n_bytes``, except for empty files and names that a file system might alter.
+    """
     root = f"{scratch_folder(spark)}/tree"
     log.info("Unpacked %d files into %s", write_tree(read_table(spark, data_dir, "corpus_files"), root), root)
     texts = import_folders(spark, root, output_folder(spark, out_dir, "corpus_folder_scan"))
@@ -51,7 +59,11 @@ def corpus_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def multilabel_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import one article per split and id, with all the categories it is filed under joined into one class."""
+    """Import one article per split and id, with all the categories it is filed under joined into one class.
+
+    ``categories`` is sorted and comma-separated. Where copies differ, the text is that of the greatest path.
+    Writes ``articles`` in id order by split, and ``quarantine``.
+    """
     files = read_table(spark, data_dir, "corpus_files")
     articles = corpus.join_categories(corpus.merge_copies(corpus.accepted_files(files)))
     folder = output_folder(spark, out_dir, "multilabel_import")
@@ -59,7 +71,11 @@ def multilabel_import(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def clean_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the corpus with each text lower-cased and freed of the listed marks and stop words."""
+    """Import the corpus with each text lower-cased and freed of the listed marks and stop words.
+
+    Both lists are read from ``lexicon_lines`` on each run. Marks are blanked first, so a contraction is judged
+    by its parts. Writes ``clean_texts`` by split, and ``quarantine``.
+    """
     files = read_table(spark, data_dir, "corpus_files")
     lexicon = Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines"))
     cleaned = clean_texts(corpus.accepted_files(spread(files)), lexicon, "path")
@@ -68,7 +84,10 @@ def clean_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def clean_with_learned_tokenizer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the corpus like ``clean_corpus``, but cut words with a tokenizer trained on it and saved."""
+    """Clean the corpus like ``clean_corpus``, but cut words with a tokenizer trained on it and saved.
+
+    Symbols that the list of marks misses would otherwise stick to words and hide them from the stop list.
+    """
     files = read_table(spark, data_dir, "corpus_files")
     lexicon = Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines"))
     folder = output_folder(spark, out_dir, "clean_with_learned_tokenizer")
@@ -80,23 +99,36 @@ def clean_with_learned_tokenizer(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files of every category that has a training folder, without reading their content."""
+    """List the files of every category that has a training folder, without reading their content.
+
+    These are the files that the vocabulary budget is taken from. ``doc_id`` is null if the name is no id.
+    """
     files = corpus.files_of_trained_categories(read_table(spark, data_dir, "corpus_files"))
     return files.select("path", "split", "category", "doc_id")
 
 
 def corpus_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each corpus file that cannot be imported, with the reason."""
+    """Report each corpus file that cannot be imported, with the reason.
+
+    The reason is the first of ``bad_path``, ``bad_name``, ``unreadable`` and ``bad_encoding`` that applies.
+    """
     return corpus.rejected_files(read_table(spark, data_dir, "corpus_files"))
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how large each category is in the training split, the test split and their union."""
+    """Show how large each category is in the training split, the test split and their union.
+
+    It reveals categories too small to learn or to test, and, as ``n_in_both``, articles that leak between
+    splits.
+    """
     return corpus.split_sizes(corpus.labelled(read_table(spark, data_dir, "articles")))
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the categories that share articles, for which no single prediction can be right twice."""
+    """Find the categories that share articles, for which no single prediction can be right twice.
+
+    One row per pair ``a`` < ``b``, with the articles of both and of each, and their Jaccard index.
+    """
     return corpus.shared_articles(read_table(spark, data_dir, "articles"))
 
 
@@ -117,7 +149,11 @@ def merge_changes(store: CorpusStore, changes: DataFrame, folder: str) -> None:
 
 
 def corpus_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the corpus, merge the corrections, additions and withdrawals into it, and return the result."""
+    """Store the corpus, merge the corrections, additions and withdrawals into it, and return the result.
+
+    A filing's latest valid change decides, then its highest ``change_id``. Writes the store ``corpus``, and
+    invalid changes to ``quarantine``.
+    """
     folder = output_folder(spark, out_dir, "corpus_upsert")
     store = start_corpus_store(spark, data_dir, folder)
     merge_changes(store, read_table(spark, data_dir, "article_changes"), folder)
@@ -125,7 +161,10 @@ def corpus_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def idf_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored document frequencies from the changed texts alone, and give the new IDF weights."""
+    """Update the stored document frequencies from the changed texts alone, and give the new IDF weights.
+
+    One row per feature, with ``df_before`` and ``df_after``. The values equal those of fitting afresh.
+    """
     folder = output_folder(spark, out_dir, "idf_refresh")
     store = start_corpus_store(spark, data_dir, folder)
     before = StoredFrequencies.count(store, f"{folder}/frequencies")

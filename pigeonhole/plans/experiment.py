@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from enum import Enum
+from enum import StrEnum
 from functools import partial, reduce
 from typing import Any, TypeVar
 
@@ -42,7 +42,7 @@ Model = TypeVar("Model", Featurizer, Classifier)
 UNKNOWN_LABEL = -1.0
 
 
-class Mode(str, Enum):
+class Mode(StrEnum):
     """How a stage gets its model."""
 
     FIT = "fit"  # Fit it, in place of any saved one.
@@ -56,7 +56,7 @@ class Experiment:
 
     Documents have ``split``, ``category``, ``text``, a unique ``row_id`` and a ``doc_id`` that the
     copies of an article share. The featurizer learns from all splits, or with ``strict_holdout``
-    from the training split alone. ``mode`` says how the featurizer is got.
+    from the training split alone. ``mode`` applies to the featurizer; each stage takes its own.
     """
 
     def __init__(
@@ -80,7 +80,7 @@ class Experiment:
 
     def train(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> list[Classifier]:
         """One model of the training split for each configuration, no two of which may be of one kind."""
-        if mode is Mode.TUNE:
+        if mode == Mode.TUNE:
             return [self._search(config).refit(self._model_path(config), self._notes()) for config in configs]
         return self._models(configs, mode, in_split(self._learnable, TRAINING), [ALL_ROWS], "", self._notes())
 
@@ -101,7 +101,7 @@ class Experiment:
 
     def fold_models(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> list[Classifier]:
         """For each configuration, one model per fold of the documents of all splits, and one of them all."""
-        if mode is Mode.TUNE:
+        if mode == Mode.TUNE:
             configs = [self._search(config).best_config for config in configs]
         rows, fits = self.folds.assign(self._learnable), [*self.folds.numbers, ALL_ROWS]
         return self._models(configs, mode, rows, fits, "_folds", self._notes(folds=asdict(self.folds)))
@@ -164,7 +164,7 @@ class Experiment:
         try:
             return load(self.spark, path)
         except ModelNotFoundError:
-            if mode is Mode.LOAD:
+            if mode == Mode.LOAD:
                 raise
             return None
 
@@ -172,10 +172,12 @@ class Experiment:
         self, configs: Sequence[Config], mode: Mode, rows: DataFrame, fits: list[int], suffix: str, notes: dict
     ) -> list[Classifier]:
         """Load what the mode allows, and fit the rest side by side from one shared feature selection."""
+        if len({config.name for config in configs}) < len(configs):
+            raise ValueError("An experiment keeps one model per kind of classifier.")
 
         def usable(config: Config) -> Classifier | None:
             model = self._saved(Classifier.load, self._model_path(config, suffix), mode)
-            if model is None or mode is Mode.LOAD:
+            if model is None or mode == Mode.LOAD:
                 return model
             # A model of other settings, other folds or an earlier featurizer isn't part of what is resumed.
             same_settings = model.configs == [config] or "grid" in model.notes
@@ -235,6 +237,9 @@ def classify_table(
 
 
 def documents_class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report how well Naive Bayes tells the language of each row of the ``documents`` table."""
+    """Report how well Naive Bayes tells the language of each row of the ``documents`` table.
+
+    One row per ``lang`` of the test rows, with precision, recall, F1 and support.
+    """
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     return classify_table(documents, "doc_id", "text", "lang", output_folder(spark, out_dir, "documents_class_report"))

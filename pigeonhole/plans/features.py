@@ -29,22 +29,35 @@ MIN_CHI_SQUARE_P_VALUE = 1e-300
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the categories from 0, the most frequent first."""
+    """Number the categories from 0, the most frequent first.
+
+    Equal sizes go in code point order. These are the labels that the featurizer gives.
+    """
     return featurizer.number_categories(materialize(featurizer.category_sizes(labelled_articles(spark, data_dir))))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each article's tokens per hash bucket."""
+    """Count each article's tokens per hash bucket.
+
+    One row ``(row_id, feature, n)`` per bucket that occurs, after stop words are removed.
+    """
     return featurizer.bucket_counts(count_terms(spread(article_texts(spark, data_dir))), "row_id")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each hash bucket's document frequency and inverse document frequency."""
+    """Learn each hash bucket's document frequency and inverse document frequency.
+
+    With N labelled articles, ``idf`` is ln((N + 1) / (doc_freq + 1)), or 0 for a bucket of a single article.
+    """
     return featurizer.idf_table(count_terms(spread(labelled_articles(spark, data_dir))))
 
 
 def featurize_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the featurizer, store every labelled article's TF-IDF vector, and list the non-zero weights."""
+    """Fit and save the featurizer, store every labelled article's TF-IDF vector, and list the non-zero weights.
+
+    The fit takes in all splits. Writes ``models/featurizer``, ``vectors`` by split (all-zero ones too), and the
+    articles without category or text to ``quarantine``.
+    """
     folder = output_folder(spark, out_dir, "featurize_corpus")
     articles = read_table(spark, data_dir, "articles")
     featurized = Experiment(articles, folder).vectors
@@ -62,7 +75,11 @@ def apply_saved_featurizer(texts: DataFrame, folder: str) -> DataFrame:
 
 
 def featurize_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save a featurizer of the training split alone, then load it and weigh the unseen test articles."""
+    """Save a featurizer of the training split alone, then load it and weigh the unseen test articles.
+
+    One row per non-zero weight. ``label`` is null for a category that training never saw, and
+    ``unknown_categories`` lists those.
+    """
     folder = output_folder(spark, out_dir, "featurize_with_saved_model")
     training = in_split(labelled_articles(spark, data_dir), TRAINING).select("category", "text")
     Featurizer.fit(materialize(count_terms(spread(training))), f"{folder}/models/featurizer")
@@ -71,7 +88,11 @@ def featurize_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def vector_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every labelled vector, keep the sound ones in a narrow table and quarantine the others."""
+    """Check every labelled vector, keep the sound ones in a narrow table and quarantine the others.
+
+    ``status`` is ``ok`` or the first fault found: ``bad_label``, ``no_vector``, ``ragged``, ``bad_index`` or
+    ``bad_weight``. Writes ``sound_vectors`` and ``quarantine``.
+    """
     folder = output_folder(spark, out_dir, "vector_validation")
     vectors = read_table(spark, data_dir, "term_vectors")
     sound, faulty = concurrently(
@@ -84,7 +105,10 @@ def vector_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each feature of the training vectors for independence from the label."""
+    """Test each feature of the training vectors for independence from the label.
+
+    Every distinct weight is a category of its own, so ``dof`` varies and only ``p_value`` compares features.
+    """
     tests = selection.chi_square_tests(TrainingSet.count(labelled_vectors(spark, data_dir, TRAINING)))
     p_value = F.greatest(F.exp("log_p"), F.lit(MIN_CHI_SQUARE_P_VALUE))
     return tests.select("feature", "statistic", "dof", p_value.alias("p_value"))
@@ -93,7 +117,11 @@ def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi2_select(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, num_features: int = NaiveBayes.num_features
 ) -> DataFrame:
-    """Select and save the features that depend most on the label, and store all vectors cut down to them."""
+    """Select and save the features that depend most on the label, and store all vectors cut down to them.
+
+    One row per kept feature, with its ``rank`` by p-value and its ``position`` in the cut vectors. Only the
+    training split is tested. Writes ``models/selection`` and ``selected_vectors``.
+    """
     folder = output_folder(spark, out_dir, "chi2_select")
     vectors = labelled_vectors(spark, data_dir)
     chosen = selection.select_features(TrainingSet.count(in_split(vectors, TRAINING)), num_features)
@@ -108,7 +136,11 @@ def chi2_select(
 
 
 def selection_stability(spark: SparkSession, data_dir: str, num_features: int = DecisionTree.num_features) -> DataFrame:
-    """Show how often and how high each feature is selected when the selector is refitted in every fold."""
+    """Show how often and how high each feature is selected when the selector is refitted in every fold.
+
+    A feature that few folds keep owes its place to a few rows. Folds with nothing inside or outside them are
+    skipped.
+    """
     folds = Folds()
     training = TrainingSet.count(folds.members(labelled_vectors(spark, data_dir, TRAINING)), [*folds.numbers, ALL_ROWS])
     usable = [fold for fold in folds.numbers if 0 < training.n_rows[fold] < training.n_rows[ALL_ROWS]]
@@ -121,7 +153,10 @@ def selection_stability(spark: SparkSession, data_dir: str, num_features: int =
 def selected_terms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, num_features: int = NaiveBayes.num_features
 ) -> DataFrame:
-    """Translate the selected hash buckets back into words, with the category each word points to."""
+    """Translate the selected hash buckets back into words, with the category each word points to.
+
+    One row per training token of a kept bucket, so tokens that collide share a ``feature`` and ``rank``.
+    """
     documents = labelled_articles(spark, data_dir)
     vectors = Experiment(documents, output_folder(spark, out_dir, "selected_terms")).vectors
     chosen = selection.select_features(TrainingSet.count(in_split(vectors, TRAINING)), num_features)
@@ -129,7 +164,11 @@ def selected_terms(
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each feature's training minimum and maximum, and rescale the vectors of all splits by them."""
+    """Save each feature's training minimum and maximum, and rescale the vectors of all splits by them.
+
+    One row per scaled value other than 0. A feature that is constant in training is 0.5 everywhere, and values
+    outside the training range aren't clipped.
+    """
     path = f"{output_folder(spark, out_dir, 'minmax_scale')}/models/scaler"
     vectors = labelled_vectors(spark, data_dir)
     saved = save_model(path, "scaler", {}, {"ranges": scaling.feature_ranges(in_split(vectors, TRAINING))})
@@ -138,5 +177,8 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str, bins: int = DecisionTree.max_bins) -> DataFrame:
-    """Estimate the edges that cut each feature's non-zero training weights into bins of equal size."""
+    """Estimate the edges that cut each feature's non-zero training weights into bins of equal size.
+
+    Features with fewer weights than bins need no binning and have no rows.
+    """
     return scaling.quantile_edges(labelled_vectors(spark, data_dir, TRAINING), bins)

@@ -26,7 +26,10 @@ FEATURE_BUDGETS = (50, 342, 2339, 5367, 10683, 16000)
 
 
 def kfold_split(spark: SparkSession, data_dir: str, folds: Folds = Folds()) -> DataFrame:
-    """Deal the articles into seeded folds that can be rebuilt at any time from ``doc_id`` alone."""
+    """Deal the articles into seeded folds that can be rebuilt at any time from ``doc_id`` alone.
+
+    Copies of an article share a fold, so none is ever predicted by a model that learned from another.
+    """
     return folds.assign(read_table(spark, data_dir, "articles").select("row_id", "doc_id"))
 
 
@@ -40,13 +43,20 @@ def store_by_fold(vectors: DataFrame, folder: str, folds: Folds = Folds()) -> Da
 
 
 def kfold_by_column(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the vectors by their own fold column, and show each label's training and validation size."""
+    """Split the vectors by their own fold column, and show each label's training and validation size.
+
+    One row per fold and label, zeros included, which shows labels that some fold cannot learn.
+    """
     vectors = sound_vectors(read_table(spark, data_dir, "term_vectors"))
     return Folds().set_sizes(store_by_fold(vectors, output_folder(spark, out_dir, "kfold_by_column")))
 
 
 def cv_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every Naive Bayes configuration on each of the training vectors' own folds."""
+    """Score every Naive Bayes configuration on each of the training vectors' own folds.
+
+    Selection, scaling and classifier all learn from the other folds only. Each row repeats its configuration's
+    plain mean over the folds.
+    """
     grid = GRIDS["NB"]
     rows = grid.folds.members(labelled_vectors(spark, data_dir, TRAINING))
     scores = GridSearch.run(rows, grid).scores
@@ -54,7 +64,11 @@ def cv_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_best_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune Naive Bayes on the vectors' own folds, save the refitted best model and predict the test split."""
+    """Tune Naive Bayes on the vectors' own folds, save the refitted best model and predict the test split.
+
+    Every row names the chosen ``config_no``. If no fold could be scored, nothing is chosen and there are no
+    rows.
+    """
     grid = GRIDS["NB"]
     rows = grid.folds.members(labelled_vectors(spark, data_dir, TRAINING))
     search = GridSearch.run(rows, grid, tie_tolerance=1e-9)
@@ -75,7 +89,10 @@ def cv_fold_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def feature_budget_sweep(spark: SparkSession, data_dir: str, budgets: Sequence[int] = FEATURE_BUDGETS) -> DataFrame:
-    """Show how the Naive Bayes hold-out scores change with the number of selected features."""
+    """Show how the Naive Bayes hold-out scores change with the number of selected features.
+
+    One row per budget. All budgets are prefixes of one ranking and share one pass over the vectors.
+    """
     configs = [NaiveBayes(num_features=budget) for budget in budgets]
     model = Trainer.prepare(labelled_vectors(spark, data_dir, TRAINING), configs).fit(configs)
     scores = metrics.summarize(model.predict(labelled_vectors(spark, data_dir, TEST)), ["config_no"])
@@ -88,27 +105,40 @@ def _fit_and_save(spark: SparkSession, data_dir: str, folder: str, config: Confi
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the Naive Bayes preset, and publish the priors and likelihoods of the saved model."""
+    """Fit and save the Naive Bayes preset, and publish the priors and likelihoods of the saved model.
+
+    One row per label and kept feature, under the feature's original number, in natural logarithms.
+    """
     model = _fit_and_save(spark, data_dir, output_folder(spark, out_dir, "naive_bayes_model"), NaiveBayes())
     return naive_bayes.parameters(model.tables, model.configs).drop("held_out", "config_no")
 
 
 def grow_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grow and save a Gini tree that tries every threshold, and publish its nodes as readable rules."""
+    """Grow and save a Gini tree that tries every threshold, and publish its nodes as readable rules.
+
+    The root is node 1. From node i, rows whose unscaled ``feature`` is at most ``threshold`` go to node 2i and
+    the others to 2i + 1. Leaves have neither.
+    """
     folder = output_folder(spark, out_dir, "grow_decision_tree")
     model = _fit_and_save(spark, data_dir, folder, DecisionTree(max_bins=None))
     return model.tables["nodes"].select("node_id", "depth", "n_rows", "prediction", "feature", "threshold")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank the features by how much the random-forest preset relies on them, next to their chi-square rank."""
+    """Rank the features by how much the random-forest preset relies on them, next to their chi-square rank.
+
+    Importances sum to 1, and features that no tree splits on have no row.
+    """
     model = _fit_and_save(spark, data_dir, output_folder(spark, out_dir, "forest_feature_importance"), RandomForest())
     ranks = model.tables["selection"].select("feature", F.col("rank").alias("chi2_rank"))
     return ranks.join(forest.feature_importances(model.tables["nodes"]), "feature")
 
 
 def forest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the random-forest preset, and publish its trees as a plain table to score with elsewhere."""
+    """Fit and save the random-forest preset, and publish its trees as a plain table to score with elsewhere.
+
+    ``forest.portable_nodes`` describes the columns and how to score with them. Writes ``forest_nodes``.
+    """
     folder = output_folder(spark, out_dir, "forest_export")
     model = _fit_and_save(spark, data_dir, folder, RandomForest())
     return write_table(forest.portable_nodes(model.tables["nodes"]), f"{folder}/forest_nodes")

@@ -1,4 +1,8 @@
-"""Jobs that score, compare and export the predictions of earlier runs."""
+"""Jobs that score, compare and export the predictions of earlier runs.
+
+Each run numbers its classes in its own way, so runs are never mixed. Scores ignore rows whose label
+or prediction is null or NaN.
+"""
 
 from __future__ import annotations
 
@@ -21,18 +25,27 @@ FOLD = ["run_id", "classifier", "fold"]
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report hold-out precision, recall, F1 and support per class, for every run and classifier."""
+    """Report hold-out precision, recall, F1 and support per class, for every run and classifier.
+
+    A label that is only predicted has no row, and one that is never predicted has precision 0.
+    """
     predictions = read_table(spark, data_dir, "holdout_predictions")
     return metrics.class_scores(metrics.label_tallies(predictions, CLASSIFIER, named=True))
 
 
 def classifier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the hold-out accuracy, macro F1 and weighted F1 of every run and classifier."""
+    """Give the hold-out accuracy, macro F1 and weighted F1 of every run and classifier.
+
+    Macro F1 averages over all labels that are true or predicted; weighted F1 weighs them by support.
+    """
     return metrics.summarize(read_table(spark, data_dir, "holdout_predictions"), CLASSIFIER)
 
 
 def macro_f1_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a seeded 95% bootstrap interval on the hold-out macro F1 of every run and classifier."""
+    """Put a seeded 95% bootstrap interval on the hold-out macro F1 of every run and classifier.
+
+    Rare classes make macro F1 unsteady; ``low`` and ``high`` show by how much.
+    """
     return significance.bootstrap_macro_f1(read_table(spark, data_dir, "holdout_predictions"), CLASSIFIER)
 
 
@@ -42,17 +55,27 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test, per run and metric, whether the classifiers' mean fold scores differ."""
+    """Test, per run and metric, whether the classifiers' mean fold scores differ.
+
+    Fold scores count as independent samples. ``f`` and ``p_value`` are null for a single classifier or for
+    scores that never vary within one; ``eta2`` is the share of variance that the classifier explains.
+    """
     return significance.anova(fold_metrics(spark, data_dir), RUN)
 
 
 def tukey_hsd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each two classifiers of a run by Tukey's test on their fold scores, with effect sizes."""
+    """Compare each two classifiers of a run by Tukey's test on their fold scores, with effect sizes.
+
+    One row per metric and pair ``a`` < ``b``. The p-values allow for all of the run's pairs being tested.
+    """
     return significance.tukey(fold_metrics(spark, data_dir), RUN)
 
 
 def paired_fold_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each two classifiers of a run fold by fold, which is sharper because they share their folds."""
+    """Compare each two classifiers of a run fold by fold, which is sharper because they share their folds.
+
+    One row per metric and pair ``a`` < ``b``. The p-values aren't corrected for the number of pairs.
+    """
     return significance.paired_t_tests(fold_metrics(spark, data_dir), RUN)
 
 
@@ -62,12 +85,18 @@ def class_f1_across_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which classes each classifier mistakes for which, over all folds of a run."""
+    """Show which classes each classifier mistakes for which, over all folds of a run.
+
+    ``share`` is a cell's part of its true label, and ``error_rank`` numbers the mistakes from the largest.
+    """
     return metrics.ranked_confusions(read_table(spark, data_dir, "fold_predictions"), CLASSIFIER)
 
 
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each two classifiers of a run, the articles that both, one or neither got right."""
+    """Count, for each two classifiers of a run, the articles that both, one or neither got right.
+
+    Classifiers that err on different articles are worth combining. ``n_same`` counts equal predictions.
+    """
     return metrics.agreement(read_table(spark, data_dir, "fold_predictions"), RUN)
 
 
@@ -77,7 +106,11 @@ def mcnemar_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multilabel_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much accuracy is lost because an article in several categories gets only one prediction."""
+    """Show how much accuracy is lost because an article in several categories gets only one prediction.
+
+    ``any_label_accuracy`` accepts any of the article's labels, and ``best_possible`` is the most that one
+    prediction per article can reach.
+    """
     return metrics.multilabel_scores(read_table(spark, data_dir, "fold_predictions"), CLASSIFIER)
 
 
@@ -88,7 +121,11 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export all predictions as CSV folders per classifier and fold, and return what the files hold."""
+    """Export all predictions as CSV folders per classifier and fold, and return what the files hold.
+
+    Nothing changes on the way: null, NaN, empty and multi-line values all read back as they were. Writes
+    ``holdout/classifier=...`` and ``folds/classifier=.../fold=...``.
+    """
     folder = output_folder(spark, out_dir, "predictions_csv_export")
 
     def export(table: str, name: str, folders: list[str]) -> DataFrame:
@@ -103,7 +140,11 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def result_files_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the prediction files of all runs into one typed table, quarantining bad files and lines."""
+    """Read the prediction files of all runs into one typed table, quarantining bad files and lines.
+
+    Run, classifier and fold come from the path, and equal lines are different articles. Writes ``predictions``
+    and ``quarantine``.
+    """
     lines = parse_lines(spread(read_table(spark, data_dir, "result_files")))
     folder = output_folder(spark, out_dir, "result_files_import")
     return store_with_quarantine(accepted_predictions(lines), rejected_lines(lines), folder, "predictions")
@@ -123,7 +164,10 @@ def report_holdout_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def holdout_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the hold-out CSV files, report precision, recall and F1 per class, with each classifier's scores."""
+    """From the hold-out CSV files, report precision, recall and F1 per class, with each classifier's scores.
+
+    Writes ``class_report`` in label order, ``classifier_summary`` and ``quarantine``.
+    """
     files = read_table(spark, data_dir, "result_files")
     return report_holdout_files(files, output_folder(spark, out_dir, "holdout_report"))
 
@@ -147,6 +191,10 @@ def compare_fold_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the fold CSV files, test whether classifiers differ, by one-way ANOVA and Tukey's comparison."""
+    """From the fold CSV files, test whether classifiers differ, by one-way ANOVA and Tukey's comparison.
+
+    One row per run, metric and pair ``a`` < ``b``. Writes ``fold_scores``, ``anova``, ``pairwise`` and
+    ``quarantine``.
+    """
     files = read_table(spark, data_dir, "result_files")
     return compare_fold_files(files, output_folder(spark, out_dir, "compare_classifiers"))

@@ -47,8 +47,8 @@ class ResumableCrossValidation:
         if not pending:
             return
         attempts = Versions(self.spark, f"{self.folder}/attempts")
-        attempts.commit(attempts.next_folder(), {"folds": pending})
-        attempt_no = attempts.latest().number
+        attempt_no = attempts.next_number()
+        attempts.commit(attempt_no, {"folds": pending})
         log.info("Attempt %d takes on folds %s", attempt_no, pending)
         predicted = self._fold_models().predict_out_of_fold(self.rows.where(F.col("fold").isin(pending)))
         by_fold = materialize(predicted.select("row_id", "fold", "label", "prediction"), ["fold"])

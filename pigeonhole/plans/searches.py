@@ -9,15 +9,25 @@ from pigeonhole.sources.tables import read_table
 
 
 def best_config_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each logged search's best configuration, by largest or smallest mean as its metric requires."""
+    """Choose each logged search's best configuration, by largest or smallest mean as its metric requires.
+
+    Only each fold's last scored attempt counts, and a configuration that lacks folds others have doesn't
+    compete.
+    """
     return trials.best_configs(read_table(spark, data_dir, "tuning_trials"))
 
 
 def parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each setting of each hyperparameter scored over all logged searches."""
+    """Show how each setting of each hyperparameter scored over all logged searches.
+
+    Settings are given as text. Every fold's last scored attempt weighs the same.
+    """
     return trials.scores_by_setting(read_table(spark, data_dir, "tuning_trials"))
 
 
 def unfinished_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the configurations and folds that stopped or failed searches must still score."""
+    """List the configurations and folds that stopped or failed searches must still score.
+
+    A search's plan is its classifier's standard grid. ``n_attempts`` is 0 for what never ran.
+    """
     return trials.still_to_score(read_table(spark, data_dir, "tuning_trials"))

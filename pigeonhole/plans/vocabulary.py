@@ -16,51 +16,79 @@ from pigeonhole.sources.tables import read_table
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower-case each article, squeeze its spaces and blank out the listed punctuation marks."""
+    """Lower-case each article, squeeze its spaces and blank out the listed punctuation marks.
+
+    This is the cleaner's first half, for checking a list of marks. Spaces that replace marks aren't squeezed.
+    """
     marks = Lexicon.from_lines(read_table(spark, data_dir, "lexicon_lines")).marks
     articles = spread(read_table(spark, data_dir, "articles"))
     return articles.select("row_id", text.strip_punctuation(F.col("text"), marks).alias("stripped"))
 
 
 def tokenize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the featurizer sees of each article: its number of tokens, and those that aren't stop words."""
+    """Show what the featurizer sees of each article: its number of tokens, and those that aren't stop words.
+
+    Punctuation stays attached, and two spaces in a row give an empty token that counts like a word.
+    """
     return tokenize(spread(article_texts(spark, data_dir))).selectExpr(
         "row_id", "size(all_tokens) AS n_tokens", "size(tokens) AS n_kept", "array_join(tokens, ' ') AS kept"
     )
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every occurrence of each lower-cased word in the articles."""
+    """Count every occurrence of each lower-cased word in the articles.
+
+    Words are cut at any Unicode white space. Stop words and copies of articles count.
+    """
     return vocabulary.count_words(spread(article_texts(spark, data_dir)))
 
 
 def vocabulary_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct words in the files of the trained categories, and derive the feature budget."""
+    """Count the distinct words in the files of the trained categories, and derive the feature budget.
+
+    The budget, 30% of the vocabulary, is a guide to how many features to select. There is exactly one row;
+    unreadable files count in ``n_skipped`` only.
+    """
     files = files_of_trained_categories(read_table(spark, data_dir, "corpus_files"))
     texts = files.select(F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
     return vocabulary.vocabulary_summary(spread(texts))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the vocabulary of each category and of the corpus, to set feature budgets cheaply."""
+    """Estimate the vocabulary of each category and of the corpus, to set feature budgets cheaply.
+
+    ``n_words`` is exact. The sizes have a standard error below 1%.
+    """
     return vocabulary.estimate_vocabulary_sizes(spread(labelled_articles(spark, data_dir)))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stop-list candidates, the words that make up a thousandth of the corpus, without counting all words."""
+    """Find stop-list candidates, the words that make up a thousandth of the corpus, without counting all words.
+
+    ``n`` is off by at most a ten-thousandth of ``n_words``, so words just below the mark may appear too.
+    """
     return vocabulary.estimate_frequent_words(spread(article_texts(spark, data_dir)))
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hash buckets that different tokens share, and how far one token dominates each."""
+    """Find the hash buckets that different tokens share, and how far one token dominates each.
+
+    A classifier can't tell such tokens apart, which matters most where ``top_share`` is low.
+    """
     return vocabulary.colliding_tokens(spread(labelled_articles(spark, data_dir)))
 
 
 def category_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty tokens with the highest total TF-IDF in each category."""
+    """List the twenty tokens with the highest total TF-IDF in each category.
+
+    Tokens of a single document are left out, and equal scores go in code point order.
+    """
     return vocabulary.top_tokens_per_category(spread(labelled_articles(spark, data_dir)))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per category, how much of the test split's wording never occurs in training."""
+    """Measure, per category, how much of the test split's wording never occurs in training.
+
+    No model can weigh an unseen token, so a high ``unseen_share`` helps explain a category's poor scores.
+    """
     return vocabulary.unseen_test_tokens(spread(labelled_articles(spark, data_dir)))

@@ -31,4 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("pigeonhole").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local[") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges partitions that turn out small, so a cluster starts with plenty.
+        cores = spark.sparkContext.defaultParallelism
+        is_local = spark.sparkContext.master.startswith("local[")
+        spark.conf.set("spark.sql.shuffle.partitions", cores if is_local else max(4 * cores, 200))
+    return spark

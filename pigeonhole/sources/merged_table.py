@@ -1,4 +1,4 @@
-"""A keyed Parquet table that takes updates without being rewritten for each of them."""
+"""A keyed Parquet table that takes updates without being rewritten for them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import greatest_per_key
-from pigeonhole.sources.storage import Version, Versions
+from pigeonhole.sources.storage import Versions
 
 
 class MergedTable:
@@ -18,6 +18,8 @@ class MergedTable:
     Because the rows themselves decide, updates may be merged in any order and any number of times
     with the same result. That makes the table a safe sink for retried jobs and stream batches.
     Keys are never null.
+
+    Every write is a version, whose manifest names the versions that hold the snapshot and the updates.
     """
 
     def __init__(
@@ -41,59 +43,60 @@ class MergedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from rows that hold each key once."""
-        self._write(rows, "start")
+        self._write_snapshot(rows, "replace")
 
     def merge(self, rows: DataFrame) -> None:
-        """Add updates. Once many have piled up, they are folded into a new snapshot."""
-        self._write(rows, "update")
-        if len(self._parts()[1]) >= self.max_updates:
-            self.compact()
+        """Add updates. Once many have piled up they are combined into one, still without touching the snapshot."""
+        latest = self._versions.latest()
+        snapshot, earlier = (latest.manifest["snapshot"], latest.manifest["updates"]) if latest else (None, [])
+        updates = self._write_updates(rows, "merge", snapshot, earlier)
+        if len(updates) >= self.max_updates:
+            combined = greatest_per_key(self._scan(updates, rows.schema.toDDL()), self.key, self.order)
+            self._write_updates(combined, "combine", snapshot, [])
 
     def compact(self) -> None:
-        """Store the current rows as one plain Parquet folder."""
-        self._write(self.read(), "compaction")
+        """Rewrite the table as one plain Parquet folder, which pays once the updates are a good part of it."""
+        self._write_snapshot(self.read(), "compact")
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """One row per key, now or at an earlier version. Few updates are applied without a shuffle."""
-        snapshot, updates = self._parts(as_of)
-        if not snapshot and not updates:
+        version = self._versions.latest() if as_of is None else self._versions.get(as_of)
+        if version is None:
             raise FileNotFoundError(f"No table is stored in {self._versions.path}.")
+        snapshot, updates, schema = (version.manifest[name] for name in ("snapshot", "updates", "schema"))
         if not updates:
-            return self._scan(snapshot)
-        latest = greatest_per_key(self._scan(updates), self.key, self.order)
-        if not snapshot:
+            return self._scan([snapshot], schema)
+        updated = self._scan(updates, schema)
+        latest = greatest_per_key(updated, self.key, self.order)
+        if snapshot is None:
             return latest
-        stored, rank = self._scan(snapshot), F.struct(*self.order)
-        row = F.struct(*stored.columns)
+        stored = self._scan([snapshot], schema)
+        rank, row = F.struct(*self.order), F.struct(*stored.columns)
         challenged = stored.join(latest.select(*self.key, rank.alias("new_rank"), row.alias("new")), self.key, "left")
         kept = challenged.select(F.when(F.col("new_rank") > rank, F.col("new")).otherwise(row).alias("winner"))
-        known_keys = stored.select(self.key).join(self._scan(updates), self.key, "left_semi")
+        known_keys = stored.select(self.key).join(updated, self.key, "left_semi")
         return kept.select("winner.*").unionByName(latest.join(known_keys, self.key, "left_anti"))
 
     def keys_updated_since(self, version: int) -> DataFrame:
         """The keys that merges after a version have named."""
-        later = list(itertools.takewhile(lambda part: part.number > version, self._versions.newest_first()))
-        if any(part.manifest["kind"] == "start" for part in later):
+        later = list(itertools.takewhile(lambda write: write.number > version, self._versions.newest_first()))
+        if any(write.manifest["action"] == "replace" for write in later):
             raise ValueError(f"The table in {self._versions.path} was replaced after version {version}.")
-        updates = [part for part in later if part.manifest["kind"] == "update"]
-        return (self._scan(updates) if updates else self.read().limit(0)).select(self.key)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        folder = self._versions.next_folder()
-        rows.write.parquet(f"{folder}/rows")
-        self._versions.commit(folder, {"kind": kind, "schema": rows.schema.toDDL()})
-
-    def _parts(self, as_of: int | None = None) -> tuple[list[Version], list[Version]]:
-        """The newest snapshot, if any, and the updates after it."""
-        updates = []
-        for part in self._versions.newest_first():
-            if as_of is not None and part.number > as_of:
-                continue
-            if part.manifest["kind"] != "update":
-                return [part], updates
-            updates.append(part)
-        return [], updates
-
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(parts[0].manifest["schema"])
-        return reader.parquet(*(f"{part.path}/rows" for part in parts))
+        merges = [write.number for write in later if write.manifest["action"] == "merge"]
+        return (self._scan(merges, later[0].manifest["schema"]) if merges else self.read().limit(0)).select(self.key)
+
+    def _write_snapshot(self, rows: DataFrame, action: str) -> None:
+        number = self._versions.next_number()
+        self._write(number, rows, action=action, snapshot=number, updates=[])
+
+    def _write_updates(self, rows: DataFrame, action: str, snapshot: int | None, earlier: list[int]) -> list[int]:
+        updates = [*earlier, self._versions.next_number()]
+        self._write(updates[-1], rows, action=action, snapshot=snapshot, updates=updates)
+        return updates
+
+    def _write(self, number: int, rows: DataFrame, **manifest: object) -> None:
+        rows.write.parquet(f"{self._versions.folder(number)}/rows")
+        self._versions.commit(number, {**manifest, "schema": rows.schema.toDDL()})
+
+    def _scan(self, numbers: Sequence[int], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self._versions.folder(number)}/rows" for number in numbers))

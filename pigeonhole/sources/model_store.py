@@ -34,10 +34,11 @@ def save_model(path: str, kind: str, settings: Mapping[str, Any], tables: Mappin
     """Write a model in place of any earlier one, and return it as loaded back."""
     spark = next(iter(tables.values())).sparkSession
     versions = Versions(spark, path)
-    folder = versions.next_folder()
+    number = versions.next_number()
+    folder = versions.folder(number)
     concurrently(*(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()), spark=spark)
     schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
-    versions.commit(folder, {"kind": kind, "settings": dict(settings), "tables": schemas})
+    versions.commit(number, {"kind": kind, "settings": dict(settings), "tables": schemas})
     return load_model(spark, path, kind)
 
 

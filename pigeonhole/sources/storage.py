@@ -138,21 +138,28 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def next_folder(self) -> str:
-        """Where to write the next version before committing it."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+    def next_number(self) -> int:
+        """The version to write next, beyond any that was left unfinished."""
+        return max(self._numbers(), default=0) + 1
 
-    def commit(self, folder: str, manifest: dict[str, Any]) -> None:
-        """Describe a written folder and make it visible."""
-        write_text(self.spark, f"{folder}/manifest.json", json.dumps(manifest, indent=1))
-        write_text(self.spark, f"{folder}/_SUCCESS", "")
+    def folder(self, number: int) -> str:
+        return f"{self.path}/{number:06d}"
+
+    def commit(self, number: int, manifest: dict[str, Any]) -> None:
+        """Describe a written version and make it visible."""
+        write_text(self.spark, f"{self.folder(number)}/manifest.json", json.dumps(manifest, indent=1))
+        write_text(self.spark, f"{self.folder(number)}/_SUCCESS", "")
+
+    def get(self, number: int) -> Version | None:
+        """That version, if it was committed."""
+        folder = self.folder(number)
+        if not exists(self.spark, f"{folder}/_SUCCESS"):
+            return None
+        return Version(number, folder, json.loads(read_text(self.spark, f"{folder}/manifest.json")))
 
     def newest_first(self) -> Iterator[Version]:
         """The committed versions."""
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
-            if exists(self.spark, f"{folder}/_SUCCESS"):
-                yield Version(number, folder, json.loads(read_text(self.spark, f"{folder}/manifest.json")))
+        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
@@ -160,6 +167,3 @@ class Versions:
 
     def _numbers(self) -> list[int]:
         return [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{number:06d}"

@@ -28,7 +28,10 @@ def import_writers(files: DataFrame, folder: str) -> list[DataStreamWriter]:
 
 
 def stream_corpus_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import corpus files as they arrive, each exactly once, and return the labelled text table."""
+    """Import corpus files as they arrive, each exactly once, and return the labelled text table.
+
+    The rules are those of the batch import, and each row also has the file's ``modified_at``.
+    """
     folder = output_folder(spark, out_dir, "stream_corpus_import")
     files = stream_table(spark, data_dir, "corpus_files", folder)
     run_until_caught_up(import_writers(files, folder))
@@ -45,7 +48,10 @@ def upsert_writers(changes: DataFrame, store: CorpusStore, folder: str) -> list[
 
 
 def stream_corpus_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the stored corpus current from changes that come late, out of order or twice, and return it."""
+    """Keep the stored corpus current from changes that come late, out of order or twice, and return it.
+
+    The first run stores the articles; later ones only merge. The result equals that of the batch upsert.
+    """
     folder = output_folder(spark, out_dir, "stream_corpus_upsert")
     store = CorpusStore(spark, f"{folder}/corpus")
     if not store.table.version():
@@ -85,7 +91,10 @@ def classification_writers(
 
 
 def stream_classify_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify new and corrected articles as they arrive, with models fitted once and loaded on each start."""
+    """Classify new and corrected articles as they arrive, with models fitted once and loaded on each start.
+
+    Each put gets one ``predicted_category``, even if a later change overrules it.
+    """
     folder = output_folder(spark, out_dir, "stream_classify_articles")
     model_path = f"{folder}/models/{NaiveBayes.name}"
     if not Versions(spark, model_path).latest():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pigeonhole.execution import cached
 from pigeonhole.functions.text import words
 from pigeonhole.operators import metrics
 from pigeonhole.operators.vocabulary import feature_budget
@@ -21,43 +22,40 @@ from pigeonhole.streaming.backfill import appending, checkpointed, run_until_cau
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(filed_at) / 86400))) AS day"
 
 
-def _merging(totals: DataFrame, table: MergedTable, folder: str, name: str) -> DataStreamWriter:
-    """A writer that merges the rows of an aggregation that each batch has changed into a table."""
-    return checkpointed(totals, folder, name).outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
-
-
 class VocabularyMonitor:
-    """Stored tables of each word's first day and of each day's number of words."""
+    """Stored tables of each word's first day, and of the words that each batch brought for each day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.first_days = MergedTable(spark, f"{folder}/vocabulary", ["term"], [-F.unix_date("day")])
-        self.daily_words = MergedTable(spark, f"{folder}/daily_words", ["day"], ["n_words"])
+        self.daily_words = MergedTable(spark, f"{folder}/daily_words", ["day", "batch_no"], ["n_words"])
 
     def writers(self, articles: DataFrame) -> list[DataStreamWriter]:
-        """The vocabulary lives in its table alone, so the stream's state is only one count per day."""
-        dated = articles.where("text IS NOT NULL").select(F.expr(_UTC_DAY), "text")
-        daily = dated.groupBy("day").agg(F.sum(F.size(words(F.col("text")))).alias("n_words"))
+        """A vocabulary grows without bound, so it lives in its table and not in the stream's state."""
 
-        def add_words(batch: DataFrame, _: int) -> None:
-            occurrences = batch.select("day", F.explode(words(F.col("text"))).alias("term"))
-            self.first_days.merge(occurrences.groupBy("term").agg(F.min("day").alias("day")))
+        def add_words(batch: DataFrame, batch_no: int) -> None:
+            occurrences = batch.select(F.expr(_UTC_DAY), F.explode_outer(words(F.col("text"))).alias("term"))
+            with cached(occurrences.groupBy("term", "day").count(), "*") as counts:
+                self.first_days.merge(counts.dropna().groupBy("term").agg(F.min("day").alias("day")))
+                daily = counts.groupBy("day").agg(F.expr("sum(if(term IS NULL, 0, count)) AS n_words"))
+                self.daily_words.merge(daily.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
-        return [
-            checkpointed(dated, self.folder, "vocabulary").foreachBatch(add_words),
-            _merging(daily, self.daily_words, self.folder, "daily_words"),
-        ]
+        return [checkpointed(articles.where("text IS NOT NULL"), self.folder, "vocabulary").foreachBatch(add_words)]
 
     def growth(self) -> DataFrame:
         """``(day, n_words, new_words, vocab_size, budget)``. The running sum is over one row per calendar day."""
         new_words = self.first_days.read().groupBy("day").agg(F.count("*").alias("new_words"))
-        days = self.daily_words.read().join(new_words, "day", "left").fillna(0)
+        daily = self.daily_words.read().groupBy("day").agg(F.sum("n_words").alias("n_words"))
+        days = daily.join(new_words, "day", "left").fillna(0)
         grown = days.withColumn("vocab_size", F.sum("new_words").over(Window.orderBy("day")))
         return grown.select("*", feature_budget(F.col("vocab_size")))
 
 
 def stream_vocabulary_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track the vocabulary size and the feature budget day by day as articles arrive."""
+    """Track the vocabulary size and the feature budget day by day as articles arrive.
+
+    A word is new on the earliest UTC day that has it, so a late article can move it to an earlier day.
+    """
     monitor = VocabularyMonitor(spark, output_folder(spark, out_dir, "stream_vocabulary_growth"))
     run_until_caught_up(monitor.writers(stream_table(spark, data_dir, "articles", monitor.folder)))
     return monitor.growth()
@@ -89,7 +87,10 @@ class FoldMonitor:
 
 
 def stream_fold_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep fold scores current while running experiments drop their prediction files."""
+    """Keep fold scores current while running experiments drop their prediction files.
+
+    A fold's files may come in different batches; its scores always cover all that have come.
+    """
     monitor = FoldMonitor(spark, output_folder(spark, out_dir, "stream_fold_metrics"))
     run_until_caught_up(monitor.writers(stream_table(spark, data_dir, "result_files", monitor.folder)))
     return monitor.scores.read()
@@ -106,7 +107,8 @@ class AccuracyMonitor:
         """The stream's state is two counts per classifier and hour."""
         hour_start = F.expr("timestamp_seconds(floor(unix_seconds(scored_at) / 3600) * 3600)")
         hourly = metrics.accuracy(predictions.withColumn("hour_start", hour_start), self.scores.key)
-        return [_merging(hourly, self.scores, self.folder, "hourly_scores")]
+        changed_hours = checkpointed(hourly, self.folder, "hourly_scores").outputMode("update")
+        return [changed_hours.foreachBatch(lambda batch, _: self.scores.merge(batch))]
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Outputs, saved models and stored tables: reruns, interruptions and bad input."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -119,7 +118,9 @@ def test_merges_commute_repeat_and_survive_compaction(spark, tmp_path):
     for update in [rows(("b", 3), ("c", 2)), rows(("a", 4), ("b", 2)), rows(("b", 3), ("c", 2)), rows(("c", 1))]:
         table.merge(update)
         assert dict(table.read().collect()) == {"a": 5, "b": 3, "c": 2}
-    assert "compaction" in Path(tmp_path, "000005", "manifest.json").read_text()
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"000001", "000005", "000006"}
+    table.compact()
+    assert dict(spark.read.parquet(f"{tmp_path}/000007/rows").collect()) == {"a": 5, "b": 3, "c": 2}
     assert dict(table.read(as_of=1).collect()) == {"a": 5, "b": 1}
     assert {row.key for row in table.keys_updated_since(3).collect()} == {"b", "c"}
 
