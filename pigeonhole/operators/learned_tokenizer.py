@@ -22,6 +22,7 @@ from pigeonhole.sources.storage import materialize
 
 _KIND = "tokenizer"
 _ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
+_INVISIBLE = r"[\p{Z}\p{Cc}\p{Cf}]"
 # What may stand next to a symbol, apart from the edge of the word.
 _NEIGHBOURS = {"letter": r"[\p{L}\p{M}]", "digit": r"\p{N}", "symbol": rf"[^\s{_ALPHANUMERIC}]"}
 
@@ -55,8 +56,12 @@ class LearnedTokenizer:
         return cls(**load_model(spark, path, _KIND).tables)
 
     def tokenize(self, text: Column) -> Column:
-        """Cut at white space and around each symbol that is more likely than not a boundary where it stands."""
-        return pieces_between(F.regexp_replace(text, self._boundaries, " $0 ") if self._boundaries else text)
+        """Cut at white space and around each symbol that is more likely than not a boundary where it stands.
+
+        Such a symbol becomes a token of its own, unless it is invisible, like a no-break space.
+        """
+        spaced = F.regexp_replace(text, self._boundaries, " $0 ") if self._boundaries else text
+        return pieces_between(F.regexp_replace(spaced, f" {_INVISIBLE} ", " "))
 
     @cached_property
     def _boundaries(self) -> str:

@@ -119,8 +119,9 @@ def top_tokens_per_category(documents: DataFrame, top: int = 20) -> DataFrame:
     frequencies = counts.where("token != ''").groupBy("token").agg(F.sum("n_documents").alias("doc_freq"))
     common = counts.join(frequencies.where(F.col("doc_freq") >= MIN_DOC_FREQ), "token")
     scored = common.withColumn("score", F.col("n") * idf(F.col("doc_freq"), n_documents))
+    to_six_decimals = F.rint(F.col("score") * 1e6)
     # Spark applies the rank limit before the shuffle too, so a large category isn't sorted in one task.
-    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.round("score", 6).desc(), "token"))
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(to_six_decimals.desc(), "token"))
     return scored.select("category", rank.alias("rank"), "token", "n", "score").where(F.col("rank") <= top)
 
 

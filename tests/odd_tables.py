@@ -32,8 +32,8 @@ ODD_TEXTS = [
     "  \t ",
     " leading  and trailing  ",
     "line\nbreaks\r\nand\ttabs\x0bwheat\x0c",
-    "no break em line\x1funit\x85next",
-    "CAFÉ café Straße \U0001f4c8 oil\\barrel",
+    "no\u00a0break\u2003em\u2028line\x1funit\x85next",
+    "CAFÉ cafe\u0301 Straße \U0001f4c8 oil\\barrel",
     "the of and",
     "x" * 5000 + " oil" * 3000,
 ]
@@ -85,7 +85,7 @@ def corpus_files(chance):
         "training/wheat/0001": b"Wheat\rup\x00\x03\n\x1f",
         "test/wheat/0001": b"",
         "test/only in test/2": b" \n\t\r\n",
-        "training/a.b~c/999999999999999999": "﻿mark � won't «cut» oil-prices! \n ".encode(),
+        "training/a.b~c/999999999999999999": "\ufeffmark \ufffd won't «cut» oil-prices!\u00a0\n\u2028".encode(),
         "training/é/3": b"accented folder",
         "training/lost/4": None,
         "test/lost/5": b"listed, because its training folder exists",
@@ -115,7 +115,7 @@ def articles(chance):
     filings = [(1, "training", "grain", "wheat first"), (1, "training", "grain", "wheat second")]
     filings += [(2, "training", "crude", "oil"), (2, "training", "crude", None), (2, "test", "crude", "oil")]
     filings += [(3, "validation", "grain", "corn corn"), (3, "", "crude", "oil oil"), (3, "test", "Grain", "novel")]
-    filings += [(4, "test", "\U0001f4c8", "oil up"), (4, "test", "Ａ", " "), (5, "test", None, None)]
+    filings += [(4, "test", "\U0001f4c8", "oil up"), (4, "test", "\uff21", " "), (5, "test", None, None)]
     for doc_id, text in enumerate(ODD_TEXTS, 10):
         filings += [(doc_id, "training", "grain", text), (doc_id, "test", "crude", text), (doc_id, "test", None, text)]
     for doc_id in range(100, 200):

@@ -48,7 +48,7 @@ def test_chi2_select_also_cuts_the_vectors(spark, data_dir, tmp_path):
 def test_selection_stability(spark, data_dir):
     ranks = defaultdict(list)
     for _, training, _ in brute_force.fold_sets(training_vectors(data_dir)):
-        for rank, feature in enumerate(brute_force.select(training, 4025), 1):
+        for rank, feature in enumerate(brute_force.select(training, 4025) if training else [], 1):
             ranks[feature].append(rank)
     expected = [{"feature": f, "n_folds": len(r), "best_rank": min(r), "worst_rank": max(r)} for f, r in ranks.items()]
     assert_rows(features.selection_stability(spark, data_dir), expected)
@@ -179,7 +179,7 @@ def test_cleaner_effect(spark, data_dir):
     raw, expected = table_rows(data_dir, "articles"), []
     for variant, rows in {"raw": raw, "cleaned": [{**row, "text": clean(row["text"])} for row in raw]}.items():
         corpus = Featurized(rows)
-        if predicted := brute_force.holdout(corpus.documents):
+        if split(corpus.documents, "training") and (predicted := brute_force.holdout(corpus.documents)):
             sizes = {"n_features": len(corpus.idf), "n_test": len(predicted)}
             expected.append({"variant": variant, **sizes, **brute_force.scores(predicted)})
     assert_rows(classification.cleaner_effect(spark, data_dir), expected)

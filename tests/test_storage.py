@@ -106,7 +106,7 @@ def test_applying_a_featurizer_needs_a_saved_one_and_reports_unknown_categories(
         features.apply_saved_featurizer(read_table(spark, odd_dir, "articles"), str(tmp_path))
     features.featurize_with_saved_model(spark, odd_dir, str(tmp_path))
     unknown = spark.read.parquet(f"{tmp_path}/unknown_categories")
-    assert {row.category for row in unknown.collect()} == {"Grain", "\U0001f4c8", "Ａ"}
+    assert {row.category for row in unknown.collect()} == {"Grain", "\U0001f4c8", "\uff21"}
 
 
 def test_merges_commute_repeat_and_survive_compaction(spark, tmp_path):

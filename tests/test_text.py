@@ -17,7 +17,7 @@ from pigeonhole.plans.inputs_sql import STOP_WORDS
 from pigeonhole.sources.lexicons import ENGLISH_MARKS, Lexicon
 from tests.support import frame_of, rows_of
 
-awkward_texts = st.lists(st.text("aB é\t\n\r\x0b\x0c\x00\x1f\x85\xa0 .Σİ", max_size=12), min_size=60, max_size=60)
+awkward_texts = st.lists(st.text("aB é\t\n\r\x0b\x0c\x00\x1f\x85\xa0\u2028.Σİ", max_size=12), min_size=60, max_size=60)
 
 
 def texts_frame(spark, texts):
@@ -80,10 +80,10 @@ def test_lexicon_files_give_whole_lines_and_first_characters(spark, tmp_path):
 
 def test_learned_tokenizer_carries_over_to_unseen_words(spark, tmp_path):
     training = ["oil rose at six o'clock", "gas rose; oil fell", "oil/gas fell", "gas won't rise", "(oil) gas fell"]
-    LearnedTokenizer.fit(texts_frame(spark, training), str(tmp_path))
+    LearnedTokenizer.fit(texts_frame(spark, [*training, "oil\xa0rose"]), str(tmp_path))
     loaded = LearnedTokenizer.load(spark, str(tmp_path))
-    assert apply(spark, loaded.tokenize, ["wheat/corn can't; (barley) a@b", ""]) == [
-        ["wheat", "/", "corn", "can't", ";", "(", "barley", ")", "a@b"],
+    assert apply(spark, loaded.tokenize, ["wheat/corn can't; (barley) a@b\xa0rye", ""]) == [
+        ["wheat", "/", "corn", "can't", ";", "(", "barley", ")", "a@b", "rye"],
         [],
     ]
 

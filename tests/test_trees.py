@@ -121,12 +121,12 @@ def test_an_exported_forest_scores_like_the_saved_one(spark, data_dir, tmp_path)
             while not node["is_leaf"]:
                 node = nodes[node["left_id" if vector.get(node["feature"], 0) <= node["threshold"] else "right_id"]]
             votes.update(json.loads(node["label_shares"]))
-        return min(float(label) for label, share in votes.items() if share >= max(votes.values()) - 1e-9)
+        return min((float(label) for label in votes if votes[label] >= max(votes.values()) - 1e-9), default=None)
 
     saved = Classifier.load(spark, f"{tmp_path}/models/RF").predict(labelled_vectors(spark, data_dir))
     expected = {row["row_id"]: predict(row["vector"]) for row in brute_force.sound_vectors(data_dir)}
     assert predictions(rows_of(saved)) == expected
-    assert len(trees) == (15 if expected else 0)
+    assert len(trees) == (15 if set(expected.values()) - {None} else 0)
     for nodes in trees.values():
         for node in nodes.values():
             assert node["depth"] == node["node_id"].bit_length() - 1 <= 15
