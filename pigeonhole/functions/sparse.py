@@ -1,4 +1,4 @@
-"""Sparse vectors: their layout in tables, and a NumPy view of one Arrow batch of them.
+"""Sparse vectors: their layout in tables, and NumPy views of them for use inside tasks.
 
 A vector is two columns, ``indices array<int>`` (ascending) and ``weights array<double>``.
 Features that aren't listed are 0, and listed ones may be.
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The number of hash buckets, and so the length of every vector.
 NUM_FEATURES = 1 << 18
 MAX_DENSE_CELLS = 1 << 22
 _WORK_PER_CHUNK = 1 << 17

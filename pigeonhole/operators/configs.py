@@ -84,6 +84,7 @@ class Grid:
         return [replace(self.base, **dict(zip(self.settings, values))) for values in combinations]
 
 
+# The standard search grids. The order of parameters and settings fixes each config_no.
 _FEATURE_COUNTS = [50, 4025, 8000]
 _DEPTHS = [5, 10, 15]
 GRIDS = {

@@ -21,6 +21,7 @@ from pigeonhole.functions.text import tokens
 from pigeonhole.sources.model_store import SavedModel, load_model, save_model
 from pigeonhole.sources.storage import materialize
 
+# A term must be in this many documents to get a weight.
 MIN_DOC_FREQ = 2
 _KIND = "featurizer"
 

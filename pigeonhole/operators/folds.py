@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The standard seed of folds, forests and resampling. Results are comparable only under the same seed.
 DEFAULT_SEED = 58913
 
 

@@ -26,7 +26,7 @@ _NODE_KEY = f"tree * {_KEYS_PER_TREE} + node_id AS key"
 
 
 def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[DecisionTree]) -> dict[str, DataFrame]:
-    """The model's one table, ``nodes``, as ``grow`` describes it."""
+    """The model's one table, ``nodes``, whose columns ``census.describe_nodes`` explains."""
     return {"nodes": grow(training, selection, trees_for(configs, training.fits))}
 
 
@@ -77,7 +77,7 @@ def portable_nodes(nodes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Forest:
-    """The splits of stored trees, in order of node key. A last, unreachable leaf stands in for empty trees."""
+    """The splits of stored trees, in order of node key. A last leaf without votes stands in for empty trees."""
 
     configs: Sequence[DecisionTree]
     trees: Sequence[TreeSpec]

@@ -54,7 +54,7 @@ class Routes:
             node, filter_start = start[walk], row[walk] * _FILTER_SIZE
             for depth in itertools.count():
                 feature = self.feature[node]
-                holder = np.flatnonzero(may_have[filter_start + (feature & _FILTER_SIZE - 1)])
+                holder = np.flatnonzero(may_have[filter_start + (feature & (_FILTER_SIZE - 1))] & (feature >= 0))
                 wanted = row[walk[holder]] * NUM_FEATURES + feature[holder]
                 entry = keys.searchsorted(wanted)
                 holder, entry = holder[keys[entry] == wanted], entry[keys[entry] == wanted]

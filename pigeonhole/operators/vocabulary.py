@@ -16,6 +16,7 @@ from pigeonhole.operators.corpus import TEST, TRAINING
 from pigeonhole.operators.featurizer import MIN_DOC_FREQ, idf, tokenize, with_feature
 from pigeonhole.sources.storage import materialize
 
+# The share of a vocabulary that is worth keeping as features.
 BUDGET_SHARE = 0.3
 # 2^15 registers give a relative standard error of 0.6%.
 _HLL_LOG_REGISTERS = 15

@@ -47,6 +47,14 @@ def test_a_feature_split_over_many_tasks_gives_the_textbook_tree(spark, monkeypa
     assert_rows(model.tables["nodes"].select(*expected[0]), expected)
 
 
+def test_extreme_weights_of_the_last_feature_are_told_apart(spark):
+    weights = [5e-324, 1.0, np.nextafter(1, 2), np.nextafter(np.nextafter(1, 2), 2), 1.6e308, 1.7e308]
+    frame = vectors_frame(spark, [{"label": no, "vector": {262143: w}} for no, w in enumerate(weights)]).coalesce(1)
+    model = Classifier.fit(frame, DecisionTree(max_bins=None, num_features=1))
+    assert [row.prediction for row in model.predict(frame).collect()] == list(range(6))
+    assert all((node.feature is None) == (node.threshold is None) for node in model.tables["nodes"].collect())
+
+
 def test_two_bins_split_on_presence_alone(spark, rows):
     model = Classifier.fit(vectors_frame(spark, rows), DecisionTree(max_depth=4, max_bins=2, num_features=100))
     expected = brute_force.tree([{**row, "vector": dict.fromkeys(row["vector"], 1)} for row in rows], range(100), 4)
