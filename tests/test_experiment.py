@@ -14,7 +14,7 @@ from pigeonhole.plans.experiment import Experiment, Mode
 from pigeonhole.plans.inputs import labelled_articles, labelled_vectors
 from pigeonhole.plans.resumable import ResumableCrossValidation
 from pigeonhole.sources.model_store import ModelNotFoundError
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.support import assert_rows, assert_same_rows, rows_of, sql_result, table_rows
 
 
@@ -48,6 +48,14 @@ def test_an_experiment_without_documents_has_rows_but_no_scores(spark, empty_dir
     assert [(row["n_rows"], row["accuracy"]) for row in scores] == [(0, None)] * 6
 
 
+def test_without_training_articles_nothing_is_predicted_or_compared(spark, tmp_path):
+    tables = odd_tables.rows()
+    tables["articles"] = [article for article in tables["articles"] if article[2] == "test"]
+    data_dir = odd_tables.write(tmp_path, tables)
+    assert {row["prediction"] for row in rows_of(classification.naive_bayes_holdout(spark, data_dir))} == {None}
+    assert classification.cleaner_effect(spark, data_dir).count() == 0
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from pigeonhole.operators.classifier import Classifier
+from pigeonhole.operators.classifier import Trainer
 from pigeonhole.operators.configs import DecisionTree, Grid, NaiveBayes, RandomForest
 from pigeonhole.operators.folds import Folds
 from pigeonhole.operators.metrics import accuracy
@@ -93,10 +93,14 @@ def test_grid_search_equals_the_stock_cross_validator(vectors, tmp_path):
     assert PipelineModel.load(f"{tmp_path}/model").stages[1].getInputCols() == ["selected", "label"]
 
 
-@pytest.mark.parametrize("config", [DecisionTree(), RandomForest()], ids=["DT", "RF"])
-def test_trees_are_as_accurate_as_the_stock_learners(spark, generated_dir, config):
+@pytest.mark.parametrize("configs", [[DecisionTree()], [RandomForest(seed=s) for s in range(6)]], ids=["DT", "RF"])
+def test_trees_are_as_accurate_as_the_stock_learners(spark, generated_dir, configs):
+    """A forest's accuracy here varies by about 0.02 with its seed, so forests are compared on average."""
     training, test = (labelled_vectors(spark, f"{generated_dir}/sf0.01", split) for split in ("training", "test"))
-    stock = stock_pipeline(config, "tfidf").fit(as_ml_vectors(training, "tfidf"))
-    theirs = accuracy(stock.transform(as_ml_vectors(test, "tfidf"))).first().accuracy
-    ours = accuracy(Classifier.fit(training, config).predict(test)).first().accuracy
-    assert ours > theirs - 0.04 > 0.1
+    ours = accuracy(Trainer.prepare(training, configs).fit(configs).predict(test)).first().accuracy
+
+    stages = [stock_pipeline(config, "tfidf").getStages() for config in configs]
+    scaling = Pipeline(stages=stages[0][:-1]).fit(as_ml_vectors(training, "tfidf"))
+    training, test = (scaling.transform(as_ml_vectors(rows, "tfidf")) for rows in (training, test))
+    theirs = np.mean([accuracy(learner.fit(training).transform(test)).first().accuracy for *_, learner in stages])
+    assert ours > theirs - 0.025 > 0.3
