@@ -45,9 +45,12 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[DecisionTree], fit
 def feature_importances(nodes: DataFrame) -> DataFrame:
     """``(feature, importance)``: each feature's share of a tree's impurity reduction, averaged over the trees."""
     splits = nodes.where("feature IS NOT NULL")
-    per_tree = splits.groupBy("tree", "feature").agg(F.expr("sum(gain * n_rows) AS reduction"))
-    shares = per_tree.withColumn("share", F.col("reduction") / F.sum("reduction").over(Window.partitionBy("tree")))
-    summed = shares.groupBy("feature").agg(F.sum("share").alias("shares"))
+    # Decimals add up to the same in any order, so the result repeats to the last bit.
+    reduction = F.sum(F.expr("gain * n_rows").cast("decimal(38, 20)")).alias("reduction")
+    of_tree = F.sum("reduction").over(Window.partitionBy("tree"))
+    share = F.col("reduction").cast("double") / of_tree.cast("double")
+    shares = splits.groupBy("tree", "feature").agg(reduction).withColumn("share", share.cast("decimal(38, 30)"))
+    summed = shares.groupBy("feature").agg(F.sum("share").cast("double").alias("shares"))
     n_trees = splits.agg(F.count_distinct("tree")).scalar()
     return summed.select("feature", (F.col("shares") / n_trees).alias("importance"))
 
