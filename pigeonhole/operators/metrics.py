@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import ordered_pairs
+from pigeonhole.functions.aggregates import repeatable_mean, repeatable_sum
 
 METRICS = ("accuracy", "f1_macro", "f1_weighted")
 _F1 = "2 * hits / (support + predicted)"
@@ -64,8 +65,8 @@ def overall_scores(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tallies.groupBy(*by).agg(
         F.expr("coalesce(sum(support), 0) AS n_rows"),
         F.expr("sum(hits) / sum(support) AS accuracy"),
-        F.expr(f"avg({_F1}) AS f1_macro"),
-        F.expr(f"sum({_F1} * support) / sum(support) AS f1_weighted"),
+        repeatable_mean(F.expr(_F1)).alias("f1_macro"),
+        (repeatable_sum(F.expr(f"{_F1} * support")) / F.sum("support")).alias("f1_weighted"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import concurrently, share
+from pigeonhole.functions.aggregates import repeatable_sum
 from pigeonhole.functions.sparse import SparseRows
 from pigeonhole.operators.configs import MAX_DEPTH, DecisionTree
 from pigeonhole.operators.scoring import Scorer
@@ -45,12 +46,10 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[DecisionTree], fit
 def feature_importances(nodes: DataFrame) -> DataFrame:
     """``(feature, importance)``: each feature's share of a tree's impurity reduction, averaged over the trees."""
     splits = nodes.where("feature IS NOT NULL")
-    # Decimals add up to the same in any order, so the result repeats to the last bit.
-    reduction = F.sum(F.expr("gain * n_rows").cast("decimal(38, 20)")).alias("reduction")
-    of_tree = F.sum("reduction").over(Window.partitionBy("tree"))
-    share = F.col("reduction").cast("double") / of_tree.cast("double")
-    shares = splits.groupBy("tree", "feature").agg(reduction).withColumn("share", share.cast("decimal(38, 30)"))
-    summed = shares.groupBy("feature").agg(F.sum("share").cast("double").alias("shares"))
+    reduction = repeatable_sum(F.expr("gain * n_rows"))
+    per_feature = splits.groupBy("tree", "feature").agg(reduction.alias("of_feature"))
+    shares = per_feature.join(splits.groupBy("tree").agg(reduction.alias("of_tree")), "tree")
+    summed = shares.groupBy("feature").agg(repeatable_sum(F.expr("of_feature / of_tree")).alias("shares"))
     n_trees = splits.agg(F.count_distinct("tree")).scalar()
     return summed.select("feature", (F.col("shares") / n_trees).alias("importance"))
 

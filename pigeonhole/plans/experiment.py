@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import concurrently, spread
+from pigeonhole.functions.aggregates import repeatable_mean
 from pigeonhole.operators import metrics
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import GRIDS, PRESETS, Config, Grid, NaiveBayes
@@ -136,7 +137,7 @@ class Experiment:
         )
         predictions, key = tested.unionByName(validated, allowMissingColumns=True), ["classifier", "stage"]
         per_fold = metrics.summarize(predictions, [*key, "fold"])
-        means = per_fold.groupBy(key).agg(*(F.avg(name).alias(name) for name in metrics.METRICS))
+        means = per_fold.groupBy(key).agg(*(repeatable_mean(F.col(name)).alias(name) for name in metrics.METRICS))
         sizes = predictions.groupBy(key).agg(F.count("*").alias("n_rows"))
         wanted = [{"classifier": config.name, "stage": stage} for config in configs for stage in ("holdout", "cv")]
         rows = self.spark.createDataFrame(pa.Table.from_pylist(wanted))
