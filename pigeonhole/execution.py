@@ -12,13 +12,14 @@ from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.sources.storage import materialize, readers_of
+from pigeonhole.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_ROWS_RANKED_IN_ONE_TASK = 1_000_000
 # Keys outside the most frequent few thousand each hold under 0.02% of the rows.
 _SALTED_KEYS = 5_000
 _ROWS_PER_SALT = 100_000
+_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
 def concurrently(*actions: Callable[[], Any], spark: SparkSession) -> list[Any]:
@@ -29,15 +30,16 @@ def concurrently(*actions: Callable[[], Any], spark: SparkSession) -> list[Any]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if their files would leave most cores idle.
+    """Deal rows out to all cores ahead of costly work, if their input is too small to keep the cores busy.
 
-    A table of many files, as any large one is, stays where it is.
+    The size comes from the plan's statistics. A large table stays where it is.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) <= cores / 2 and sum(readers_of(spark, file) for file in files) <= cores / 2:
-        return rows.repartition(cores)
-    return rows
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(place).computeStats().sizeInBytes())) for place in range(inputs.size()))
+    return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -81,7 +83,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if _payload_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("n_salts"))
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", n_rows: str | None = None
+) -> DataFrame:
+    """Join by shuffle, dealing the rows of each frequent key over as many tasks as they fill.
+
+    ``n_rows`` names a column of the table that already counts each key's rows, which saves a pass.
+    """
+    counts = table.select(*on, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(*on).count()
+    salts = counts.select(*on, F.ceil(F.col("count") / _ROWS_PER_SALT).alias("n_salts"))
     hot = F.broadcast(materialize(salts.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(_SALTED_KEYS)))
     n_salts = F.coalesce("n_salts", F.lit(1))
     salted = rows.join(hot, list(on), "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))

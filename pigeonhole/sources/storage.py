@@ -9,15 +9,15 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -45,6 +45,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """Path and size of each file of a table, fetched only as far as the caller reads."""
+    files, location = _locate(spark, path)
+    listing = files.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            child = status.getPath().toString()
+            yield from data_files(spark, child) if status.isDirectory() else [(child, status.getLen())]
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie at or below a path, as the file system sums them up."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getFileCount()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a manifest or a marker."""
     files, location = _locate(spark, path)
@@ -65,16 +82,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def readers_of(spark: SparkSession, uri: str) -> int:
-    """About how many tasks get rows when a file is scanned. Parquet can be split only between row groups."""
-    files, location = _locate(spark, unquote(uri))
-    by_size = files.getFileStatus(location).getLen() // _SMALLEST_SPLIT_BYTES + 1
-    if by_size == 1 or not uri.endswith(".parquet"):
-        return by_size
-    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return min(by_size, parquet.readFooter(files.getConf(), location).getBlocks().size())
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -119,6 +126,31 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`materialize` whose tables are removed when the ``with`` block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark drop each action's shuffle files as soon as the action ends.
+
+    This suits steps that hand on written tables: their disk use is then that of the largest, not the sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @dataclass(frozen=True)
 class Version:
     """One completely written version of something stored."""

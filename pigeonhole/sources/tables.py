@@ -26,6 +26,7 @@ SCHEMAS = {
         trial_id bigint, search_id bigint, classifier string, config_no int, num_features int,
         smoothing double, max_depth int, max_bins int, num_trees int, impurity string, fold int,
         metric_name string, metric double, finished_at timestamp""",
+    "annotated_texts": "text_id bigint, split string, text string, cuts array<int>",
 }
 
 # Stored types that Spark reads as another declared type without loss.

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pigeonhole.sources.storage import exists, readers_of, write_table
-from pigeonhole.sources.tables import SCHEMAS, read_table, table_path
+from pigeonhole.sources.storage import count_files, data_files, exists, write_table
+from pigeonhole.sources.tables import SCHEMAS, require_columns, table_path
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_BYTES_PER_DEALT_FILE = 16 << 20
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
@@ -23,16 +24,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     several in the job's ``inbox``, once. Either way a later run picks up the files added since.
     """
     path, inbox = table_path(data_dir, name), f"{folder}/inbox/{name}"
-    files = read_table(spark, data_dir, name).inputFiles()
-    per_batch = len(files) // MIN_BATCHES
+    require_columns(spark.read.parquet(path), SCHEMAS[name], path)
+    first_sizes = [size for _, size in islice(data_files(spark, path), MIN_BATCHES)]
     is_first_run = not exists(spark, f"{folder}/checkpoints")
-    if exists(spark, inbox) or (is_first_run and 0 < len(files) < MIN_BATCHES):
-        path, per_batch = f"{inbox}/*", max(readers_of(spark, file) for file in files)
-        for file in files:
+    if exists(spark, inbox) or (is_first_run and 0 < len(first_sizes) < MIN_BATCHES):
+        per_batch = max(first_sizes, default=0) // _BYTES_PER_DEALT_FILE + 1
+        for file, _ in data_files(spark, path):
             delivery = f"{inbox}/{uuid.uuid5(uuid.NAMESPACE_URL, file)}"
             if not exists(spark, f"{delivery}/_SUCCESS"):
-                rows = spark.read.schema(SCHEMAS[name]).parquet(unquote(file))
+                rows = spark.read.schema(SCHEMAS[name]).parquet(file)
                 write_table(rows.repartition(MIN_BATCHES * per_batch), delivery)
+        path = f"{inbox}/*"
+    else:
+        # One of the files may be a success marker.
+        per_batch = (count_files(spark, path) - 1) // MIN_BATCHES
     reader = spark.readStream.option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_FILES_PER_BATCH))
     return reader.schema(SCHEMAS[name]).parquet(path)
 
