@@ -75,6 +75,16 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_PickledWithCode(value))
 
 
+@contextmanager
+def sharing(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Like :func:`share`, but the broadcast is destroyed at the end of a ``with`` block."""
+    shared = share(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which a few keys may hold most, to a stored table that has few rows per key.
 
@@ -123,6 +133,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return ranges.join(F.broadcast(offsets), "range_no").select(*rows.columns, place.alias(name))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """The number of rows and a hash of them all that doesn't depend on their order or partitioning."""
+    n_rows, hashes = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{n_rows} rows, {int(hashes or 0) % 2**64:016x}"
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Each key's row that sorts last. As an aggregate, it thins out a hot key before the shuffle."""
     others = [name for name in rows.columns if name not in key]

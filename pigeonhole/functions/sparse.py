@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +46,30 @@ class SparseRows:
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> SparseRows:
         """Read the vectors of a batch, leaving out stored zeros."""
-        indices = batch["indices"]
-        row = np.repeat(np.arange(batch.num_rows), indices.value_lengths().to_numpy())
-        stored = cls(batch.num_rows, row, indices.flatten().to_numpy(), batch["weights"].flatten().to_numpy())
+        return cls.of_lists(batch["indices"], batch["weights"])
+
+    @classmethod
+    def of_lists(cls, columns: pa.ListArray, values: pa.ListArray) -> SparseRows:
+        """Read one list of columns and one of values per row, leaving out stored zeros."""
+        row = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+        stored = cls(len(columns), row, columns.flatten().to_numpy(), values.flatten().to_numpy())
         return stored.where(stored.value != 0)
 
+    def lists(self, *per_entry: np.ndarray) -> list[pa.ListArray]:
+        """Arrays with one element per entry, as one list per row."""
+        offsets = self.offsets()
+        return [pa.ListArray.from_arrays(offsets, values) for values in per_entry]
+
+    def at(self, row: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """The weight of each given feature in the vector of the row given with it."""
+        (keys, values), wanted = self._by_key, row * NUM_FEATURES + feature
+        entry = keys.searchsorted(wanted)
+        return np.where(keys[entry] == wanted, values[entry], 0)
+
+    @cached_property
+    def _by_key(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.append(self.row * NUM_FEATURES + self.column, self.n_rows * NUM_FEATURES), np.append(self.value, 0)
+
     def where(self, mask: np.ndarray) -> SparseRows:
         """The same rows with only the entries that the mask picks."""
         picks = np.flatnonzero(mask)

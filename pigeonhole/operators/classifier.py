@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators import naive_bayes
 from pigeonhole.operators.configs import PRESETS, Config, NaiveBayes
-from pigeonhole.operators.scoring import Scorer
+from pigeonhole.operators.scoring import Listing, Scorer
 from pigeonhole.operators.selection import select_features
 from pigeonhole.operators.training_set import ALL_ROWS, TrainingSet
 from pigeonhole.operators.trees import forest
@@ -109,28 +109,25 @@ class Classifier:
     def tables(self) -> dict[str, DataFrame]:
         return self.saved.tables
 
-    def predict(self, vectors: DataFrame) -> DataFrame:
+    def predict(self, vectors: DataFrame, listing: Listing = Listing.NONE) -> DataFrame:
         """Predict with the model that learned from all rows.
 
-        Each row loses its vector and comes back once per configuration, with ``config_no`` and
-        ``prediction``, which is null if there was nothing to learn from. Naive Bayes adds the
-        predicted label's posterior ``probability``.
+        Each row loses its vector and comes back once per configuration, with ``config_no``, ``prediction``
+        and its ``probability``, both null if there was nothing to learn from. A ``listing`` adds the map
+        ``probabilities`` for the row's own ``label`` or for all labels; a label that it lacks has 0.
         """
         if ALL_ROWS not in self.fits:
             raise ValueError("This classifier has only fold models. Use predict_out_of_fold.")
-        return self._predict(vectors, F.lit(ALL_ROWS))
+        return self._predict(vectors, F.lit(ALL_ROWS), listing)
 
-    def predict_out_of_fold(self, vectors: DataFrame) -> DataFrame:
+    def predict_out_of_fold(self, vectors: DataFrame, listing: Listing = Listing.NONE) -> DataFrame:
         """Like ``predict``, but with the model that held out each row's ``fold``."""
         has_model = F.col("fold").isin([fit for fit in self.fits if fit != ALL_ROWS])
         missing = F.raise_error(F.format_string("No model holds out fold %s.", "fold"))
-        return self._predict(vectors, F.when(has_model, F.col("fold")).otherwise(missing))
+        return self._predict(vectors, F.when(has_model, F.col("fold")).otherwise(missing), listing)
 
-    def _predict(self, vectors: DataFrame, held_out: Column) -> DataFrame:
-        scored = self._scorer.predict(vectors.withColumn("held_out", held_out))
-        if isinstance(self.configs[0], NaiveBayes):
-            return scored.withColumnRenamed("softmax", "probability")
-        return scored.drop("softmax")
+    def _predict(self, vectors: DataFrame, held_out: Column, listing: Listing) -> DataFrame:
+        return self._scorer.predict(vectors.withColumn("held_out", held_out), listing)
 
     @cached_property
     def _scorer(self) -> Scorer:

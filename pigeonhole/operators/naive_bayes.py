@@ -74,7 +74,7 @@ def scorer(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], fits:
     smoothings = sorted({config.smoothing for config in configs})
     channels = [smoothings.index(config.smoothing) for config in configs]
     n_weights = n_masses + n_classes * (1 + 2 * len(configs))
-    return Scorer(_weights(tables, configs, smoothings), n_weights, channels, encode)
+    return Scorer(_weights(tables, configs, smoothings), n_weights, channels, encode, in_logs=True)
 
 
 def _weights(tables: Mapping[str, DataFrame], configs: Sequence[NaiveBayes], smoothings: Sequence[float]) -> DataFrame:

@@ -9,125 +9,177 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from enum import Enum, auto
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pigeonhole.execution import share
+from pigeonhole.execution import MAX_BROADCAST_BYTES, lookup, number_rows, salted_join, share, sharing
 from pigeonhole.functions.sparse import SparseMatrix, SparseRows
+from pigeonhole.sources.storage import materialize, scratch_tables
 
 # Scores this close to the highest tie with it, and the lowest label among them wins.
 TIE_TOLERANCE = 1e-9
-MAX_BROADCAST_MODEL_BYTES = 384 << 20
-MODEL_BYTES_PER_BLOCK = 128 << 20
-ROWS_PER_BLOCK = 200_000
-_ROWS_PER_BATCH = 10_000
+# What one Python worker holds of a model at a time.
+MAX_BROADCAST_MODEL_BYTES = MAX_BROADCAST_BYTES
 _INPUTS = ["held_out", "indices", "weights"]
+_CASE = ["row_id", "config_no"]
 
 # Given one fit and rows to predict with it, yields their evidence under each configuration in turn.
 Encoder = Callable[[int, SparseRows], Iterator[SparseRows]]
 
 
+class Listing(Enum):
+    """The labels whose probabilities a prediction is to list."""
+
+    NONE = auto()
+    OWN_LABEL = auto()
+    ALL_LABELS = auto()
+
+
 @dataclass(frozen=True)
 class Scorer:
     """``weights`` has ``n_weights`` rows of ``key``, ``label`` and one more column per channel.
 
-    Configuration ``i`` takes its weights from channel ``channels[i]``.
+    Configuration ``i`` takes its weights from channel ``channels[i]``. Scores are probabilities, or with
+    ``in_logs`` their logarithms up to a constant. ``prepare`` may replace the vectors before they are encoded.
     """
 
     weights: DataFrame
     n_weights: int
     channels: Sequence[int]
     encode: Encoder
+    in_logs: bool
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``held_out`` and the vector by ``config_no``, ``prediction`` and its ``softmax`` share.
+    def predict(self, rows: DataFrame, listing: Listing = Listing.NONE) -> DataFrame:
+        """Replace ``held_out`` and the vector by ``config_no``, ``prediction`` and its ``probability``.
 
-        Weights that are few enough are broadcast, and the rows are then scored where they lie.
-        Otherwise they are multiplied block by block, for which ``row_id`` must identify a row.
+        A listing adds ``probabilities``, a map from those of its labels that compete. Weights that are few
+        enough are broadcast. A larger model is applied in parts, for which ``row_id`` must identify a row.
         """
-        if self._model_bytes <= MAX_BROADCAST_MODEL_BYTES:
-            return self._predict_in_place(rows)
-        return self._predict_by_blocks(rows)
+        rows = self.prepare(rows) if self.prepare else rows
+        if self.n_weights <= self._weights_per_broadcast:
+            predicted = self._predict_in_place(rows, listing)
+        else:
+            predicted = self._predict_in_parts(materialize(rows), listing)
+        return predicted.drop("probabilities") if listing is Listing.NONE else predicted
 
     @property
-    def _model_bytes(self) -> int:
-        return self.n_weights * 8 * len(self.weights.columns)
+    def _weights_per_broadcast(self) -> int:
+        return MAX_BROADCAST_MODEL_BYTES // (8 * len(self.weights.columns))
 
     @cached_property
     def _shared(self) -> Broadcast:
+        """Spark releases this once the model and the lazy predictions made with it are gone."""
         return share(self.weights.sparkSession, _matrices(self.weights.toArrow()))
 
-    def _predict_in_place(self, rows: DataFrame) -> DataFrame:
-        shared, channels, encode = self._shared, self.channels, self.encode
+    def _predict_in_place(self, rows: DataFrame, listing: Listing) -> DataFrame:
+        shared, channels, encode, in_logs = self._shared, self.channels, self.encode, self.in_logs
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels, matrices = shared.value
             for kept, config_no, evidence in _encoded(batches, encode):
-                prediction, softmax = np.full((2, evidence.n_rows), np.nan)
-                for some, scores in matrices[channels[config_no]].products(evidence):
-                    prediction[some], softmax[some] = _winners(scores, labels)
-                yield pa.record_batch(
-                    {
-                        **dict(zip(kept.schema.names, kept.columns)),
-                        "config_no": np.full(evidence.n_rows, config_no, np.int32),
-                        "prediction": pa.array(prediction, from_pandas=True),
-                        "softmax": pa.array(softmax, from_pandas=True),
-                    }
-                )
-
-        schema = _extended(rows.drop(*_INPUTS), "config_no int, prediction double, softmax double")
-        return rows.mapInArrow(score, schema)
-
-    def _predict_by_blocks(self, rows: DataFrame) -> DataFrame:
-        """Each task scores one block of rows for one block of labels, and names the labels that could win."""
-        channels, encode = self.channels, self.encode
-
-        def nominate(some_rows: pa.Table, some_weights: pa.Table) -> pa.Table:
-            labels, matrices = _matrices(some_weights.drop_columns(block))
-            found = []
-            for kept, config_no, evidence in _encoded(some_rows.to_batches(_ROWS_PER_BATCH), encode):
+                prediction, probability = np.full((2, evidence.n_rows), np.nan)
+                listed = [(np.empty(0, int), np.empty(0), np.empty(0))]
                 for some, scores in matrices[channels[config_no]].products(evidence):
-                    row, column, mass = _nominees(scores)
-                    ids, numbers = kept["row_id"][some].take(row), np.full(len(row), config_no, np.int32)
-                    columns = [ids, numbers, labels[column], scores[row, column], mass]
-                    found.append(pa.record_batch(columns, arrow_schema))
-            return pa.Table.from_batches(found, arrow_schema)
-
-        block, case = ["row_block", "label_block"], ["row_id", "config_no"]
-        schema = _extended(rows.select("row_id"), "config_no int, label double, score double, mass double")
-        arrow_schema = to_arrow_schema(schema)
-        row_blocks, label_blocks = rows.count() // ROWS_PER_BLOCK + 1, self._model_bytes // MODEL_BYTES_PER_BLOCK + 1
-        dealt_rows = rows.select("row_id", *_INPUTS).withColumns(
-            {"row_block": _one_of(row_blocks, "row_id"), "label_block": _each_of(label_blocks)}
+                    winner, shares = _winners(scores, in_logs)
+                    probability[some] = shares[np.arange(len(scores)), winner]
+                    prediction[some] = np.where(np.isnan(probability[some]), np.nan, labels[winner])
+                    row, column = np.nonzero(_is_listed(listing, scores, labels, kept[some]))
+                    listed.append((row + some.start, labels[column], shares[row, column]))
+                row, *entries = map(np.concatenate, zip(*listed))
+                added = {
+                    "config_no": np.full(evidence.n_rows, config_no, np.int32),
+                    "prediction": pa.array(prediction, from_pandas=True),
+                    "probability": pa.array(probability, from_pandas=True),
+                    "probabilities": pa.MapArray.from_arrays(row.searchsorted(np.arange(len(kept) + 1)), *entries),
+                }
+                yield pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | added)
+
+        results = "config_no int, prediction double, probability double, probabilities map<double, double>"
+        return rows.mapInArrow(score, _extended(rows.drop(*_INPUTS), results))
+
+    def _predict_in_parts(self, rows: DataFrame, listing: Listing) -> DataFrame:
+        """Decide among each row's nominees: labels with their ``score``, and the ``mass`` that they stand for."""
+        narrow = rows.select("row_id", *_INPUTS, *(["label"] if listing is Listing.OWN_LABEL else []))
+        largest_label = self.weights.groupBy("label").count().agg(F.max("count")).first()[0]
+        # A block ends with a whole label, so it has to leave room for the largest.
+        if largest_label <= 0.75 * self._weights_per_broadcast:
+            nominees = self._nominate_by_blocks(narrow, listing, self._weights_per_broadcast - largest_label)
+        else:
+            nominees = self._nominate_by_join(narrow, listing)
+        case, score = Window.partitionBy(*_CASE), F.col("score")
+        compared = nominees.withColumn("behind", F.max(score).over(case) - score)
+        odds = F.exp(-F.col("behind"))
+        rated = compared.withColumn("share", odds / F.sum(F.col("mass") * odds).over(case) if self.in_logs else score)
+        chosen = rated.groupBy(*_CASE).agg(
+            F.expr(f"min(struct(candidate, share)) FILTER (WHERE behind <= {TIE_TOLERANCE}) AS best"),
+            F.expr("sort_array(collect_list(struct(candidate, share)) FILTER (WHERE is_listed)) AS listed"),
         )
-        dealt_weights = self.weights.withColumns(
-            {"row_block": _each_of(row_blocks), "label_block": _one_of(label_blocks, "label")}
+        cases = rows.drop(*_INPUTS).withColumn("config_no", F.explode(F.lit(list(range(len(self.channels))))))
+        return cases.join(chosen, _CASE, "left").select(
+            *cases.columns,
+            F.col("best.candidate").alias("prediction"),
+            F.col("best.share").alias("probability"),
+            F.coalesce(F.map_from_entries("listed"), F.create_map()).alias("probabilities"),
         )
-        left, right = (side.repartition(row_blocks * label_blocks, *block) for side in (dealt_rows, dealt_weights))
-        nominees = left.groupBy(block).cogroup(right.groupBy(block)).applyInArrow(nominate, schema)
-        compared = nominees.withColumn("behind", F.max("score").over(Window.partitionBy(*case)) - F.col("score"))
-        best = compared.groupBy(*case).agg(
-            F.min(F.when(F.col("behind") <= TIE_TOLERANCE, F.struct("label", "behind"))).alias("best"),
-            F.expr("sum(mass * exp(-behind)) AS total"),
-        )
-        chosen = best.selectExpr(*case, "best.label AS prediction", "exp(-best.behind) / total AS softmax")
-        cases = rows.drop(*_INPUTS).withColumn("config_no", _each_of(len(channels)))
-        return cases.join(chosen, case, "left").select(*cases.columns, "prediction", "softmax")
 
+    def _nominate_by_blocks(self, rows: DataFrame, listing: Listing, weights_per_block: int) -> DataFrame:
+        """Broadcast one block of whole labels at a time over rows that stay where they are."""
+        spark, found = rows.sparkSession, []
+        with scratch_tables(spark) as store:
+            numbered = store(number_rows(self.weights, [F.asc("label"), F.asc("key")], "place"))
+            blocks = store(numbered.groupBy("label").agg(F.expr(f"min(place) div {weights_per_block} AS block")))
+            dealt = store(lookup(numbered, blocks, ["label"]))
+            for (block,) in blocks.select("block").distinct().collect():
+                weights = dealt.where(F.col("block") == block).select(*self.weights.columns)
+                with sharing(spark, _matrices(weights.toArrow())) as shared:
+                    found.append(materialize(self._nominate(rows, listing, shared)))
+        return reduce(DataFrame.union, found)
+
+    def _nominate(self, rows: DataFrame, listing: Listing, shared: Broadcast) -> DataFrame:
+        channels, encode = self.channels, self.encode
+        results = "config_no int, candidate double, score double, mass double, is_listed boolean"
+        schema = _extended(rows.select("row_id"), results)
+
+        def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            labels, matrices = shared.value
+            for kept, config_no, evidence in _encoded(batches, encode):
+                for some, scores in matrices[channels[config_no]].products(evidence):
+                    is_listed = _is_listed(listing, scores, labels, kept[some])
+                    row, column, mass = _nominees(scores, is_listed)
+                    cases = kept["row_id"][some].take(row), np.full(len(row), config_no, np.int32)
+                    found = labels[column], scores[row, column], mass, is_listed[row, column]
+                    yield pa.record_batch([*cases, *found], schema.names)
 
-def _one_of(count: int, key: str) -> Column:
-    return F.pmod(F.hash(key), F.lit(count))
+        return rows.mapInArrow(nominate, schema)
 
+    def _nominate_by_join(self, rows: DataFrame, listing: Listing) -> DataFrame:
+        """For a model of which not even one label can be broadcast: join the evidence to the weights by key."""
+        encode = self.encode
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for kept, config_no, evidence in _encoded(batches, encode):
+                numbers = np.full(len(evidence.row), config_no, np.int32)
+                columns = [*kept.take(evidence.row).columns, numbers, evidence.column, evidence.value]
+                yield pa.record_batch(columns, [*kept.schema.names, "config_no", "key", "value"])
+
+        cases = rows.drop(*_INPUTS)
+        evidence = rows.mapInArrow(spell_out, _extended(cases, "config_no int, key bigint, value double"))
+        weight = F.array(*(self.weights.columns[2 + channel] for channel in self.channels))[F.col("config_no")]
+        joined = salted_join(evidence, self.weights.withColumnRenamed("label", "candidate"), ["key"])
+        score = F.sum(F.col("value") * weight).alias("score")
+        is_listed: Column = F.lit(listing is Listing.ALL_LABELS)
+        if listing is Listing.OWN_LABEL:
+            is_listed = F.col("candidate") == F.col("label")
+        scores = joined.groupBy(*cases.columns, "config_no", "candidate").agg(score)
+        return scores.withColumns({"mass": F.lit(1.0), "is_listed": is_listed})
 
 
 def _matrices(weights: pa.Table) -> tuple[np.ndarray, list[SparseMatrix]]:
@@ -151,22 +203,31 @@ def _encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tup
                 yield part.drop_columns(_INPUTS), config_no, evidence
 
 
-def _winners(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's best label and its softmax share, or NaN where no label competes."""
+def _is_listed(listing: Listing, scores: np.ndarray, labels: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+    if listing is Listing.OWN_LABEL:
+        return (scores > -np.inf) & (rows["label"].to_numpy(zero_copy_only=False)[:, None] == labels)
+    return scores > -np.inf if listing is Listing.ALL_LABELS else np.zeros(scores.shape, bool)
+
+
+def _winners(scores: np.ndarray, in_logs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The column of each row's best label, and all probabilities, which are NaN in a row where no label competes."""
     with np.errstate(invalid="ignore"):
         behind = scores.max(axis=1, keepdims=True) - scores
     winner = np.argmax(behind <= TIE_TOLERANCE, axis=1)
-    shares = np.exp(-behind)
-    softmax = shares[np.arange(len(scores)), winner] / shares.sum(axis=1)
-    return np.where(np.isnan(softmax), np.nan, labels[winner]), softmax
+    if not in_logs:
+        return winner, np.where(np.isnan(behind), np.nan, scores)
+    odds = np.exp(-behind)
+    return winner, odds / odds.sum(axis=1, keepdims=True)
 
 
-def _nominees(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and column of each score that ties with its row's best and beats all lower labels.
+def _nominees(scores: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and column of each listed score, and of each that ties with its row's best and beats all lower labels.
 
-    The third array carries each row's sum of exp(score - best), once, at the best score.
+    The third array carries each row's sum of exp(score - best), once, at the first best score.
     """
     best = scores.max(axis=1, keepdims=True)
     before = np.insert(np.maximum.accumulate(scores, axis=1)[:, :-1], 0, -np.inf, axis=1)
-    row, column = np.nonzero((scores >= best - TIE_TOLERANCE) & (scores > before))
-    return row, column, np.exp(scores[row] - best[row]).sum(axis=1) * (scores == best)[row, column]
+    row, column = np.nonzero(is_listed | (scores >= best - TIE_TOLERANCE) & (scores > before))
+    with np.errstate(invalid="ignore"):
+        mass = np.exp(scores - best).sum(axis=1)
+    return row, column, mass[row] * (column == scores.argmax(axis=1)[row])

@@ -97,11 +97,6 @@ class KeptFeatures:
     least: np.ndarray
     high: np.ndarray
 
-    @property
-    def n_varying(self) -> int:
-        """How many of the features aren't constant. Given two labels or more, these rank first."""
-        return np.count_nonzero(self.high > self.low)
-
     def places(self, features: np.ndarray) -> np.ndarray:
         """Each feature's place in rank order, from 0, or -1 if it isn't kept."""
         place_of = np.full(NUM_FEATURES, -1, np.int32)
@@ -130,10 +125,8 @@ def cut_vectors(vectors: DataFrame, kept: KeptFeatures) -> DataFrame:
         position = np.argsort(np.argsort(kept.feature)).astype(np.int32)
         for batch in batches:
             rows, place = kept.restrict(SparseRows.of(batch))
-            offsets = rows.offsets()
             columns = dict(zip(batch.schema.names, batch.columns))
-            columns["indices"] = pa.ListArray.from_arrays(offsets, position[place])
-            columns["weights"] = pa.ListArray.from_arrays(offsets, rows.value)
+            columns["indices"], columns["weights"] = rows.lists(position[place], rows.value)
             yield pa.record_batch(columns, schema=batch.schema)
 
     return vectors.mapInArrow(cut, vectors.schema)

@@ -1,15 +1,13 @@
 """Decision trees and random forests on sparse vectors.
 
 Spark ML's trees make every row dense, which at 8000 features and 50 words a text is over a hundred
-times the data, and they take a full fit for each configuration and fold. Here one Spark job per
-depth grows all trees of all configurations and folds from the non-zero entries alone:
+times the data, and they take a full fit for each configuration and fold. Here all trees of all
+configurations and folds grow together, by aggregating the non-zero entries alone:
 
 - ``forest`` is the way in: it fits a table of nodes, predicts with it and reports on it;
 - ``specs`` lists the trees that a set of configurations needs, and the random draws of each;
-- ``growth`` runs the job of each depth, and ``census`` the one that describes the finished trees;
-- on a job's map side, ``samples`` prepares the rows, ``routes`` sends them down the trees, and
-  ``histograms`` counts them into ``cells``;
-- on its reduce side, ``splits`` finds each node's best split in the shuffled cells.
+- ``samples`` cuts and bins the rows once, and ``routes`` moves them on from node to node;
+- ``growth`` runs one pass per batch of open nodes, and ``splits`` is the query that finds their splits.
 
 Nothing depends on row order or partitioning, so a retried task or another cluster gives the same trees.
 """

@@ -6,41 +6,81 @@ A decision tree is a forest of one tree without random draws.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently, share
+from pigeonhole.execution import MAX_BROADCAST_BYTES, concurrently, number_rows, share, sharing
 from pigeonhole.functions.aggregates import repeatable_sum
 from pigeonhole.functions.sparse import SparseRows
-from pigeonhole.operators.configs import MAX_DEPTH, DecisionTree
+from pigeonhole.operators.configs import DecisionTree
 from pigeonhole.operators.scoring import Scorer
 from pigeonhole.operators.training_set import TrainingSet
 from pigeonhole.operators.trees.growth import grow
-from pigeonhole.operators.trees.routes import Routes
+from pigeonhole.operators.trees.routes import KEYS_PER_TREE, descend
 from pigeonhole.operators.trees.specs import SplitRule, TreeSpec, tree_count, trees_for
+from pigeonhole.sources.storage import materialize, scratch_tables
 
-_KEYS_PER_TREE = 1 << (MAX_DEPTH + 2)
-_NODE_KEY = f"tree * {_KEYS_PER_TREE} + node_id AS key"
+# A split is a key, a feature and a threshold: 20 bytes.
+SPLITS_PER_BROADCAST = MAX_BROADCAST_BYTES // 20
+_NODE_KEY = f"tree * {KEYS_PER_TREE} + node_id AS key"
 
 
 def fit(training: TrainingSet, selection: DataFrame, configs: Sequence[DecisionTree]) -> dict[str, DataFrame]:
-    """The model's one table, ``nodes``, whose columns ``census.describe_nodes`` explains."""
+    """The model's one table, ``nodes``, whose columns ``growth.grow`` explains."""
     return {"nodes": grow(training, selection, trees_for(configs, training.fits))}
 
 
 def scorer(tables: Mapping[str, DataFrame], configs: Sequence[DecisionTree], fits: Sequence[int]) -> Scorer:
-    """Score a label by its share of the rows in each leaf reached, summed over the trees."""
-    nodes = tables["nodes"]
+    """Score a label by its share of the rows in each leaf reached, averaged over the trees."""
+    nodes, trees = tables["nodes"], trees_for(configs, fits)
     ends = nodes.where(F.isnull("feature") | F.col("depth").isin({config.max_depth for config in configs}))
     votes = ends.selectExpr(_NODE_KEY, "inline(classes)", "n_rows").selectExpr("key", "label", "n / n_rows AS share")
-    splits, n_votes = concurrently(
-        lambda: _Forest.of(nodes, configs, trees_for(configs, fits)), votes.count, spark=nodes.sparkSession
-    )
-    forest = share(nodes.sparkSession, splits)
-    return Scorer(votes, n_votes, [0] * len(configs), lambda held_out, rows: forest.value.leaves(held_out, rows))
+    splits = nodes.where("feature IS NOT NULL").selectExpr(_NODE_KEY, "feature", "threshold")
+    n_splits, n_votes = concurrently(splits.count, votes.count, spark=nodes.sparkSession)
+    to_leaves = partial(_with_leaves, splits=splits, n_splits=n_splits, fits=fits, per_fit=len(trees) // len(fits))
+    return Scorer(votes, n_votes, [0] * len(configs), partial(_evidence, configs, trees), False, to_leaves)
+
+
+def _with_leaves(rows: DataFrame, splits: DataFrame, n_splits: int, fits: Sequence[int], per_fit: int) -> DataFrame:
+    """Replace each vector by one that gives, for each tree of the row's fit, the id of the leaf it reaches.
+
+    Splits too many for one broadcast are applied a range of keys at a time. Parents come before their
+    children in that order, so a single sweep takes every row to its leaves.
+    """
+    spark = rows.sparkSession
+    first_tree = (F.array_position(F.lit(list(fits)), F.col("held_out")).cast("int") - 1) * per_fit
+    own_trees = F.sequence(first_tree, first_tree + per_fit - 1)
+    rows = rows.withColumn("reached", F.transform(own_trees, lambda tree: tree * KEYS_PER_TREE + 1))
+    if n_splits <= SPLITS_PER_BROADCAST:
+        rows = descend(rows, share(spark, splits.toArrow().sort_by("key")))
+    else:
+        with scratch_tables(spark) as store:
+            numbered = store(number_rows(splits, [F.asc("key")], "place"))
+            for first in range(0, n_splits, SPLITS_PER_BROADCAST):
+                some = numbered.where(F.col("place").between(first, first + SPLITS_PER_BROADCAST - 1)).drop("place")
+                with sharing(spark, some.toArrow().sort_by("key")) as shared:
+                    rows = store(descend(rows, shared))
+            rows = materialize(rows.drop("indices", "weights"))
+    leaves = F.transform("reached", lambda key: (key % KEYS_PER_TREE).cast("double"))
+    return rows.withColumns({"indices": own_trees, "weights": leaves}).drop("reached")
+
+
+def _evidence(
+    configs: Sequence[DecisionTree], trees: Sequence[TreeSpec], held_out: int, leaves: SparseRows
+) -> Iterator[SparseRows]:
+    """For each configuration, the keys of the nodes at which each row ends in that configuration's trees."""
+    rules = [tree.rule for tree in trees if tree.held_out == held_out]
+    tree, leaf = leaves.column.reshape(-1, len(rules)).astype(np.int64), leaves.value.reshape(-1, len(rules))
+    for config in configs:
+        first, count = rules.index(SplitRule.of(config)), tree_count(config)
+        own = slice(first, first + count)
+        # A node's id spells its path in binary, so dropping digits leads to an ancestor.
+        too_deep = np.maximum(np.frexp(leaf[:, own])[1] - 1 - config.max_depth, 0)
+        keys = (tree[:, own] * KEYS_PER_TREE + (leaf[:, own].astype(np.int64) >> too_deep)).ravel()
+        yield SparseRows(leaves.n_rows, np.arange(leaves.n_rows).repeat(count), keys, np.full(len(keys), 1 / count))
 
 
 def feature_importances(nodes: DataFrame) -> DataFrame:
@@ -75,40 +115,3 @@ def portable_nodes(nodes: DataFrame) -> DataFrame:
         "prediction",
         f"if(feature IS NULL, to_json({shares}), NULL) AS label_shares",
     )
-
-
-@dataclass(frozen=True)
-class _Forest:
-    """The splits of stored trees, in order of node key. A last leaf without votes stands in for empty trees."""
-
-    configs: Sequence[DecisionTree]
-    trees: Sequence[TreeSpec]
-    keys: np.ndarray
-    roots: np.ndarray
-    routes: Routes
-
-    @classmethod
-    def of(cls, nodes: DataFrame, configs: Sequence[DecisionTree], trees: Sequence[TreeSpec]) -> _Forest:
-        """Collect the splits. Growing has already checked that they are few enough to broadcast."""
-        columns = nodes.selectExpr(_NODE_KEY, "coalesce(feature, -1)", "coalesce(threshold, 0D)")
-        splits = columns.toArrow().sort_by("key")
-        stand_in = (len(trees) * _KEYS_PER_TREE, -1, 0.0)
-        keys, feature, bound = (np.append(column.to_numpy(), last) for column, last in zip(splits.columns, stand_in))
-        root_keys = np.arange(len(trees)) * _KEYS_PER_TREE + 1
-        roots = np.where(np.isin(root_keys, keys), keys.searchsorted(root_keys), len(keys) - 1)
-        return cls(configs, trees, keys, roots, Routes(feature, bound, keys.searchsorted(keys + keys % _KEYS_PER_TREE)))
-
-    def leaves(self, held_out: int, rows: SparseRows) -> Iterator[SparseRows]:
-        """For each configuration, the key of the node at which each row ends in each of its trees."""
-        ids = [tree_id for tree_id, tree in enumerate(self.trees) if tree.held_out == held_out]
-        start = np.tile(self.roots[ids], rows.n_rows)
-        ends = {config.max_depth: start.copy() for config in self.configs}
-        for step in self.routes.walk(rows, np.arange(rows.n_rows).repeat(len(ids)), start):
-            for max_depth, end in ends.items():
-                if step.depth <= max_depth:
-                    end[step.walk] = step.node
-        for config in self.configs:
-            first, count = [self.trees[tree_id].rule for tree_id in ids].index(SplitRule.of(config)), tree_count(config)
-            reached = ends[config.max_depth].reshape(rows.n_rows, -1)[:, first : first + count].ravel()
-            row = np.arange(rows.n_rows).repeat(count)
-            yield SparseRows(rows.n_rows, row, self.keys[reached], np.ones(len(row)))

@@ -1,170 +1,180 @@
-"""Growing many trees depth by depth, with one shuffle of summed counts for each depth."""
+"""Growing many trees together, in one pass over the rows per batch of open nodes.
+
+Nodes of different trees that hold the same rows, as when configurations agree on the splits above
+them, share a *slot* and are counted once. Each row carries the slots it is in from pass to pass.
+
+A pass takes the newest open slots, as many as fit a budget, which is normally a whole depth of all
+trees. So what is collected or broadcast at once is bounded, however large the trees get.
+"""
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
-from functools import partial
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import cached, share
-from pigeonhole.operators.selection import collect_selection
+from pigeonhole.execution import cached, sharing
 from pigeonhole.operators.training_set import TrainingSet
-from pigeonhole.operators.trees.cells import CELLS_SCHEMA
-from pigeonhole.operators.trees.census import describe_nodes
-from pigeonhole.operators.trees.histograms import Frontier, count_cells
-from pigeonhole.operators.trees.routes import Routes, require_few_nodes
-from pigeonhole.operators.trees.samples import Setup
-from pigeonhole.operators.trees.specs import TreeSpec
-from pigeonhole.operators.trees.splits import SPLITS_SCHEMA, best_splits, contenders
+from pigeonhole.operators.trees.routes import Moves, advance
+from pigeonhole.operators.trees.samples import binned_rows
+from pigeonhole.operators.trees.specs import TreeSpec, feature_draws
+from pigeonhole.operators.trees.splits import SplitSearch, impurity_terms
+from pigeonhole.sources.storage import materialize, scratch_tables
 
-CELLS_PER_SHARD = 4_000_000
-WEIGHTS_PER_BAND = 200_000
-_CELLS_WORTH_A_TASK = 50_000
+# Nodes plus pairs of a slot and a label. Each takes under 100 bytes wherever it is collected or broadcast.
+ITEMS_PER_PASS = 500_000
+# Rows are stored with their slots at least this often. In between, a pass replays the moves since.
+PASSES_PER_CHECKPOINT = 6
 
 
 def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> DataFrame:
-    """Grow the trees and return one row per node, as ``describe_nodes`` gives them."""
-    setup = _set_up(training, selection, trees)
-    sides = share(training.spark, {"map": partial(count_cells, setup), "reduce": partial(best_splits, setup)})
-    nodes = _Nodes(training, setup)
-    columns = ["label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash")]
-    with cached(training.rows, *columns) as rows:
-        for depth in itertools.count():
-            open_nodes = nodes.open_at(depth)
-            if open_nodes.empty:
-                break
-            nodes.split(open_nodes, _search(rows, sides, nodes.frontier(open_nodes, depth)))
-    return describe_nodes(training.rows.select(*columns), setup, nodes.routes(), nodes.table)
-
-
-def _set_up(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> Setup:
-    rules = list(dict.fromkeys(tree.rule for tree in trees))
-    bin_counts = {rule.max_bins for rule in rules}
-    if None not in bin_counts:
-        return Setup(trees, rules, collect_selection(selection), math.lcm(*bin_counts), {})
-    if len(bin_counts) > 1:
-        raise ValueError("Binned and unbinned trees cannot be grown together.")
-    return Setup(trees, rules, collect_selection(selection), None, _bands(training, selection))
-
-
-def _bands(training: TrainingSet, selection: DataFrame) -> dict[int, np.ndarray]:
-    """Cut points for the features with too many different weights. Where they fall changes no result."""
-    wide = selection.where(F.col("n_values") > WEIGHTS_PER_BAND)
-    most_weights = wide.agg(F.max("n_values")).first()[0]
-    if most_weights is None:
-        return {}
-    quantiles = np.linspace(0, 1, math.ceil(most_weights / WEIGHTS_PER_BAND) + 1)[1:-1].tolist()
-    weights = training.cell_counts.join(F.broadcast(wide), "feature", "left_semi").groupBy("feature")
-    cuts = weights.agg(F.percentile_approx("weight", quantiles, 100 * len(quantiles)))
-    return {feature: np.array(points) for feature, points in cuts.collect()}
-
-
-def _search(rows: DataFrame, sides: Broadcast, frontier: Frontier) -> pd.DataFrame:
-    """The winning split of each slot under each of its rules. Only a few rows per open node are collected."""
-    shared = share(rows.sparkSession, frontier)
-    found = (
-        rows.mapInArrow(lambda batches: sides.value["map"](shared.value, batches), CELLS_SCHEMA)
-        .repartitionById(frontier.n_shards, "shard")
-        .mapInArrow(lambda batches: sides.value["reduce"](shared.value, batches), SPLITS_SCHEMA)
-        .toArrow()
-    )
-    shared.destroy()
-    return contenders(found.to_pandas()).drop_duplicates(["slot", "rule"])
-
-
-class _Nodes:
-    """The shape of the trees so far. Node i of the table is the root of tree i.
-
-    Nodes of one depth with the same ``row_set`` hold the same rows, as when several configurations
-    agree on the splits above them.
-    """
+    """Grow the trees and return one row per node.
 
-    def __init__(self, training: TrainingSet, setup: Setup) -> None:
-        self.n_rules = len(setup.rules)
-        self.cores = training.spark.sparkContext.defaultParallelism
-        largest = max(training.fits, key=training.n_rows.get)
-        self.cells_per_fit, n_entries = training.only([largest]).value_counts().agg(F.count("*"), F.sum("n")).first()
-        self.entries_per_row = n_entries / training.n_rows[largest] if n_entries else 0
-        self.trees = pd.DataFrame(
+    The columns are ``tree``, ``node_id`` (the root is 1, and node i has the children 2i and 2i + 1),
+    ``depth``, then ``feature``, ``threshold`` and ``gain``, which are null in leaves, and ``n_rows``,
+    ``prediction`` and the rows per label as ``classes``.
+
+    Thresholds are unscaled weights: min-max scaling keeps the order of values and so changes no split.
+    """
+    spark = training.spark
+    search = SplitSearch.of(list(dict.fromkeys(tree.rule for tree in trees)), training, selection)
+    frontier, finished = _Frontier(training, trees, search), _FinishedNodes(spark)
+    with ExitStack() as scratch:
+        stored = _checkpoint(binned_rows(training.rows, selection, frontier.roots, search.resolution or 1), scratch)
+        replay: list[Moves] = []
+        while not (nodes := frontier.take()).empty:
+            with sharing(spark, replay) as moves, ExitStack() as held:
+                rows = advance(stored, moves) if replay else stored
+                if len(replay) >= PASSES_PER_CHECKPOINT or sum(len(own.slot) for own in replay) > ITEMS_PER_PASS:
+                    rows = stored = _checkpoint(rows, scratch)
+                    replay = []
+                else:
+                    rows = held.enter_context(cached(rows, "*"))
+                totals, splits = _examine(rows, nodes, search)
+            decided = nodes.merge(splits, on=["slot", "tree"], how="left")
+            finished.add(decided, totals)
+            replay = [*replay, frontier.split(decided, totals)]
+    return finished.table()
+
+
+def _checkpoint(rows: DataFrame, scratch: ExitStack) -> DataFrame:
+    """Store rows as the only table in ``scratch``. The one before goes as soon as they are written."""
+    with scratch.pop_all():
+        return scratch.enter_context(scratch_tables(rows.sparkSession))(rows)
+
+
+def _examine(rows: DataFrame, nodes: pd.DataFrame, search: SplitSearch) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """One pass: the nodes' rows per slot and label, and the split of each node that has one."""
+    placed = rows.selectExpr("*", "posexplode_outer(slots) AS (draw, slot)").selectExpr("*", "times[draw] AS n")
+    by_label = placed.where(F.col("slot") >= int(nodes["slot"].min())).groupBy("slot", "label")
+    totals = by_label.agg(F.sum("n").alias("n_label")).toArrow().to_pandas().sort_values(["slot", "label"])
+
+    terms = pd.DataFrame({"n_rows": totals["n_label"], "n_labels": 1, **impurity_terms(totals["n_label"].to_numpy())})
+    mixed = terms.groupby(totals["slot"]).sum().query("n_labels > 1")
+    splitting = nodes[(nodes["depth"] < nodes["max_depth"]) & nodes["slot"].isin(mixed.index)]
+    if splitting.empty:
+        return totals, splitting[["slot", "tree"]].assign(feature=0, threshold=0.0, gain=0.0, n_right=0)
+    # The tree with the most features draws for a slot. Its cells serve the others too.
+    widest = splitting.sort_values("n_features").drop_duplicates("slot", keep="last")
+    slots = widest[["slot", "n_features", "n_drawn"]].assign(**feature_draws(widest)).join(mixed, on="slot")
+    found = search.best_splits(placed, *(_small_table(rows.sparkSession, own) for own in (slots, totals)))
+    chosen = splitting[["slot", "tree", "rule"]].merge(found.toArrow().to_pandas(), on=["slot", "rule"])
+    return totals, chosen.drop(columns="rule")
+
+
+def _table(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
+def _small_table(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """Only a single node with more labels than a pass's budget is too large to broadcast."""
+    return F.broadcast(_table(spark, rows)) if len(rows) <= ITEMS_PER_PASS else _table(spark, rows)
+
+
+class _Frontier:
+    """The open nodes as a stack, in order of slot. It never holds much more than one pass for each depth."""
+
+    def __init__(self, training: TrainingSet, trees: Sequence[TreeSpec], search: SplitSearch) -> None:
+        by_sample = {tree.sample: tree for tree in trees}
+        self.roots = list(by_sample.values())
+        self._n_slots = len(self.roots)
+        self._trees = pd.DataFrame(
             {
-                "held_out": tree.held_out,
-                "rule": setup.rules.index(tree.rule),
-                "max_depth": max(tree.depths),
-                "feature_share": tree.rule.features_per_node / tree.rule.num_features,
-                "sample": tree.sample,
+                "rule": search.rules.index(tree.rule),
+                "max_depth": tree.max_depth,
+                "n_features": tree.rule.num_features,
+                "n_drawn": tree.rule.features_per_node,
+                "salt": tree.salt,
+                "n_labels": training.n_labels[tree.held_out],
             }
-            for tree in setup.trees
+            for tree in trees
         )
-        self.table = self._leaves(
-            tree=self.trees.index,
-            node_id=1,
-            depth=0,
-            n=self.trees["held_out"].map(training.n_rows),
-            row_set=self.trees["sample"].factorize()[0],
+        slot_of = {sample: slot for slot, sample in enumerate(by_sample)}
+        self._open = pd.DataFrame(
+            {"slot": slot_of[tree.sample], "tree": no, "node_id": 1, "depth": 0, "n": training.n_rows[tree.held_out]}
+            for no, tree in enumerate(trees)
+        ).sort_values("slot")
+
+    def take(self) -> pd.DataFrame:
+        """Remove the nodes of the next pass, and return them with their trees' settings."""
+        nodes = self._open.join(self._trees, on="tree")
+        items = 1 + np.minimum(nodes["n"], nodes["n_labels"]) * ~nodes["slot"].duplicated()
+        items_above = items.sum() - items.cumsum()
+        is_taken = nodes["slot"] >= nodes["slot"][items_above < ITEMS_PER_PASS].min()
+        self._open = self._open[~is_taken]
+        return nodes[is_taken]
+
+    def split(self, decided: pd.DataFrame, totals: pd.DataFrame) -> Moves:
+        """Open the children of the nodes that got a split. Nodes that share a slot and a split share them."""
+        parents = decided.dropna().astype({"feature": np.int64, "n_right": np.int64})
+        parents["left"] = self._n_slots + 2 * parents.groupby(["slot", "feature", "threshold"]).ngroup()
+        sizes = parents["slot"].map(totals.groupby("slot")["n_label"].sum()) - parents["n_right"], parents["n_right"]
+        parents["depth"] += 1
+        children = [
+            parents.assign(slot=parents["left"] + side, node_id=2 * parents["node_id"] + side, n=n)
+            for side, n in enumerate(sizes)
+        ]
+        opened = [self._open, *(own[self._open.columns] for own in children if len(own))]
+        self._open = pd.concat(opened, ignore_index=True).sort_values("slot")
+        splits = parents.drop_duplicates("left").sort_values("left")
+        self._n_slots += 2 * len(splits)
+        columns = {name: splits[name].to_numpy() for name in ("slot", "feature", "threshold", "left")}
+        return Moves(first_slot=decided["slot"].min(), **columns)
+
+
+class _FinishedNodes:
+    """The nodes that have been decided. They are written out whenever a pass's worth has gathered."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._held: list[tuple[pd.DataFrame, pd.DataFrame]] = []
+        self._written: list[DataFrame] = []
+
+    def add(self, decided: pd.DataFrame, totals: pd.DataFrame) -> None:
+        if sum(len(nodes) + len(counts) for nodes, counts in self._held) > ITEMS_PER_PASS:
+            self._written.append(materialize(self._described()))
+            self._held = []
+        self._held.append((decided[["slot", "tree", "node_id", "depth", "feature", "threshold", "gain"]], totals))
+
+    def table(self) -> DataFrame:
+        return reduce(DataFrame.union, self._written, self._described())
+
+    def _described(self) -> DataFrame:
+        nodes, totals = (_table(self._spark, pd.concat(parts)) for parts in zip(*self._held))
+        classes = totals.groupBy("slot").agg(
+            F.expr("sum(n_label) AS n_rows"), F.expr("sort_array(collect_list(struct(label, n_label AS n))) AS classes")
         )
-
-    def routes(self) -> Routes:
-        require_few_nodes(len(self.table))
-        table = self.table
-        return Routes(table["feature"].to_numpy(np.int32), table["bound"].to_numpy(), table["left"].to_numpy(np.int32))
-
-    def open_at(self, depth: int) -> pd.DataFrame:
-        """The nodes of a depth that may still split, with their tree's settings and their ``slot``."""
-        nodes = self.table[(self.table["depth"] == depth) & (self.table["n"] > 1)]
-        nodes = nodes[["tree", "node_id", "depth", "n", "row_set"]].join(self.trees, on="tree")
-        nodes = nodes[nodes["max_depth"] > depth].sort_values("tree", kind="stable")
-        return nodes.assign(slot=nodes["row_set"].factorize()[0])
-
-    def frontier(self, open_nodes: pd.DataFrame, depth: int) -> Frontier:
-        """Pick the node that is counted for each slot, and give each slot shards for its expected cells."""
-        # A slot's first node is in its tree with the most features, whose counts serve the others.
-        counted = open_nodes.drop_duplicates("slot")
-        slot_of_node = np.full(len(self.table), -1, np.int32)
-        slot_of_node[counted.index] = counted["slot"]
-        uses_rule = np.zeros((len(counted), self.n_rules), bool)
-        uses_rule[open_nodes["slot"], open_nodes["rule"]] = True
-        all_cells = np.minimum(counted["n"] * self.entries_per_row, self.cells_per_fit)
-        cells = (all_cells * counted["feature_share"]).to_numpy() + 1
-        n_shards = math.ceil(max(min(self.cores, cells.sum() / _CELLS_WORTH_A_TASK), cells.sum() / CELLS_PER_SHARD))
-        shards = cells * n_shards / cells.sum()
-        return Frontier(
-            depth=depth,
-            routes=self.routes(),
-            counted_trees=counted["tree"].unique().tolist(),
-            node_ids=self.table["node_id"].to_numpy(np.int32),
-            slot_of_node=slot_of_node,
-            slot_fit=counted["held_out"].to_numpy(),
-            slot_uses_rule=uses_rule,
-            slot_first_shard=(np.cumsum(shards) - shards).astype(np.int64),
-            slot_shards=np.ceil(shards).clip(1, n_shards).astype(np.int64),
-            n_shards=n_shards,
-        )
-
-    def split(self, open_nodes: pd.DataFrame, winners: pd.DataFrame) -> None:
-        """Give each open node for which a split was found that split and two new leaves."""
-        parents = open_nodes.reset_index(names="node").merge(winners, on=["slot", "rule"])
-        self.table.loc[parents["node"], "feature"] = parents["feature"].to_numpy()
-        self.table.loc[parents["node"], "bound"] = np.nextafter(parents["cut"].to_numpy(), -np.inf)
-        self.table.loc[parents["node"], "gain"] = parents["gain"].to_numpy()
-        self.table.loc[parents["node"], "left"] = len(self.table) + 2 * np.arange(len(parents))
-        side = np.tile([0, 1], len(parents))
-        same_split = parents.groupby(["slot", "feature", "cut"]).ngroup().to_numpy()
-        children = self._leaves(
-            tree=parents["tree"].to_numpy().repeat(2),
-            node_id=2 * parents["node_id"].to_numpy().repeat(2) + side,
-            depth=parents["depth"].to_numpy().repeat(2) + 1,
-            n=parents[["n_left", "n_right"]].to_numpy().ravel(),
-            row_set=2 * same_split.repeat(2) + side,
+        return nodes.join(classes, "slot").selectExpr(
+            *(f"int({name}) AS {name}" for name in ("tree", "node_id", "depth", "feature")),
+            "threshold",
+            "gain",
+            "n_rows",
+            "get(classes.label, int(array_position(classes.n, array_max(classes.n))) - 1) AS prediction",
+            "classes",
         )
-        self.table = pd.concat([self.table, children], ignore_index=True)
-
-    @staticmethod
-    def _leaves(**columns: object) -> pd.DataFrame:
-        return pd.DataFrame({**columns, "feature": -1, "bound": np.inf, "gain": 0.0, "left": -1})

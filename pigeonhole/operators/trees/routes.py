@@ -1,74 +1,76 @@
-"""Sending a batch of sparse rows down many trees at once."""
+"""Moving rows on from the nodes they are in to those nodes' children."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows
+from pigeonhole.functions.sparse import SparseRows, spans
 
-# Trees of depth d have under 2^(d + 1) nodes, whatever the data. This allows 512 full trees of depth 15.
-MAX_NODES = 1 << 25
-_FILTER_SIZE = 1 << 9
-_WALKS_PER_STEP = 1 << 16
-
-
-class Step(NamedTuple):
-    """Some walks at one depth, and the node each is at.
-
-    ``holder`` points to those whose row has the node's split feature, and the last two arrays
-    say of each such row which entry that is and where it leads. All other rows go left.
-    """
-
-    depth: int
-    walk: np.ndarray
-    node: np.ndarray
-    holder: np.ndarray
-    entry: np.ndarray
-    goes_right: np.ndarray
+# A stored node's key is its tree's number times this, plus its node_id.
+KEYS_PER_TREE = 1 << 32
 
 
 @dataclass(frozen=True)
-class Routes:
-    """The splits of all nodes. A value up to ``bound`` leads to node ``left``, a greater one to the next.
+class Moves:
+    """What one pass of growth decided for the slots from ``first_slot`` on, in order of ``slot``.
 
-    Leaves have feature -1.
+    A split leads to slot ``left`` up to its threshold, and to the next slot above it. A slot has one
+    split for each that its trees chose, and none if it is a leaf in all of them.
     """
 
+    first_slot: int
+    slot: np.ndarray
     feature: np.ndarray
-    bound: np.ndarray
+    threshold: np.ndarray
     left: np.ndarray
 
-    def walk(self, rows: SparseRows, row: np.ndarray, start: np.ndarray) -> Iterator[Step]:
-        """Follow each ``row[i]`` from node ``start[i]`` to a leaf. It is fastest if ``row`` ascends."""
-        keys = np.append(rows.row * NUM_FEATURES + rows.column, np.iinfo(np.int64).max)
-        # A row lacks nearly every split feature. A small filter per row shows that without a search.
-        may_have = np.zeros(rows.n_rows * _FILTER_SIZE, bool)
-        may_have[rows.row * _FILTER_SIZE + rows.column % _FILTER_SIZE] = True
-        for first in range(0, len(row), _WALKS_PER_STEP):
-            walk = np.arange(first, min(first + _WALKS_PER_STEP, len(row)))
-            node, filter_start = start[walk], row[walk] * _FILTER_SIZE
-            for depth in itertools.count():
-                feature = self.feature[node]
-                holder = np.flatnonzero(may_have[filter_start + (feature & (_FILTER_SIZE - 1))] & (feature >= 0))
-                wanted = row[walk[holder]] * NUM_FEATURES + feature[holder]
-                entry = keys.searchsorted(wanted)
-                holder, entry = holder[keys[entry] == wanted], entry[keys[entry] == wanted]
-                goes_right = rows.value[entry] > self.bound[node[holder]]
-                yield Step(depth, walk, node, holder, entry, goes_right)
-                node = self.left[node]
-                node[holder] += goes_right
-                inner = np.flatnonzero(feature >= 0)
-                if not len(inner):
-                    break
-                walk, node, filter_start = walk[inner], node[inner], filter_start[inner]
-
-
-def require_few_nodes(count: int) -> None:
-    """Refuse settings whose trees are too large to send to every executor."""
-    if count > MAX_NODES:
-        raise ValueError(f"The trees have {count} nodes, over {MAX_NODES}. Lower max_depth or split the grid.")
+    def apply(self, vectors: SparseRows, placed: SparseRows) -> SparseRows:
+        """``placed`` has an entry for each slot that a row is in, with the times the row was drawn."""
+        first = self.slot.searchsorted(placed.column, "left")
+        n_splits = self.slot.searchsorted(placed.column, "right") - first
+        split, row = spans(first, n_splits), placed.row.repeat(n_splits)
+        child = self.left[split] + (vectors.at(row, self.feature[split]) > self.threshold[split])
+        is_waiting = placed.column < self.first_slot
+        copies = n_splits + is_waiting
+        slot = placed.column.repeat(copies)
+        slot[~is_waiting.repeat(copies)] = child
+        return SparseRows(placed.n_rows, placed.row.repeat(copies), slot, placed.value.repeat(copies))
+
+
+def advance(rows: DataFrame, shared_moves: Broadcast) -> DataFrame:
+    """Carry the ``slots`` and ``times`` of binned rows through a broadcast list of ``Moves``."""
+
+    def move(indices: pa.Array, weights: pa.Array, slots: pa.Array, times: pa.Array) -> pa.Array:
+        vectors, placed = SparseRows.of_lists(indices, weights), SparseRows.of_lists(slots, times)
+        for moves in shared_moves.value:
+            placed = moves.apply(vectors, placed)
+        return pa.StructArray.from_arrays(placed.lists(placed.column, placed.value), ["slots", "times"])
+
+    moved = F.arrow_udf(move, "slots array<bigint>, times array<int>")("indices", "weights", "slots", "times")
+    return rows.withColumn("moved", moved).selectExpr("* EXCEPT (slots, times, moved)", "moved.*")
+
+
+def descend(rows: DataFrame, shared_splits: Broadcast) -> DataFrame:
+    """Move each row's node keys, ``reached``, down as far as a broadcast table of splits, sorted by key, goes."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, feature, threshold = (column.to_numpy() for column in shared_splits.value.columns)
+        for batch in batches:
+            vectors, nodes = SparseRows.of(batch), SparseRows.of_lists(batch["reached"], batch["reached"])
+            reached, moving = nodes.column, np.arange(len(nodes.row) if len(keys) else 0)
+            while len(moving):
+                split = keys.searchsorted(reached[moving]).clip(max=len(keys) - 1)
+                is_inner = keys[split] == reached[moving]
+                moving, split = moving[is_inner], split[is_inner]
+                goes_right = vectors.at(nodes.row[moving], feature[split]) > threshold[split]
+                reached[moving] += reached[moving] % KEYS_PER_TREE + goes_right
+            yield batch.set_column(batch.schema.get_field_index("reached"), "reached", *nodes.lists(reached))
+
+    return rows.mapInArrow(walk, rows.schema.toNullable())

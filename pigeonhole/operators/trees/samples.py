@@ -1,92 +1,54 @@
-"""The training rows as each tree sees them: drawn, cut down to the selected features, and binned."""
+"""The training rows as the trees see them: cut down to the selected features, binned and drawn."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pigeonhole.functions.sparse import SparseRows
-from pigeonhole.operators.selection import KeptFeatures
+from pigeonhole.operators.selection import KeptFeatures, collect_selection
 from pigeonhole.operators.training_set import ALL_ROWS
-from pigeonhole.operators.trees.specs import SplitRule, TreeSpec
+from pigeonhole.operators.trees.specs import TreeSpec
 
-_BLOCK_BYTES = 32 << 20
-_BLOCK_ROWS = 50_000
-_WALKS_PER_SAMPLE = 500_000
+_SCHEMA = """
+    label double, indices array<int>, weights array<double>, places array<int>, levels array<int>,
+    slots array<bigint>, times array<int>"""
 
 
-class Samples(NamedTuple):
-    """A block of rows as some trees of one fit see it.
+def binned_rows(rows: DataFrame, selection: DataFrame, roots: Sequence[TreeSpec], resolution: int) -> DataFrame:
+    """Each row once per fit that learns from it. ``roots`` names a tree for each root slot, in order.
 
-    ``times`` holds each tree's draws of each row. ``weights``, ``levels`` and the feature's ``place``
-    in the selection describe the same entries.
+    The vector keeps the fit's selected features. Beside it stand each feature's place in the selection
+    and each weight's level: one of ``resolution`` steps of equal ratio between the feature's least and
+    highest weight. That suits term frequencies, where 1 against 2 matters more than 50 against 60.
+    ``slots`` lists the roots whose sample holds the row, and ``times`` how often.
     """
-
-    tree_ids: np.ndarray
-    times: np.ndarray
-    label: np.ndarray
-    weights: SparseRows
-    levels: SparseRows
-    place: np.ndarray
-
-
-@dataclass(frozen=True)
-class Setup:
-    """What stays the same from depth to depth.
-
-    With a ``resolution``, a weight's level is one of that many steps of equal ratio between the
-    feature's least and highest weight, and bins are runs of steps. That suits term frequencies,
-    where 1 against 2 matters more than 50 against 60. Without one, the level is the weight itself,
-    and ``bands`` holds cut points for each feature with too many weights for one task.
-    """
-
-    trees: Sequence[TreeSpec]
-    rules: Sequence[SplitRule]
-    kept: Mapping[int, KeptFeatures]
-    resolution: int | None
-    bands: Mapping[int, np.ndarray]
-
-    def samples(self, batches: Iterator[pa.RecordBatch], tree_ids: Sequence[int]) -> Iterator[Samples]:
-        for block in _blocks(batches):
-            rows = SparseRows.of(block)
-            label, fold, row_hash = (block[name].to_numpy() for name in ("label", "fold", "row_hash"))
-            for fit, members in itertools.groupby(tree_ids, lambda tree_id: self.trees[tree_id].held_out):
-                learned = (fold != fit) | (fit == ALL_ROWS)
-                weights, place = self.kept[fit].restrict(rows.where(learned[rows.row]))
-                levels = self._levels(weights, place, self.kept[fit])
-                for ids in itertools.batched(members, max(_WALKS_PER_SAMPLE // rows.n_rows, 1)):
-                    times = np.array([self.trees[tree_id].times_drawn(row_hash) for tree_id in ids]) * learned
-                    yield Samples(np.array(ids), times, label, weights, levels, place)
-
-    def bin_of(self, level: np.ndarray, max_bins: int | None) -> np.ndarray:
-        """Each level's bin. Zero has a bin to itself."""
-        if max_bins is None:
-            return level
-        return np.minimum((level.astype(np.int64) - 1) * max_bins // self.resolution, max_bins - 2)
-
-    def _levels(self, weights: SparseRows, place: np.ndarray, kept: KeptFeatures) -> SparseRows:
-        if self.resolution is None:
-            return weights
-        with np.errstate(divide="ignore", invalid="ignore"):
-            floor, ceiling = np.log(kept.least), np.log(kept.high)
-            height = np.nan_to_num((np.log(weights.value) - floor[place]) / (ceiling - floor)[place]).clip(0, 1)
-        # The nudge keeps a weight that lies exactly on a step from depending on the last bit of a logarithm.
-        return replace(weights, value=np.floor(height * self.resolution + 1e-9) + 1)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Arrow batches into larger blocks: the more rows are summed together, the less is shuffled."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        block = pa.Table.from_batches(pending)
-        if block.nbytes >= _BLOCK_BYTES or block.num_rows >= _BLOCK_ROWS:
-            yield from block.combine_chunks().to_batches()
-            pending = []
-    if pending:
-        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+    kept = collect_selection(selection)
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit, features in kept.items():
+                learned = batch if fit == ALL_ROWS else batch.filter(batch["fold"].to_numpy() != fit)
+                entries, place = features.restrict(SparseRows.of(learned))
+                per_entry = entries.column, entries.value, place, _levels(entries.value, place, features, resolution)
+                slots = np.array([slot for slot, tree in enumerate(roots) if tree.held_out == fit])
+                times = np.column_stack([roots[slot].times_drawn(learned["row_hash"].to_numpy()) for slot in slots])
+                row, root = np.nonzero(times)
+                drawn = SparseRows(len(learned), row, slots[root], times[row, root].astype(np.int32))
+                columns = [learned["label"], *entries.lists(*per_entry), *drawn.lists(drawn.column, drawn.value)]
+                yield pa.record_batch(columns, ["label", "indices", "weights", "places", "levels", "slots", "times"])
+
+    narrow = rows.select("label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash"))
+    return narrow.mapInArrow(prepare, _SCHEMA)
+
+
+def _levels(weights: np.ndarray, place: np.ndarray, kept: KeptFeatures, resolution: int) -> np.ndarray:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        floor, ceiling = np.log(kept.least), np.log(kept.high)
+        height = np.nan_to_num((np.log(weights) - floor[place]) / (ceiling - floor)[place]).clip(0, 1)
+    # The nudge keeps a weight that lies exactly on a step from depending on the last bit of a logarithm.
+    return (height * resolution + 1e-9).astype(np.int32)

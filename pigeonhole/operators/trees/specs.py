@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from pigeonhole.operators.configs import DecisionTree, RandomForest
 
@@ -34,12 +35,12 @@ class SplitRule:
 
 @dataclass(frozen=True)
 class TreeSpec:
-    """One tree to grow, and the depths at which the configurations that it serves cut it off."""
+    """One tree to grow, as deep as the deepest of the configurations that it serves."""
 
     held_out: int
     rule: SplitRule
     tree_no: int
-    depths: frozenset[int]
+    max_depth: int
 
     @property
     def sample(self) -> tuple:
@@ -48,37 +49,37 @@ class TreeSpec:
             return (self.held_out,)
         return self.held_out, self.rule.seed, self.tree_no, self.rule.num_features
 
+    @property
+    def salt(self) -> int:
+        """What sets this tree's draws apart from those of other trees and seeds."""
+        return (((self.rule.seed or 0) << 20) + self.tree_no + 1) * 0x9E3779B97F4A7C15 % (1 << 63)
+
     def times_drawn(self, row_hashes: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's sample: once, or by a Poisson bootstrap keyed on the row."""
         if self.rule.seed is None:
             return np.ones(len(row_hashes), np.int64)
-        return np.searchsorted(_POISSON_CDF, self._uniform(row_hashes))
-
-    def considers(
-        self, place: np.ndarray, row: np.ndarray, node_ids: np.ndarray, depth: int, n_varying: int
-    ) -> np.ndarray:
-        """For entries given by feature place and row: may that row's node split on that feature?
-
-        A forest shuffles the features once per tree and depth, and each node takes its own random
-        stretch of that order. No draw is wasted on the constant features that pad a selection
-        after its first ``n_varying``.
-        """
-        count = max(min(self.rule.num_features, n_varying), 1)
-        if self.rule.seed is None:
-            return place < count
-        shuffled = np.random.default_rng([self.rule.seed, self.tree_no, depth]).permutation(count).astype(np.int32)
-        stretch_start = (self._uniform(node_ids) * count).astype(np.int32)
-        distance = shuffled.take(place, mode="clip") - stretch_start[row]
-        length = self.rule.features_per_node
-        return (place < count) & (((distance >= 0) & (distance < length)) | (distance < length - count))
-
-    def _uniform(self, keys: np.ndarray) -> np.ndarray:
-        """A number in [0, 1) for each key, from the SplitMix64 mixing function."""
-        salt = ((self.rule.seed << 20) + self.tree_no + 1) * 0x9E3779B97F4A7C15 % (1 << 64)
-        mixed = keys.astype(np.uint64) + np.uint64(salt)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        return (mixed >> np.uint64(11)) / float(1 << 53)
+        return np.searchsorted(_POISSON_CDF, _uniform(row_hashes ^ self.salt))
+
+
+def feature_draws(nodes: pd.DataFrame) -> dict[str, np.ndarray]:
+    """A ``stride`` and a ``start`` for each node, given its ``node_id`` and its tree's ``salt`` and ``n_features``.
+
+    ``(place * stride + start) % n_features`` shuffles all kept features. The node may split on those
+    that come first in that order, as many as its rule draws.
+    """
+    count, keys = nodes["n_features"].to_numpy(), 2 * nodes["node_id"].to_numpy() ^ nodes["salt"].to_numpy()
+    stride, start = ((_uniform(keys ^ draw) * count).astype(np.int64) for draw in (0, 1))
+    while (shares_a_factor := np.gcd(stride, count) > 1).any():
+        stride += shares_a_factor
+    return {"stride": stride, "start": start}
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) for each key, from the SplitMix64 mixing function."""
+    mixed = keys.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) / float(1 << 53)
 
 
 def tree_count(config: DecisionTree) -> int:
@@ -95,7 +96,7 @@ def trees_for(configs: Sequence[DecisionTree], fits: Sequence[int]) -> list[Tree
     for config in sorted(configs, key=lambda config: -config.num_features):
         served.setdefault(SplitRule.of(config), []).append(config)
     return [
-        TreeSpec(fit, rule, tree_no, frozenset(config.max_depth for config in members))
+        TreeSpec(fit, rule, tree_no, max(config.max_depth for config in members))
         for fit in fits
         for rule, members in served.items()
         for tree_no in range(max(map(tree_count, members)))

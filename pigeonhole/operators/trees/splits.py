@@ -1,118 +1,175 @@
-"""The reduce side of a depth: the best split of each open node among the features of one shard."""
+"""The best split of each open node, by Spark aggregations over the rows' non-zero entries.
+
+A *cell* counts the rows of one slot that have a given label and a given level of a feature. Going
+down a feature's levels, each cell moves its rows from the left child to the right. So both children's
+impurities are running sums of one small change per cell, and the zeros never have to be visited.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pigeonhole.functions.sparse import NUM_FEATURES
-from pigeonhole.operators.trees.cells import Cells, sort_and_group
-from pigeonhole.operators.trees.histograms import Frontier
-from pigeonhole.operators.trees.samples import Setup
+from pigeonhole.operators.training_set import TrainingSet
+from pigeonhole.operators.trees.specs import SplitRule
+from pigeonhole.sources.storage import materialize
 
-# A split sends the levels from `cut` upwards to the right child.
-SPLITS_SCHEMA = "slot bigint, rule bigint, feature bigint, cut double, gain double, n_left bigint, n_right bigint"
 MIN_GAIN = 1e-9
 GAIN_TOLERANCE = 1e-12
-
-
-def _n_log_n(n: np.ndarray) -> np.ndarray:
-    return n * np.log2(np.maximum(n, 1))
-
+WEIGHTS_PER_BAND = 1_000_000
 
 # Per impurity: a term for one label's count, and rows times impurity given the rows and the terms' sum.
-_IMPURITIES = {
-    "gini": (lambda n: np.square(n, dtype=float), lambda n, terms: n - terms / np.maximum(n, 1)),
-    "entropy": (_n_log_n, lambda n, terms: _n_log_n(n) - terms),
-}
-
-
-def best_splits(setup: Setup, frontier: Frontier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a shard's cells as they arrive and yield the splits that could still win, as ``SPLITS_SCHEMA`` rows."""
-    merged: list[Cells] = []
-    for batch in batches:
-        merged = [Cells.joined([*merged, Cells.unpacked(batch)]).summed()]
-    if not merged or merged[0].feature.max() < 0:
-        return
-    cuts = _judge_cuts(merged[0], {rule.impurity for rule in setup.rules})
-    place = _places(cuts, setup, frontier)
-    for rule_no, rule in enumerate(setup.rules):
-        allowed = (
-            frontier.slot_uses_rule[cuts["slot"], rule_no]
-            & (place < rule.num_features)
-            & (setup.bin_of(cuts["cut"], rule.max_bins) > setup.bin_of(cuts["next_lower"], rule.max_bins))
-        )
-        gain = np.where(allowed, cuts[rule.impurity], 0)
-        best = np.zeros(len(frontier.slot_uses_rule))
-        np.maximum.at(best, cuts["slot"], gain)
-        near = np.flatnonzero((gain > MIN_GAIN) & (gain >= best[cuts["slot"]] - GAIN_TOLERANCE))
-        columns = {name: cuts[name][near] for name in ("slot", "feature", "cut", "n_left", "n_right")}
-        found = contenders(pd.DataFrame({**columns, "rule": rule_no, "gain": gain[near]}))
-        ordered = found[["slot", "rule", "feature", "cut", "gain", "n_left", "n_right"]]
-        yield pa.RecordBatch.from_pandas(ordered, preserve_index=False)
+_TERM = {"gini": "double({n}) * ({n})", "entropy": "({n}) * log2(greatest({n}, 1))"}
+_COST = {"gini": "({n}) - ({terms}) / ({n})", "entropy": "({n}) * log2({n}) - ({terms})"}
+_CELL_SUMS = ["sum(n) AS n", "min(least) AS least", "max(most) AS most"]
 
 
-def contenders(splits: pd.DataFrame) -> pd.DataFrame:
-    """Per slot and rule, the splits that tie with the best, by ascending feature and cut. The first one wins."""
-    best = splits.groupby(["slot", "rule"])["gain"].transform("max")
-    tied = splits[splits["gain"] >= best - GAIN_TOLERANCE]
-    return tied.sort_values(["feature", "cut"]).drop_duplicates(["slot", "rule", "gain"])
+def impurity_terms(n: np.ndarray) -> dict[str, np.ndarray]:
+    """Each impurity's term for label counts. Summed over a slot's labels, they are the slot's ``*_terms``."""
+    return {"gini_terms": np.square(n, dtype=float), "entropy_terms": n * np.log2(n)}
 
 
-def _places(cuts: dict[str, np.ndarray], setup: Setup, frontier: Frontier) -> np.ndarray:
-    """Each cut's feature's place in the selection order of the fit that its slot belongs to."""
-    place, fit_of_cut = np.zeros(len(cuts["slot"]), np.int32), frontier.slot_fit[cuts["slot"]]
-    for fit, kept in setup.kept.items():
-        place[fit_of_cut == fit] = kept.places(cuts["feature"][fit_of_cut == fit])
-    return place
+@dataclass(frozen=True)
+class SplitSearch:
+    """The rules to find splits for. Without a ``resolution`` of levels, every weight is a level of its own.
 
+    ``bands`` then holds cut points for the features with too many different weights for one task.
+    """
 
-def _judge_cuts(cells: Cells, impurities: set[str]) -> dict[str, np.ndarray]:
-    """Every level of every slot and feature as a cut, with its drop in each impurity.
+    rules: Sequence[SplitRule]
+    resolution: int | None
+    bands: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rules: Sequence[SplitRule], training: TrainingSet, selection: DataFrame) -> SplitSearch:
+        """Take levels so fine that the bins of every rule are runs of them."""
+        bin_counts = {rule.max_bins for rule in rules}
+        if None not in bin_counts:
+            return cls(rules, math.lcm(*bin_counts))
+        if len(bin_counts) > 1:
+            raise ValueError("Binned and unbinned trees cannot be grown together.")
+        return cls(rules, None, _band_edges(training, selection))
+
+    def best_splits(self, placed: DataFrame, slots: DataFrame, totals: DataFrame) -> DataFrame:
+        """``(slot, rule, feature, threshold, gain, n_right)`` wherever a rule has a split that gains something.
+
+        ``placed`` has each binned row once per ``slot`` that it is in. ``slots`` gives each slot's draw of
+        features, rows and terms, and ``totals`` its rows per label. Of the splits that tie with the best,
+        the lowest feature wins, then the lowest threshold.
+        """
+        cells, feature = self._cells(placed.join(slots, "slot")), ["slot", "feature"]
+        if self.bands is not None:
+            cells, feature = _banded(cells, self.bands), [*feature, "band"]
+        cuts = self._gains(self._running_sums(cells, totals, feature).join(slots, "slot"), feature)
+
+        numbers = range(len(self.rules))
+        judged = cuts.selectExpr("*", *(f"max(gain_{no}) OVER (PARTITION BY slot) AS best_{no}" for no in numbers))
+        by_rule = ", ".join(f"{no}, gain_{no}, best_{no}" for no in numbers)
+        contenders = judged.where(" OR ".join(f"gain_{no} >= best_{no} - {GAIN_TOLERANCE}" for no in numbers))
+        tied = contenders.selectExpr("*", f"stack({len(numbers)}, {by_rule}) AS (rule, gain, best)")
+        winners = tied.where(f"best > {MIN_GAIN} AND gain >= best - {GAIN_TOLERANCE}").groupBy("slot", "rule")
+        first = F.expr("min(struct(feature, threshold, gain, n_right)) AS split")
+        return winners.agg(first).select("slot", "rule", "split.*")
+
+    @property
+    def _impurities(self) -> list[str]:
+        return sorted({rule.impurity for rule in self.rules})
+
+    def _cells(self, placed: DataFrame) -> DataFrame:
+        entries = placed.selectExpr("*", "posexplode_outer(places) AS (entry, place)")
+        drawn = entries.where("place < n_features AND (place * stride + start) % n_features < n_drawn").selectExpr(
+            "slot",
+            "indices[entry] AS feature",
+            "place",
+            "label",
+            f"{'levels' if self.resolution else 'weights'}[entry] AS level",
+            "n",
+            "weights[entry] AS least",
+            "weights[entry] AS most",
+        )
+        return drawn.groupBy("slot", "feature", "place", "label", "level").agg(*map(F.expr, _CELL_SUMS))
+
+    def _running_sums(self, cells: DataFrame, totals: DataFrame, feature: list[str]) -> DataFrame:
+        """For a cut below each level: the rows to its right, and how it changes the terms of both sides."""
+
+        def downwards(*keys: str) -> str:
+            return f"PARTITION BY {', '.join(keys)} ORDER BY level DESC"
+
+        def running(name: str, *keys: str) -> str:
+            return f"sum({name}) OVER ({downwards(*keys)} ROWS UNBOUNDED PRECEDING)"
+
+        moved = f"{running('n', *feature, 'label')} AS moved"
+        by_label = cells.repartition(*feature).selectExpr("*", moved).join(totals, ["slot", "label"])
+        changes = {}
+        for name in self._impurities:
+            term = _TERM[name].format
+            changes[f"{name}_right"] = f"{term(n='moved')} - {term(n='moved - n')}"
+            changes[f"{name}_left"] = f"{term(n='n_label - moved')} - {term(n='n_label - moved + n')}"
+        sums = [*_CELL_SUMS, *(f"sum({change}) AS {name}" for name, change in changes.items())]
+        return by_label.groupBy(*feature, "place", "level").agg(*map(F.expr, sums)).selectExpr(
+            *feature,
+            "place",
+            "level",
+            "least AS above",
+            f"lead(most, 1, 0D) OVER ({downwards(*feature)}) AS below",
+            f"lead(level) OVER ({downwards(*feature)}) AS level_below",
+            *(f"{running(name, *feature)} AS {name}" for name in ["n", *changes]),
+        )
 
-    Going down a feature's levels, each cell moves rows of one label from the left child to the
-    right. So both children's sums of terms are running sums of one small change per cell.
+    def _gains(self, sums: DataFrame, feature: list[str]) -> DataFrame:
+        """Each cut's threshold, and its drop in impurity under each rule that allows it."""
+
+        def gain(rule: SplitRule) -> str:
+            cost, name = _COST[rule.impurity].format, rule.impurity
+            left, right = cost(n="n_rows - n", terms=f"{name}_terms + {name}_left"), cost(n="n", terms=f"{name}_right")
+            drop = f"{cost(n='n_rows', terms=f'{name}_terms')} - ({left}) - ({right})"
+            return f"if(place < {rule.num_features} AND {self._is_bin_edge(rule)}, ({drop}) / n_rows, NULL)"
+
+        # Between two neighbouring doubles the midpoint may be the upper one, which must go right.
+        threshold = "if(below / 2 + above / 2 < above, below / 2 + above / 2, below) AS threshold"
+        gains = [f"{gain(rule)} AS gain_{no}" for no, rule in enumerate(self.rules)]
+        cuts = sums.where("n < n_rows AND abs(level) < double('inf')")
+        judged = cuts.selectExpr(*feature, threshold, "n AS n_right", *gains)
+        if self.resolution:
+            return judged
+        # Unbinned cuts grow with the data, so each feature's losers go before a slot's cuts meet in one task.
+        own = f"OVER (PARTITION BY {', '.join(feature)})"
+        leads = " OR ".join(f"gain_{no} >= max(gain_{no}) {own} - {GAIN_TOLERANCE}" for no in range(len(gains)))
+        return judged.withColumn("leads", F.expr(leads)).where("leads")
+
+    def _is_bin_edge(self, rule: SplitRule) -> str:
+        """Whether a level and the next one below it lie in different bins. Zero has a bin to itself."""
+        if rule.max_bins is None:
+            return "true"
+        bin_of = f"least({{}} * {rule.max_bins}L div {self.resolution}, {rule.max_bins - 2})".format
+        return f"(level_below IS NULL OR {bin_of('level')} > {bin_of('level_below')})"
+
+
+def _band_edges(training: TrainingSet, selection: DataFrame) -> DataFrame | None:
+    """``(feature, edges)`` for the features with too many different weights. Where they fall changes no result."""
+    wide = selection.where(F.col("n_values") > WEIGHTS_PER_BAND)
+    most_weights = wide.agg(F.max("n_values")).first()[0]
+    if most_weights is None:
+        return None
+    quantiles = np.linspace(0, 1, math.ceil(most_weights / WEIGHTS_PER_BAND) + 1)[1:-1].tolist()
+    weights = training.cell_counts.join(F.broadcast(wide), "feature", "left_semi").groupBy("feature")
+    return materialize(weights.agg(F.percentile_approx("weight", quantiles, 100 * len(quantiles)).alias("edges")))
+
+
+def _banded(cells: DataFrame, bands: DataFrame) -> DataFrame:
+    """Cut features into bands of weights that separate tasks can judge exactly.
+
+    A band sees each of the others as one cell per label, at a level of plus or minus infinity.
     """
-    totals, cells = cells.take(cells.feature < 0), cells.take(cells.feature >= 0)
-    labels = np.unique(totals.label)
-    total_keys = totals.slot * np.int64(len(labels)) + labels.searchsorted(totals.label)
-    cell_keys = cells.slot * np.int64(len(labels)) + labels.searchsorted(cells.label)
-    right = _running_counts(cells.n, _starts_run(cells.slot, cells.feature, cells.label))
-    left = totals.n[total_keys.searchsorted(cell_keys)] - right
-
-    order, starts = sort_and_group(cells.slot, cells.feature, -cells.level)
-    slot, feature, level = (column[order[starts]] for column in (cells.slot, cells.feature, cells.level))
-    is_top = _starts_run(slot, feature)
-    n_right = _running_counts(np.add.reduceat(cells.n[order], starts), is_top)
-    n = np.bincount(totals.slot, totals.n).astype(np.int64)[slot]
-    cuts = {
-        "slot": slot.astype(np.int64),
-        "feature": feature % NUM_FEATURES,
-        "cut": level,
-        "next_lower": np.append(np.where(is_top, 0, level)[1:], 0),
-        "n_left": n - n_right,
-        "n_right": n_right,
-    }
-    for name in impurities:
-        term, cost = _IMPURITIES[name]
-        changes = [term(right) - term(right - cells.n), term(left) - term(left + cells.n)]
-        per_level = np.column_stack([np.add.reduceat(change[order], starts) for change in changes])
-        # Summing feature by feature keeps one node's rounding errors out of the next one's gains.
-        right_terms, left_change = pd.DataFrame(per_level).groupby(np.cumsum(is_top), sort=False).cumsum().to_numpy().T
-        all_terms = np.bincount(totals.slot, term(totals.n))[slot]
-        drop = cost(n, all_terms) - cost(n - n_right, all_terms + left_change) - cost(n_right, right_terms)
-        cuts[name] = np.where((n_right < n) & np.isfinite(level), drop / n, 0)
-    return cuts
-
-
-def _starts_run(*columns: np.ndarray) -> np.ndarray:
-    """True where any column differs from the row before."""
-    return np.append(True, np.logical_or.reduce([column[1:] != column[:-1] for column in columns]))
-
-
-def _running_counts(counts: np.ndarray, starts_run: np.ndarray) -> np.ndarray:
-    total = np.cumsum(counts)
-    return total - np.maximum.accumulate(np.where(starts_run, total - counts, 0))
+    band = "coalesce(size(filter(edges, edge -> edge <= level)), 0) AS band"
+    own = cells.join(bands, "feature", "left").selectExpr("* EXCEPT (edges)", band, "size(edges) AS last_band")
+    keys = ["slot", "feature", "place", "label", "last_band"]
+    whole = own.where("last_band > 0").groupBy(*keys, "band").agg(*map(F.expr, _CELL_SUMS))
+    seen = whole.selectExpr("*", "explode(sequence(0, last_band)) AS viewer").where("viewer != band")
+    level = "sign(band - viewer) * double('inf') AS level"
+    return own.unionByName(seen.selectExpr(*keys, "viewer AS band", level, "n", "least", "most"))

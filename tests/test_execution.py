@@ -28,12 +28,18 @@ def test_rows_are_numbered_without_gaps(spark, monkeypatch, skewed, limit):
     assert [row.place for row in sorted(numbered, key=lambda row: (-row.key, row.id))] == list(range(len(numbered)))
 
 
-def test_only_tables_of_few_parts_are_spread(spark, tmp_path, skewed):
+def test_only_small_tables_are_spread(spark, monkeypatch, tmp_path, skewed):
     skewed.coalesce(1).write.parquet(f"{tmp_path}/one file")
-    skewed.write.parquet(f"{tmp_path}/several")
-    assert execution.spread(spark.read.parquet(f"{tmp_path}/one file")).rdd.getNumPartitions() == 4
-    several = spark.read.parquet(f"{tmp_path}/several")
-    assert execution.spread(several) is several
+    table = spark.read.parquet(f"{tmp_path}/one file")
+    assert execution.spread(table).rdd.getNumPartitions() == 4
+    monkeypatch.setattr(execution, "_SMALL_INPUT_BYTES_PER_CORE", 100)
+    assert execution.spread(table) is table
+
+
+def test_a_fingerprint_depends_on_the_rows_and_not_on_their_order(skewed):
+    changed = skewed.withColumn("key", F.when(F.col("id") == 77, 0).otherwise(F.col("key")))
+    original, shuffled, other = map(execution.fingerprint, [skewed, skewed.repartition(5), changed])
+    assert original == shuffled != other
 
 
 def test_a_large_file_of_one_row_group_is_spread(spark, generated_dir):

@@ -8,36 +8,43 @@ from pigeonhole.operators import scoring
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import DecisionTree, NaiveBayes, RandomForest
 from pigeonhole.operators.folds import Folds
+from pigeonhole.operators.scoring import Listing
 from pigeonhole.plans.inputs import labelled_vectors
 from tests.support import assert_same_rows, rows_of, vectors_frame
 
 
-def use_blocks(monkeypatch, model_bytes_per_block):
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_MODEL_BYTES", -1)
-    monkeypatch.setattr(scoring, "MODEL_BYTES_PER_BLOCK", model_bytes_per_block)
-    monkeypatch.setattr(scoring, "ROWS_PER_BLOCK", 60)
-
-
 @pytest.mark.parametrize(
     "configs",
     [[NaiveBayes(0.5, 20), NaiveBayes(1.5, 200)], [RandomForest(max_depth=3, num_trees=4, num_features=40)]],
     ids=["naive bayes", "forest"],
 )
-def test_models_too_large_to_spell_out_or_to_broadcast_predict_the_same(spark, odd_dir, monkeypatch, configs):
+@pytest.mark.parametrize("listing", [Listing.OWN_LABEL, Listing.ALL_LABELS])
+def test_models_too_large_to_spell_out_or_to_broadcast_predict_the_same(spark, odd_dir, monkeypatch, configs, listing):
     rows = Folds().members(labelled_vectors(spark, odd_dir))
     model = Trainer.prepare(rows, configs, range(10)).fit(configs)
-    expected = rows_of(model.predict_out_of_fold(rows))
 
+    def predicted():
+        listed = Classifier(model.saved).predict_out_of_fold(rows, listing)
+        return rows_of(listed.selectExpr("* EXCEPT (probabilities)", "explode_outer(probabilities)"))
+
+    expected, weights = predicted(), model._scorer.weights
     monkeypatch.setattr(sparse, "MAX_DENSE_CELLS", 0)
-    assert_same_rows(rows_of(Classifier(model.saved).predict_out_of_fold(rows)), expected)
-    use_blocks(monkeypatch, 8_000)
-    assert_same_rows(rows_of(Classifier(model.saved).predict_out_of_fold(rows)), expected)
+    assert_same_rows(predicted(), expected)
+
+    sent, matrices, limit = [], scoring._matrices, weights.count() * 3 // 4
+    monkeypatch.setattr(scoring, "_matrices", lambda block: sent.append(len(block)) or matrices(block))
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_MODEL_BYTES", limit * 8 * len(weights.columns))
+    assert_same_rows(predicted(), expected)
+    # Each weight is sent out once, however many rows there are.
+    assert sum(sent) == weights.count() and max(sent) <= limit
+
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_MODEL_BYTES", 0)
+    assert_same_rows(predicted(), expected)
 
 
-@pytest.mark.parametrize("by_blocks", [False, True])
-def test_the_lowest_of_tied_labels_wins(spark, monkeypatch, by_blocks):
-    if by_blocks:
-        use_blocks(monkeypatch, 150)
+@pytest.mark.parametrize("limit", [1 << 20, 200, 0], ids=["whole", "in blocks", "joined"])
+def test_the_lowest_of_tied_labels_wins(spark, monkeypatch, limit):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_MODEL_BYTES", limit)
     alike = vectors_frame(spark, [{"label": label, "vector": {1: w}} for label in (9, 3, 5, 4) for w in (1, 2)])
     found = Classifier.fit(alike, NaiveBayes(num_features=3)).predict(alike).collect()
     assert [(row.prediction, row.probability) for row in found] == [(3, pytest.approx(0.25))] * 8

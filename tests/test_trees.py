@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import IMPURITIES, DecisionTree, Grid, RandomForest
-from pigeonhole.operators.trees import growth
-from pigeonhole.operators.trees.specs import trees_for
+from pigeonhole.operators.trees import forest, growth, routes, splits
+from pigeonhole.operators.trees.specs import feature_draws, trees_for
 from pigeonhole.plans import models
 from pigeonhole.plans.inputs import labelled_vectors
 from tests import brute_force
@@ -39,8 +40,7 @@ def predictions(scored, config_no=0):
 
 @pytest.mark.parametrize("impurity", ["gini", "entropy"])
 def test_a_feature_split_over_many_tasks_gives_the_textbook_tree(spark, monkeypatch, rows, impurity):
-    monkeypatch.setattr(growth, "WEIGHTS_PER_BAND", 8)
-    monkeypatch.setattr(growth, "CELLS_PER_SHARD", 150)
+    monkeypatch.setattr(splits, "WEIGHTS_PER_BAND", 8)
     model = Classifier.fit(vectors_frame(spark, rows), DecisionTree(5, None, impurity, num_features=41))
     expected = brute_force.tree(rows, brute_force.select(rows, 41), 5, impurity)
     assert any(node["feature"] == 77 for node in expected)
@@ -88,33 +88,68 @@ def test_a_forest_depends_on_its_seed_and_not_on_the_partitioning(spark, rows):
     assert Counter(node["feature"] for node in reseeded) != Counter(node["feature"] for node in nodes)
 
 
-def test_tasks_that_die_after_doing_their_work_change_no_tree(spark, monkeypatch, rows):
-    def dying_once(side):
-        def run(*arguments):
-            yield from side(*arguments)
-            if TaskContext.get().attemptNumber() == 0:
-                os._exit(1)
+def test_tasks_that_die_change_no_tree(spark, monkeypatch, rows):
+    apply = routes.Moves.apply
 
-        return run
+    def dying_once(*arguments):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return apply(*arguments)
 
     config = RandomForest(max_depth=2, num_trees=3, num_features=41)
     trainer = Trainer.prepare(vectors_frame(spark, rows), [config])
     undisturbed = rows_of(trainer.fit([config]).tables["nodes"])
-    monkeypatch.setattr(growth, "count_cells", dying_once(growth.count_cells))
-    monkeypatch.setattr(growth, "best_splits", dying_once(growth.best_splits))
+    monkeypatch.setattr(routes.Moves, "apply", dying_once)
     assert_same_rows(rows_of(trainer.fit([config]).tables["nodes"]), undisturbed, tolerance=0)
 
 
+def test_forests_beyond_every_budget_grow_and_predict_the_same_and_release_their_broadcasts(spark, monkeypatch, rows):
+    frame, config = vectors_frame(spark, rows), RandomForest(max_depth=3, num_trees=3, num_features=41)
+    trainer = Trainer.prepare(frame, [config])
+    whole = trainer.fit([config])
+    expected = rows_of(whole.predict(frame))
+
+    passes, destroyed, examine, destroy = [], [], growth._examine, Broadcast.destroy
+    monkeypatch.setattr(growth, "ITEMS_PER_PASS", 30)
+    monkeypatch.setattr(growth, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(growth, "_examine", lambda *given: passes.append(len(given[1])) or examine(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(destroy(shared)))
+    in_batches = trainer.fit([config])
+    assert len(passes) == len(destroyed) > config.max_depth + 1 and max(passes) <= 15
+    assert_same_rows(rows_of(in_batches.tables["nodes"]), rows_of(whole.tables["nodes"]), tolerance=0)
+    monkeypatch.setattr(forest, "SPLITS_PER_BROADCAST", 5)
+    assert_same_rows(rows_of(in_batches.predict(frame)), expected)
+
+
 def test_a_forest_draws_full_size_samples_and_the_square_root_of_the_features_per_node():
     first, second = trees_for([RandomForest(num_trees=2, num_features=8000)], [0])
     times, other_times = (tree.times_drawn(np.arange(-50_000, 50_000)) for tree in (first, second))
     assert (times.mean(), times.var(), np.corrcoef(times, other_times)[0, 1]) == pytest.approx((1, 1, 0), abs=0.02)
-    row, place = np.divmod(np.arange(200 * 9000), 9000)
-    drawn = first.considers(place, row, np.arange(256, 456), depth=8, n_varying=9000).reshape(200, 9000)
-    assert set(drawn.sum(axis=1)) == {90} and not drawn[:, 8000:].any()
-    assert len(np.unique(drawn, axis=0)) > 190
-    among_few = first.considers(place, row, np.arange(256, 456), depth=8, n_varying=100).reshape(200, 9000)
-    assert set(among_few[:, :100].sum(axis=1)) == set(among_few.sum(axis=1)) == {90}
+    assert first.rule.features_per_node == 90
+    draws = feature_draws(pd.DataFrame({"node_id": range(1024, 2048), "salt": first.salt, "n_features": 8000}))
+    drawn = (np.outer(draws["stride"], range(8000)) + draws["start"][:, None]) % 8000 < 90
+    assert set(drawn.sum(axis=1)) == {90} and len(np.unique(drawn, axis=0)) > 1000
+    # The first hundred features, which may be all that vary, get no more than their share.
+    assert drawn[:, :100].mean() == pytest.approx(90 / 8000, rel=0.15)
+
+
+def test_class_probabilities_are_the_mean_label_shares_of_the_leaves_reached(spark, data_dir, tmp_path):
+    found = models.tree_class_probabilities(spark, data_dir, str(tmp_path))
+    vectors, expected = brute_force.sound_vectors(data_dir), []
+    for name in ("DT", "RF"):
+        saved = rows_of(Classifier.load(spark, f"{tmp_path}/models/{name}").tables["nodes"])
+        nodes, roots = {(n["tree"], n["node_id"]): n for n in saved}, [n for n in saved if n["node_id"] == 1]
+        for row in brute_force.split(vectors, "test"):
+            shares = Counter()
+            for node in roots:
+                while node["feature"] is not None:
+                    goes_right = row["vector"].get(node["feature"], 0) > node["threshold"]
+                    node = nodes[node["tree"], 2 * node["node_id"] + goes_right]
+                shares.update({one["label"]: one["n"] / node["n_rows"] / len(roots) for one in node["classes"]})
+            best = [label for label in sorted(shares) if shares[label] >= max(shares.values()) - 1e-9]
+            case = {"classifier": name, "row_id": row["row_id"]}
+            expected += [{**case, "candidate": c, "probability": p, "prediction": best[0]} for c, p in shares.items()]
+    assert_rows(found, expected)
 
 
 def test_an_exported_forest_scores_like_the_saved_one(spark, data_dir, tmp_path):
