@@ -17,7 +17,7 @@ from pigeonhole.operators.learned_tokenizer import LearnedTokenizer
 from pigeonhole.plans.outputs import store_with_quarantine
 from pigeonhole.sources.file_tree import read_tree, write_tree
 from pigeonhole.sources.lexicons import Lexicon
-from pigeonhole.sources.storage import materialize, output_folder, scratch_folder, write_table
+from pigeonhole.sources.storage import output_folder, scratch_folder, scratch_tables, write_table
 from pigeonhole.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,10 @@ def corpus_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def import_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Import a real ``SPLIT/CATEGORY/ID`` folder tree, opening each of its many small files only once."""
-    files = materialize(read_tree(spark, root).hint("rebalance"))
-    sized = files.withColumn("n_bytes", F.length("content").cast("bigint"))
-    return _store_import(corpus.accepted_files(sized, "n_bytes"), files, folder, "texts")
+    with scratch_tables(spark) as store:
+        files = store(read_tree(spark, root))
+        sized = files.withColumn("n_bytes", F.length("content").cast("bigint"))
+        return _store_import(corpus.accepted_files(sized, "n_bytes"), files, folder, "texts")
 
 
 def corpus_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,29 +4,79 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pigeonhole.execution import spread
-from pigeonhole.sources.storage import list_names, qualified
+from pigeonhole.execution import shuffle_partitions, spread
+from pigeonhole.sources.storage import list_names, materialize, qualified
 
 # A file or folder name that every file system stores unchanged and that no reader takes for hidden.
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9 .~-]{0,99}"
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")})
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row ``(path, content, modified_at)`` per file below a folder, with paths relative to it.
+def read_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """One row ``(path, content, modified_at)`` for every file below a folder, with paths relative to it.
 
-    Spark's file sources pass over files of zero bytes and names that start with ``.`` or ``_``.
+    Spark's file sources would hold the whole listing on one machine, and pass over empty files and names
+    that start with ``.`` or ``_``. So the executors list the folders here, one depth at a time, and then
+    share the files evenly, whatever folder they are in. A file that can't be read has null content.
+    With a condition on ``path``, only the ``wanted`` files are opened.
     """
-    prefix = qualified(spark, root).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
+    system, base = _file_system(spark, root)
+    if system.get_file_info(base).type != FileType.Directory:
+        raise FileNotFoundError(f"There is no folder {root}.")
+    folders, depths = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while not depths or not depths[-1].where("is_folder").isEmpty():
+        depths.append(materialize(folders.mapInArrow(partial(_list, system, base), from_arrow_schema(_ENTRY))))
+        folders = depths[-1].where("is_folder").select("path").repartition(shuffle_partitions(spark))
+    files = reduce(DataFrame.union, depths).where("NOT is_folder")
+    dealt = (files if wanted is None else files.where(wanted)).repartition(shuffle_partitions(spark))
+    return dealt.mapInArrow(partial(_read, system, base), "path string, content binary, modified_at timestamp")
+
+
+def _file_system(spark: SparkSession, root: str) -> tuple[FileSystem, str]:
+    uri = quote(qualified(spark, root), safe="/:@")
+    system, base = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system, base.rstrip("/")
+
+
+def _list(system: FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (posixpath.join(base, path) for batch in batches for path in batch["path"].to_pylist())
+    found = (entry for folder in folders for entry in system.get_file_info(FileSelector(folder.rstrip("/"))))
+    for entries in batched(found, _ENTRIES_PER_BATCH):
+        rows = [(entry.path[len(base) + 1 :], entry.type == FileType.Directory, entry.mtime) for entry in entries]
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_ENTRY)
+
+
+def _read(system: FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, n_bytes = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(_content(system, f"{base}/{path}"))
+            n_bytes += len(contents[-1] or b"")
+            if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
+                files = batch[end - len(contents) : end]
+                yield files.set_column(1, "content", pa.array(contents, pa.binary()))
+                contents, n_bytes = [], 0
+
+
+def _content(system: FileSystem, path: str) -> bytes | None:
+    """Other errors may pass, such as a lost connection, so they fail the task and Spark retries it."""
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -38,8 +88,7 @@ def write_tree(files: DataFrame, root: str) -> int:
     spark = files.sparkSession
     if list_names(spark, root):
         raise FileExistsError(f"Cannot unpack into {root}: it is not empty.")
-    uri = quote(qualified(spark, root), safe="/:@")
-    system, base = FileSystem.from_uri(uri)
+    system, base = _file_system(spark, root)
     system.create_dir(base)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

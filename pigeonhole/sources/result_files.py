@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.sources.file_tree import read_tree
+from pigeonhole.sources.storage import materialize
 
 FULL_HEADER = "class,label,prediction"
 SHORT_HEADER = "label,prediction"
@@ -31,7 +32,10 @@ _NUMBER_FIELDS = rf'(?:{_NUMBER}|"{_NUMBER}"),(?:{_NUMBER}|"{_NUMBER}")'
 
 def read_result_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read real result folders into the ``(path, content, modified_at)`` rows that the parser takes."""
-    return read_tree(spark, root).withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+    files = materialize(read_tree(spark, root, F.col("path").rlike(_PATH)))
+    if files.isEmpty():
+        raise FileNotFoundError(f"{root} holds no prediction files laid out as run_ID/CLASSIFIER[/CV_FOLD]/*.csv.")
+    return files.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
