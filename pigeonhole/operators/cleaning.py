@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import lookup
-from pigeonhole.functions.text import pieces_between, strip_punctuation
-from pigeonhole.sources.lexicons import Lexicon
+from pigeonhole.functions.text import class_members, pieces_between, strip_punctuation
+from pigeonhole.sources.lexicons import PUNCTUATION, STOP_WORDS, Lexicon, list_entries
 from pigeonhole.sources.storage import materialize
 
 MAX_INLINE_STOP_WORDS = 20_000
@@ -39,6 +39,23 @@ def clean_texts(
     return filtered.withColumn("text", F.concat_ws(" ", "kept")).select(*texts.columns)
 
 
+def entry_usage(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each distinct entry of ``(list_name, line)`` rows: its lines, what cleaning removes by it, and where.
+
+    The result is ``(list_name, entry, n_lines, n_removed, n_files)``, where each row of ``texts`` is a file.
+    """
+    key, marks, text = ["list_name", "entry"], Lexicon.from_lines(lines).marks, F.lower("text")
+    entries = materialize(list_entries(lines).groupBy(key).agg(F.count("*").cast("int").alias("n_lines")))
+    found_marks = F.regexp_extract_all(text, F.lit(f"[{class_members(marks)}]"), 0) if marks else F.array()
+    by_list = F.create_map(F.lit(STOP_WORDS), pieces_between(text, marks), F.lit(PUNCTUATION), found_marks)
+    found = texts.select(F.explode(by_list).alias("list_name", "found"))
+    # Listing a text's finds once more, without repeats, counts the files in the same aggregation.
+    twice = found.selectExpr("list_name", "stack(2, false, found, true, array_distinct(found)) AS (per_file, listed)")
+    removed = lookup(twice.selectExpr("list_name", "per_file", "explode(listed) AS entry"), entries, key, "left_semi")
+    counts = F.expr("count_if(NOT per_file) AS n_removed"), F.expr("count_if(per_file) AS n_files")
+    return entries.join(removed.groupBy(key).agg(*counts), key, "left").fillna(0)
+
+
 def _kept_by_join(texts: DataFrame, words: Column, stop_words: DataFrame, key: str) -> DataFrame:
     placed = texts.select(key, F.posexplode(words).alias("place", "word"))
     kept = lookup(placed, materialize(stop_words), ["word"], "left_anti")

@@ -10,15 +10,33 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.sources.storage import exists
+
+STOP_WORDS, PUNCTUATION = "stopwords", "punctuation"
 # ASCII punctuation, except for the backslash.
 ENGLISH_MARKS = string.punctuation.replace("\\", "")
-# What is left of English contractions once the apostrophe is blanked. Spark's stop list lacks these.
-CONTRACTION_PARTS = """
-    ain aren couldn d didn doesn hadn hasn haven isn ll m ma mightn mustn needn o re shan shouldn ve wasn
-    weren won wouldn y
-""".split()
-# Modal verbs on Spark's stop list that the cleaner keeps.
-KEPT_MODALS = ["cannot", "could", "ought", "would"]
+
+
+def read_list(spark: SparkSession, list_name: str, path: str) -> DataFrame:
+    """The lines of a UTF-8 text file as ``(list_name, line)`` rows."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The {list_name} list {path} does not exist.")
+    return spark.read.text(path).select(F.lit(list_name).alias("list_name"), F.col("value").alias("line"))
+
+
+def write_list(lines: DataFrame, list_name: str, path: str) -> None:
+    """Write one list of ``(list_name, line_no, line)`` rows as a single text file in the folder ``path``.
+
+    Lines with a line break or a byte-order mark wouldn't read back as they are, and are left out.
+    """
+    own = lines.where((F.col("list_name") == list_name) & ~F.col("line").rlike(r"[\r\n\uFEFF]"))
+    own.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+
+
+def list_entries(lines: DataFrame) -> DataFrame:
+    """``(list_name, entry)`` per line that isn't empty: a stop word exactly as written, or a line's first mark."""
+    entry = F.when(F.col("list_name") == PUNCTUATION, F.left("line", F.lit(1))).otherwise(F.col("line"))
+    return lines.where("line != ''").select("list_name", entry.alias("entry"))
 
 
 @dataclass(frozen=True)
@@ -30,26 +48,24 @@ class Lexicon:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Lexicon:
-        """Read ``(list_name, line)`` rows.
-
-        A stop word is a ``stopwords`` line exactly as written. A mark is the first character of a
-        ``punctuation`` line, so there can't be more marks than there are characters.
-        """
-        marks = lines.where("list_name = 'punctuation' AND line != ''").selectExpr("left(line, 1) AS mark")
-        stop_words = lines.where("list_name = 'stopwords'").selectExpr("line AS word").distinct()
-        return cls("".join(sorted(row.mark for row in marks.distinct().collect())), stop_words)
+        """Read ``(list_name, line)`` rows. There can't be more marks than there are characters."""
+        entries = list_entries(lines).distinct()
+        marks = entries.where(F.col("list_name") == PUNCTUATION).collect()
+        stop_words = entries.where(F.col("list_name") == STOP_WORDS).selectExpr("entry AS word")
+        return cls("".join(sorted(row.entry for row in marks)), stop_words)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, stop_words_path: str, punctuation_path: str) -> Lexicon:
-        """Read two text files with one entry per line."""
-
-        def lines(name: str, path: str) -> DataFrame:
-            return spark.read.text(path).select(F.lit(name).alias("list_name"), F.col("value").alias("line"))
-
-        return cls.from_lines(lines("stopwords", stop_words_path).union(lines("punctuation", punctuation_path)))
+    def from_files(
+        cls, spark: SparkSession, stop_words_path: str | None = None, punctuation_path: str | None = None
+    ) -> Lexicon:
+        """Read text files with one entry per line. Without a file, a list is that of :meth:`english`."""
+        default = cls.english(spark)
+        words = cls.from_lines(read_list(spark, STOP_WORDS, stop_words_path)) if stop_words_path else default
+        marks = cls.from_lines(read_list(spark, PUNCTUATION, punctuation_path)) if punctuation_path else default
+        return cls(marks.marks, words.stop_words)
 
     @classmethod
     def english(cls, spark: SparkSession) -> Lexicon:
-        """The built-in lists for English text."""
-        words = {*StopWordsRemover.loadDefaultStopWords("english"), *CONTRACTION_PARTS} - {*KEPT_MODALS}
-        return cls(ENGLISH_MARKS, spark.createDataFrame(pa.table({"word": sorted(words)})))
+        """``ENGLISH_MARKS`` and Spark's English stop list, unchanged."""
+        words = StopWordsRemover.loadDefaultStopWords("english")
+        return cls(ENGLISH_MARKS, spark.createDataFrame(pa.table({"word": words})))

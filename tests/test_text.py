@@ -67,7 +67,7 @@ def test_cleaning_keeps_order_and_repeats(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(cleaning, "MAX_INLINE_STOP_WORDS", inline_limit)
     texts = texts_frame(spark, ["The U.S. won't cut oil-prices!", "z oil the oil a\\b", "the, of", ""])
     cleaned = cleaning.clean_texts(texts, Lexicon.english(spark), "row_id").orderBy("row_id")
-    assert [row.text for row in cleaned.collect()] == ["u cut oil prices", "z oil oil a\\b", "", ""]
+    assert [row.text for row in cleaned.collect()] == ["u won cut oil prices", "z oil oil a\\b", "", ""]
 
 
 def test_lexicon_files_give_whole_lines_and_first_characters(spark, tmp_path):
