@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from pigeonhole.execution import lookup
+from pigeonhole.sources.storage import exists, write_table
+
 # Quotes are doubled, spaces are kept, and only a line feed outside quotes ends a record.
 _DIALECT = {
     "header": True,
@@ -19,6 +22,8 @@ _DIALECT = {
 }
 # Files whose fields may span lines can't be split among tasks, so none may grow large.
 _ROWS_PER_FILE = 2_000_000
+# In Base64 and after the name of its column, this still fits the 255 bytes that file systems allow.
+_MAX_NAME_BYTES = 165
 
 
 def write_predictions(predictions: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -28,10 +33,12 @@ def write_predictions(predictions: DataFrame, path: str, folders: Sequence[str]
     writes its own files, so a classifier with most of the rows is not funnelled through one task.
     """
     names = _text_folders(predictions.schema, folders)
-    # Encoded names are plain ASCII, and none can pass for the name that Spark reserves for null.
-    encoded = predictions.withColumns({name: F.regexp_replace(F.url_encode(name), "^_", "%5F") for name in names})
+    encoded = predictions.withColumns({name: _folder_name(F.col(name)) for name in names})
     writer = encoded.withColumnRenamed("category", "class").write.mode("overwrite").partitionBy(*folders)
     writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static").csv(path)
+    for name in names:
+        too_long = predictions.where(F.octet_length(name) > _MAX_NAME_BYTES).select(name).distinct()
+        write_table(too_long.select(_folder_name(F.col(name)), name).toDF(name, "long_name"), _long_names(path, name))
     return read_predictions(predictions.sparkSession, path, predictions.schema, folders)
 
 
@@ -43,8 +50,31 @@ def read_predictions(spark: SparkSession, path: str, schema: StructType, folders
     # With a null marker that no file holds, an empty field reads as null and "" as the empty string.
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": uuid.uuid4().hex}
     rows = spark.read.schema(stored).options(**_DIALECT, **strict).csv(path)
-    decoded = {name: F.url_decode(F.coalesce(name, F.lit(""))) for name in _text_folders(schema, folders)}
-    return rows.withColumnRenamed("class", "category").withColumns(decoded).select(*schema.names)
+    for name in _text_folders(schema, folders):
+        value = F.when(F.col(name).startswith("~"), F.unbase64(F.translate(name, "-_~", "+/")).cast("string"))
+        if exists(spark, _long_names(path, name)):
+            rows = lookup(rows, spark.read.parquet(_long_names(path, name)), [name], "left")
+            value = F.coalesce("long_name", value)
+        rows = rows.withColumn(name, F.coalesce(value, name)).drop("long_name")
+    return rows.withColumnRenamed("class", "category").select(*schema.names)
+
+
+def _folder_name(value: Column) -> Column:
+    """A value in ASCII characters that Spark doesn't escape.
+
+    A plain name stays as it is. Any other is ``~`` and its URL-safe Base64, or, if that would be too long,
+    ``~~`` and its digest, which a hidden table in the same folder explains.
+    """
+    data = value.cast("binary")
+    return (
+        F.when(F.octet_length(value) > _MAX_NAME_BYTES, F.concat(F.lit("~~"), F.sha2(data, 256)))
+        .when(value.rlike(r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\z"), value)
+        .otherwise(F.concat(F.lit("~"), F.translate(F.base64(data), "+/=\r\n", "-_")))
+    )
+
+
+def _long_names(path: str, column: str) -> str:
+    return f"{path}/_long_names/{column}"
 
 
 def _text_folders(schema: StructType, folders: Sequence[str]) -> list[str]:
