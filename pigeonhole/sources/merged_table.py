@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import greatest_per_key
-from pigeonhole.sources.storage import Versions
+from pigeonhole.sources.storage import Versions, count_bytes
 
 
 class MergedTable:
@@ -20,6 +21,11 @@ class MergedTable:
     Keys are never null.
 
     Every write is a version, whose manifest names the versions that hold the snapshot and the updates.
+    ``fan_in`` updates of one tier are combined into one of the next, and into a new snapshot if by then the
+    updates take ``compact_ratio`` times its bytes. So a row is rewritten only a logarithmic number of times.
+
+    With ``keep_versions``, only that many of the newest versions stay readable. The object then removes the
+    folders that it wrote itself and that none of them needs; ``unused_versions`` names those of earlier runs.
     """
 
     def __init__(
@@ -28,12 +34,16 @@ class MergedTable:
         path: str,
         key: Sequence[str],
         order: Sequence[str | Column],
-        max_updates: int = 32,
+        fan_in: int = 8,
+        compact_ratio: float = 1.0,
+        keep_versions: int | None = None,
     ) -> None:
+        if fan_in < 2 or (keep_versions is not None and keep_versions < 1):
+            raise ValueError("fan_in must be at least 2, and keep_versions at least 1.")
         self.spark = spark
         self.key = list(key)
         self.order = list(order)
-        self.max_updates = max_updates
+        self.fan_in, self.compact_ratio, self.keep_versions = fan_in, compact_ratio, keep_versions
         self._versions = Versions(spark, path)
 
     def version(self) -> int:
@@ -46,13 +56,18 @@ class MergedTable:
         self._write_snapshot(rows, "replace")
 
     def merge(self, rows: DataFrame) -> None:
-        """Add updates. Once many have piled up they are combined into one, still without touching the snapshot."""
+        """Add updates, and combine or compact those that have piled up."""
         latest = self._versions.latest()
-        snapshot, earlier = (latest.manifest["snapshot"], latest.manifest["updates"]) if latest else (None, [])
-        updates = self._write_updates(rows, "merge", snapshot, earlier)
-        if len(updates) >= self.max_updates:
-            combined = greatest_per_key(self._scan(updates, rows.schema.toDDL()), self.key, self.order)
-            self._write_updates(combined, "combine", snapshot, [])
+        snapshot, updates, tiers = map(latest.manifest.get, ("snapshot", "updates", "tiers")) if latest else (None, [], [])
+        tiers = [*(tiers or [0] * len(updates)), 0]
+        updates = self._write_updates(rows, "merge", snapshot, updates, tiers)
+        while tiers[-self.fan_in :] == tiers[-1:] * self.fan_in:
+            if self._bytes(updates) >= self.compact_ratio * self._bytes([snapshot] if snapshot else []):
+                self.compact()
+                return
+            combined = greatest_per_key(self._scan(updates[-self.fan_in :], rows.schema.toDDL()), self.key, self.order)
+            tiers = [*tiers[: -self.fan_in], tiers[-1] + 1]
+            updates = self._write_updates(combined, "combine", snapshot, updates[: -self.fan_in], tiers)
 
     def compact(self) -> None:
         """Rewrite the table as one plain Parquet folder, which pays once the updates are a good part of it."""
@@ -79,24 +94,41 @@ class MergedTable:
 
     def keys_updated_since(self, version: int) -> DataFrame:
         """The keys that merges after a version have named."""
+        if version < self.version() - (self.keep_versions or inf):
+            raise ValueError(f"The table in {self._versions.path} no longer has all writes since version {version}.")
         later = list(itertools.takewhile(lambda write: write.number > version, self._versions.newest_first()))
         if any(write.manifest["action"] == "replace" for write in later):
             raise ValueError(f"The table in {self._versions.path} was replaced after version {version}.")
         merges = [write.number for write in later if write.manifest["action"] == "merge"]
         return (self._scan(merges, later[0].manifest["schema"]) if merges else self.read().limit(0)).select(self.key)
 
+    def unused_versions(self) -> list[str]:
+        """The folders that no kept version needs, and that their owner may therefore delete."""
+        return [self._versions.folder(number) for number in sorted(set(self._versions.numbers()) - self._needed())]
+
+    def _needed(self) -> set[int]:
+        kept = itertools.islice(self._versions.newest_first(), self.keep_versions)
+        return {number for version in kept for number in [version.manifest["snapshot"], *version.manifest["updates"]]}
+
+    def _bytes(self, numbers: Sequence[int]) -> int:
+        return sum(count_bytes(self.spark, f"{self._versions.folder(number)}/rows") for number in numbers)
+
     def _write_snapshot(self, rows: DataFrame, action: str) -> None:
         number = self._versions.next_number()
-        self._write(number, rows, action=action, snapshot=number, updates=[])
+        self._write(number, rows, action=action, snapshot=number, updates=[], tiers=[])
 
-    def _write_updates(self, rows: DataFrame, action: str, snapshot: int | None, earlier: list[int]) -> list[int]:
+    def _write_updates(
+        self, rows: DataFrame, action: str, snapshot: int | None, earlier: list[int], tiers: list[int]
+    ) -> list[int]:
         updates = [*earlier, self._versions.next_number()]
-        self._write(updates[-1], rows, action=action, snapshot=snapshot, updates=updates)
+        self._write(updates[-1], rows, action=action, snapshot=snapshot, updates=updates, tiers=tiers)
         return updates
 
     def _write(self, number: int, rows: DataFrame, **manifest: object) -> None:
         rows.write.parquet(f"{self._versions.folder(number)}/rows")
         self._versions.commit(number, {**manifest, "schema": rows.schema.toDDL()})
+        if self.keep_versions:
+            self._versions.discard_own(keep=self._needed())
 
     def _scan(self, numbers: Sequence[int], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._versions.folder(number)}/rows" for number in numbers))

@@ -9,9 +9,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,12 @@ def count_files(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a manifest or a marker."""
     files, location = _locate(spark, path)
@@ -169,10 +175,20 @@ class Versions:
 
     spark: SparkSession
     path: str
+    _own: set[int] = field(default_factory=set, init=False, compare=False)
 
     def next_number(self) -> int:
-        """The version to write next, beyond any that was left unfinished."""
-        return max(self._numbers(), default=0) + 1
+        """The version to write next, beyond any that was left unfinished. Its folder doesn't exist yet."""
+        number = max(self.numbers(), default=0) + 1
+        self._own.add(number)
+        return number
+
+    def discard_own(self, keep: Collection[int]) -> None:
+        """Remove the versions that were written through this very object, except those to keep."""
+        for number in self._own - set(keep):
+            files, location = _locate(self.spark, self.folder(number))
+            files.delete(location, True)
+            self._own.remove(number)
 
     def folder(self, number: int) -> str:
         return f"{self.path}/{number:06d}"
@@ -191,11 +207,12 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """The committed versions."""
-        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
+        return filter(None, map(self.get, sorted(self.numbers(), reverse=True)))
 
     def latest(self) -> Version | None:
         """The newest committed version, if there is one."""
         return next(self.newest_first(), None)
 
-    def _numbers(self) -> list[int]:
+    def numbers(self) -> list[int]:
+        """All versions that have a folder, committed or not."""
         return [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]

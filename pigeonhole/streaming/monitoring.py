@@ -5,6 +5,8 @@ Running counts only grow, so in the stored tables the row with the larger count
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +22,11 @@ from pigeonhole.sources.storage import output_folder
 from pigeonhole.streaming.backfill import appending, checkpointed, run_until_caught_up, stream_table
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(filed_at) / 86400))) AS day"
+# Readers that began on one of the last few versions can still finish.
+KEPT_VERSIONS = 4
+RUN_BUCKETS = 32
+
+_monitored = partial(MergedTable, keep_versions=KEPT_VERSIONS)
 
 
 class VocabularyMonitor:
@@ -27,8 +34,8 @@ class VocabularyMonitor:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.first_days = MergedTable(spark, f"{folder}/vocabulary", ["term"], [-F.unix_date("day")])
-        self.daily_words = MergedTable(spark, f"{folder}/daily_words", ["day", "batch_no"], ["n_words"])
+        self.first_days = _monitored(spark, f"{folder}/vocabulary", ["term"], [-F.unix_date("day")])
+        self.daily_words = _monitored(spark, f"{folder}/daily_words", ["day", "batch_no"], ["n_words"])
 
     def writers(self, articles: DataFrame) -> list[DataStreamWriter]:
         """A vocabulary grows without bound, so it lives in its table and not in the stream's state."""
@@ -62,29 +69,34 @@ def stream_vocabulary_growth(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 class FoldMonitor:
-    """Stored tables of each fold's tallies per label and of the ``scores`` that follow from them."""
+    """Each batch's tallies per fold and label, filed by a bucket of the run, and the ``scores`` that follow."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
-        self.tallies = MergedTable(spark, f"{folder}/label_tallies", [*FOLD, "label"], ["support", "predicted"])
-        self.scores = MergedTable(spark, f"{folder}/fold_scores", FOLD, ["n_rows"])
+    def __init__(self, spark: SparkSession, folder: str, run_buckets: int = RUN_BUCKETS) -> None:
+        """A folder must always be used with the same number of buckets."""
+        self.spark, self.folder, self.run_buckets = spark, folder, run_buckets
+        self.scores = _monitored(spark, f"{folder}/fold_scores", FOLD, ["n_rows"])
 
     def writers(self, files: DataFrame) -> list[DataStreamWriter]:
-        """Each batch rescores only the folds that it brought lines for."""
+        """The stream keeps no state: the tallies of different batches simply add up."""
         lines = parse_lines(files).where("fold IS NOT NULL")
-
-        def rescore(changed: DataFrame, _: int) -> None:
-            before = self.tallies.version()
-            self.tallies.merge(changed)
-            touched = self.tallies.read().join(self.tallies.keys_updated_since(before), FOLD, "left_semi")
-            self.scores.merge(metrics.overall_scores(touched, FOLD))
-
-        tallies = metrics.label_tallies(accepted_predictions(lines), FOLD)
         return [
-            checkpointed(tallies, self.folder, "fold_scores").outputMode("update").foreachBatch(rescore),
+            checkpointed(accepted_predictions(lines), self.folder, "fold_scores").foreachBatch(self.add_batch),
             appending(rejected_lines(lines), self.folder, "quarantine"),
         ]
 
+    def add_batch(self, predictions: DataFrame, batch_no: int) -> None:
+        """File a batch's tallies, in place of those of an earlier try, and rescore the folds that it touches."""
+        place = {"run_bucket": F.pmod(F.xxhash64("run_id"), F.lit(self.run_buckets)), "batch_no": F.lit(batch_no)}
+        with cached(metrics.label_tallies(predictions, FOLD).withColumns(place), "*") as tallies:
+            writer = tallies.hint("rebalance", "run_bucket").write.option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").partitionBy(*place).parquet(f"{self.folder}/label_tallies")
+            if buckets := [row.run_bucket for row in tallies.select("run_bucket").distinct().collect()]:
+                stored = self.spark.read.schema(tallies.schema).option("basePath", f"{self.folder}/label_tallies")
+                history = stored.parquet(*(f"{self.folder}/label_tallies/run_bucket={bucket}" for bucket in buckets))
+                touched = history.join(tallies.select(*FOLD).distinct(), FOLD, "left_semi").groupBy(*FOLD, "label")
+                totals = touched.agg(*(F.sum(name).alias(name) for name in ("support", "predicted", "hits")))
+                self.scores.merge(metrics.overall_scores(totals, FOLD))
+
 
 def stream_fold_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep fold scores current while running experiments drop their prediction files.
@@ -101,7 +113,7 @@ class AccuracyMonitor:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.scores = MergedTable(spark, f"{folder}/hourly_scores", ["classifier", "hour_start"], ["n_rows"])
+        self.scores = _monitored(spark, f"{folder}/hourly_scores", ["classifier", "hour_start"], ["n_rows"])
 
     def writers(self, predictions: DataFrame) -> list[DataStreamWriter]:
         """The stream's state is two counts per classifier and hour."""

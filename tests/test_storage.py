@@ -12,6 +12,7 @@ from pigeonhole.sources import storage
 from pigeonhole.sources.file_tree import write_tree
 from pigeonhole.sources.merged_table import MergedTable
 from pigeonhole.sources.model_store import ModelNotFoundError, load_model, save_model
+from pigeonhole.sources.prediction_csv import write_predictions
 from pigeonhole.sources.tables import SchemaError, read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame_of, rows_of, table_rows
 
@@ -63,6 +64,11 @@ def test_a_real_folder_tree_is_imported_with_its_faults_reported(spark, tmp_path
         "test/grain/0004": b"bad\xfc",
         "test/grain/notes": b"x",
         "README": b"x",
+        "training/grain/2": b"",
+        "training/_misc/5": b"Hidden from globs.",
+        "training/grain/_6": b"x",
+        "training/grain/.7.gz": b"x",
+        "training/grain/old/8": b"x",
     }
     root = tmp_path / "my corpus"
     for path, content in files.items():
@@ -71,9 +77,15 @@ def test_a_real_folder_tree_is_imported_with_its_faults_reported(spark, tmp_path
     texts = corpus.import_folders(spark, str(root), f"{tmp_path}/out")
     assert sorted(texts.select("doc_id", "split", "category", "text").collect()) == [
         (1, "training", "grain", "Wheat up corn  down"),
+        (2, "training", "grain", ""),
         (3, "test", "nat gas%20", "Gas fell."),
+        (5, "training", "_misc", "Hidden from globs."),
     ]
-    assert reasons(spark, f"{tmp_path}/out") == {"bad_encoding": 1, "bad_name": 1, "bad_path": 1}
+    assert reasons(spark, f"{tmp_path}/out") == {"bad_encoding": 1, "bad_name": 3, "bad_path": 2}
+    landed = texts.select("path").union(spark.read.parquet(f"{tmp_path}/out/quarantine").select("path"))
+    assert sorted(row.path for row in landed.collect()) == sorted(files)
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        corpus.import_folders(spark, f"{root}/absent", f"{tmp_path}/out")
     with pytest.raises(FileExistsError):
         write_tree(frame_of(spark, files.items(), "path string, content binary"), str(root))
 
@@ -90,6 +102,12 @@ def test_exported_files_have_a_header_and_keep_classifier_and_fold_in_the_path(s
     assert reports.predictions_csv_export(spark, empty_dir, str(tmp_path)).count() == 0
 
 
+def test_classifier_names_of_any_length_and_script_read_back_unchanged(spark, tmp_path):
+    names = ["ж" * 60, "木" * 40, "木" * 55, "é" * 900, "x" * 300, "", "~", "~~a", "a/b=c%2F", "__HIVE_DEFAULT_PARTITION__"]
+    rows = frame_of(spark, [(name, 1.0) for name in [*names, "007", "NB"]], "classifier string, label double")
+    assert sorted(write_predictions(rows, str(tmp_path), ["classifier"]).collect()) == sorted(rows.collect())
+
+
 def test_a_failed_save_leaves_the_earlier_model_in_use(spark, tmp_path):
     with pytest.raises(ModelNotFoundError, match="No scaler is saved"):
         load_model(spark, str(tmp_path), "scaler")
@@ -113,7 +131,7 @@ def test_merges_commute_repeat_and_survive_compaction(spark, tmp_path):
     def rows(*pairs):
         return frame_of(spark, pairs, "key string, n int")
 
-    table = MergedTable(spark, str(tmp_path), ["key"], ["n"], max_updates=3)
+    table = MergedTable(spark, str(tmp_path), ["key"], ["n"], fan_in=3, compact_ratio=10)
     table.replace(rows(("a", 5), ("b", 1)))
     for update in [rows(("b", 3), ("c", 2)), rows(("a", 4), ("b", 2)), rows(("b", 3), ("c", 2)), rows(("c", 1))]:
         table.merge(update)
@@ -125,6 +143,18 @@ def test_merges_commute_repeat_and_survive_compaction(spark, tmp_path):
     assert {row.key for row in table.keys_updated_since(3).collect()} == {"b", "c"}
 
 
+def test_retention_removes_only_what_the_same_writer_made(spark, tmp_path):
+    for first in (0, 3):
+        table = MergedTable(spark, str(tmp_path), ["id"], ["id"], fan_in=3, keep_versions=1)
+        for key in range(first, first + 3):
+            table.merge(spark.range(key, key + 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(6))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["000004", "000008"]
+    assert table.unused_versions() == [f"{tmp_path}/000004"]
+    with pytest.raises(ValueError, match="no longer has"):
+        table.keys_updated_since(4)
+
+
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark, odd_dir, tmp_path):
     folder, changes = str(tmp_path), read_table(spark, odd_dir, "article_changes")
     store = corpus.start_corpus_store(spark, odd_dir, folder)

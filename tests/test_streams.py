@@ -1,12 +1,13 @@
 """Streams must end with the same tables whatever the arrival order, and across stops and replayed batches."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from pigeonhole.plans import corpus_sql
 from pigeonhole.streaming import corpus, monitoring, monitoring_sql
 from pigeonhole.streaming import corpus_sql as corpus_streams_sql
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, rows_of
 
 STREAMS = {
     corpus.stream_corpus_import: ("corpus_files", corpus_streams_sql.DATED_TEXTS),
@@ -60,3 +61,16 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd_d
 def test_a_table_that_starts_as_one_file_is_followed_as_it_grows(spark, odd_dir, tmp_path):
     hourly = run_with_a_crash(spark, monitoring.stream_hourly_accuracy, "holdout_predictions", tmp_path, 1)
     assert_matches_sql(hourly, odd_dir, monitoring_sql.HOURLY_ACCURACY)
+
+
+def test_over_many_batches_each_reads_one_bucket_and_few_versions_are_kept(spark, monkeypatch, tmp_path):
+    monitor, opened, read = monitoring.FoldMonitor(spark, str(tmp_path)), [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    schema = "run_id bigint, classifier string, fold int, label double, prediction double"
+    for batch_no in range(40):
+        opened.clear()
+        monitor.add_batch(frame_of(spark, [(batch_no % 10, "NB", 0, 0.0, float(batch_no >= 30))], schema), batch_no)
+        assert ["run_bucket=" in path for path in opened if "label_tallies" in path] == [True]
+        assert len(list((tmp_path / "fold_scores").iterdir())) <= monitor.scores.fan_in + monitoring.KEPT_VERSIONS
+    scores = monitor.scores.read().select("run_id", "n_rows", "accuracy")
+    assert sorted(scores.collect()) == [(run_id, 4, 0.75) for run_id in range(10)]
