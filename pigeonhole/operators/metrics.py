@@ -7,6 +7,7 @@ aggregation, so a run or class with most of the rows shrinks before it is shuffl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from pigeonhole.execution import ordered_pairs
 from pigeonhole.functions.aggregates import repeatable_mean, repeatable_sum
 
 METRICS = ("accuracy", "f1_macro", "f1_weighted")
+# The metrics that a search can tune by.
+LARGER_IS_BETTER = {**dict.fromkeys(METRICS, True), "log_loss": False}
+# Log loss takes no probability to be smaller than this.
+MIN_PROBABILITY = 1e-15
 _F1 = "2 * hits / (support + predicted)"
 
 
@@ -75,6 +80,27 @@ def summarize(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return overall_scores(label_tallies(predictions, by), by)
 
 
+def log_loss(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, n_rows, log_loss)``, from the entry for each row's own label in its map of ``probabilities``."""
+    loss = -F.log(F.greatest(F.try_element_at("probabilities", "label"), F.lit(MIN_PROBABILITY)))
+    return answered(predictions).groupBy(*by).agg(F.count("*").alias("n_rows"), repeatable_mean(loss).alias("log_loss"))
+
+
+def require_metrics(names: Sequence[str]) -> None:
+    """Fail unless there is at least one name, and each is that of a metric."""
+    if not names or not set(names) <= LARGER_IS_BETTER.keys():
+        raise ValueError(f"Cannot tune by {list(names)}: choose among {', '.join(LARGER_IS_BETTER)}.")
+
+
+def measure(predictions: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``(*by, n_rows, *names)``. Log loss beside other metrics reads the predictions a second time."""
+    require_metrics(names)
+    counted = set(names) - {"log_loss"}
+    parts = [accuracy(predictions, by) if counted == {"accuracy"} else summarize(predictions, by)] if counted else []
+    parts += [log_loss(predictions, by)] if "log_loss" in names else []
+    return reduce(lambda left, right: left.join(right, [*by, "n_rows"]), parts).select(*by, "n_rows", *names)
+
+
 def f1_across_folds(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per label, the spread of its F1 over the folds where it is true or predicted, and its pooled F1."""
     return label_tallies(predictions, [*by, "fold"]).groupBy(*by, "label").agg(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import Config, Grid
-from pigeonhole.operators.metrics import accuracy
+from pigeonhole.operators.metrics import LARGER_IS_BETTER, measure, require_metrics
+from pigeonhole.operators.scoring import Listing
 from pigeonhole.operators.training_set import ALL_ROWS
 from pigeonhole.sources.storage import materialize
 
@@ -20,34 +22,47 @@ from pigeonhole.sources.storage import materialize
 class GridSearch:
     """A finished search.
 
-    ``scores`` is ``(config_no, fold, n_rows, accuracy, mean_accuracy)`` for each fold that has rows
-    both inside and outside it; the mean weighs all folds the same. ``best_config_no`` is None if no
-    fold could be scored.
+    ``scores`` has ``config_no``, ``fold`` and ``n_rows`` for each fold with rows both inside and outside
+    it, and for each metric its value and, as in ``mean_accuracy``, the configuration's plain mean over the
+    folds. Of the configurations within ``tie_tolerance`` of the best mean of ``metric``, the first is the best.
     """
 
     grid: Grid
     trainer: Trainer
     scores: DataFrame
-    best_config_no: int | None
+    metric: str
+    tie_tolerance: float
 
     @classmethod
-    def run(cls, rows: DataFrame, grid: Grid, tie_tolerance: float = 0.0) -> GridSearch:
-        """Score the grid on labelled vectors that each have one of its folds.
+    def run(
+        cls, rows: DataFrame, grid: Grid, tie_tolerance: float = 0.0, metrics: Sequence[str] = ("accuracy",)
+    ) -> GridSearch:
+        """Score the grid on labelled vectors that each have one of its folds. The first metric decides.
 
-        Selection, scaling and learner are all fitted anew for each fold. Of the configurations within
-        ``tie_tolerance`` of the highest mean accuracy, the first is the best.
+        Selection, scaling and learner are all fitted anew for each fold.
         """
+        require_metrics(metrics)
         trainer = Trainer.prepare(rows, grid.configs, [*grid.folds.numbers, ALL_ROWS])
         fold_models = trainer.only(grid.folds.numbers).fit(grid.configs)
-        predictions = fold_models.predict_out_of_fold(rows.select("row_id", "fold", "label", "indices", "weights"))
+        vectors = rows.select("row_id", "fold", "label", "indices", "weights")
+        predictions = fold_models.predict_out_of_fold(vectors, listing_for(metrics))
+        per_fold = measure(predictions, ["config_no", "fold"], metrics)
         # Adding the folds in a fixed order gives equal scores the same mean to the last bit.
         by_fold = Window.partitionBy("config_no").orderBy("fold")
-        mean = F.avg("accuracy").over(by_fold.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        per_fold = accuracy(predictions, ["config_no", "fold"]).drop("n_right")
-        scores = materialize(per_fold.withColumn("mean_accuracy", mean))
-        means = dict(scores.select("config_no", "mean_accuracy").collect())
-        tied = [config_no for config_no in means if means[config_no] >= max(means.values()) - tie_tolerance]
-        return cls(grid, trainer, scores, min(tied, default=None))
+        all_folds = by_fold.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        scores = materialize(per_fold.withColumns({f"mean_{name}": F.avg(name).over(all_folds) for name in metrics}))
+        return cls(grid, trainer, scores, metrics[0], tie_tolerance)
+
+    def by(self, metric: str) -> GridSearch:
+        """The same search, decided by another of the metrics that it scored."""
+        return replace(self, metric=metric)
+
+    @cached_property
+    def best_config_no(self) -> int | None:
+        """None if no fold could be scored."""
+        merit = F.col(f"mean_{self.metric}") * (1 if LARGER_IS_BETTER[self.metric] else -1)
+        merits = dict(self.scores.select("config_no", merit).collect())
+        return min((no for no in merits if merits[no] >= max(merits.values()) - self.tie_tolerance), default=None)
 
     @property
     def best_config(self) -> Config:
@@ -55,12 +70,22 @@ class GridSearch:
         return self.grid.configs[self.best_config_no or 0]
 
     def refit(self, path: str | None = None, notes: Mapping[str, Any] | None = None) -> Classifier:
-        """Fit the best configuration on all rows, and save it together with the grid and its scores."""
-        settings = {name: list(values) for name, values in self.grid.settings.items()}
-        notes = {**(notes or {}), "grid": settings, "best_config_no": self.best_config_no or 0}
+        """Fit the best configuration on all rows, and save it together with the grid, the metric and the scores."""
+        notes = {**(notes or {}), **search_notes(self.grid, self.metric), "best_config_no": self.best_config_no or 0}
         return self.trainer.only([ALL_ROWS]).fit([self.best_config], path, notes, {"scores": self.scores})
 
 
+def listing_for(metrics: Sequence[str]) -> Listing:
+    """What predictions must list for these metrics to be measured."""
+    return Listing.OWN_LABEL if "log_loss" in metrics else Listing.NONE
+
+
+def search_notes(grid: Grid, metric: str) -> dict[str, Any]:
+    """What a tuned model records of the search that chose it."""
+    settings = {name: list(values) for name, values in grid.settings.items()}
+    return {"grid": settings, "grid_base": asdict(grid.base), "grid_folds": asdict(grid.folds), "metric": metric}
+
+
 def setting_columns(grid: Grid) -> list[Column]:
     """One column per parameter of the grid, with the setting of each row's ``config_no``."""
     columns, repeats = [], len(grid.configs)
@@ -71,11 +96,12 @@ def setting_columns(grid: Grid) -> list[Column]:
 
 
 def search_results(model: Classifier) -> DataFrame:
-    """The search that a saved model came from, as ``(config_no, *settings, mean_accuracy, is_best)``."""
+    """The search that a saved model came from, as ``config_no``, the settings, the mean metric and ``is_best``."""
     if "grid" not in model.notes:
         raise ValueError("This classifier was fitted without tuning, so it has no search results.")
     grid, scores = Grid(model.configs[0], model.notes["grid"]), model.tables["scores"]
     numbers = scores.sparkSession.range(0, len(grid.configs), 1, 1).selectExpr("int(id) AS config_no")
-    means = numbers.join(scores.select("config_no", "mean_accuracy").distinct(), "config_no", "left")
+    mean = f"mean_{model.notes['metric']}"
+    means = numbers.join(scores.select("config_no", mean).distinct(), "config_no", "left")
     is_best = F.col("config_no") == model.notes["best_config_no"]
-    return means.select("config_no", *setting_columns(grid), "mean_accuracy", is_best.alias("is_best"))
+    return means.select("config_no", *setting_columns(grid), mean, is_best.alias("is_best"))

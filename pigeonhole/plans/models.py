@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.execution import concurrently
 from pigeonhole.operators import metrics, naive_bayes
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import GRIDS, Config, DecisionTree, NaiveBayes, RandomForest
 from pigeonhole.operators.corpus import TEST, TRAINING
 from pigeonhole.operators.folds import Folds
+from pigeonhole.operators.scoring import Listing
 from pigeonhole.operators.trees import forest
-from pigeonhole.operators.tuning import GridSearch, setting_columns
+from pigeonhole.operators.tuning import GridSearch, listing_for, search_results, setting_columns
 from pigeonhole.operators.vectors import sound_vectors
 from pigeonhole.plans.inputs import labelled_vectors
 from pigeonhole.plans.outputs import store_with_quarantine
@@ -77,10 +80,36 @@ def cv_best_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return predictions.withColumn("config_no", F.lit(search.best_config_no).cast("int")).where("config_no IS NOT NULL")
 
 
+def tune_by_metric(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    classifier: str = NaiveBayes.name,
+    metric_names: Sequence[str] = tuple(metrics.LARGER_IS_BETTER),
+) -> DataFrame:
+    """Tune a classifier on the vectors' own folds by each chosen metric, then refit, save and test each winner.
+
+    One row per metric and configuration, with ``mean_metric`` over the folds. The row that ``is_best`` also has
+    the same metric on the test split. All metrics share one search. If no fold could be scored, there are no rows.
+    """
+    grid, folder = GRIDS[classifier], output_folder(spark, out_dir, "tune_by_metric")
+    training, tested = (labelled_vectors(spark, data_dir, split) for split in (TRAINING, TEST))
+    search = GridSearch.run(grid.folds.members(training), grid, tie_tolerance=1e-9, metrics=metric_names)
+
+    def results(name: str) -> DataFrame:
+        model = search.by(name).refit(f"{folder}/models/{classifier}_by_{name}")
+        holdout = metrics.measure(model.predict(tested, listing_for([name])), [], [name]).select(name).scalar()
+        means = search_results(model).withColumnRenamed(f"mean_{name}", "mean_metric").dropna(subset="mean_metric")
+        of_winner = F.when(F.col("is_best"), holdout).alias("holdout_metric")
+        return means.select(F.lit(name).alias("metric_name"), "*", of_winner)
+
+    return reduce(DataFrame.union, concurrently(*(partial(results, name) for name in metric_names), spark=spark))
+
+
 def cv_fold_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a Naive Bayes model and predictions for each of the vectors' own folds, and score each fold.
 
-    Run again on the same ``out_dir``, it finishes only the folds that an earlier run did not.
+    Run again on the same ``out_dir``, it finishes only the folds that an earlier run on the same vectors did not.
     """
     folder = output_folder(spark, out_dir, "cv_fold_models")
     validation = ResumableCrossValidation(labelled_vectors(spark, data_dir), NaiveBayes(), folder)
@@ -142,3 +171,23 @@ def forest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = output_folder(spark, out_dir, "forest_export")
     model = _fit_and_save(spark, data_dir, folder, RandomForest())
     return write_table(forest.portable_nodes(model.tables["nodes"]), f"{folder}/forest_nodes")
+
+
+def tree_class_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the test vectors with the published tree and forest, giving each class's probability.
+
+    One row per classifier, vector and ``candidate`` label with a probability above 0, which is the label's share
+    of the leaf reached, averaged over the trees. Writes both models and ``probabilities``.
+    """
+    folder = output_folder(spark, out_dir, "tree_class_probabilities")
+    configs = [DecisionTree(max_bins=None), RandomForest()]
+    trainer = Trainer.prepare(labelled_vectors(spark, data_dir, TRAINING), configs)
+
+    def scored(config: Config) -> DataFrame:
+        model = trainer.fit([config], f"{folder}/models/{config.name}")
+        predictions = model.predict(labelled_vectors(spark, data_dir, TEST), Listing.ALL_LABELS)
+        candidates = F.explode("probabilities").alias("candidate", "probability")
+        return predictions.select(F.lit(config.name).alias("classifier"), "row_id", candidates, "prediction")
+
+    tree, trees = concurrently(*(partial(scored, config) for config in configs), spark=spark)
+    return write_table(tree.union(trees), f"{folder}/probabilities")

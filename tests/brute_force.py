@@ -155,6 +155,11 @@ class NaiveBayes:
             found.append((self.labels[best], 1 / np.exp(scores - scores[best]).sum()))
         return found
 
+    def log_loss(self, rows):
+        joint = self.scaled(rows) @ self.log_likelihood.T + self.log_prior
+        posteriors = [dict(zip(self.labels, np.exp(own - np.logaddexp.reduce(own)))) for own in joint]
+        return fmean(-math.log(max(own.get(row["label"], 0), 1e-15)) for row, own in zip(rows, posteriors))
+
     def predict(self, rows):
         return [{**row, "prediction": label} for row, (label, _) in zip(rows, self.answers(rows))]
 
