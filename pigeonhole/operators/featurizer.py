@@ -6,8 +6,10 @@ work on the much smaller term counts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
@@ -92,18 +94,24 @@ class Featurizer:
     saved: SavedModel
 
     @classmethod
-    def fit(cls, counted: DataFrame, path: str, min_doc_freq: int = MIN_DOC_FREQ) -> Featurizer:
-        """Learn from stored ``count_terms`` rows with a ``category``, and save in place of an earlier fit."""
+    def fit(
+        cls, counted: DataFrame, path: str, min_doc_freq: int = MIN_DOC_FREQ, notes: Mapping[str, Any] | None = None
+    ) -> Featurizer:
+        """Learn from stored ``count_terms`` rows with a ``category``, and save with ``notes`` over an earlier fit."""
         n_documents = counted.agg(F.count("*")).scalar()
         weights = document_frequencies(counted).withColumn("idf", idf(F.col("doc_freq"), n_documents, min_doc_freq))
         tables = {"labels": number_categories(category_sizes(counted)), "weights": weights}
-        return cls(save_model(path, _KIND, {"min_doc_freq": min_doc_freq}, tables))
+        return cls(save_model(path, _KIND, {"min_doc_freq": min_doc_freq, "notes": dict(notes or {})}, tables))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Featurizer:
         """Open a saved featurizer, or raise ``ModelNotFoundError``."""
         return cls(load_model(spark, path, _KIND))
 
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self.saved.settings.get("notes", {})
+
     @property
     def labels(self) -> DataFrame:
         """``(category, label)`` of each known category."""

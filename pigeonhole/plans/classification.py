@@ -41,29 +41,29 @@ def naive_bayes_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Train and save the Naive Bayes preset on the training articles, and predict the test articles."""
-    experiment = _experiment(spark, data_dir, out_dir, "naive_bayes_holdout", mode)
-    return experiment.holdout(NaiveBayes(), mode)
+    with _experiment(spark, data_dir, out_dir, "naive_bayes_holdout", mode) as experiment:
+        return experiment.holdout(NaiveBayes(), mode)
 
 
 def decision_tree_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Train and save the decision-tree preset on the training articles, and predict the test articles."""
-    experiment = _experiment(spark, data_dir, out_dir, "decision_tree_holdout", mode)
-    return experiment.holdout(DecisionTree(), mode)
+    with _experiment(spark, data_dir, out_dir, "decision_tree_holdout", mode) as experiment:
+        return experiment.holdout(DecisionTree(), mode)
 
 
 def random_forest_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Train and save the random-forest preset on the training articles, and predict the test articles."""
-    experiment = _experiment(spark, data_dir, out_dir, "random_forest_holdout", mode)
-    return experiment.holdout(RandomForest(), mode)
+    with _experiment(spark, data_dir, out_dir, "random_forest_holdout", mode) as experiment:
+        return experiment.holdout(RandomForest(), mode)
 
 
 def _search_report(experiment: Experiment, config: Config, mode: Mode) -> DataFrame:
     """One row per configuration of a tuned model, with the best one's accuracy on the test split."""
-    (model,) = experiment.train([config], mode)
+    model = experiment.tune(config, mode)
     tested = metrics.accuracy(experiment.test(model)).select("accuracy").scalar()
     return search_results(model).withColumn("holdout_accuracy", F.when(F.col("is_best"), tested))
 
@@ -72,45 +72,48 @@ def tune_naive_bayes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
 ) -> DataFrame:
     """Search the Naive Bayes grid on 10 folds, then refit, save and test the best model, or load it."""
-    return _search_report(_experiment(spark, data_dir, out_dir, "tune_naive_bayes", mode), NaiveBayes(), mode)
+    with _experiment(spark, data_dir, out_dir, "tune_naive_bayes", mode) as experiment:
+        return _search_report(experiment, NaiveBayes(), mode)
 
 
 def tune_decision_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
 ) -> DataFrame:
     """Search the decision-tree grid on 10 folds, then refit, save and test the best model, or load it."""
-    return _search_report(_experiment(spark, data_dir, out_dir, "tune_decision_tree", mode), DecisionTree(), mode)
+    with _experiment(spark, data_dir, out_dir, "tune_decision_tree", mode) as experiment:
+        return _search_report(experiment, DecisionTree(), mode)
 
 
 def tune_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.TUNE
 ) -> DataFrame:
     """Search the random-forest grid on 3 folds, then refit, save and test the best model, or load it."""
-    return _search_report(_experiment(spark, data_dir, out_dir, "tune_random_forest", mode), RandomForest(), mode)
+    with _experiment(spark, data_dir, out_dir, "tune_random_forest", mode) as experiment:
+        return _search_report(experiment, RandomForest(), mode)
 
 
 def cross_validate_naive_bayes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the Naive Bayes preset, keeping each fold's model."""
-    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_naive_bayes", mode)
-    return experiment.cross_validate(NaiveBayes(), mode)
+    with _experiment(spark, data_dir, out_dir, "cross_validate_naive_bayes", mode) as experiment:
+        return experiment.cross_validate(NaiveBayes(), mode)
 
 
 def cross_validate_decision_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the decision-tree preset, keeping each fold's model."""
-    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_decision_tree", mode)
-    return experiment.cross_validate(DecisionTree(), mode)
+    with _experiment(spark, data_dir, out_dir, "cross_validate_decision_tree", mode) as experiment:
+        return experiment.cross_validate(DecisionTree(), mode)
 
 
 def cross_validate_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT
 ) -> DataFrame:
     """Predict every article out of fold with the random-forest preset, keeping each fold's model."""
-    experiment = _experiment(spark, data_dir, out_dir, "cross_validate_random_forest", mode)
-    return experiment.cross_validate(RandomForest(), mode)
+    with _experiment(spark, data_dir, out_dir, "cross_validate_random_forest", mode) as experiment:
+        return experiment.cross_validate(RandomForest(), mode)
 
 
 def compare_presets(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: Mode = Mode.FIT) -> DataFrame:
@@ -118,8 +121,8 @@ def compare_presets(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     One row per metric and pair of classifiers. Also writes ``fold_scores``, ``anova`` and ``pairwise``.
     """
-    experiment = _experiment(spark, data_dir, out_dir, "compare_presets", mode)
-    predictions = experiment.cross_validate_all(list(PRESETS.values()), mode)
+    with _experiment(spark, data_dir, out_dir, "compare_presets", mode) as experiment:
+        predictions = experiment.cross_validate_all(list(PRESETS.values()), mode)
     scores = write_table(metrics.summarize(predictions, ["classifier", "fold"]), f"{experiment.folder}/fold_scores")
     return compare_fold_scores(scores, [], experiment.folder)
 
@@ -132,8 +135,8 @@ def multilabel_classify(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = output_folder(spark, out_dir, "multilabel_classify")
     articles = multilabel_import(spark, data_dir, folder)
     documents = articles.selectExpr("doc_id AS row_id", "doc_id", "split", "categories AS category", "text")
-    experiment = Experiment(documents, folder)
-    named = experiment.featurizer.name_predictions(experiment.holdout(NaiveBayes()))
+    with Experiment(documents, folder) as experiment:
+        named = experiment.featurizer.name_predictions(experiment.holdout(NaiveBayes()))
     return named.selectExpr("row_id AS doc_id", "category AS categories", "predicted_category AS predicted_categories")
 
 
@@ -142,8 +145,8 @@ def classify_unlabelled(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The model learns from the labelled articles of all splits. Writes it, the featurizer and ``suggestions``.
     """
-    experiment = _experiment(spark, data_dir, out_dir, "classify_unlabelled")
-    model = Classifier.fit(experiment.vectors, NaiveBayes(), f"{experiment.folder}/models/NB_all_splits")
+    with _experiment(spark, data_dir, out_dir, "classify_unlabelled") as experiment:
+        model = Classifier.fit(experiment.vectors, NaiveBayes(), f"{experiment.folder}/models/NB_all_splits")
     unlabelled = article_texts(spark, data_dir).where("category IS NULL").select("row_id", "doc_id", "text")
     predictions = model.predict(experiment.featurizer.weigh(count_terms(unlabelled)))
     named = experiment.featurizer.name_predictions(predictions)
@@ -155,8 +158,8 @@ def _compare_variants(spark: SparkSession, **variants: Callable[[], Experiment])
     """Each variant's number of weighted features and Naive Bayes hold-out scores."""
 
     def evaluate(variant: str) -> DataFrame:
-        experiment = variants[variant]()
-        scores = metrics.summarize(experiment.holdout(NaiveBayes())).where("n_rows > 0")
+        with variants[variant]() as experiment:
+            scores = metrics.summarize(experiment.holdout(NaiveBayes())).where("n_rows > 0")
         return scores.select(
             F.lit(variant).alias("variant"),
             F.lit(experiment.featurizer.n_weighted_features).alias("n_features"),

@@ -12,16 +12,18 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict
 from enum import StrEnum
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently, spread
+from pigeonhole.execution import concurrently, fingerprint, spread
 from pigeonhole.functions.aggregates import repeatable_mean
 from pigeonhole.operators import metrics
 from pigeonhole.operators.classifier import Classifier, Trainer
@@ -30,11 +32,11 @@ from pigeonhole.operators.corpus import TEST, TRAINING, in_split, labelled
 from pigeonhole.operators.featurizer import Featurizer, count_terms
 from pigeonhole.operators.folds import Folds
 from pigeonhole.operators.training_set import ALL_ROWS
-from pigeonhole.operators.tuning import GridSearch
+from pigeonhole.operators.tuning import GridSearch, search_notes
 from pigeonhole.plans.corpus import corpus_import
+from pigeonhole.sources.experiment_files import write_stage
 from pigeonhole.sources.model_store import ModelNotFoundError
-from pigeonhole.sources.prediction_csv import write_predictions
-from pigeonhole.sources.storage import materialize, output_folder, write_text
+from pigeonhole.sources.storage import output_folder, scratch_tables, write_text
 from pigeonhole.sources.tables import require_columns, table_path
 
 log = logging.getLogger(__name__)
@@ -49,15 +51,19 @@ class Mode(StrEnum):
     FIT = "fit"  # Fit it, in place of any saved one.
     TUNE = "tune"  # Search its grid and fit the best configuration, in place of any saved one.
     LOAD = "load"  # Use the saved one, and fail if there is none.
-    RESUME = "resume"  # Use the saved one if an earlier attempt got that far, and fit it otherwise.
+    RESUME = "resume"  # Use the saved one if it came from the same input and settings, and fit it otherwise.
 
 
-class Experiment:
+class Experiment(ExitStack):
     """Featurized documents and the stages that can be run on them.
 
     Documents have ``split``, ``category``, ``text``, a unique ``row_id`` and a ``doc_id`` that the
     copies of an article share. The featurizer learns from all splits, or with ``strict_holdout``
-    from the training split alone. ``mode`` applies to the featurizer; each stage takes its own.
+    from the training split alone. ``mode`` applies to the featurizer; each stage takes its own, and
+    tunes by ``metric``.
+
+    The documents' term counts are stored when something is first fitted. If the experiment is used in a
+    ``with`` block they are removed at its end, and only what the stages have written remains.
     """
 
     def __init__(
@@ -68,29 +74,38 @@ class Experiment:
         strict_holdout: bool = False,
         folds: Folds = Folds(),
         grids: Mapping[str, Grid] = GRIDS,
+        metric: str = "accuracy",
     ) -> None:
+        super().__init__()
         require_columns(documents, "split string, category string, text string", "the documents")
+        metrics.require_metrics([metric])
         self.spark, self.folder, self.folds, self.grids = documents.sparkSession, folder, folds, grids
-        path = f"{folder}/models/featurizer"
-        saved = self._saved(Featurizer.load, path, mode)
-        texts = labelled(documents).select("row_id", "doc_id", "split", "category", "text")
-        counted = materialize(count_terms(spread(texts)))
-        self.featurizer = saved or Featurizer.fit(in_split(counted, TRAINING) if strict_holdout else counted, path)
-        self.vectors = self.featurizer.transform(counted).fillna(UNKNOWN_LABEL, "label")
-        self._learnable = self.vectors.where(F.col("label") != UNKNOWN_LABEL)
+        self.metric, self._storing, self._fingerprint = metric, Lock(), None
+        self._counted = count_terms(spread(labelled(documents).select("row_id", "doc_id", "split", "category", "text")))
+        self.featurizer = self._featurizer(f"{folder}/models/featurizer", mode, strict_holdout)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """Each document with its ``label`` and its TF-IDF vector."""
+        return self.featurizer.transform(self._counted).fillna(UNKNOWN_LABEL, "label")
 
     def train(self, configs: Sequence[Config], mode: Mode = Mode.FIT) -> list[Classifier]:
         """One model of the training split for each configuration, no two of which may be of one kind."""
         if mode == Mode.TUNE:
-            return [self._search(config).refit(self._model_path(config), self._notes()) for config in configs]
-        return self._models(configs, mode, in_split(self._learnable, TRAINING), [ALL_ROWS], "", self._notes())
+            return [self.tune(config) for config in configs]
+        return self._models(configs, mode, partial(in_split, split=TRAINING), [ALL_ROWS], "", {})
+
+    def tune(self, config: Config, mode: Mode = Mode.TUNE) -> Classifier:
+        """The best model in the grid of this kind of classifier. Resuming takes only the result of the same search."""
+        path = self._model_path(config)
+        saved = self._reusable(path, mode, search_notes(self.grids[config.name], self.metric))
+        return saved or self._search(config).refit(path, self._origin())
 
     def test(self, model: Classifier) -> DataFrame:
         """Predict the test split, write that as CSV, report the accuracy and return the written rows."""
         name = model.configs[0].name
         tested = in_split(self.vectors, TEST).select("row_id", "category", "label", "indices", "weights")
-        predicted = model.predict(tested).select("row_id", "category", "label", "prediction")
-        predictions = write_predictions(predicted, f"{self.folder}/holdout/classifier={name}")
+        predictions = write_stage(model.predict(tested), self.folder, "holdout", name)
         report = metrics.accuracy(predictions).first().asDict()
         log.info("Hold-out result of %s: %s", name, report)
         write_text(self.spark, f"{self.folder}/reports/{name}_holdout_accuracy.json", json.dumps(report))
@@ -104,14 +119,13 @@ class Experiment:
         """For each configuration, one model per fold of the documents of all splits, and one of them all."""
         if mode == Mode.TUNE:
             configs = [self._search(config).best_config for config in configs]
-        rows, fits = self.folds.assign(self._learnable), [*self.folds.numbers, ALL_ROWS]
-        return self._models(configs, mode, rows, fits, "_folds", self._notes(folds=asdict(self.folds)))
+        fits, notes = [*self.folds.numbers, ALL_ROWS], {"folds": asdict(self.folds)}
+        return self._models(configs, mode, self.folds.assign, fits, "_folds", notes)
 
     def predict_out_of_fold(self, model: Classifier) -> DataFrame:
         """Predict each document with the fold model that didn't see it, and write one CSV folder per fold."""
         predicted = model.predict_out_of_fold(Folds(**model.notes["folds"]).assign(self.vectors.drop("split")))
-        columns = predicted.select("row_id", "doc_id", "category", "label", "fold", "prediction")
-        return write_predictions(columns, f"{self.folder}/folds/classifier={model.configs[0].name}", ["fold"])
+        return write_stage(predicted, self.folder, "folds", model.configs[0].name)
 
     def cross_validate(self, config: Config, mode: Mode = Mode.FIT) -> DataFrame:
         """Get one classifier's fold models and return its out-of-fold predictions."""
@@ -151,13 +165,42 @@ class Experiment:
 
     def _search(self, config: Config) -> GridSearch:
         grid = self.grids[config.name]
-        return GridSearch.run(grid.folds.assign(in_split(self._learnable, TRAINING)), grid)
+        return GridSearch.run(grid.folds.assign(in_split(self._learnable(), TRAINING)), grid, metrics=[self.metric])
 
     def _model_path(self, config: Config, suffix: str = "") -> str:
         return f"{self.folder}/models/{config.name}{suffix}"
 
-    def _notes(self, **more: Any) -> dict[str, Any]:
-        return {"featurizer_version": self.featurizer.saved.version, **more}
+    def _input(self) -> str:
+        """The fingerprint of the documents' term counts, which the first call stores for the passes to come."""
+        with self._storing:
+            if self._fingerprint is None:
+                self._counted = self.enter_context(scratch_tables(self.spark))(self._counted)
+                vars(self).pop("vectors", None)
+                self._fingerprint = fingerprint(self._counted.withColumn("term_counts", F.unwrap_udt("term_counts")))
+            return self._fingerprint
+
+    def _learnable(self) -> DataFrame:
+        self._input()
+        return self.vectors.where(F.col("label") != UNKNOWN_LABEL)
+
+    def _origin(self) -> dict[str, Any]:
+        return {"input": self._input(), "featurizer_version": self.featurizer.saved.version}
+
+    def _featurizer(self, path: str, mode: Mode, strict_holdout: bool) -> Featurizer:
+        saved = self._saved(Featurizer.load, path, mode)
+        if mode == Mode.LOAD:
+            return saved
+        notes = {"input": self._input(), "strict_holdout": strict_holdout}
+        if saved and saved.notes == notes:
+            return saved
+        return Featurizer.fit(in_split(self._counted, TRAINING) if strict_holdout else self._counted, path, notes=notes)
+
+    def _reusable(self, path: str, mode: Mode, notes: Mapping[str, Any]) -> Classifier | None:
+        """The saved model if it is to be loaded, or if it has these notes and this input and featurizer."""
+        model = self._saved(Classifier.load, path, mode)
+        if model is None or mode == Mode.LOAD:
+            return model
+        return model if model.notes == {**model.notes, **self._origin(), **notes} else None
 
     def _saved(self, load: Callable[[SparkSession, str], Model], path: str, mode: Mode) -> Model | None:
         if mode in (Mode.FIT, Mode.TUNE):
@@ -170,23 +213,25 @@ class Experiment:
             return None
 
     def _models(
-        self, configs: Sequence[Config], mode: Mode, rows: DataFrame, fits: list[int], suffix: str, notes: dict
+        self,
+        configs: Sequence[Config],
+        mode: Mode,
+        choose_rows: Callable[[DataFrame], DataFrame],
+        fits: list[int],
+        suffix: str,
+        notes: Mapping[str, Any],
     ) -> list[Classifier]:
         """Load what the mode allows, and fit the rest side by side from one shared feature selection."""
         if len({config.name for config in configs}) < len(configs):
             raise ValueError("An experiment keeps one model per kind of classifier.")
 
         def usable(config: Config) -> Classifier | None:
-            model = self._saved(Classifier.load, self._model_path(config, suffix), mode)
-            if model is None or mode == Mode.LOAD:
-                return model
-            # A model of other settings, other folds or an earlier featurizer isn't part of what is resumed.
-            same_settings = model.configs == [config] or "grid" in model.notes
-            return model if same_settings and model.notes == {**model.notes, **notes} else None
+            model = self._reusable(self._model_path(config, suffix), mode, notes)
+            return model if model and (mode == Mode.LOAD or model.configs == [config]) else None
 
         models = {config: usable(config) for config in configs}
         if missing := [config for config in configs if models[config] is None]:
-            trainer = Trainer.prepare(rows, missing, fits)
+            trainer, notes = Trainer.prepare(choose_rows(self._learnable()), missing, fits), {**self._origin(), **notes}
             fitting = (partial(trainer.fit, [config], self._model_path(config, suffix), notes) for config in missing)
             models.update(zip(missing, concurrently(*fitting, spark=self.spark)))
         return list(models.values())
@@ -203,11 +248,13 @@ def run_experiment(
 ) -> DataFrame:
     """Import the corpus files, featurize them, and test and cross-validate each classifier's preset.
 
-    By default a second run on the same ``out_dir`` refits nothing that the first one saved.
+    By default a second run on the same ``out_dir`` refits nothing that the first one saved, unless the corpus
+    has changed.
     """
     folder = output_folder(spark, out_dir, "run_experiment")
     documents = corpus_import(spark, data_dir, folder).withColumnRenamed("path", "row_id")
-    return Experiment(documents, folder, featurizer).scores([PRESETS[name] for name in classifiers], holdout, cv)
+    with Experiment(documents, folder, featurizer) as experiment:
+        return experiment.scores([PRESETS[name] for name in classifiers], holdout, cv)
 
 
 def classify_table(
@@ -231,8 +278,9 @@ def classify_table(
         F.col(class_column).cast("string").alias("category"),
         F.col(text_column).alias("text"),
     )
-    # Without anything to learn from there is no prediction, which counts as a miss.
-    predictions = Experiment(documents, folder).holdout(config).fillna(UNKNOWN_LABEL, "prediction")
+    with Experiment(documents, folder) as experiment:
+        # Without anything to learn from there is no prediction, which counts as a miss.
+        predictions = experiment.holdout(config).fillna(UNKNOWN_LABEL, "prediction")
     report = metrics.class_scores(metrics.label_tallies(predictions, named=True))
     return report.select(F.col("category").alias(class_column), "precision", "recall", "f1", "support")
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
-from functools import partial
+from dataclasses import asdict
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pigeonhole.execution import concurrently
+from pigeonhole.execution import concurrently, fingerprint
 from pigeonhole.operators.classifier import Classifier, Trainer
 from pigeonhole.operators.configs import Config
 from pigeonhole.operators.folds import Folds
 from pigeonhole.sources.model_store import ModelNotFoundError
 from pigeonhole.sources.prediction_csv import read_predictions, write_predictions
-from pigeonhole.sources.storage import Versions, exists, materialize
+from pigeonhole.sources.storage import Versions, exists, read_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +27,9 @@ log = logging.getLogger(__name__)
 class ResumableCrossValidation:
     """Out-of-fold predictions for labelled vectors with a ``fold``, kept in one folder.
 
-    The folds' models are fitted in one pass and saved together. Each fold's predictions are a
-    write of their own, which is finished once Spark has committed it with a ``_SUCCESS`` marker.
+    The folds still to fit share one counting pass, but each saves its own model and predictions as soon
+    as it has them. Both record the settings and a fingerprint of the rows, and count only while those
+    are unchanged. So a stop loses no finished fold, and other input or settings start every fold anew.
     """
 
     def __init__(self, vectors: DataFrame, config: Config, folder: str, folds: Folds = Folds()) -> None:
@@ -36,28 +40,44 @@ class ResumableCrossValidation:
     def fold_folder(self, fold: int) -> str:
         return f"{self.folder}/folds/fold={fold}"
 
+    def fold_model(self, fold: int) -> Classifier | None:
+        """The saved model that holds out this fold, if there is one for these rows and settings."""
+        try:
+            model = Classifier.load(self.spark, self._model_path(fold))
+        except ModelNotFoundError:
+            return None
+        return model if model.notes == self._origin else None
+
     def unfinished(self) -> list[int]:
-        """The folds whose output is missing or incomplete."""
-        return [fold for fold in self.folds.numbers if not exists(self.spark, f"{self.fold_folder(fold)}/_SUCCESS")]
+        """The folds whose output is missing, incomplete, or made from other rows or settings."""
+
+        def is_finished(folder: str) -> bool:
+            is_complete = exists(self.spark, f"{folder}/_SUCCESS") and exists(self.spark, f"{folder}/_origin.json")
+            return is_complete and json.loads(read_text(self.spark, f"{folder}/_origin.json")) == self._origin
+
+        return [fold for fold in self.folds.numbers if not is_finished(self.fold_folder(fold))]
 
     def attempt(self, only: Iterable[int] | None = None) -> None:
         """Finish the unfinished folds, or those of them that are asked for. Finished ones aren't touched."""
         wanted = set(self.folds.numbers if only is None else only)
-        pending = [fold for fold in self.unfinished() if fold in wanted]
-        if not pending:
+        models = {fold: self.fold_model(fold) for fold in self.unfinished() if fold in wanted}
+        if not models:
             return
-        attempts = Versions(self.spark, f"{self.folder}/attempts")
+        attempts, origin = Versions(self.spark, f"{self.folder}/attempts"), self._origin
         attempt_no = attempts.next_number()
-        attempts.commit(attempt_no, {"folds": pending})
-        log.info("Attempt %d takes on folds %s", attempt_no, pending)
-        predicted = self._fold_models().predict_out_of_fold(self.rows.where(F.col("fold").isin(pending)))
-        by_fold = materialize(predicted.select("row_id", "fold", "label", "prediction"), ["fold"])
-
-        def publish(fold: int) -> None:
-            rows = by_fold.where(F.col("fold") == fold).drop("fold").withColumn("attempt", F.lit(attempt_no))
+        attempts.commit(attempt_no, {"folds": list(models), **origin})
+        to_fit = [fold for fold, model in models.items() if model is None]
+        log.info("Attempt %d takes on folds %s, and has to fit %s", attempt_no, list(models), to_fit)
+        trainer = Trainer.prepare(self.rows, [self.config], to_fit) if to_fit else None
+
+        def finish(fold: int) -> None:
+            model = models[fold] or trainer.only([fold]).fit([self.config], self._model_path(fold), origin)
+            predicted = model.predict_out_of_fold(self.rows.where(F.col("fold") == fold))
+            rows = predicted.select("row_id", "label", "prediction", F.lit(attempt_no).alias("attempt"))
             write_predictions(rows, self.fold_folder(fold))
+            write_text(self.spark, f"{self.fold_folder(fold)}/_origin.json", json.dumps(origin))
 
-        concurrently(*(partial(publish, fold) for fold in pending), spark=self.spark)
+        concurrently(*(partial(finish, fold) for fold in models), spark=self.spark)
 
     def predictions(self) -> DataFrame:
         """What the files hold once all folds are finished: ``(row_id, fold, label, prediction, attempt)``."""
@@ -65,14 +85,12 @@ class ResumableCrossValidation:
             raise RuntimeError(f"Folds {unfinished} in {self.folder} are unfinished. Run another attempt.")
         others = StructType.fromDDL("fold int, label double, prediction double, attempt int")
         schema = StructType([self.rows.schema["row_id"], *others])
-        return read_predictions(self.spark, f"{self.folder}/folds", schema, ["fold"])
+        return self.folds.members(read_predictions(self.spark, f"{self.folder}/folds", schema, ["fold"]))
 
-    def _fold_models(self) -> Classifier:
-        path = f"{self.folder}/models/{self.config.name}_folds"
-        try:
-            model = Classifier.load(self.spark, path)
-        except ModelNotFoundError:
-            return Trainer.prepare(self.rows, [self.config], self.folds.numbers).fit([self.config], path)
-        if model.configs != [self.config] or model.fits != list(self.folds.numbers):
-            raise ValueError(f"{self.folder} holds a cross-validation with other settings.")
-        return model
+    @cached_property
+    def _origin(self) -> dict[str, Any]:
+        settings = {"classifier": self.config.name, "config": asdict(self.config), "n_folds": self.folds.count}
+        return {**settings, "input": fingerprint(self.rows)}
+
+    def _model_path(self, fold: int) -> str:
+        return f"{self.folder}/models/{self.config.name}_fold_{fold}"

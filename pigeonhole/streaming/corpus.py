@@ -98,7 +98,8 @@ def stream_classify_articles(spark: SparkSession, data_dir: str, out_dir: str |
     folder = output_folder(spark, out_dir, "stream_classify_articles")
     model_path = f"{folder}/models/{NaiveBayes.name}"
     if not Versions(spark, model_path).latest():
-        Experiment(labelled_articles(spark, data_dir), folder).train([NaiveBayes()])
+        with Experiment(labelled_articles(spark, data_dir), folder) as experiment:
+            experiment.train([NaiveBayes()])
     featurizer, model = Featurizer.load(spark, f"{folder}/models/featurizer"), Classifier.load(spark, model_path)
     changes = stream_table(spark, data_dir, "article_changes", folder)
     run_until_caught_up(classification_writers(changes, featurizer, model, folder))
