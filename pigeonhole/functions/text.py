@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_SPACES = "\t\n\x0b\x0c\r "
+# One character of Unicode white space, as a regular expression.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 _LINE_PADDING = "".join(map(chr, range(0x21)))
 _WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
