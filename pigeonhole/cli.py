@@ -12,19 +12,35 @@ from pyspark.sql import functions as F
 
 from pigeonhole.operators.cleaning import clean_texts
 from pigeonhole.operators.configs import PRESETS
-from pigeonhole.plans import classification, corpus, experiment, features, models, reports, searches, vocabulary
+from pigeonhole.operators.metrics import LARGER_IS_BETTER
+from pigeonhole.plans import (
+    classification,
+    corpus,
+    experiment,
+    experiment_reports,
+    features,
+    models,
+    reports,
+    searches,
+    tokenization,
+    vocabulary,
+)
 from pigeonhole.plans.experiment import Experiment, Mode
 from pigeonhole.session import build_session
+from pigeonhole.sources.experiment_files import has_stage
 from pigeonhole.sources.lexicons import Lexicon
 from pigeonhole.sources.result_files import read_result_folders
+from pigeonhole.sources.storage import write_table
 from pigeonhole.streaming import corpus as corpus_streams
 from pigeonhole.streaming import monitoring
 
 JOB_MODULES = (
     corpus,
     vocabulary,
+    tokenization,
     features,
     experiment,
+    experiment_reports,
     classification,
     models,
     reports,
@@ -53,23 +69,40 @@ def _required_parameters(function: Callable) -> list[str]:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
-    given = {"out_dir": options.out, "mode": options.mode and Mode(options.mode)}
+    given = {
+        "out_dir": options.out,
+        "mode": options.mode and Mode(options.mode),
+        "classifier": options.classifier,
+        "metric_names": options.metrics,
+    }
     arguments = {name: value for name, value in given.items() if value}
     if unknown := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"The job {options.job} takes no {' or '.join(sorted(unknown))}.")
     return job(spark, options.data, **arguments)
 
 
-def _run_experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _import(spark: SparkSession, options: argparse.Namespace, clean: bool) -> DataFrame:
+    """The lists are loaded first, so that a missing file is reported before the corpus is read."""
+    lexicon = Lexicon.from_files(spark, options.stop_words, options.punctuation) if clean else None
     if options.corpus:
         texts = corpus.import_folders(spark, options.corpus, options.out)
     else:
         texts = corpus.corpus_import(spark, options.data, options.out)
-    if options.clean:
-        texts = clean_texts(texts, Lexicon.english(spark), "path")
-    documents = texts.withColumnRenamed("path", "row_id")
-    stages = Experiment(documents, options.out, Mode(options.featurizer), options.strict_holdout)
-    return stages.scores([PRESETS[name] for name in options.classifiers], Mode(options.holdout), Mode(options.cv))
+    return clean_texts(texts, lexicon, "path") if lexicon else texts
+
+
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return write_table(_import(spark, options, clean=True), f"{options.out}/clean_texts", ["split"])
+
+
+def _run_experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    texts = _import(spark, options, any([options.clean, options.stop_words, options.punctuation]))
+    documents, featurizer = texts.withColumnRenamed("path", "row_id"), Mode(options.featurizer)
+    with Experiment(documents, options.out, featurizer, options.strict_holdout, metric=options.metric) as stages:
+        scores = stages.scores([PRESETS[name] for name in options.classifiers], Mode(options.holdout), Mode(options.cv))
+    if options.report:
+        return experiment_reports.report_on_experiment(spark, options.out, f"{options.out}/reports")
+    return scores
 
 
 def _classify_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,10 +113,20 @@ def _classify_table(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.stage is None or any(has_stage(spark, options.results, stage) for stage in ("holdout", "folds")):
+        return experiment_reports.report_on_experiment(spark, options.results, options.out)
     report = reports.report_holdout_files if options.stage == "holdout" else reports.compare_fold_files
     return report(read_result_folders(spark, options.results), options.out)
 
 
+def _add_corpus_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--corpus", help="root of a SPLIT/CATEGORY/ID folder tree")
+    source.add_argument("--data", help="folder with the corpus_files table")
+    parser.add_argument("--stop-words", metavar="FILE", help="one stop word per line; by default Spark's English list")
+    parser.add_argument("--punctuation", metavar="FILE", help="one mark per line; by default ASCII punctuation")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pigeonhole", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -102,15 +145,19 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--mode", choices=_MODES, help="how a training job gets its model")
+    run.add_argument("--classifier", choices=PRESETS, help="the classifier that tune_by_metric tunes")
+    run.add_argument("--metrics", nargs="+", choices=LARGER_IS_BETTER, help="the metrics that it tunes by")
+
+    _add_corpus_options(command("clean", _clean, "import a corpus without its punctuation and stop words"))
 
     whole = command("experiment", _run_experiment, "import, featurize, test and cross-validate")
-    source = whole.add_mutually_exclusive_group(required=True)
-    source.add_argument("--corpus", help="root of a SPLIT/CATEGORY/ID folder tree")
-    source.add_argument("--data", help="folder with the corpus_files table")
+    _add_corpus_options(whole)
     whole.add_argument("--classifiers", nargs="+", choices=PRESETS, default=list(PRESETS))
     for stage in ("featurizer", "holdout", "cv"):
         whole.add_argument(f"--{stage}", choices=_MODES, default="resume", help=f"how the {stage} stage gets its model")
-    whole.add_argument("--clean", action="store_true", help="remove English punctuation and stop words first")
+    whole.add_argument("--clean", action="store_true", help="clean the texts first, as naming a list file does too")
+    whole.add_argument("--metric", choices=LARGER_IS_BETTER, default="accuracy", help="what the mode tune goes by")
+    whole.add_argument("--report", action="store_true", help="go on to the full report, written to OUT/reports")
     whole.add_argument("--strict-holdout", action="store_true", help="fit the featurizer on the training split only")
 
     table = command("classify-table", _classify_table, "learn one column of a Parquet table from its text")
@@ -120,9 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("--classifier", choices=PRESETS, default="NB")
     table.add_argument("--test-where", metavar="SQL", help="the test rows; by default those with id %% 4 = 0")
 
-    report = command("report", _report, "score or compare the prediction files in run_ID/CLASSIFIER folders")
-    report.add_argument("stage", choices=["holdout", "cv"])
-    report.add_argument("--results", required=True, help="folder that holds the run_ID folders")
+    report = command("report", _report, "score and compare classifiers from their prediction files")
+    report.add_argument("stage", nargs="?", choices=["holdout", "cv"], help="for run_ID folders, the files to read")
+    report.add_argument("--results", required=True, help="an experiment's folder, or one that holds run_ID folders")
     return parser
 
 

@@ -1,19 +1,22 @@
 """Whole experiments: held-out accuracy, saved stages, restarts and the command line."""
 
 import json
+from collections import Counter
 from statistics import fmean
 
 import pytest
 
 from pigeonhole import cli
-from pigeonhole.operators.classifier import Classifier
-from pigeonhole.operators.configs import GRIDS, Grid, NaiveBayes
+from pigeonhole.operators.classifier import Classifier, Trainer
+from pigeonhole.operators.configs import GRIDS, DecisionTree, Grid, NaiveBayes
 from pigeonhole.operators.folds import Folds
-from pigeonhole.plans import classification, corpus_sql, experiment, models, reports
+from pigeonhole.operators.metrics import METRICS
+from pigeonhole.plans import classification, corpus_sql, experiment, experiment_reports, models, reports
 from pigeonhole.plans.experiment import Experiment, Mode
 from pigeonhole.plans.inputs import labelled_articles, labelled_vectors
 from pigeonhole.plans.resumable import ResumableCrossValidation
 from pigeonhole.sources.model_store import ModelNotFoundError
+from pigeonhole.sources.storage import exists
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, assert_same_rows, rows_of, sql_result, table_rows
 
@@ -40,12 +43,29 @@ def test_every_classifier_beats_chance_and_a_restart_refits_nothing(spark, gener
 
     saved = files_in(tmp_path / "models")
     assert_same_rows(rows_of(experiment.run_experiment(spark, data_dir, str(tmp_path))), scores, tolerance=0)
+    reported = experiment_reports.experiment_report(spark, data_dir, str(tmp_path))
+    report = {row[:4]: row.value for row in reported.collect()}
     assert files_in(tmp_path / "models") == saved
 
+    for row in scores:
+        items = ["holdout"] if row["stage"] == "holdout" else map(str, range(10))
+        assert fmean(report["score", row["classifier"], i, "f1_macro"] for i in items) == pytest.approx(row["f1_macro"])
+    supports = {key[2]: value for key, value in report.items() if key[:2] + key[3:] == ("class", "RF", "support")}
+    assert supports == Counter(row["category"] for row in tested)
+    fold_scores = [
+        {"run_id": 0, "classifier": name, **{metric: report["score", name, str(fold), metric] for metric in METRICS}}
+        for name in GRIDS
+        for fold in range(10)
+    ]
+    for pair in brute_force.tukey(fold_scores):
+        p_value = report["tukey", f"{pair['a']}-{pair['b']}", pair["metric"], "p_value"]
+        assert p_value == pytest.approx(pair["p_value"], abs=1e-5) and report["anova", "all", pair["metric"], "f"] > 0
+
 
 def test_an_experiment_without_documents_has_rows_but_no_scores(spark, empty_dir):
     scores = rows_of(experiment.run_experiment(spark, empty_dir))
     assert [(row["n_rows"], row["accuracy"]) for row in scores] == [(0, None)] * 6
+    assert experiment_reports.experiment_report(spark, empty_dir).isEmpty()
 
 
 def test_without_training_articles_nothing_is_predicted_or_compared(spark, tmp_path):
@@ -109,6 +129,19 @@ def test_the_modes_of_a_stage(spark, odd_dir, tmp_path):
     assert with_other_folds.fold_models(tuned.configs, Mode.RESUME)[0].fits == [0, 1, -1]
 
 
+def test_resuming_refits_for_other_input_and_takes_no_tuned_model_for_the_preset(spark, odd_dir, tmp_path):
+    articles, grids = labelled_articles(spark, odd_dir), {"NB": Grid(NaiveBayes(), {"num_features": [1, 30]}, Folds(2))}
+    Experiment(articles.where("row_id % 3 = 0"), str(tmp_path)).holdout(NaiveBayes())
+    with Experiment(articles, str(tmp_path), Mode.RESUME, grids=grids) as resumed:
+        expected = brute_force.holdout(brute_force.Featurized(table_rows(odd_dir, "articles")).documents)
+        assert_rows(resumed.holdout(NaiveBayes(), Mode.RESUME), expected)
+        assert [resumed.tune(NaiveBayes(), Mode.RESUME).saved.version for _ in range(2)] == [3, 3]
+        assert resumed.train([NaiveBayes()], Mode.RESUME)[0].configs == [NaiveBayes()]
+        stored = [path for path in resumed.vectors.inputFiles() if "scratch-" in path]
+    assert stored and not any(exists(spark, path) for path in stored)
+    assert not any("scratch-" in path for path in Experiment(articles, str(tmp_path), Mode.LOAD).vectors.inputFiles())
+
+
 def test_a_strict_holdout_learns_nothing_from_the_test_split(spark, odd_dir):
     articles = table_rows(odd_dir, "articles")
     training = brute_force.Featurized(brute_force.split(articles, "training"))
@@ -144,6 +177,26 @@ def test_a_stopped_cross_validation_is_finished_without_redoing_anything(spark,
     assert_rows(scores, [{"fold": fold, "n_rows": len(rows), **brute_force.scores(rows)} for fold, rows in by_fold])
 
 
+def test_a_stop_while_fitting_keeps_finished_folds_and_any_change_starts_anew(spark, odd_dir, tmp_path, monkeypatch):
+    def stopping_at_the_last_fold(trainer, *arguments):
+        if trainer.training.fits == [2]:
+            raise InterruptedError
+        return fit(trainer, *arguments)
+
+    vectors, fit = labelled_vectors(spark, odd_dir), Trainer.fit
+    first = ResumableCrossValidation(vectors.where("row_id % 2 = 0"), NaiveBayes(), str(tmp_path), Folds(3))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Trainer, "fit", stopping_at_the_last_fold)
+        first.attempt()
+    assert first.unfinished() == [2] and [bool(first.fold_model(fold)) for fold in range(3)] == [True, True, False]
+
+    assert ResumableCrossValidation(first.rows, DecisionTree(), str(tmp_path), Folds(3)).unfinished() == [0, 1, 2]
+    grown = ResumableCrossValidation(vectors, NaiveBayes(), str(tmp_path), Folds(3))
+    grown.attempt()
+    expected = brute_force.out_of_fold([row for row in brute_force.sound_vectors(odd_dir) if row["fold"] in range(3)])
+    assert_rows(grown.predictions().drop("attempt"), expected)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert {"corpus_import", "tukey_hsd", "stream_fold_metrics"} <= set(capsys.readouterr().out.split())
@@ -172,5 +225,12 @@ def test_the_command_line_works_on_real_folders(spark, odd_dir, tmp_path):
     cli.main(f"experiment --corpus {tmp_path}/corpus {options} --out {tmp_path}/a --save {tmp_path}/scores".split())
     scores = spark.read.parquet(f"{tmp_path}/scores").collect()
     assert [row.accuracy for row in scores if row.classifier == "DT"] == [1, 1]
+    cli.main(f"report --results {tmp_path}/a --out {tmp_path}/c --save {tmp_path}/report".split())
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert {row.section for row in report.collect()} == {"class", "score", "anova", "tukey"}
+    assert report.where("subject = 'DT' AND item = 'grain' AND measure = 'support'").first().value == 4
+    for stage in ("", "cv"):
+        with pytest.raises(FileNotFoundError, match="no prediction files"):
+            cli.main(f"report {stage} --results {tmp_path}/corpus --out {tmp_path}/d".split())
     cli.main(f"report cv --results {tmp_path}/results --out {tmp_path}/b --save {tmp_path}/pairs".split())
     assert_rows(spark.read.parquet(f"{tmp_path}/pairs"), rows_of(reports.compare_classifiers(spark, odd_dir)))
