@@ -5,21 +5,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import filterfalse
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pigeonhole.execution import MAX_BROADCAST_BYTES, share, spread
-from pigeonhole.llm.arrays import bounded
+from pigeonhole.llm.arrays import bounded, joined_bytes
 from pigeonhole.llm.documents import utf8
 
 ID_TYPE = np.dtype("<u4")
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
+_WORDS_PER_CALL = 256
 _CACHE_BYTES = 160 << 20
 # What a cached word takes beside its own bytes and those of its ids.
 _BYTES_PER_ENTRY = 120
@@ -53,8 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "utf8", _BATCH_BYTES):
             rows, numbers, pieces = [], [], []
-            for row, text in enumerate(batch["utf8"].to_pylist()):
-                ids = encoder.value.encode(text) + ending
+            for row, ids in enumerate(text_ids + ending for text_ids in encoder.value.encode(batch["utf8"])):
                 for begin in range(0, len(ids), step):
                     rows.append(row)
                     numbers.append(begin // step)
@@ -92,28 +93,38 @@ class _Encoder:
     def _ignores_spacing(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         has_phrases = any(token.content.split() != [token.content] for token in added)
-        return not has_phrases and self._by_word(_SPACING_PROBE.encode()) == self._whole(_SPACING_PROBE.encode())
+        probe = _SPACING_PROBE.encode()
+        return not has_phrases and self._by_word(pa.array([probe])) == [self._whole(probe)]
 
-    def encode(self, text: bytes) -> bytes:
-        return self._by_word(text) if self._ignores_spacing else self._whole(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a binary array."""
+        return self._by_word(texts) if self._ignores_spacing else list(map(self._whole, texts.to_pylist()))
 
     def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _by_word(self, text: bytes) -> bytes:
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         if self._cached_bytes > _CACHE_BYTES:
             self._known, self._cached_bytes = {}, 0
-        words = text.split()
-        if unseen := list(set(filterfalse(self._known.__contains__, words))):
-            self._learn(unseen)
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        joined = b" ".join(words)
-        strings = joined.decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string(), safe=False))
+        words = split.flatten().cast(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
+            for place, ids in zip(places, self._learn([distinct[place] for place in places])):
+                found[place] = ids
+        ids, word_starts = joined_bytes(pa.array(found, pa.large_binary()).take(words.indices))
+        return [ids[begin:end].tobytes() for begin, end in pairwise(word_starts[split.offsets.to_numpy()])]
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Tokenize words as one text, which halves the cost, and tell their ids apart by where the spaces are."""
+        joined = b" ".join(words).decode(errors="replace")
+        encoding = self._tokenizer.encode(joined, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]))
+        spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == ord(" "))
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], spaces) * ID_TYPE.itemsize
+        learned = [ids[begin:end] for begin, end in pairwise([0, *bounds.tolist(), len(ids)])]
+        self._known.update(zip(words, learned))
         self._cached_bytes += len(joined) + len(ids) + _BYTES_PER_ENTRY * len(words)
+        return learned

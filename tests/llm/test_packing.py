@@ -1,5 +1,6 @@
 """Token pieces against the tokenizer itself, and the packing against one made piece by piece."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -74,6 +75,14 @@ def test_odd_rows_give_the_ids_of_the_tokenizer(spark, monkeypatch, file_name):
     assert_rows(pieces, list(pieces_by_tokenizer(rows, file_name, 128)))
 
 
+def test_cached_words_give_the_same_ids_where_normalization_moves_characters(spark):
+    chance = random.Random(0)
+    letters = "aE'1. \n\u0301\u0323\u0344\u0958\u0f73\u1100\u1161\u11a8\u2000\u212b\ufb2c\U0001d160İΣ"
+    rows = [(doc_id, "".join(chance.choices(letters, k=40))) for doc_id in range(2000)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_path(jobs.TOKENIZER_FILE), 2048, end_id=0)
+    assert_rows(pieces, list(pieces_by_tokenizer(rows, jobs.TOKENIZER_FILE, 2048)))
+
+
 def test_sequences_hold_their_pieces_at_their_offsets(spark):
     pieces = token_pieces(documents(spark, odd_rows()), tokenizer_path(jobs.TOKENIZER_FILE), 512, end_id=0)
     packed = pack(with_clashing_columns(pieces), 512)
