@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +9,19 @@ from pigeonhole.llm.documents import KEY, key_columns, unwrap, wrap
 
 SPAN_COLUMNS = "doc_no bigint, text_key bigint, start int, end int"
 _SPAN_LIST = "array<struct<start: int, end: int>>"
+# In UTF-8: the most bytes of a character, and the range of all its bytes but the first.
+_LONGEST_CHARACTER, _CONTINUATION_BYTES = 4, (b"\x80", b"\xbf")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """One row per document, with the maximal runs that its spans cover as ``removed_spans``."""
-    listed = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # One number per span is several times cheaper to collect than a struct.
+    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    listed = spans.groupBy(*KEY).agg(F.collect_set(packed).alias("spans"))
+    starts = F.sort_array(F.transform("spans", lambda span: F.shiftright(span, 32)))
+    ends = F.sort_array(F.transform("spans", lambda span: span % 2**32))
     # With starts and ends sorted separately, a gap lies wherever a start is beyond the end before it.
-    edges = listed.select(*KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    edges = listed.select(*KEY, starts.alias("starts"), ends.alias("ends"))
     opens = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
     closes = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
     return edges.select(*KEY, F.arrays_zip(opens, closes).cast(_SPAN_LIST).alias("removed_spans"))
@@ -33,34 +36,33 @@ def remove_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """
     joined = wrap(docs, *key_columns()).join(merged, KEY, "left")
     spans = F.coalesce("removed_spans", F.array().cast(_SPAN_LIST))
-    text = F.col("row.text").cast("string")
-
-    def remainder(cut) -> Column:
-        # Only the texts that lose something go to Python; the others come back as null.
-        touched = F.when(F.size(spans) > 0, text.cast("binary"))
-        return F.arrow_udf(cut, "binary")(touched, spans["start"], spans["end"])
-
+    data = F.col("row.text").cast("string").cast("binary")
     return unwrap(
         joined,
         removed_spans=spans,
         n_removed=F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start),
-        kept_bytes=F.coalesce(remainder(_kept_bytes), text.cast("binary"), F.lit(b"")),
-        kept_text=F.coalesce(remainder(_kept_characters).cast("string"), text),
+        kept_bytes=F.coalesce(_between_spans(data, spans, whole_characters=False).cast("binary"), F.lit(b"")),
+        kept_text=_between_spans(data, spans, whole_characters=True),
     )
 
 
-def _kept_pieces(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[list[bytes] | None]:
-    for value, opens, closes in zip(texts, starts, ends):
-        text = value.as_py()
-        yield text and [text[begin:end] for begin, end in zip([0, *closes.as_py()], [*opens.as_py(), len(text)])]
-
+def _between_spans(data: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes outside the spans, as a string that need not be valid UTF-8."""
 
-def _kept_bytes(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    return pa.array([pieces and b"".join(pieces) for pieces in _kept_pieces(texts, starts, ends)], pa.binary())
+    def joined_gaps(text: Column) -> Column:
+        def edge(place: Column, step: int) -> Column:
+            """The place itself, or the nearest one in that direction where a character begins."""
+            if not whole_characters:
+                return place
+            places = [place + step * distance for distance in range(_LONGEST_CHARACTER)]
+            inside = [text.substr(at + 1, F.lit(1)).between(*map(F.lit, _CONTINUATION_BYTES)) for at in places]
+            return F.coalesce(*(F.when(~is_inside, at) for at, is_inside in zip(places, inside)), place)
 
+        def gap(begin: Column, end: Column) -> Column:
+            return text.substr(edge(begin, 1) + 1, edge(end, -1) - edge(begin, 1)).cast("string")
 
-def _kept_characters(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    def whole_characters(pieces: list[bytes]) -> bytes:
-        return "".join(piece.decode(errors="ignore") for piece in pieces).encode()
+        begins, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+        return F.array_join(F.zip_with(begins, ends, gap), "")
 
-    return pa.array([pieces and whole_characters(pieces) for pieces in _kept_pieces(texts, starts, ends)], pa.binary())
+    # As the variable of a lambda, the text is copied out of its row once, and not once per gap.
+    return F.when(data.isNotNull(), F.transform(F.array(data), joined_gaps)[0])

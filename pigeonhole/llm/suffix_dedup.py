@@ -6,8 +6,8 @@ suffixes are first dealt out such that equal beginnings meet:
 1. A suffix's *anchor* is the stretch with the lowest hash among its first ``min_length`` bytes, so
    equal beginnings have equal anchors. Consecutive suffixes with one anchor form a *run*. A run whose
    anchor occurs nowhere else can't match anything, and its text never has to move.
-2. The other runs are shuffled by anchor, with their bytes. The runs of a crowded anchor are taken
-   apart, and each suffix goes by its whole beginning.
+2. The other runs are shuffled by anchor, with their bytes, one share of the anchors per round. The
+   runs of a crowded anchor are taken apart, and each suffix goes by its whole beginning.
 3. Each task sorts its suffixes bucket by bucket with a difference cover (``suffix_sort``), and reads
    off the earliest document of each stretch of neighbours that begin alike.
 
@@ -16,8 +16,8 @@ Hashes only decide where a suffix is sorted. Every match is established on the b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,61 +27,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import lookup, spread
-from pigeonhole.llm.arrays import MULTIPLIER, bounded, joined_bytes, mix, ranges, sliding_words, stretches
+from pigeonhole.llm.arrays import MULTIPLIER, bounded, joined_bytes, mix, ranges, sliding_words
 from pigeonhole.llm.documents import KEY, LAST, key_columns, utf8
 from pigeonhole.llm.spans import SPAN_COLUMNS, merge_spans, remove_spans
 from pigeonhole.llm.suffix_sort import SuffixSorter
 from pigeonhole.sources.storage import materialize, scratch_tables, short_lived_shuffles
 
 _SPAN_NAMES = [*KEY, "start", "end"]
+_RUN_COLUMNS = f"{SPAN_COLUMNS}, route bigint, bytes binary"
 _BATCH_BYTES = 4 << 20
 _SUFFIXES_PER_STEP = 1 << 16
-_SUFFIXES_PER_CUT = 1 << 19
+_RUNS_PER_CUT = 1 << 15
 _SUFFIXES_PER_BUCKET = 1 << 15
 
 
-def remove_repeated_strings(docs: DataFrame, min_length: int = 50, max_runs_per_anchor: int = 4096) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, min_length: int = 50, max_runs_per_anchor: int = 4096, n_rounds: int = 3
+) -> DataFrame:
     """Remove each byte covered by a ``min_length``-byte string that also occurs under a smaller ``doc_id``.
 
     Returns every row, with the columns that ``spans.remove_spans`` adds in place of any of the same
     name. Texts are UTF-8 bytes, matches never cross documents, and strings are judged on the input.
-    ``max_runs_per_anchor`` says when an anchor is crowded; it changes the plan and never the result.
+    ``max_runs_per_anchor`` says when an anchor is crowded, and more rounds need less disk at a time.
+    Both change the plan and never the result.
 
     Null, empty and short texts lose nothing, and a text of any length is searched whole. Repeats
     within one document stay. Rows that share an id, repeated rows included, are not earlier than each
     other, and rows without an id come after all others. An empty table gives an empty result.
     """
-    if min_length < 8:
-        raise ValueError("min_length must be at least 8 bytes.")
+    if min_length < 8 or n_rounds < 1:
+        raise ValueError("min_length must be at least 8 bytes, and n_rounds must be positive.")
     spark = docs.sparkSession
     texts = docs.select(*key_columns(), utf8())
     with short_lived_shuffles(spark), scratch_tables(spark) as store:
-        shared = store(_runs_with_shared_anchors(spread(texts), min_length))
-        crowded = shared.where(F.col("n_runs") > max_runs_per_anchor).select("anchor", F.lit(True).alias("crowded"))
-        marked = lookup(shared, store(crowded.distinct()), ["anchor"], "left").fillna({"crowded": False})
-        wanted = marked.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("runs"))
-        runs = texts.join(wanted, KEY).mapInArrow(
-            partial(_cut_runs, length=min_length), f"{SPAN_COLUMNS}, route bigint, bytes binary"
-        )
-        gathered = runs.repartition("route").sortWithinPartitions("route", "doc_no")
-        merged = materialize(merge_spans(gathered.mapInArrow(partial(_find_repeats, length=min_length), SPAN_COLUMNS)))
+        wanted = store(_runs_with_shared_anchors(spread(texts), min_length))
+        whole_runs = store(texts.join(wanted, KEY).mapInArrow(partial(_cut_runs, length=min_length), _RUN_COLUMNS))
+        runs = _without_crowds(whole_runs, min_length, max_runs_per_anchor, store)
+        repeats = [runs.where("bytes IS NULL").select(*_SPAN_NAMES)]
+        for share in range(n_rounds):
+            own = runs.where(F.pmod("route", F.lit(n_rounds)) == share)
+            gathered = own.repartition("route").sortWithinPartitions("route", "doc_no")
+            found = gathered.mapInArrow(partial(_find_repeats, length=min_length), SPAN_COLUMNS)
+            repeats.append(store(found.hint("rebalance", *KEY)))
+        merged = materialize(merge_spans(reduce(DataFrame.union, repeats)))
     return remove_spans(docs, merged)
 
 
 def _runs_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The runs whose anchor occurs more than once. At least one of each anchor's runs has their number."""
-    runs = texts.mapInArrow(partial(_list_runs, length=length), f"{SPAN_COLUMNS}, anchor bigint, n_runs int")
-    # In each batch, one run counts for all with its anchor. The others, with a count of zero, are known
-    # to be shared and are salted away, so a frequent anchor brings one row per batch to its task.
-    counted_elsewhere = F.col("n_runs") == 0
-    salted = F.col("anchor").bitwiseXOR(F.when(counted_elsewhere, F.xxhash64(*KEY, "start")).otherwise(0))
-    counted = runs.withColumn("anchor", salted).withColumn("total", F.sum("n_runs").over(Window.partitionBy("anchor")))
-    shared = counted.where(counted_elsewhere | (F.col("total") > 1))
-    return shared.select(*_SPAN_NAMES, salted.alias("anchor"), F.col("total").alias("n_runs"))
+    """For each document, the ``runs`` whose anchor occurs more than once, each as ``start * 2 * length + size``."""
+    schema = "doc_no bigint, text_key bigint, run bigint, anchor bigint, is_shared boolean"
+    runs = texts.mapInArrow(partial(_list_runs, length=length), schema)
+    counted = runs.withColumn("n_batches", F.count("*").over(Window.partitionBy("anchor")))
+    return counted.where("is_shared OR n_batches > 1").groupBy(*KEY).agg(F.collect_set("run").alias("runs"))
+
+
+def _without_crowds(runs: DataFrame, length: int, max_runs: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the runs of crowded anchors by their single suffixes, of which only equal ones have to meet."""
+    crowded = store(runs.groupBy("route").count().where(F.col("count") > max_runs).select("route").dropna())
+    if crowded.isEmpty():
+        return runs
+    routed = runs.where("route IS NOT NULL")
+    steps = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)).alias("step")
+    start, beginning = F.col("start") + F.col("step"), F.col("bytes").substr(F.col("step") + 1, F.lit(length))
+    stepped = lookup(routed, crowded, ["route"], "left_semi").select("*", steps)
+    suffixes = stepped.select(*KEY, start, start + length, F.xxhash64(beginning), beginning).toDF(*runs.columns)
+    thinned = store(suffixes.mapInArrow(partial(map, _thin_out_copies), _RUN_COLUMNS))
+    return runs.where("route IS NULL").union(thinned).unionByName(lookup(routed, crowded, ["route"], "left_anti"))
+
+
+def _anchor_bytes(length: int) -> int:
+    """Long enough to recur seldom by chance, and short enough that many suffixes share one."""
+    return max(8, 2 * length // 5)
+
+
+def _precedence(words: np.ndarray) -> np.ndarray:
+    """The hash by which anchors are chosen, in the upper half of each number."""
+    return ~words * MULTIPLIER & np.uint64(0xFFFFFFFF00000000)
 
 
 def _list_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    anchor_bytes = max(8, 2 * length // 5)
     for batch in bounded(batches, "utf8", _BATCH_BYTES):
         data, offsets = joined_bytes(batch["utf8"])
         n_suffixes = len(data) - length + 1
@@ -89,13 +113,14 @@ def _list_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Re
         breaks = np.union1d(offsets, offsets - length + 1)
         for begin in range(0, n_suffixes, _BATCH_BYTES):
             words, end = sliding_words(data, "<u8"), min(begin + _BATCH_BYTES, n_suffixes)
-            starts, anchors = _choose_anchors(words, range(begin, end), length - anchor_bytes + 1, breaks)
+            starts, anchors = _choose_anchors(words, range(begin, end), length - _anchor_bytes(length) + 1, breaks)
             ends = np.append(starts[1:], end) + length - 1
             rows = np.searchsorted(offsets, starts, side="right") - 1
             whole = ends <= offsets[rows + 1]
-            hashes = _hash_bytes(words, anchors[whole], anchor_bytes)
-            spans = _spans_of(batch, rows[whole], (starts - offsets[rows])[whole], (ends - offsets[rows])[whole])
-            yield spans.append_column("anchor", hashes).append_column("n_runs", _counted_once(hashes))
+            runs = ((starts - offsets[rows]) * 2 * length + ends - starts)[whole]
+            hashes, is_shared = _salt_repeats(_hash_bytes(words, anchors[whole], _anchor_bytes(length)))
+            columns = [*batch.select(KEY).take(rows[whole]).columns, runs, hashes.view(np.int64), is_shared]
+            yield pa.record_batch(columns, [*KEY, "run", "anchor", "is_shared"])
 
 
 def _choose_anchors(
@@ -105,8 +130,7 @@ def _choose_anchors(
     starts, anchors = [], []
     for begin in suffixes[::_SUFFIXES_PER_STEP]:
         end = min(begin + _SUFFIXES_PER_STEP, suffixes.stop)
-        # The upper half of each number is the hash, and the lower half says where it stands.
-        lowest = ~words[begin : end + n_choices - 1] * MULTIPLIER & np.uint64(0xFFFFFFFF00000000)
+        lowest = _precedence(words[begin : end + n_choices - 1])
         lowest |= np.arange(len(lowest), dtype=np.uint64)
         reach = 1
         while step := min(reach, n_choices - reach):
@@ -119,22 +143,23 @@ def _choose_anchors(
     return np.concatenate(starts), np.concatenate(anchors)
 
 
-def _hash_bytes(words: np.ndarray, starts: np.ndarray, n_bytes: int) -> pa.Array:
+def _hash_bytes(words: np.ndarray, starts: np.ndarray, n_bytes: int) -> np.ndarray:
     hashes = np.full(len(starts), n_bytes, np.uint64)
     for depth in [*range(0, n_bytes - 8, 8), n_bytes - 8]:
         hashes = mix(hashes, words[starts + depth])
-    return pa.array(hashes.view(np.int64))
+    return hashes
 
 
-def _counted_once(values: pa.Array) -> pa.Array:
-    """Each value's number of occurrences at one of them, and zero at the others."""
-    codes = values.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes)
-    speaker = np.empty(len(totals), np.int64)
-    speaker[codes] = np.arange(len(codes))
-    counts = np.zeros(len(codes), np.int32)
-    counts[speaker] = totals
-    return pa.array(counts)
+def _salt_repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flag the anchors that recur in a batch, and scramble all but one occurrence of each.
+
+    The others are known to be shared, so however frequent an anchor is, its task gets one row per batch.
+    """
+    codes, places = pa.array(anchors).dictionary_encode().indices.to_numpy(), np.arange(len(anchors), dtype=np.uint64)
+    counts = np.bincount(codes)
+    speaker = np.empty(len(counts), np.uint64)
+    speaker[codes] = places
+    return np.where(speaker[codes] == places, anchors, mix(anchors, places + anchors.sum())), counts[codes] > 1
 
 
 def _spans_of(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -143,28 +168,21 @@ def _spans_of(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends:
 
 
 def _cut_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Give each wanted run its bytes and its route, taking crowded runs apart into single suffixes."""
+    """Give each wanted run its bytes, and its anchor's hash as its route. Repeated rows are cut once."""
     for batch in bounded(batches, "utf8", _BATCH_BYTES):
+        batch = batch.filter(~batch.select(KEY).to_pandas().duplicated().to_numpy())
         data, offsets = joined_bytes(batch["utf8"])
         data = np.concatenate([data, np.zeros(2 * length, np.uint8)])
-        all_rows, all_runs = pc.list_parent_indices(batch["runs"]).to_numpy(), batch["runs"].flatten()
-        sizes = pc.subtract(all_runs.field("end"), all_runs.field("start")).to_numpy()
-
-        def with_bytes(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, routes: pa.Array) -> pa.RecordBatch:
-            spans = _spans_of(batch, rows, starts, ends)
-            return _thin_out_copies(spans, routes, _substrings(data, offsets[rows] + starts, ends - starts))
-
-        for begin, end in stretches(sizes - length + 1, _SUFFIXES_PER_CUT):
-            rows, fields = all_rows[begin:end], all_runs[begin:end].flatten()
-            starts, ends, _, crowded = (field.to_numpy(zero_copy_only=False) for field in fields)
-            runs = with_bytes(rows, starts, ends, routes=fields[2])
-            apart = crowded & runs["bytes"].is_valid().to_numpy(zero_copy_only=False)
-            yield runs.filter(~apart)
-            if apart.any():
-                counts = (ends - starts - length + 1)[apart]
-                rows, starts = np.repeat(rows[apart], counts), ranges(starts[apart], counts)
-                routes = _hash_bytes(sliding_words(data, "<u8"), offsets[rows] + starts, length)
-                yield with_bytes(rows, starts, starts + length, routes)
+        words = sliding_words(data, "<u8")
+        choices = sliding_window_view(words, length - _anchor_bytes(length) + 1)
+        all_rows, all_runs = pc.list_parent_indices(batch["runs"]).to_numpy(), batch["runs"].flatten().to_numpy()
+        for first in range(0, len(all_runs), _RUNS_PER_CUT):
+            some = slice(first, first + _RUNS_PER_CUT)
+            rows, (starts, sizes) = all_rows[some], np.divmod(all_runs[some], 2 * length)
+            places = offsets[rows] + starts
+            routes = _hash_bytes(words, places + _precedence(choices[places]).argmin(axis=1), _anchor_bytes(length))
+            runs = _spans_of(batch, rows, starts, starts + sizes).append_column("route", routes.view(np.int64))
+            yield _thin_out_copies(runs.append_column("bytes", _substrings(data, places, sizes)))
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -182,26 +200,24 @@ def _distinct_runs(texts: pa.Array, doc_no: np.ndarray) -> tuple[pa.Array, np.nd
     return encoded.dictionary, codes, earliest
 
 
-def _thin_out_copies(spans: pa.RecordBatch, routes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """Combine before the shuffle: a later copy of a run is a repeat for sure, and goes anywhere without bytes."""
-    doc_no = spans["doc_no"].to_numpy()
-    _, codes, earliest = _distinct_runs(texts, doc_no)
+def _thin_out_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Combine before the shuffle: a later copy of a run is a repeat for sure, and loses its route and bytes."""
+    doc_no = runs["doc_no"].to_numpy()
+    _, codes, earliest = _distinct_runs(runs["bytes"], doc_no)
     is_copy = pa.array(earliest[codes] < doc_no)
-    routed = spans.append_column("route", pc.if_else(is_copy, spans["doc_no"], routes))
-    return routed.append_column("bytes", pc.if_else(is_copy, pa.scalar(None, texts.type), texts))
+    blanked = [pc.if_else(is_copy, pa.scalar(None, runs[name].type), runs[name]) for name in ("route", "bytes")]
+    return pa.record_batch([*runs.select(_SPAN_NAMES).columns, *blanked], runs.schema.names)
 
 
 def _find_repeats(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans among runs that arrive sorted by route and document."""
     carried: list[pa.RecordBatch] = []
-    for batch in batches:
-        yield batch.filter(batch["bytes"].is_null()).select(_SPAN_NAMES)
-        for fresh in bounded([batch.drop_null()], "bytes", _BATCH_BYTES):
-            block = pa.Table.from_batches([*carried, fresh]).combine_chunks().to_batches()[0]
-            yield _repeats_in_block(block, length)
-            # The last route may go on in the next block, which needs the earliest of each of its runs.
-            last = block.filter(pc.equal(block["route"], block["route"][-1]))
-            carried = [last.take(pc.index_in(last["bytes"].unique(), last["bytes"]))]
+    for fresh in bounded(batches, "bytes", _BATCH_BYTES):
+        block = pa.concat_batches([*carried, fresh])
+        yield _repeats_in_block(block, length)
+        # The last route may go on in the next block, which needs the earliest of each of its runs.
+        last = block.filter(pc.equal(block["route"], block["route"][-1]))
+        carried = [last.take(pc.index_in(last["bytes"].unique(), last["bytes"]))]
 
 
 def _repeats_in_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:

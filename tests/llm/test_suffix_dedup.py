@@ -66,7 +66,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("length, crowded_from", [(8, 4096), (13, 3), (50, 2)])
 def test_dense_repeats_across_batch_and_block_boundaries(spark, monkeypatch, length, crowded_from):
-    for name, value in {"_BATCH_BYTES": 700, "_SUFFIXES_PER_STEP": 90, "_SUFFIXES_PER_CUT": 300}.items():
+    for name, value in {"_BATCH_BYTES": 700, "_SUFFIXES_PER_STEP": 90, "_RUNS_PER_CUT": 30}.items():
         monkeypatch.setattr(suffix_dedup, name, value)
     chance = random.Random(length)
     stock = "".join(chance.choices("ab", k=900))
@@ -82,8 +82,8 @@ def test_dense_repeats_across_batch_and_block_boundaries(spark, monkeypatch, len
 
 def test_a_character_that_is_cut_through_leaves_the_text_valid(spark):
     passage = prose(0, 30)
-    cut = remove_repeated_strings(documents(spark, [(1, f"{passage}é"), (2, f"x{passage}è!")])).where("doc_id = 2")
-    assert cut.select("kept_bytes", "kept_text").first() == (b"x\xa8!", "x!")
+    cut = remove_repeated_strings(documents(spark, [(1, f"😀{passage}é"), (2, f"x🙀{passage}è!")]))
+    assert cut.where("doc_id = 2").select("kept_bytes", "kept_text").first() == (b"x\xf0\x9f\x99\xa8!", "x!")
 
 
 def test_an_empty_table_and_a_length_too_short(spark):
