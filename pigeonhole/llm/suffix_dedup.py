@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import lookup, spread
+from pigeonhole.execution import lookup, salted_join, shuffle_partitions, spread
 from pigeonhole.llm.arrays import MULTIPLIER, bounded, joined_bytes, mix, ranges, sliding_words
 from pigeonhole.llm.documents import KEY, LAST, key_columns, utf8
 from pigeonhole.llm.spans import SPAN_COLUMNS, merge_spans, remove_spans
@@ -39,17 +39,18 @@ _BATCH_BYTES = 4 << 20
 _SUFFIXES_PER_STEP = 1 << 16
 _RUNS_PER_CUT = 1 << 15
 _SUFFIXES_PER_BUCKET = 1 << 15
+_FEWEST_RUNS_WORTH_SPLITTING = 1 << 11
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_length: int = 50, max_runs_per_anchor: int = 4096, n_rounds: int = 3
+    docs: DataFrame, min_length: int = 50, max_runs_per_anchor: int = 65_536, n_rounds: int = 3
 ) -> DataFrame:
     """Remove each byte covered by a ``min_length``-byte string that also occurs under a smaller ``doc_id``.
 
     Returns every row, with the columns that ``spans.remove_spans`` adds in place of any of the same
     name. Texts are UTF-8 bytes, matches never cross documents, and strings are judged on the input.
-    ``max_runs_per_anchor`` says when an anchor is crowded, and more rounds need less disk at a time.
-    Both change the plan and never the result.
+    An anchor is crowded if it has more runs than a task's fair share or than ``max_runs_per_anchor``, and
+    more rounds need less disk at a time. Both change the plan and never the result.
 
     Null, empty and short texts lose nothing, and a text of any length is searched whole. Repeats
     within one document stay. Rows that share an id, repeated rows included, are not earlier than each
@@ -62,7 +63,8 @@ def remove_repeated_strings(
     with short_lived_shuffles(spark), scratch_tables(spark) as store:
         wanted = store(_runs_with_shared_anchors(spread(texts), min_length))
         whole_runs = store(texts.join(wanted, KEY).mapInArrow(partial(_cut_runs, length=min_length), _RUN_COLUMNS))
-        runs = _without_crowds(whole_runs, min_length, max_runs_per_anchor, store)
+        fair_share = max(whole_runs.count() // (n_rounds * shuffle_partitions(spark)), _FEWEST_RUNS_WORTH_SPLITTING)
+        runs = _without_crowds(whole_runs, min_length, min(fair_share, max_runs_per_anchor), store)
         repeats = [runs.where("bytes IS NULL").select(*_SPAN_NAMES)]
         for share in range(n_rounds):
             own = runs.where(F.pmod("route", F.lit(n_rounds)) == share)
@@ -87,11 +89,16 @@ def _without_crowds(runs: DataFrame, length: int, max_runs: int, store: Callable
     if crowded.isEmpty():
         return runs
     routed = runs.where("route IS NOT NULL")
+    in_crowds = lookup(routed, crowded, ["route"], "left_semi")
+    # Most of a crowd is usually copies of a few runs, and only the earliest of each needs taking apart.
+    originals = store(in_crowds.groupBy("bytes").agg(F.min("doc_no").alias("first_doc"), F.count("*").alias("n_runs")))
+    judged = salted_join(in_crowds, originals, ["bytes"], n_rows="n_runs")
+    copies = judged.where("doc_no > first_doc").select(*_SPAN_NAMES, F.lit(None), F.lit(None))
     steps = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)).alias("step")
     start, beginning = F.col("start") + F.col("step"), F.col("bytes").substr(F.col("step") + 1, F.lit(length))
-    stepped = lookup(routed, crowded, ["route"], "left_semi").select("*", steps)
+    stepped = judged.where("doc_no = first_doc").select("*", steps)
     suffixes = stepped.select(*KEY, start, start + length, F.xxhash64(beginning), beginning).toDF(*runs.columns)
-    thinned = store(suffixes.mapInArrow(partial(map, _thin_out_copies), _RUN_COLUMNS))
+    thinned = store(suffixes.mapInArrow(partial(map, _thin_out_copies), _RUN_COLUMNS).union(copies))
     return runs.where("route IS NULL").union(thinned).unionByName(lookup(routed, crowded, ["route"], "left_anti"))
 
 
