@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pigeonhole.execution import salted_join, spread
 from pigeonhole.llm.arrays import group_starts, matrix, stretches
-from pigeonhole.llm.components import merge_roots, smallest_in_component
-from pigeonhole.llm.vectors import is_finite
+from pigeonhole.llm.components import connected_components, merge_roots, smallest_in_component
+from pigeonhole.llm.vectors import direction, dot, is_finite
 from pigeonhole.sources.storage import materialize, scratch_tables
 
 _FEWEST_BITS, _MOST_BITS = 12, 40
 _PROJECTIONS_AT_ONCE = 1 << 21
 _ROWS_PER_PRODUCT = 128
+_ROUNDING_MARGIN = 1e-9
 _TILE = ["bucket", "low_block", "high_block"]
 
 
@@ -60,8 +61,9 @@ def find_near_duplicates(
     more surely, and no pair below it is linked. Returns one row per input row: ``vec_id``, ``n_links``
     (other rows linked directly), ``component_id`` (the smallest id reachable) and ``kept`` (it is its own).
 
-    Equal vectors are compared once, as one. A bucket of over ``block_rows`` vectors is cut into blocks,
-    whose pairs go to different tasks. Tasks hand on counts and spanning links, never all pairs.
+    Equal vectors are compared once, as one. Near copies that crowd a bucket with over ``block_rows`` vectors
+    are compared with their centre, not with each other. What is left of such a bucket is cut into blocks
+    for different tasks. Tasks hand on counts and spanning links, never all pairs.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing, nor do
     vectors of different lengths. Repeated rows link with each other. A row without an id links like any
@@ -77,9 +79,16 @@ def find_near_duplicates(
         copies = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
         distinct = store(copies.withColumn("node", F.monotonically_increasing_id()))
         hashing = SignHash.for_corpus(distinct.count(), threshold, recall, seed)
-        tiles = _tiles(distinct, hashing, block_rows, store).repartition(*_TILE).sortWithinPartitions(*_TILE)
+        # Until it is found to lie in a crowd, each vector is a core of its own.
+        nodes = distinct.withColumns({"core": F.col("node"), "n_in_core": F.lit(0)})
+        company = _shared_buckets(nodes, hashing, store)
+        if not (crowded := company.where(F.col("n_vectors") > block_rows)).isEmpty():
+            nodes = store(_with_cores(distinct, crowded, threshold, store))
+            company = _shared_buckets(nodes, hashing, store)
+        tiles = _tiles(nodes, company, block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
         schema = "a bigint, b bigint, n_near bigint"
-        found = store(tiles.mapInArrow(lambda batches: _verify(batches, hashing, threshold), schema))
+        verified = tiles.mapInArrow(lambda batches: _verify(batches, hashing, threshold), schema)
+        found = store(verified.union(nodes.where("n_in_core > 0").select("node", "core", "n_in_core")))
         near = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_near").alias("n_near"))
         groups = smallest_in_component(distinct.select("node", "first_id"), found, "first_id")
         findings = distinct.join(groups, "node").join(near, "node", "left")
@@ -91,25 +100,59 @@ def find_near_duplicates(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _tiles(
-    distinct: DataFrame, hashing: SignHash, block_rows: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Each vector once per pair of blocks in which it has company. Only ids are shuffled to find that out."""
+def _shared_buckets(nodes: DataFrame, hashing: SignHash, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node once per bucket that holds more than one core. Only ids are shuffled to find these.
+
+    The bucket has ``n_vectors``, the smallest being ``first_node``. ``n_inside`` of them lie in its ``main_core``.
+    """
 
     def buckets_of(vectors: pa.Array) -> pa.Array:
         keys = hashing.buckets(_rescaled(vectors))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * hashing.n_tables, keys.ravel())
 
     buckets = F.arrow_udf(buckets_of, "array<bigint>")("embedding")
-    entries = store(spread(distinct).select("node", F.explode_outer(buckets).alias("bucket")))
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("n_vectors")).where("n_vectors > 1"))
-    places = F.collect_list(F.struct("bucket", F.ceil(F.col("n_vectors") / block_rows).alias("n_blocks")))
-    wanted = salted_join(entries, sizes, ["bucket"], n_rows="n_vectors").groupBy("node").agg(places.alias("places"))
-    placed = distinct.join(wanted, "node").select("node", "n_copies", "embedding", F.inline("places"))
-    block, partners = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    paired = placed.withColumn("block", block).withColumn("partner", F.explode(partners))
+    entries = store(spread(nodes).select("node", "core", "n_in_core", F.explode_outer(buckets).alias("bucket")))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_vectors"), F.min("node").alias("first_node"))
+    by_core = entries.where("n_in_core > 0").groupBy("bucket", "core").count().groupBy("bucket")
+    mains = by_core.agg(F.expr("max(struct(count AS n_inside, core AS main_core)) AS main")).select("bucket", "main.*")
+    described = sizes.where("n_vectors > 1").join(mains, "bucket", "left").fillna(0, "n_inside")
+    return store(salted_join(entries, store(described.where("n_vectors > n_inside")), ["bucket"], n_rows="n_vectors"))
+
+
+def _with_cores(
+    distinct: DataFrame, crowded: DataFrame, threshold: float, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add each vector's ``core``, and as ``n_in_core`` the rows that the core's other vectors stand for.
+
+    Crowded buckets that share vectors form a crowd. Its core is the vectors within half the threshold's
+    angle of its mean direction. By the triangle inequality, each two of them reach the threshold.
+    """
+    roots = connected_components(crowded.selectExpr("node AS a", "first_node AS b"))
+    members = distinct.join(roots.union(roots.select("root", "root").distinct()), "node")
+    units = store(members.select("node", "n_copies", "root", direction("embedding").alias("unit")))
+    sized, crowd = units.withColumn("width", F.size("unit")), ["root", "width"]
+    sums = sized.select(*crowd, F.posexplode("unit")).groupBy(*crowd, "pos").agg(F.sum("col").alias("sum"))
+    totals = sums.groupBy(*crowd).agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("total"))
+    centres = store(totals.select(*crowd, direction("total").alias("centre")))
+    is_inside = dot("unit", "centre") >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    inside = store(salted_join(sized, centres, crowd).where(is_inside).select(*crowd, "node", "n_copies"))
+    cores = store(inside.groupBy(*crowd).agg(F.min("node").alias("core"), F.sum("n_copies").alias("n_rows")))
+    placed = salted_join(inside, cores, crowd).selectExpr("node", "core", "n_rows - n_copies AS n_in_core")
+    return distinct.join(placed, "node", "left").withColumn("core", F.coalesce("core", "node")).fillna(0, "n_in_core")
+
+
+def _tiles(nodes: DataFrame, company: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once per pair of blocks that has to be compared. The main core's blocks needn't meet each other."""
+    n_outer = F.ceil((F.col("n_vectors") - F.col("n_inside")) / block_rows)
+    n_inner = F.ceil(F.col("n_inside") / block_rows)
+    is_inside, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    block = F.when(is_inside, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer)).alias("block")
+    n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner).alias("n_partners")
+    wanted = company.groupBy("node").agg(F.collect_list(F.struct("bucket", block, n_partners)).alias("places"))
+    placed = nodes.join(wanted, "node").select("node", "core", "n_copies", "embedding", F.inline("places"))
+    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
     low, high = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
-    return paired.select("bucket", low, high, "block", "node", "n_copies", "embedding")
+    return paired.select("bucket", low, high, "block", "node", "core", "n_copies", "embedding")
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -161,10 +204,12 @@ def _close_rows(rows: pa.Table, vectors: np.ndarray, threshold: float) -> Iterat
     tile_end = np.repeat(np.append(starts[1:], len(rows)), np.diff(starts, append=len(rows)))
     block, is_one_block = rows["block"].to_numpy(), rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
     widths, squares = pc.list_value_length(rows["embedding"]).to_numpy(), (vectors * vectors).sum(axis=1)
+    cores = rows["core"].to_numpy()
     for begin in range(0, len(rows), _ROWS_PER_PRODUCT):
         strip = slice(begin, begin + _ROWS_PER_PRODUCT)
         partners = slice(begin, tile_end[strip][-1])
         cosines = vectors[strip] @ vectors[partners].T / np.sqrt(np.outer(squares[strip], squares[partners]))
         a, b = np.add(np.nonzero(np.triu(cosines >= threshold, 1)), begin)
         is_due = (b < tile_end[a]) & (is_one_block[a] | (block[a] != block[b])) & (widths[a] == widths[b])
+        is_due &= cores[a] != cores[b]
         yield a[is_due], b[is_due]

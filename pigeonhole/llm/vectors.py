@@ -14,3 +14,19 @@ def is_finite(vector: Column | str) -> Column:
 def to_integers(vector: Column | str, scale: int) -> Column:
     """Each component times ``scale``, rounded down. A vector that isn't finite becomes null."""
     return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
+def dot(first: Column | str, second: Column | str) -> Column:
+    """The inner product of two vectors of equal length."""
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def direction(vector: Column | str) -> Column:
+    """A finite vector scaled to length 1, in doubles. The components of a zero vector become null."""
+    return F.aggregate(
+        vector, F.lit(0.0), lambda length, x: F.hypot(length, x), lambda length: _divided(vector, length)
+    )
+
+
+def _divided(vector: Column | str, divisor: Column) -> Column:
+    return F.transform(vector, lambda x: F.try_divide(x.cast("double"), divisor))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from pigeonhole.llm import embedding_dedup
 from pigeonhole.llm.embedding_dedup import SignHash, find_near_duplicates
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, frame_of, session_settings
@@ -31,7 +32,7 @@ def groups_by_brute_force(rows):
 def test_a_chain_a_crowd_of_near_copies_and_exact_copies(spark, block_rows):
     chance = np.random.default_rng(0)
     arc = [[math.cos(step * 0.3), math.sin(step * 0.3), *[0.0] * 14] for step in range(12)]
-    crowd = 1 + 0.22 * chance.standard_normal((120, 16))
+    crowd = 1 + chance.uniform(0.01, 0.3, (120, 1)) * chance.standard_normal((120, 16))
     vectors = [*arc, *crowd.tolist(), *[crowd[0].tolist()] * 30, *chance.standard_normal((100, 16)).tolist()]
     rows = list(zip(chance.permutation(len(vectors)).tolist(), vectors))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
@@ -39,6 +40,16 @@ def test_a_chain_a_crowd_of_near_copies_and_exact_copies(spark, block_rows):
     assert_rows(found, list(groups_by_brute_force(rows)))
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A pair of the crowd was compared.")
+
+    monkeypatch.setattr(embedding_dedup, "_close_rows", refuse)
+    rows = enumerate((1 + 0.03 * np.random.default_rng(0).standard_normal((3000, 16))).tolist())
+    found = find_near_duplicates(frame_of(spark, rows, EMBEDDINGS))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
