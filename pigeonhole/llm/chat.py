@@ -1,7 +1,8 @@
 """From logs of chat events to training text with a loss mask, and back.
 
 An event has ``conv_id``, ``seq``, ``turn``, ``kind``, ``role`` and ``text``. It concerns the message at
-its turn, and ``seq`` orders the events of a turn. The kinds are:
+its turn; where a turn has several, an optional ``message_id`` tells them apart and orders them. ``seq``
+orders the events of a message. The kinds are:
 
 - ``message`` begins a message with that role and text;
 - ``delta`` appends streamed text to it;
@@ -23,6 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pigeonhole.execution import lookup
+from pigeonhole.llm.documents import place_of
+from pigeonhole.llm.prefix_sums import sums_before
+from pigeonhole.sources.storage import materialize, scratch_tables
+
 # In the order in which events apply if their sequence numbers are equal.
 KINDS = ("message", "regenerate", "delta", "edit", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -37,6 +43,7 @@ _FORMATTED = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
+_MESSAGE = ["conv_no", "turn", "message_id"]
 _CHARACTERS_PER_BATCH = 4 << 20
 
 
@@ -46,27 +53,42 @@ def format_conversations(
     """Replay each conversation's events into its final messages, and render these.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the code points, ends excluded,
-    of the texts of ``trained_roles``. A conversation comes in one part per ``turns_per_part`` turn
-    numbers, so that a huge one is shared among tasks. Its text is that of its parts in order.
+    of the texts of ``trained_roles``. A conversation comes in one part, from 0, per ``turns_per_part``
+    messages, so that a huge one is shared among tasks. Its text is that of its parts in order.
 
     A null text or role is empty, and a text of any length stays whole. Null turns and sequence numbers
     come last, and the events without ``conv_id`` form one conversation. An exact repeat of an event that
     has a sequence number is a second delivery and applies once. Other ties go by ``KINDS``, role and text.
-    A second ``message`` at a turn is a further message, a change to a message that was never begun begins
+    A second ``message`` event adds a further message, a change to a message that was never begun begins
     it, and null or unknown kinds and other columns are ignored. An empty table gives an empty result.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive.")
-    numbers = [F.col(name).cast("bigint") for name in ("conv_id", "turn", "seq")]
-    strings = [F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("kind", "role", "text")]
-    log = events.select(*numbers, *strings).withColumn("part", F.expr(f"turn div {turns_per_part}"))
-    sequence = map(F.asc_nulls_last, ["conv_id", "turn", "seq"])
+    named = events if "message_id" in events.columns else events.withColumn("message_id", F.lit(""))
+    numbers = [F.col(name).cast("bigint") for name in ("conv_id", "seq")]
+    places = place_of("conv_id").alias("conv_no"), place_of("turn").alias("turn")
+    texts = [F.make_valid_utf8(F.col(one).cast("string")).alias(one) for one in ("message_id", "kind", "role", "text")]
+    log = _with_parts(named.select(*numbers, *places, *texts).fillna("", "message_id"), turns_per_part)
     ties = F.array_position(F.lit(list(KINDS)), F.col("kind")), "role", "text"
-    in_order = log.repartition("conv_id", "part").sortWithinPartitions(*sequence, *ties)
+    in_order = log.repartition("conv_no", "part").sortWithinPartitions(*_MESSAGE, F.asc_nulls_last("seq"), *ties)
     trained = frozenset(trained_roles)
     return in_order.mapInArrow(lambda batches: _format_parts(batches, trained), from_arrow_schema(_FORMATTED))
 
 
+def _with_parts(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each event's ``part``. Only the messages of conversations too long for one are ranked, and by key alone."""
+    messages, conversation = log.select(*_MESSAGE).distinct(), ["conv_no"]
+    with scratch_tables(log.sparkSession) as store:
+        long = store(messages.groupBy(*conversation).count().where(F.col("count") > turns_per_part))
+        if long.isEmpty():
+            return log.withColumn("part", F.lit(0))
+        ranked = store(sums_before(store(lookup(messages, long, conversation, "left_semi")), _MESSAGE, rank=F.lit(1)))
+        firsts = store(ranked.groupBy(*conversation).agg(F.min("rank").alias("first_rank")))
+        part = F.expr(f"(rank - first_rank) div {turns_per_part} AS part")
+        parts = materialize(lookup(ranked, firsts, conversation).select(*_MESSAGE, part))
+    return lookup(log, parts, _MESSAGE, "left").fillna(0, "part")
+
+
 def messages_as_events(messages: DataFrame) -> DataFrame:
     """Finished messages ``(conv_id, turn, role, text)`` as a log. Every row, even a repeated one, is a message."""
     return messages.select("conv_id", F.lit(None).alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
@@ -104,7 +126,7 @@ class _Message:
 
 
 def _replay(events: Iterable[dict]) -> list[_Message]:
-    """Fold the sorted events of one turn into the messages that stand at the end."""
+    """Fold the sorted events of one message into what stands at the end."""
     messages: list[_Message] = []
     previous = None
     for event in events:
@@ -140,7 +162,8 @@ def _format_parts(batches: Iterable[pa.RecordBatch], trained: frozenset[str]) ->
     events = (event for batch in batches for event in batch.to_pylist())
     parts, n_characters = [], 0
     for (conv_id, part), own in groupby(events, itemgetter("conv_id", "part")):
-        messages = (message for _, at_turn in groupby(own, itemgetter("turn")) for message in _replay(at_turn))
+        histories = groupby(own, itemgetter("turn", "message_id"))
+        messages = (message for _, history in histories for message in _replay(history))
         parts.append({"conv_id": conv_id, "part": part, **_render(messages, trained)})
         n_characters += len(parts[-1]["text"]) + len(TURN_START)
         if n_characters > _CHARACTERS_PER_BATCH:

@@ -75,11 +75,17 @@ def test_odd_messages_read_back_exactly(spark):
     }
 
 
-def test_a_huge_conversation_comes_in_parts(spark):
-    events = [(1, turn, turn, "delta", "assistant", str(turn)) for turn in range(-50, 250)]
-    formatted = format_conversations(frame_of(spark, events, EVENTS), turns_per_part=16)
-    assert formatted.count() == 19
-    assert turns_by_conversation(formatted) == {1: [("assistant", str(turn)) for turn in range(-50, 250)]}
+def test_only_huge_conversations_come_in_parts_however_their_turns_are_numbered(spark):
+    turn_numbers = {1: range(-50, 250), 2: [7] * 40, None: [None] * 17, 3: range(0, 10**12, 10**11)}
+    events = [
+        (conv_id, 0, turn, "delta", "assistant", str(no), f"{no:03d}")
+        for conv_id, turns in turn_numbers.items()
+        for no, turn in enumerate(turns)
+    ]
+    formatted = format_conversations(frame_of(spark, events, f"{EVENTS}, message_id string"), turns_per_part=16)
+    assert dict(formatted.groupBy("conv_id").count().collect()) == {1: 19, 2: 3, None: 2, 3: 1}
+    expected = {conv_id: [("assistant", str(no)) for no in range(len(own))] for conv_id, own in turn_numbers.items()}
+    assert turns_by_conversation(formatted) == expected
 
 
 def test_an_empty_log(spark):
