@@ -60,11 +60,12 @@ def assign_shards(docs: DataFrame, n_shards: int, by_content: bool = False) -> D
 
 
 def write_shards(docs: DataFrame, layout: DataFrame, path: str) -> None:
-    """Write documents by their layout to a new folder: one Parquet file per ``shard=N``, in slot order.
+    """Write documents by their layout to a new folder of Parquet files, with one subfolder per ``shard=N``.
 
+    Many tasks may share a shard. Its files, in order of their names, hold its slots in order.
     ``shard`` and ``slot`` replace columns of those names. Of rows that agree in id and text, one
     supplies the other columns for all.
     """
     placed = layout.select(*KEY, "shard", "slot").join(one_per_key(wrap(docs, *key_columns()), KEY), KEY)
     rows = unwrap(placed, shard=F.col("shard"), slot=F.col("slot"))
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

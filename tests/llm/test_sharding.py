@@ -8,7 +8,7 @@ import pytest
 
 from pigeonhole.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
-from tests.support import session_settings
+from tests.support import session_settings, table_rows
 
 
 def checked_layout(layout, rows, n_shards):
@@ -52,7 +52,9 @@ def test_odd_rows_and_clashing_columns_reach_their_files(spark, tmp_path, by_con
     place = attrgetter("doc_id", "shard", "slot")
     assert list(map(place, written)) == list(map(place, placed))
     assert Counter(row[:4] for row in written) == Counter(odd_rows())
-    assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len({row.shard for row in placed})
+    for shard in tmp_path.glob("shards/shard=*"):
+        slots = [row["slot"] for file in sorted(shard.glob("*.parquet")) for row in table_rows(shard, file.stem)]
+        assert slots == list(range(len(slots)))
 
 
 def test_an_empty_table(spark):
