@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -26,6 +27,7 @@ _WORD_PATTERN = r"[\p{L}\p{M}]+"
 _BACKGROUND_SHARE = 0.01
 _LONGEST_KNOWN_WORD = 40
 _BATCH_BYTES = 1 << 20
+_PIECE = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def fit_frequencies(
@@ -103,7 +105,7 @@ def _with_verdicts(docs: DataFrame, frequencies: DataFrame) -> DataFrame:
 
     def verdicts(texts: pa.Array) -> pa.Array:
         parts = stretches(pc.binary_length(texts).to_numpy(), _BATCH_BYTES)
-        return pa.concat_arrays([model.value.identify(texts[begin:end].to_pylist()) for begin, end in parts])
+        return pa.concat_arrays([model.value.identify(texts[begin:end]) for begin, end in parts])
 
     return wrap(spread(docs), F.arrow_udf(verdicts, "lang string, score double")(utf8()).alias("verdict"))
 
@@ -140,26 +142,39 @@ class _Model:
             shares[language_of[own], feature_of] = frequencies[own]
             self.levels[n] = pd.Index(known), np.log(shares + _BACKGROUND_SHARE * shares.mean(axis=0), dtype=np.float32)
 
-    def identify(self, texts: list[bytes]) -> pa.StructArray:
-        lowered = [text.decode(errors="replace").lower() for text in texts]
-        bounds = np.cumsum([0, *(len(text) + 1 for text in lowered)])
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        """The verdict on each UTF-8 text. A long one is scored in pieces that end between words."""
+        owners, pieces = [], []
+        for row, text in enumerate(texts):
+            pieces += _PIECE.findall(text.as_py())
+            owners += [row] * (len(pieces) - len(owners))
+        tallies = np.zeros((len(texts), 2 + len(self.languages)))
+        for begin, end in stretches(np.fromiter(map(len, pieces), np.int64), _BATCH_BYTES) if self.levels else []:
+            np.add.at(tallies, owners[begin:end], self._tally(pieces[begin:end]))
+        has_letter = tallies[:, 0] > 0
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if has_letter.any():
+            n_words, sums = tallies[has_letter, 1:2], tallies[has_letter, 2:]
+            names[has_letter] = self.languages[sums.argmax(axis=1)]
+            scores[has_letter] = 1 / np.exp((sums - sums.max(axis=1, keepdims=True)) / np.sqrt(n_words)).sum(axis=1)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+
+    def _tally(self, pieces: list[bytes]) -> np.ndarray:
+        """For each piece: whether it has a letter, its number of words, and their summed score in each language."""
+        lowered = [piece.decode(errors="replace").lower() for piece in pieces]
+        bounds = np.cumsum([0, *(len(piece) + 1 for piece in lowered)])
         points = _code_points(f" {' '.join(lowered)} ")
         kinds = np.zeros(points.max() + 1, "U1")
         for point in np.flatnonzero(np.bincount(points)):
             kinds[point] = unicodedata.category(chr(point))
         in_word = np.isin(kinds, ["L", "M"])[points]
-        has_letter = np.logical_or.reduceat((kinds == "L")[points], bounds[:-1])
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.levels and has_letter.any():
-            edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-            starts, ends = edges[::2], edges[1::2]
-            word_of, by_word = self._score_words(_Substrings(np.where(in_word, points, ord(" "))), starts, ends)
-            n_words = np.diff(np.searchsorted(starts, bounds))
-            text_of = np.repeat(np.arange(len(texts)), n_words)
-            sums = np.array([np.bincount(text_of, own[word_of], len(texts)) for own in by_word])[:, has_letter]
-            names[has_letter] = self.languages[sums.argmax(axis=0)]
-            scores[has_letter] = 1 / np.exp((sums - sums.max(axis=0)) / np.sqrt(n_words[has_letter])).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        word_of, by_word = self._score_words(_Substrings(np.where(in_word, points, ord(" "))), starts, ends)
+        n_words = np.diff(np.searchsorted(starts, bounds))
+        piece_of = np.repeat(np.arange(len(pieces)), n_words)
+        sums = [np.bincount(piece_of, own[word_of], len(pieces)) for own in by_word]
+        return np.column_stack([np.logical_or.reduceat((kinds == "L")[points], bounds[:-1]), n_words, *sums])
 
     def _score_words(self, text: _Substrings, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which distinct word each occurrence is, and the distinct words' scores by language."""
