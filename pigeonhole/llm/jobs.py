@@ -81,8 +81,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to one and a half times the corpus, and say how often and when each document is taken."""
-    plan = plan_mix(_read(spark, data_dir, "documents"))
+    """Mix the sources to one and a half times the corpus, and say how often and when each document is taken.
+
+    The documents are range-sorted by their first position, and those that aren't taken come last.
+    """
+    plan = plan_mix(_read(spark, data_dir, "documents")).orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
