@@ -6,12 +6,15 @@ Odd rows are treated as the operators' docstrings say.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.llm import jobs, language_id, mixing, simhash, suffix_dedup
 from pigeonhole.llm.documents import unwrap, wrap
-from pigeonhole.sources.storage import scratch_folder, short_lived_shuffles, write_table
+from pigeonhole.session import build_session
+from pigeonhole.sources.storage import scratch_folder, short_lived_shuffles
 from pigeonhole.sources.tables import table_path
 
 
@@ -60,11 +63,26 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each one's result as Parquet below ``out_dir``.
 
-    Without ``out_dir`` the results go to a scratch folder, which lasts as long as the application.
+    Earlier results are never overwritten. Without ``out_dir``, a scratch folder takes them for as long as
+    the application lasts.
     """
     folder = out_dir or scratch_folder(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     with short_lived_shuffles(spark):
         for name, stage in STAGES:
-            docs = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the result of each stage")
+    parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
