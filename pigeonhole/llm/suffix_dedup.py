@@ -78,7 +78,8 @@ def remove_repeated_strings(
 def _runs_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """For each document, the ``runs`` whose anchor occurs more than once, each as ``start * 2 * length + size``."""
     schema = "doc_no bigint, text_key bigint, run bigint, anchor bigint, is_shared boolean"
-    runs = texts.mapInArrow(partial(_list_runs, length=length), schema)
+    # What is salted depends on the batches, so a retried task must get its rows in the same order.
+    runs = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_list_runs, length=length), schema)
     counted = runs.withColumn("n_batches", F.count("*").over(Window.partitionBy("anchor")))
     return counted.where("is_shared OR n_batches > 1").groupBy(*KEY).agg(F.collect_set("run").alias("runs"))
 
