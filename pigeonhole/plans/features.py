@@ -60,8 +60,8 @@ def featurize_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     folder = output_folder(spark, out_dir, "featurize_corpus")
     articles = read_table(spark, data_dir, "articles")
-    featurized = Experiment(articles, folder).vectors
-    vectors = store_with_quarantine(featurized, incomplete(articles), folder, "vectors", ["split"])
+    with Experiment(articles, folder) as experiment:
+        vectors = store_with_quarantine(experiment.vectors, incomplete(articles), folder, "vectors", ["split"])
     return entries(vectors, "row_id", "split", "label").select("row_id", "feature", "split", "label", "weight")
 
 
@@ -158,8 +158,8 @@ def selected_terms(
     One row per training token of a kept bucket, so tokens that collide share a ``feature`` and ``rank``.
     """
     documents = labelled_articles(spark, data_dir)
-    vectors = Experiment(documents, output_folder(spark, out_dir, "selected_terms")).vectors
-    chosen = selection.select_features(TrainingSet.count(in_split(vectors, TRAINING)), num_features)
+    with Experiment(documents, output_folder(spark, out_dir, "selected_terms")) as experiment:
+        chosen = selection.select_features(TrainingSet.count(in_split(experiment.vectors, TRAINING)), num_features)
     return tokens_of_features(spread(in_split(documents, TRAINING)), chosen)
 
 

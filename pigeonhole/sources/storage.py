@@ -132,17 +132,28 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like :func:`materialize` whose tables are removed when the ``with`` block ends."""
-    folder = scratch_folder(spark)
-    try:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        files, location = _locate(spark, folder)
+class ScratchTables:
+    """Gives a function like :func:`materialize`, whose tables are removed when the ``with`` block ends.
+
+    Nothing but the end of the block, or else of the application, removes them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, scratch_folder(spark)
+
+    def __enter__(self) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __exit__(self, *_: object) -> None:
+        files, location = _locate(self._spark, self._folder)
         files.delete(location, True)
 
 
+def scratch_tables(spark: SparkSession) -> ScratchTables:
+    """A new folder of scratch tables, for use in a ``with`` statement."""
+    return ScratchTables(spark)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, have Spark drop each action's shuffle files as soon as the action ends.
