@@ -58,8 +58,9 @@ class MergedTable:
     def merge(self, rows: DataFrame) -> None:
         """Add updates, and combine or compact those that have piled up."""
         latest = self._versions.latest()
-        snapshot, updates, tiers = map(latest.manifest.get, ("snapshot", "updates", "tiers")) if latest else (None, [], [])
-        tiers = [*(tiers or [0] * len(updates)), 0]
+        manifest = latest.manifest if latest else {}
+        snapshot, updates = manifest.get("snapshot"), manifest.get("updates", [])
+        tiers = [*manifest.get("tiers", [0] * len(updates)), 0]
         updates = self._write_updates(rows, "merge", snapshot, updates, tiers)
         while tiers[-self.fan_in :] == tiers[-1:] * self.fan_in:
             if self._bytes(updates) >= self.compact_ratio * self._bytes([snapshot] if snapshot else []):

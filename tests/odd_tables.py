@@ -229,8 +229,8 @@ def tuning_trials(chance):
 
 def annotated_texts():
     learned = [("it's up.", [2, 7]), ("Dr. Oil fell, 1.5% off.", [12, 17, 22]), ("cannot", [3]), ("", [])] * 3
-    tested = [("He's Dr. Corn.", [2, 13]), ("\u2003\U0001f4c8\tİ's\x1f 2.5%  CANNOT ", [4, 11, 17]), (" ", []), ("", [])]
-    tested += [("x" * 5000 + " up." * 3000, list(range(5003, 17000, 4)))]
+    tested = [("He's Dr. Corn.", [2, 13]), ("\u2003\U0001f4c8\tİ's\x1f 2.5%  CANNOT ", [4, 11, 17])]
+    tested += [(" ", []), ("", []), ("x" * 5000 + " up." * 3000, list(range(5003, 17000, 4)))]
     unsound = [(None, []), ("a.", None), *[("a. b.", cuts) for cuts in ([1, 1], [4, 1], [0], [5], [2], [3], [None])]]
     parts = {"training": learned + unsound, "test": tested + unsound}
     return [(no, *row) for no, row in enumerate((split, *text) for split, texts in parts.items() for text in texts)]

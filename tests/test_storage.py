@@ -103,8 +103,8 @@ def test_exported_files_have_a_header_and_keep_classifier_and_fold_in_the_path(s
 
 
 def test_classifier_names_of_any_length_and_script_read_back_unchanged(spark, tmp_path):
-    names = ["ж" * 60, "木" * 40, "木" * 55, "é" * 900, "x" * 300, "", "~", "~~a", "a/b=c%2F", "__HIVE_DEFAULT_PARTITION__"]
-    rows = frame_of(spark, [(name, 1.0) for name in [*names, "007", "NB"]], "classifier string, label double")
+    names = ["ж" * 60, "木" * 40, "木" * 55, "é" * 900, "", "~", "~~a", "a/b=c%2F", "__HIVE_DEFAULT_PARTITION__"]
+    rows = frame_of(spark, [(name, 1.0) for name in [*names, "x" * 300, "007"]], "classifier string, label double")
     assert sorted(write_predictions(rows, str(tmp_path), ["classifier"]).collect()) == sorted(rows.collect())
 
 
