@@ -113,9 +113,10 @@ def salted_join(
 
 
 def _payload_bytes(table: DataFrame) -> int:
-    """Roughly the memory that a table of numbers and strings takes."""
+    """Roughly the memory that a table of numbers, strings and arrays of numbers takes."""
     sizes = [str(8 + 8 * len(table.columns))]
     sizes += [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    sizes += [f"8L * greatest(size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array")]
     return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pigeonhole.execution import shuffle_partitions
 from pigeonhole.operators.training_set import TrainingSet
 from pigeonhole.operators.trees.specs import SplitRule
 from pigeonhole.sources.storage import materialize
@@ -104,7 +105,8 @@ class SplitSearch:
             return f"sum({name}) OVER ({downwards(*keys)} ROWS UNBOUNDED PRECEDING)"
 
         moved = f"{running('n', *feature, 'label')} AS moved"
-        by_label = cells.repartition(*feature).selectExpr("*", moved).join(totals, ["slot", "label"])
+        by_feature = cells.repartition(shuffle_partitions(cells.sparkSession), *feature)
+        by_label = by_feature.selectExpr("*", moved).join(totals, ["slot", "label"])
         changes = {}
         for name in self._impurities:
             term = _TERM[name].format
