@@ -22,7 +22,7 @@ from pigeonhole.llm.documents import utf8
 ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_CACHE_BYTES = 160 << 20
+_CACHE_BYTES = 128 << 20
 # What a cached word takes beside its own bytes and those of its ids.
 _BYTES_PER_ENTRY = 120
 _SPACING_PROBE = " One  two,\tthree's\n\n4 2 é\r\nfive.\x0b\x0csix "
@@ -62,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
                     pieces.append(ids[begin : begin + step])
             columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+        # The worker lives on for other jobs, which shouldn't inherit this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), utf8()))
     pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary")
