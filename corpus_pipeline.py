@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each piece of each row, repeats included, its place in a training sequence."""
+    """Give each piece of each row, repeats included, its place in a sequence of its phase of the curriculum."""
     return jobs.plan_sequences(docs)
 
 
@@ -75,13 +75,22 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
     return docs
 
 
+def write_sequences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the token ids of the sequences that a run planned below ``out_dir`` to its new folder ``sequences``."""
+    mixed, plan = (spark.read.parquet(f"{out_dir}/{name}") for name, _ in STAGES[-2:])
+    jobs.fill_sequences(mixed, plan).write.parquet(f"{out_dir}/sequences")
+    return spark.read.parquet(f"{out_dir}/sequences")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--out", required=True, help="new folder for the result of each stage")
+    parser.add_argument("--out", required=True, help="new folder for the result of each stage, and the sequences")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     options = parser.parse_args()
-    run(build_session(options.master), options.data, options.out)
+    spark = build_session(options.master)
+    run(spark, options.data, options.out)
+    write_sequences(spark, options.out)
 
 
 if __name__ == "__main__":

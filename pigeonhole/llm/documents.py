@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,21 @@ def key_columns() -> list[Column]:
     return [place_of("doc_id").alias("doc_no"), F.xxhash64(text_or_empty()).alias("text_key")]
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A number that rises from each row to the next, in the order in which a Parquet table was written.
+
+    Spark reads files largest first, so that order has to be taken from the files' numbers and the rows'
+    places in them. Rows that don't come from Parquet are numbered as they arrive.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        rows.select(origin["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file_no = F.regexp_extract(origin["file_name"], r"^part-(\d{1,9})", 1).try_cast("bigint")
+    return F.shiftleft(F.coalesce(file_no, F.lit(0)), 32) + origin["row_index"]
+
+
 def wrap(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Move all columns into the struct ``row``, beside the given working columns."""
     return rows.select(*working, F.struct("*").alias("row"))

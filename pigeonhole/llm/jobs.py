@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pigeonhole.execution import salted_join
 from pigeonhole.llm import (
     embedding_dedup,
     language_id,
@@ -15,7 +16,7 @@ from pigeonhole.llm import (
     simhash,
     suffix_dedup,
 )
-from pigeonhole.llm.documents import utf8
+from pigeonhole.llm.documents import place_of, row_order, utf8
 from pigeonhole.llm.tokenizing import token_pieces, tokenizer_path
 from pigeonhole.llm.vector_search import VectorIndex
 from pigeonhole.llm.vectors import to_integers
@@ -96,13 +97,30 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize the documents and pack them into as few sequences of 2048 tokens as can be found."""
-    return plan_sequences(_read(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(_pieces(_read(spark, data_dir, "documents"), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece of these documents with a checksum of its ids, and its place in the production sequences."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """For documents in training order: each piece with a checksum of its ids, its phase and its place in a sequence.
+
+    The ids themselves stay behind, so planning moves only a few numbers per piece.
+    """
+    pieces = _pieces(docs, tokenizer_dir, row_order(docs)).drop("ids")
+    return packing.pack_in_phases(pieces, SEQUENCE_TOKENS).drop("position")
+
+
+def fill_sequences(docs: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each sequence that :func:`plan_sequences` planned, by phase and shuffled within it."""
+    key, doc_no = ["doc_no", "piece", "length", "ids_crc32"], place_of("doc_id")
+    pieces = _pieces(docs, tokenizer_dir).withColumn("doc_no", doc_no).select(*key, "ids").dropDuplicates(key)
+    filled = salted_join(plan.withColumn("doc_no", doc_no), pieces, key)
+    return packing.assemble_sequences(filled, "phase").orderBy("phase", F.xxhash64("sequence_id"))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None, position: Column | None = None) -> DataFrame:
+    tokenizer_file = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, position)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

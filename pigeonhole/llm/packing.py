@@ -8,11 +8,12 @@ its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import lookup
@@ -20,6 +21,8 @@ from pigeonhole.llm.documents import unwrap, wrap
 from pigeonhole.llm.prefix_sums import sums_before, with_serial
 from pigeonhole.sources.storage import scratch_tables
 
+_TIES = ["doc_id", "piece", "serial"]
+
 
 class Placement(NamedTuple):
     """``count`` pieces of one length, from a rank on, go ``per_sequence`` each into consecutive sequences."""
@@ -42,31 +45,77 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     between 1 and the capacity fits nowhere, and gets nulls. Other columns are carried along, except that
     the two new ones replace any of their names. An empty table gives an empty result.
     """
-    spark = pieces.sparkSession
+    with scratch_tables(pieces.sparkSession) as store:
+        placed = _place(store(_items(pieces, capacity, F.lit(0).alias("phase"))), capacity)
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def pack_in_phases(pieces: DataFrame, capacity: int, max_phases: int = 16, min_sequences: int = 1024) -> DataFrame:
+    """Like :func:`pack`, but keep the training order that the pieces' ``position`` gives, and add their ``phase``.
+
+    The order is cut into phases of equal tokens, numbered from 0, and each is packed on its own into
+    sequences that follow those of the one before. Every phase may end in a part-filled sequence, so there
+    are fewer than ``max_phases`` if they would not fill ``min_sequences`` each. Null positions come first.
+    """
+    if max_phases < 1 or min_sequences < 1:
+        raise ValueError("max_phases and min_sequences must be positive.")
+    with scratch_tables(pieces.sparkSession) as store:
+        items = store(_items(pieces, capacity, F.col("position")))
+        n_tokens = items.agg(F.sum("length")).first()[0] or 0
+        n_phases = min(max(n_tokens // (min_sequences * capacity), 1), max_phases)
+        line = sums_before(items, ["position", *_TIES], tokens_before=F.col("length"))
+        phase = F.call_function("div", F.col("tokens_before"), F.lit(n_tokens // n_phases + 1)).cast("int")
+        placed = _place(store(line.select(phase.alias("phase"), "length", *_TIES, "row")), capacity)
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"), phase=F.col("phase"))
+
+
+def _items(pieces: DataFrame, capacity: int, working: Column) -> DataFrame:
+    """The pieces wrapped and told apart, with a length of 0 for those that fit nowhere."""
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length").cast("bigint")).otherwise(0)
-    with scratch_tables(spark) as store:
-        items = store(with_serial(wrap(pieces, fitting_length.alias("length"), "doc_id", "piece")))
-        histogram = dict(items.groupBy("length").count().collect())
-        ranked = sums_before(items, ["length", "doc_id", "piece", "serial"], rank=F.lit(1))
+    return with_serial(wrap(pieces, working, fitting_length.alias("length"), "doc_id", "piece"))
 
-    placements = plan_placements(histogram, capacity)
-    columns = {name: pa.array([getattr(one, name) for one in placements], pa.int64()) for name in Placement._fields}
+
+def _place(items: DataFrame, capacity: int) -> DataFrame:
+    """Give stored items their ``sequence_id`` and ``offset``. Only one histogram per phase is collected."""
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for phase, length, count in items.groupBy("phase", "length").count().collect():
+        histograms[phase][length] = count
+    placements = items.sparkSession.createDataFrame(_plan_phases(histograms, capacity))
+    ranked = sums_before(items, ["phase", "length", *_TIES], rank=F.lit(1))
     place = F.col("rank") - F.col("first_rank")
-    joined = lookup(ranked, spark.createDataFrame(pa.table(columns)), ["length"], "left")
-    return unwrap(
-        joined.where((F.col("length") == 0) | place.between(0, F.col("count") - 1)),
-        sequence_id=F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence")),
-        offset=F.col("offset") + place % F.col("per_sequence") * F.col("length"),
+    joined = lookup(ranked, placements, ["phase", "length"], "left")
+    return joined.where((F.col("length") == 0) | place.between(0, F.col("count") - 1)).select(
+        "row",
+        "phase",
+        (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its joined ``ids``, their number, and where each document starts."""
+def _plan_phases(histograms: Mapping[int, Mapping[int, int]], capacity: int) -> pa.Table:
+    """The placements of all phases, with ranks and sequences counted on from one phase to the next."""
+    planned, n_pieces, n_sequences = [], 0, 0
+    for phase, histogram in sorted(histograms.items()):
+        own = plan_placements(histogram, capacity)
+        for one in own:
+            moved = one._replace(first_rank=one.first_rank + n_pieces, first_sequence=one.first_sequence + n_sequences)
+            planned.append({"phase": phase, **moved._asdict()})
+        n_pieces += sum(histogram.values())
+        n_sequences += max((one.first_sequence + one.count // one.per_sequence for one in own), default=0)
+    return pa.Table.from_pylist(planned, pa.schema(dict.fromkeys(["phase", *Placement._fields], pa.int64())))
+
+
+def assemble_sequences(packed: DataFrame, *shared: str) -> DataFrame:
+    """One row per sequence of packed pieces: its joined ``ids``, their number, and where each document starts.
+
+    ``shared`` names columns to keep, such as ``phase``, in which all pieces of a sequence agree.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    grouped = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id", *shared)
+    grouped = sequences.agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece)).alias("ids")
     boundaries = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    return grouped.select("sequence_id", ids, "length", *boundaries)
+    return grouped.select("sequence_id", *shared, ids, "length", *boundaries)
 
 
 def plan_placements(histogram: Mapping[int, int], capacity: int) -> list[Placement]:

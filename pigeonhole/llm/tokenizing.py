@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -36,12 +36,15 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int, position: Column | None = None
+) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids into pieces of ``max_length``; the last may be shorter.
 
     Returns ``doc_id``, ``piece`` from 0, the document's ids before it as ``start``, ``length``, and ``ids``
     as little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers``
-    library, which only the submitting machine has to see.
+    library, which only the submitting machine has to see. If ``position`` is given, each piece also gets
+    its document's value of it, under that name.
 
     A null or empty text is one piece of ``end_id`` alone, and a long one is tokenized whole. Every row is
     a document, even if repeated or without an id. Other columns are ignored. No rows give no pieces.
@@ -51,6 +54,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
         raise ValueError(f"{tokenizer_file} is too large to send to every task.")
     encoder = share(docs.sparkSession, _Encoder(definition))
     ending, step = np.array([end_id], ID_TYPE).tobytes(), max_length * ID_TYPE.itemsize
+    order = [] if position is None else [position.alias("position")]
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), *order, utf8()))
+    carried = texts.columns[:-1]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "utf8", _BATCH_BYTES):
@@ -60,16 +66,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
                     rows.append(row)
                     numbers.append(begin // step)
                     pieces.append(ids[begin : begin + step])
-            columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
+            found = {"piece": pa.array(numbers, pa.int32()), "ids": pa.array(pieces, pa.binary())}
+            yield pa.record_batch({name: batch[name].take(rows) for name in carried} | found)
         # The worker lives on for other jobs, which shouldn't inherit this one's buffers.
         pa.default_memory_pool().release_unused()
 
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), utf8()))
-    pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary")
+    pieces = texts.mapInArrow(cut, texts.schema[:-1].toNullable().add("piece", "integer").add("ids", "binary"))
     start = F.col("piece").cast("bigint") * max_length
     length = (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint")
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
+    return pieces.select(*carried, "piece", start.alias("start"), length.alias("length"), "ids")
 
 
 class _Encoder:

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pigeonhole.llm import jobs, tokenizing
-from pigeonhole.llm.packing import assemble_sequences, pack, plan_placements
+from pigeonhole.llm.documents import row_order
+from pigeonhole.llm.packing import assemble_sequences, pack, pack_in_phases, plan_placements
 from pigeonhole.llm.tokenizing import token_pieces, tokenizer_path
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import assert_rows, frame_of, table_rows
@@ -100,6 +101,35 @@ def test_lengths_that_fit_nowhere_and_an_empty_table(spark):
     assert jobs.plan_sequences(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("min_sequences, n_phases", [(10, 5), (100, 2), (1000, 1)])
+def test_phases_follow_the_order_and_are_each_packed_tightly(spark, min_sequences, n_phases):
+    chance = random.Random(0)
+    rows = [(doc_id, 0, chance.randint(1, 30)) for doc_id in range(500)]
+    rows += [(None, 0, 7), *[(200, 1, 9)] * 3, (2, 1, None)]
+    pieces = with_clashing_columns(frame_of(spark, rows, "doc_id bigint, piece int, length int"))
+    pieces = pieces.withColumn("position", pieces.doc_id * 7919 % 200).withColumn("phase", pieces.place)
+    packed = pack_in_phases(pieces, 30, max_phases=5, min_sequences=min_sequences).collect()
+    assert Counter((row.doc_id, row.piece, row.length) for row in packed) == Counter(rows)
+    assert [row.length for row in packed if row.sequence_id is None] == [None]
+
+    placed = [row for row in packed if row.length]
+    for order in (lambda row: row.sequence_id, lambda row: (row.position or 0, row.doc_id or 0, row.piece)):
+        assert [row.phase for row in sorted(placed, key=order)] == sorted(row.phase for row in placed)
+    phases = [[row.length for row in placed if row.phase == phase] for phase in range(n_phases)]
+    assert max(map(sum, phases)) - min(map(sum, phases)) <= 2 * 30
+    expected = sorted(length for own in phases for length in pack_one_by_one(own, 30))
+    assert filled_lengths((row.sequence_id, row.offset, row.length) for row in placed) == expected
+
+
+def test_the_order_of_rows_survives_parquet_although_large_files_are_read_first(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4).selectExpr("id", "sequence(0, id * id) AS filling", "'mine' AS _metadata")
+    rows.write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    assert [row.id for row in stored.collect()] != list(range(40))
+    for table in (rows, stored):
+        assert [doc_id for _, doc_id in sorted(table.select(row_order(table), "id").collect())] == list(range(40))
+
+
 def test_the_job_on_generated_documents(spark, generated_dir):
     data_dir = str(generated_dir / "sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]

@@ -1,5 +1,6 @@
 """The stages together. Every text is made up for the test."""
 
+import zlib
 from collections import Counter
 
 import corpus_pipeline
@@ -30,6 +31,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 2
     assert ids_of(row for row in packed if row.piece == 0) == ids_of(mixed)
 
+    ids = {row.sequence_id: row.ids for row in corpus_pipeline.write_sequences(spark, f"{tmp_path}/out").collect()}
+    assert sum(map(len, ids.values())) == 4 * sum(row.length for row in packed)
+    assert all(zlib.crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32 for row in packed)
+
 
 def test_an_empty_table(spark, tmp_path):
     assert all(output.isEmpty() for output in run_on(spark, documents(spark, []), tmp_path))
+    assert corpus_pipeline.write_sequences(spark, f"{tmp_path}/out").isEmpty()
