@@ -38,6 +38,7 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "n_parts": pa.int64(),
         "n_turns": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -52,9 +53,9 @@ def format_conversations(
 ) -> DataFrame:
     """Replay each conversation's events into its final messages, and render these.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the code points, ends excluded,
-    of the texts of ``trained_roles``. A conversation comes in one part, from 0, per ``turns_per_part``
-    messages, so that a huge one is shared among tasks. Its text is that of its parts in order.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``text`` and ``loss_spans``: the code points, ends
+    excluded, of the texts of ``trained_roles``. A conversation comes in one part, from 0, per ``turns_per_part``
+    messages, so that a huge one is shared among tasks. Its text is that of its ``n_parts`` parts in order.
 
     A null text or role is empty, and a text of any length stays whole. Null turns and sequence numbers
     come last, and the events without ``conv_id`` form one conversation. An exact repeat of an event that
@@ -81,12 +82,13 @@ def _with_parts(log: DataFrame, turns_per_part: int) -> DataFrame:
     with scratch_tables(log.sparkSession) as store:
         long = store(messages.groupBy(*conversation).count().where(F.col("count") > turns_per_part))
         if long.isEmpty():
-            return log.withColumn("part", F.lit(0))
+            return log.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
         ranked = store(sums_before(store(lookup(messages, long, conversation, "left_semi")), _MESSAGE, rank=F.lit(1)))
-        firsts = store(ranked.groupBy(*conversation).agg(F.min("rank").alias("first_rank")))
+        n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+        firsts = store(ranked.groupBy(*conversation).agg(F.min("rank").alias("first_rank"), n_parts))
         part = F.expr(f"(rank - first_rank) div {turns_per_part} AS part")
-        parts = materialize(lookup(ranked, firsts, conversation).select(*_MESSAGE, part))
-    return lookup(log, parts, _MESSAGE, "left").fillna(0, "part")
+        parts = materialize(lookup(ranked, firsts, conversation).select(*_MESSAGE, part, "n_parts"))
+    return lookup(log, parts, _MESSAGE, "left").fillna({"part": 0, "n_parts": 1})
 
 
 def messages_as_events(messages: DataFrame) -> DataFrame:
@@ -161,10 +163,10 @@ def _render(messages: Iterable[_Message], trained: frozenset[str]) -> dict:
 def _format_parts(batches: Iterable[pa.RecordBatch], trained: frozenset[str]) -> Iterator[pa.RecordBatch]:
     events = (event for batch in batches for event in batch.to_pylist())
     parts, n_characters = [], 0
-    for (conv_id, part), own in groupby(events, itemgetter("conv_id", "part")):
+    for (conv_id, part, n_parts), own in groupby(events, itemgetter("conv_id", "part", "n_parts")):
         histories = groupby(own, itemgetter("turn", "message_id"))
         messages = (message for _, history in histories for message in _replay(history))
-        parts.append({"conv_id": conv_id, "part": part, **_render(messages, trained)})
+        parts.append({"conv_id": conv_id, "part": part, "n_parts": n_parts, **_render(messages, trained)})
         n_characters += len(parts[-1]["text"]) + len(TURN_START)
         if n_characters > _CHARACTERS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(parts, _FORMATTED)

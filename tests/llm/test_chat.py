@@ -83,7 +83,8 @@ def test_only_huge_conversations_come_in_parts_however_their_turns_are_numbered(
         for no, turn in enumerate(turns)
     ]
     formatted = format_conversations(frame_of(spark, events, f"{EVENTS}, message_id string"), turns_per_part=16)
-    assert dict(formatted.groupBy("conv_id").count().collect()) == {1: 19, 2: 3, None: 2, 3: 1}
+    counted = formatted.groupBy("conv_id", "n_parts").count()
+    assert set(counted.collect()) == {(1, 19, 19), (2, 3, 3), (None, 2, 2), (3, 1, 1)}
     expected = {conv_id: [("assistant", str(no)) for no in range(len(own))] for conv_id, own in turn_numbers.items()}
     assert turns_by_conversation(formatted) == expected
 
