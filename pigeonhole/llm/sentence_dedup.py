@@ -30,8 +30,10 @@ _BATCH_BYTES = 2 << 20
 class SpanRule:
     """Which runs of consecutive sentences are compared.
 
-    A run of ``sentences`` counts if it has ``min_words``, since shorter ones recur by chance. A run of
-    fewer sentences counts if it has ``long_words``, so a passage of one or two long sentences is found too.
+    A run of ``sentences`` counts if it has ``min_words``. A shorter one recurs by chance, so it is extended
+    until it has them, once by the following and once by the preceding sentences. That covers a repeated
+    passage to both its ends, however short its sentences are. A run of fewer sentences counts if it has
+    ``long_words``, so a passage of one or two long sentences is found too.
     """
 
     sentences: int = 3
@@ -79,11 +81,17 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
     for batch in bounded(batches, "utf8", _BATCH_BYTES):
         rows, starts, ends, n_words, hashes = np.fromiter(_sentences(batch["utf8"]), np.dtype((np.uint64, 5))).T
         run_hashes, run_words = np.zeros_like(hashes), np.zeros_like(n_words)
-        for last in range(min(rule.sentences, len(rows))):
+        for last in range(len(rows)):
             n_runs = len(rows) - last
+            wanted = rows[:n_runs] == rows[last:]
+            if last >= rule.sentences:
+                # A longer run is needed only where it is too short without its last or its first sentence.
+                wanted &= np.minimum(run_words[:-1], run_words[1:]) < rule.min_words
+            if not wanted.any():
+                break
             run_hashes, run_words = mix(run_hashes[:n_runs], hashes[last:]), run_words[:n_runs] + n_words[last:]
-            needed = rule.min_words if last + 1 == rule.sentences else rule.long_words
-            firsts = np.flatnonzero((rows[:n_runs] == rows[last:]) & (run_words >= needed))
+            needed = rule.min_words if last + 1 >= rule.sentences else rule.long_words
+            firsts = np.flatnonzero(wanted & (run_words >= needed))
             keys = batch.select(KEY).take(rows[firsts])
             found = {
                 "start": starts[firsts].astype(np.int32),

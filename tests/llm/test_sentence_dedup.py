@@ -16,11 +16,11 @@ def kept_by_scanning(rows, rule=SpanRule()):
         pieces = SENTENCE.findall(text or "")
         sentences = [(place, words) for place, piece in enumerate(pieces) if (words := piece.encode().lower().split())]
         seen, gone = set(), set()
-        for size in range(1, rule.sentences + 1):
+        for size in range(1, max(rule.sentences, rule.min_words) + 1):
             for start in range(len(sentences) - size + 1):
                 places, words = zip(*sentences[start : start + size])
                 span = tuple(map(tuple, words))
-                if sum(map(len, span)) >= (rule.min_words if size == rule.sentences else rule.long_words):
+                if sum(map(len, span)) >= (rule.min_words if size >= rule.sentences else rule.long_words):
                     if is_earlier(first.setdefault(span, doc_id), doc_id) or span in seen:
                         gone.update(places)
                     seen.add(span)
@@ -44,6 +44,18 @@ def test_one_long_sentence_counts_but_three_tiny_ones_do_not(spark):
     assert kept_texts(spark, texts) == [texts[0], "Yes. No. Maybe. Two.\nSo long."]
 
 
+def test_a_repeated_passage_of_one_word_lines_goes(spark):
+    lines = "".join(f"item{n}\n" for n in range(60))
+    texts = [lines, lines, f"Before.\n{lines}After.", f"{lines}Between.\n{lines}".replace("item", "entry")]
+    assert kept_texts(spark, texts) == [lines, "", "Before.\nAfter.", f"{lines}Between.\n".replace("item", "entry")]
+
+
+def test_short_sentences_go_at_both_ends_of_a_repeated_passage(spark):
+    passage = "A. B. C. D e f g h i j k l m. N. O. P. "
+    texts = [f"One. {passage}Two.", f"Three. {passage}Four."]
+    assert kept_texts(spark, texts) == [texts[0], "Three. Four."]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     cut = remove_repeated_sentences(with_clashing_columns(documents(spark, odd_rows())))
     assert_rows(cut.selectExpr("doc_id", "kept_text AS text"), list(kept_by_scanning(odd_rows())))
