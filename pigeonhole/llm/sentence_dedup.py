@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,11 @@ from pigeonhole.sources.storage import materialize, scratch_tables, short_lived_
 _CLOSING = r"""(?:["')\]]|”|’|»)*\s"""
 _SENTENCE_END = re.compile(rf"(?:\n|\.{_CLOSING}|!{_CLOSING}|\?{_CLOSING}|。|！|？)\s*".encode())
 _BATCH_BYTES = 2 << 20
+# Spans are compared in this many parts by hash, one after the other, so that only one part's shuffle is on disk.
+_PARTS = 4
+
+# The first sentence, the last sentence and the hash of each span.
+_Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,10 @@ class SpanRule:
     until it has them, once by the following and once by the preceding sentences. That covers a repeated
     passage to both its ends, however short its sentences are. A run of fewer sentences counts if it has
     ``long_words``, so a passage of one or two long sentences is found too.
+
+    A passage may also start and end inside sentences. So each sentence under ``long_words`` is filled up to
+    that many with the words after it, with those before it, and with half of each. Where it recurs among the
+    same words, the sentence goes. Sentences that are only partly repeated stay whole.
     """
 
     sentences: int = 3
@@ -60,10 +70,12 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     with short_lived_shuffles(spark), scratch_tables(spark) as store:
         schema = f"{SPAN_COLUMNS}, hash bigint, seen_in_text boolean"
         spans = store(texts.mapInArrow(lambda batches: _hash_spans(batches, rule), schema))
-        fresh = spans.where("NOT seen_in_text")
-        firsts = fresh.groupBy("hash").agg(F.min("doc_no").alias("first_doc"), F.count("*").alias("n_docs"))
-        shared = salted_join(fresh, store(firsts.where("n_docs > 1")), ["hash"], n_rows="n_docs")
-        repeats = shared.where("doc_no > first_doc").select(*spans.columns).unionByName(spans.where("seen_in_text"))
+        repeats = spans.where("seen_in_text")
+        for part in range(_PARTS):
+            fresh = spans.where(~F.col("seen_in_text") & (F.pmod("hash", F.lit(_PARTS)) == part))
+            firsts = fresh.groupBy("hash").agg(F.min("doc_no").alias("first_doc"), F.count("*").alias("n_docs"))
+            shared = salted_join(fresh, store(firsts.where("n_docs > 1")), ["hash"], n_rows="n_docs")
+            repeats = repeats.unionByName(store(shared.where("doc_no > first_doc").select(*spans.columns)))
         merged = materialize(merge_spans(repeats))
     return remove_spans(docs, merged)
 
@@ -79,24 +91,50 @@ def _sentences(texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "utf8", _BATCH_BYTES):
-        rows, starts, ends, n_words, hashes = np.fromiter(_sentences(batch["utf8"]), np.dtype((np.uint64, 5))).T
-        run_hashes, run_words = np.zeros_like(hashes), np.zeros_like(n_words)
-        for last in range(len(rows)):
-            n_runs = len(rows) - last
-            wanted = rows[:n_runs] == rows[last:]
-            if last >= rule.sentences:
-                # A longer run is needed only where it is too short without its last or its first sentence.
-                wanted &= np.minimum(run_words[:-1], run_words[1:]) < rule.min_words
-            if not wanted.any():
-                break
-            run_hashes, run_words = mix(run_hashes[:n_runs], hashes[last:]), run_words[:n_runs] + n_words[last:]
-            needed = rule.min_words if last + 1 >= rule.sentences else rule.long_words
-            firsts = np.flatnonzero(wanted & (run_words >= needed))
+        sentences = np.fromiter(_sentences(batch["utf8"]), np.dtype((np.uint64, 5))).T
+        rows, starts, ends, _, _ = sentences
+        filled_up = _filled_up(batch["utf8"].to_pylist(), sentences, rule.long_words)
+        for firsts, lasts, hashes in chain(_runs(sentences, rule), filled_up):
             keys = batch.select(KEY).take(rows[firsts])
             found = {
                 "start": starts[firsts].astype(np.int32),
-                "end": ends[firsts + last].astype(np.int32),
-                "hash": run_hashes[firsts].view(np.int64),
-                "seen_in_text": pd.Index(mix(run_hashes[firsts], rows[firsts])).duplicated(),
+                "end": ends[lasts].astype(np.int32),
+                "hash": hashes.view(np.int64),
+                "seen_in_text": pd.Index(mix(hashes, rows[firsts])).duplicated(),
             }
             yield pa.record_batch(dict(zip(KEY, keys.columns)) | found)
+
+
+def _runs(sentences: np.ndarray, rule: SpanRule) -> Iterator[_Spans]:
+    """The runs of whole sentences that count, by their number of sentences."""
+    rows, _, _, n_words, hashes = sentences
+    run_hashes, run_words = np.zeros_like(hashes), np.zeros_like(n_words)
+    for last in range(len(rows)):
+        n_runs = len(rows) - last
+        wanted = rows[:n_runs] == rows[last:]
+        if last >= rule.sentences:
+            # A longer run is needed only where it is too short without its last or its first sentence.
+            wanted &= np.minimum(run_words[:-1], run_words[1:]) < rule.min_words
+        if not wanted.any():
+            break
+        run_hashes, run_words = mix(run_hashes[:n_runs], hashes[last:]), run_words[:n_runs] + n_words[last:]
+        needed = rule.min_words if last + 1 >= rule.sentences else rule.long_words
+        firsts = np.flatnonzero(wanted & (run_words >= needed))
+        yield firsts, firsts + last, run_hashes[firsts]
+
+
+def _filled_up(texts: list[bytes], sentences: np.ndarray, width: int) -> Iterator[_Spans]:
+    """Single sentences, hashed as the start, the middle and the end of ``width`` words of their text."""
+    rows, _, _, n_words, hashes = sentences
+    n_words = n_words.astype(np.int64)
+    pieces = [texts[row][start:end] for row, start, end in zip(*sentences[:3].tolist())]
+    line = b" %b " % b" ".join(b" ".join(pieces).lower().split())
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+    row_of_word, missing = np.repeat(rows, n_words), width - n_words
+    for n_before in (np.zeros_like(missing), missing // 2, missing):
+        begins = np.cumsum(n_words) - n_words - n_before
+        own = np.flatnonzero((missing > 0) & (begins >= 0) & (begins + width <= len(row_of_word)))
+        own = own[row_of_word[begins[own]] == row_of_word[begins[own] + width - 1]]
+        edges = zip(spaces[begins[own]].tolist(), spaces[begins[own] + width].tolist())
+        around = np.fromiter((xxhash.xxh3_64_intdigest(line[start:end]) for start, end in edges), np.uint64)
+        yield own, own, mix(mix(hashes[own], n_before[own].astype(np.uint64)), around)

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from pigeonhole.llm import jobs
 from pigeonhole.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from tests.llm.corpora import documents, is_earlier, odd_rows, prose, with_clashing_columns
@@ -24,6 +26,16 @@ def kept_by_scanning(rows, rule=SpanRule()):
                     if is_earlier(first.setdefault(span, doc_id), doc_id) or span in seen:
                         gone.update(places)
                     seen.add(span)
+        line, at = [word for _, words in sentences for word in words], 0
+        for place, words in sentences:
+            missing = rule.long_words - len(words)
+            for n_before in {0, missing // 2, missing}:
+                if missing > 0 and 0 <= at - n_before <= len(line) - rule.long_words:
+                    span = (n_before, len(words), *line[at - n_before : at - n_before + rule.long_words])
+                    if is_earlier(first.setdefault(span, doc_id), doc_id) or span in seen:
+                        gone.add(place)
+                    seen.add(span)
+            at += len(words)
         yield {"doc_id": doc_id, "text": text and "".join(piece for at, piece in enumerate(pieces) if at not in gone)}
 
 
@@ -56,6 +68,14 @@ def test_short_sentences_go_at_both_ends_of_a_repeated_passage(spark):
     assert kept_texts(spark, texts) == [texts[0], "Three. Four."]
 
 
+@pytest.mark.parametrize("sizes", [(28, 7, 21, 29), (1, 25, 25), (25, 25, 1), (24, 2, 1, 24), (28, 1, 15)])
+def test_whole_sentences_go_from_a_passage_that_starts_and_ends_inside_others(spark, sizes):
+    head, *whole, tail = (" ".join(f"w{part}x{n}" for n in range(size)) for part, size in enumerate(sizes))
+    passage = ". ".join([head, *whole, tail])
+    texts = [f"One {passage} two.", f"Three {passage} four.", f"{prose(1, 40)} {whole[0]}. {prose(2, 40)}"]
+    assert kept_texts(spark, texts) == [texts[0], f"Three {head}. {tail} four.", texts[2]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     cut = remove_repeated_sentences(with_clashing_columns(documents(spark, odd_rows())))
     assert_rows(cut.selectExpr("doc_id", "kept_text AS text"), list(kept_by_scanning(odd_rows())))
