@@ -103,10 +103,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """For documents in training order: each piece with a checksum of its ids, its phase and its place in a sequence.
 
-    The ids themselves stay behind, so planning moves only a few numbers per piece.
+    ``position`` counts the tokens before the piece in that order. The ids themselves stay behind, so planning
+    moves only a few numbers per piece.
     """
     pieces = _pieces(docs, tokenizer_dir, row_order(docs)).drop("ids")
-    return packing.pack_in_phases(pieces, SEQUENCE_TOKENS).drop("position")
+    packed = packing.pack_in_phases(pieces, SEQUENCE_TOKENS)
+    return packed.withColumn("position", F.col("tokens_before")).drop("tokens_before")
 
 
 def fill_sequences(docs: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

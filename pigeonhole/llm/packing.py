@@ -50,22 +50,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
-def pack_in_phases(pieces: DataFrame, capacity: int, max_phases: int = 16, min_sequences: int = 1024) -> DataFrame:
+def pack_in_phases(
+    pieces: DataFrame, capacity: int, max_phases: int = 16, min_sequences: int | None = None
+) -> DataFrame:
     """Like :func:`pack`, but keep the training order that the pieces' ``position`` gives, and add their ``phase``.
 
-    The order is cut into phases of equal tokens, numbered from 0, and each is packed on its own into
-    sequences that follow those of the one before. Every phase may end in a part-filled sequence, so there
-    are fewer than ``max_phases`` if they would not fill ``min_sequences`` each. Null positions come first.
+    The order is cut into ``max_phases`` phases of equal tokens, numbered from 0, and each is packed on its own
+    into sequences that follow those of the one before. A piece belongs to the phase of its first token, and
+    the added ``tokens_before`` gives its exact place in the order. Null positions come first.
+
+    Every phase may end in a part-filled sequence. Give ``min_sequences`` to get fewer phases where they would
+    not fill that many each.
     """
-    if max_phases < 1 or min_sequences < 1:
+    if max_phases < 1 or (min_sequences is not None and min_sequences < 1):
         raise ValueError("max_phases and min_sequences must be positive.")
     with scratch_tables(pieces.sparkSession) as store:
         items = store(_items(pieces, capacity, F.col("position")))
         n_tokens = items.agg(F.sum("length")).first()[0] or 0
-        n_phases = min(max(n_tokens // (min_sequences * capacity), 1), max_phases)
+        n_phases = min(max(n_tokens // (min_sequences * capacity), 1), max_phases) if min_sequences else max_phases
         line = sums_before(items, ["position", *_TIES], tokens_before=F.col("length"))
-        phase = F.call_function("div", F.col("tokens_before"), F.lit(n_tokens // n_phases + 1)).cast("int")
-        placed = _place(store(line.select(phase.alias("phase"), "length", *_TIES, "row")), capacity)
+        phase = F.call_function("div", F.col("tokens_before") * n_phases, F.lit(n_tokens + 1)).cast("int")
+        row = F.col("row").withField("tokens_before", F.col("tokens_before"))
+        placed = _place(store(line.select(phase.alias("phase"), "length", *_TIES, row.alias("row"))), capacity)
     return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"), phase=F.col("phase"))
 
 

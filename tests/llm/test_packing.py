@@ -15,7 +15,7 @@ from pigeonhole.llm import jobs, tokenizing
 from pigeonhole.llm.documents import row_order
 from pigeonhole.llm.packing import assemble_sequences, pack, pack_in_phases, plan_placements
 from pigeonhole.llm.tokenizing import token_pieces, tokenizer_path
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, frame_of, table_rows
 
 
@@ -121,6 +121,16 @@ def test_phases_follow_the_order_and_are_each_packed_tightly(spark, min_sequence
     assert filled_lengths((row.sequence_id, row.offset, row.length) for row in placed) == expected
 
 
+def test_a_small_corpus_keeps_its_order_and_all_phases(spark):
+    rows = [(n * 37 % 100, prose(n, 40)) for n in range(100)]
+    plan = jobs.plan_sequences(documents(spark, rows)).collect()
+    assert {row.phase for row in plan} == set(range(16))
+    plan.sort(key=lambda row: row.position)
+    assert [row.doc_id for row in plan] == [doc_id for doc_id, _ in rows]
+    assert [row.position for row in plan] == list(accumulate((row.length for row in plan[:-1]), initial=0))
+    assert [row.phase for row in plan] == [row.phase for row in sorted(plan, key=lambda row: row.sequence_id)]
+
+
 def test_the_order_of_rows_survives_parquet_although_large_files_are_read_first(spark, tmp_path):
     rows = spark.range(40, numPartitions=4).selectExpr("id", "sequence(0, id * id) AS filling", "'mine' AS _metadata")
     rows.write.parquet(f"{tmp_path}/rows")
