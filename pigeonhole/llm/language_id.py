@@ -13,32 +13,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import MAX_BROADCAST_BYTES, lookup, share, spread
-from pigeonhole.llm.arrays import MULTIPLIER, ranges, stretches
+from pigeonhole.execution import lookup, share, spread
+from pigeonhole.llm.arrays import MULTIPLIER, group_starts, ranges, stretches
 from pigeonhole.llm.documents import text_or_empty, unwrap, utf8, wrap
 from pigeonhole.sources.storage import materialize, scratch_tables
 
 UNDETERMINED = "und"
-MAX_MODEL_CELLS = MAX_BROADCAST_BYTES // 16
 # In the table of frequencies, `n` is an n-gram's length, or this for a whole word.
 WORD = 0
 _WORD_PATTERN = r"[\p{L}\p{M}]+"
 # A language is taken to use each feature at least this share as often as the average language does.
 _BACKGROUND_SHARE = 0.01
-_LONGEST_KNOWN_WORD = 40
 _BATCH_BYTES = 1 << 20
+_BATCH_CELLS = 1 << 20
 _PIECE = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
-def fit_frequencies(
-    labelled: DataFrame, sample_per_language: int = 2000, longest_ngram: int = 5, max_features: int = 200_000
-) -> DataFrame:
+def fit_frequencies(labelled: DataFrame, sample_per_language: int = 2000, longest_ngram: int = 5) -> DataFrame:
     """Learn from ``text`` and ``lang`` how often each language uses each word and character n-gram.
 
     Returns the model as a table ``(n, feature, lang, frequency)``, which may be stored like any other.
     A language with more than ``sample_per_language`` documents is learned from about that many, chosen
-    by hash and read whole. The ``max_features`` most frequent features are kept, or fewer if features
-    times languages would pass ``MAX_MODEL_CELLS``. Rows with a null text or language teach nothing.
+    by hash and read whole. All their words and n-grams are kept, however many languages there are.
+    Rows with a null text or language teach nothing.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     with scratch_tables(labelled.sparkSession) as store:
@@ -52,11 +49,7 @@ def fit_frequencies(
 
         totals = store(counts.groupBy("n", "lang").agg(F.sum("count").alias("total")))
         shares = lookup(counts, totals, ["n", "lang"]).withColumn("frequency", F.col("count") / F.col("total"))
-        # An over-long word is scored through its n-grams, which keeps the model's bytes bounded.
-        peaks = shares.where(F.length("feature") <= _LONGEST_KNOWN_WORD).groupBy("n", "feature")
-        ranked = peaks.agg(F.max("frequency").alias("peak")).orderBy(F.desc("peak"), "n", "feature")
-        kept = store(ranked.limit(min(max_features, MAX_MODEL_CELLS // max(sizes.count(), 1))))
-        return materialize(lookup(shares, kept, ["n", "feature"]).select("n", "feature", "lang", "frequency"))
+        return materialize(shares.select("n", "feature", "lang", "frequency"))
 
 
 def _features_of(words: DataFrame, longest_ngram: int) -> DataFrame:
@@ -98,9 +91,6 @@ def keep_identified(
 
 
 def _with_verdicts(docs: DataFrame, frequencies: DataFrame) -> DataFrame:
-    n_features, n_languages = frequencies.agg(F.count_distinct("n", "feature"), F.count_distinct("lang")).first()
-    if n_features * n_languages > MAX_MODEL_CELLS:
-        raise ValueError(f"{n_features} features of {n_languages} languages are too many to send to every task.")
     model = share(docs.sparkSession, _Model(frequencies.toArrow()))
 
     def verdicts(texts: pa.Array) -> pa.Array:
@@ -126,21 +116,53 @@ class _Substrings:
         return (self._prefixes[ends] - self._prefixes[starts]) * self._unshift[starts]
 
 
+def _hash_features(features: pa.ChunkedArray) -> np.ndarray:
+    lengths, hashes = pc.utf8_length(features).to_numpy(), np.empty(len(features), np.uint64)
+    for begin, end in stretches(lengths, _BATCH_BYTES):
+        text, ends = _Substrings(_code_points("".join(features[begin:end].to_pylist()))), np.cumsum(lengths[begin:end])
+        hashes[begin:end] = text.hash(ends - lengths[begin:end], ends)
+    return hashes
+
+
+class _Level:
+    """The features of one length, indexed by hash, with a cell only for each language that uses a feature.
+
+    A cell holds how far the log frequency lies above the feature's background. The background is the same
+    for all languages, so leaving it out changes neither the winner nor its probability.
+    """
+
+    def __init__(self, hashes: np.ndarray, language_of: np.ndarray, frequencies: np.ndarray, n_languages: int) -> None:
+        order = np.lexsort((language_of, hashes))
+        hashes, frequencies = hashes[order], frequencies[order]
+        firsts = group_starts(hashes)
+        self.known, self._bounds = pd.Index(hashes[firsts]), np.append(firsts, len(hashes))
+        background = _BACKGROUND_SHARE * np.add.reduceat(frequencies, firsts) / n_languages
+        self._gains = np.log1p(frequencies / np.repeat(background, np.diff(self._bounds))).astype(np.float32)
+        self._language_of = language_of[order].astype(np.min_scalar_type(n_languages))
+
+    def add_scores(self, scores: np.ndarray, words: np.ndarray, features: np.ndarray, weights: np.ndarray) -> None:
+        """Add each feature's weighted cells to its word's column in ``scores``, whose rows are the languages."""
+        firsts = self._bounds[features]
+        counts = self._bounds[features + 1] - firsts
+        for begin, end in stretches(counts, _BATCH_CELLS):
+            cells = ranges(firsts[begin:end], counts[begin:end])
+            owners = np.repeat(np.arange(begin, end), counts[begin:end])
+            np.add.at(scores, (self._language_of[cells], words[owners]), self._gains[cells] * weights[owners])
+
+
 class _Model:
-    """Log frequencies by language and feature, with the features of each length indexed by hash."""
+    """The learned frequencies as levels, in the order of backing off: words, then ever shorter n-grams."""
 
     def __init__(self, table: pa.Table) -> None:
-        self.languages, language_of = np.unique(table["lang"].cast(pa.string()).to_numpy(), return_inverse=True)
-        ends = np.cumsum(lengths := pc.utf8_length(table["feature"]).to_numpy())
-        hashes = _Substrings(_code_points("".join(table["feature"].to_pylist()))).hash(ends - lengths, ends)
+        names = table["lang"].cast(pa.string())
+        self.languages = np.array(sorted(names.unique().to_pylist()), object)
+        language_of = pc.index_in(names, pa.array(self.languages, pa.string())).to_numpy()
+        hashes = _hash_features(table["feature"])
         sizes, frequencies = table["n"].to_numpy(), table["frequency"].to_numpy()
-        self.levels: dict[int, tuple[pd.Index, np.ndarray]] = {}
-        for n in sorted(set(sizes.tolist()), key=lambda n: (n != WORD, -n)):
+        self.levels: dict[int, _Level] = {}
+        for n in sorted(np.unique(sizes).tolist(), key=lambda n: (n != WORD, -n)):
             own = sizes == n
-            known, feature_of = np.unique(hashes[own], return_inverse=True)
-            shares = np.zeros((len(self.languages), len(known)))
-            shares[language_of[own], feature_of] = frequencies[own]
-            self.levels[n] = pd.Index(known), np.log(shares + _BACKGROUND_SHARE * shares.mean(axis=0), dtype=np.float32)
+            self.levels[n] = _Level(hashes[own], language_of[own], frequencies[own], len(self.languages))
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The verdict on each UTF-8 text. A long one is scored in pieces that end between words."""
@@ -183,17 +205,16 @@ class _Model:
         example[word_of] = np.arange(len(word_of))
         starts, ends = starts[example], ends[example]
         scores, unscored = np.zeros((len(self.languages), len(distinct))), np.arange(len(distinct))
-        for n, (known, log_shares) in self.levels.items():
+        for n, level in self.levels.items():
             if n == WORD:
                 owners, hashes = np.arange(len(unscored)), distinct
             else:
                 counts = np.maximum(ends[unscored] - starts[unscored] + 3 - n, 0)
                 firsts = ranges(starts[unscored] - 1, counts)
                 owners, hashes = np.repeat(np.arange(len(unscored)), counts), text.hash(firsts, firsts + n)
-            features = known.get_indexer(hashes)
+            features = level.known.get_indexer(hashes)
             owners, features = owners[features >= 0], features[features >= 0]
             n_known = np.bincount(owners, minlength=len(unscored))
-            for own_scores, own_shares in zip(scores, log_shares):
-                own_scores[unscored] = np.bincount(owners, own_shares[features], len(unscored)) / np.maximum(n_known, 1)
+            level.add_scores(scores, unscored[owners], features, 1 / n_known[owners])
             unscored = unscored[n_known == 0]
         return word_of, scores

@@ -58,6 +58,19 @@ def test_frequencies_by_hand(spark):
     assert {(row.n, row.feature): row.frequency for row in table.collect()} == expected
 
 
+def test_no_feature_is_lost_among_many_languages(spark):
+    # 300 languages made up for the test, each with ten letters of its own.
+    letters = {f"x{n}": [chr(0x4E00 + 10 * n + place) for place in range(10)] for n in range(300)}
+    words = {lang: [a + b for a in own for b in own] + [own[0] * 50] for lang, own in letters.items()}
+    table = fit_frequencies(documents(spark, [(0, " ".join(own), lang) for lang, own in words.items()]))
+    learned = {(row.feature, row.lang) for row in table.where(table.n == WORD).collect()}
+    assert len(learned) == 300 * 101 and all(word in words[lang] for word, lang in learned)
+    assert table.groupBy("n", "lang").sum("frequency").where("abs(`sum(frequency)` - 1) > 1e-9").isEmpty()
+
+    texts = [(0, "".join(own[-size:]), lang) for lang, own in letters.items() for size in (1, 2, 3)]
+    assert all(row.lang_pred == row.lang for row in identify_languages(documents(spark, texts), table).collect())
+
+
 def test_the_filter_drops_what_it_cannot_tell(spark, frequencies):
     docs = documents(spark, list(enumerate(["kelimo nuke", "ichung ö", "中文", "123", None])))
     assert sorted(keep_identified(docs, frequencies).collect()) == docs.collect()[:2]
