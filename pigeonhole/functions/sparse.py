@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 # The number of hash buckets, and so the length of every vector.
 NUM_FEATURES = 1 << 18
 MAX_DENSE_CELLS = 1 << 22
+ENTRIES_PER_BATCH = 1 << 19
 _WORK_PER_CHUNK = 1 << 17
 
 
@@ -28,6 +29,14 @@ def entries(vectors: DataFrame, *keep: str) -> DataFrame:
     return vectors.select(*keep, pairs).where("weight != 0")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of vectors between rows, so that the memory for working on one doesn't grow with their length."""
+    for batch in batches:
+        part = batch["indices"].value_lengths().to_numpy().cumsum() // ENTRIES_PER_BATCH
+        bounds = [*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]
+        yield from (batch.slice(first, end - first) for first, end in itertools.pairwise(bounds))
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, start + 1, ..., start + length - 1``, one after the other."""
     ends = np.cumsum(lengths)

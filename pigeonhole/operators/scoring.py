@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pigeonhole.execution import MAX_BROADCAST_BYTES, lookup, number_rows, salted_join, share, sharing
-from pigeonhole.functions.sparse import SparseMatrix, SparseRows
+from pigeonhole.functions.sparse import SparseMatrix, SparseRows, small_batches
 from pigeonhole.sources.storage import materialize, scratch_tables
 
 # Scores this close to the highest tie with it, and the lowest label among them wins.
@@ -195,7 +195,7 @@ def _extended(rows: DataFrame, columns: str) -> StructType:
 
 def _encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tuple[pa.RecordBatch, int, SparseRows]]:
     """For each fit in each batch and each configuration: the rows' other columns, its number, the evidence."""
-    for batch in batches:
+    for batch in small_batches(batches):
         held_out = batch["held_out"].to_numpy()
         for fit in np.unique(held_out):
             part = batch.filter(held_out == fit)

@@ -1,5 +1,7 @@
 """Every way of scoring must give the same answers."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -59,3 +61,16 @@ def test_a_fold_with_nothing_outside_it_has_no_prediction(spark, config):
         model.predict(rows)
     with pytest.raises(PySparkException, match="No model holds out fold 2"):
         model.predict_out_of_fold(rows.withColumn("fold", rows.fold + 1)).collect()
+
+
+def test_long_vectors_are_scored_a_bounded_number_of_entries_at_a_time():
+    n_rows, length = 2000, 1500
+    row, column = np.divmod(np.arange(n_rows * length), length)
+    vectors = sparse.SparseRows(n_rows, row, column, row + 1.0)
+    columns = [np.arange(n_rows), np.zeros(n_rows, int), *vectors.lists(vectors.column, vectors.value)]
+    batch, seen = pa.record_batch(columns, ["row_id", "held_out", "indices", "weights"]), []
+    for kept, _, evidence in scoring._encoded(iter([batch]), lambda _, rows: [rows]):
+        assert len(evidence.row) < 600_000
+        assert np.array_equal(evidence.value, kept["row_id"].to_numpy().repeat(length) + 1)
+        seen += kept["row_id"].to_pylist()
+    assert seen == list(range(n_rows))
