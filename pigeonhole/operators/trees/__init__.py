@@ -6,8 +6,9 @@ configurations and folds grow together, by aggregating the non-zero entries alon
 
 - ``forest`` is the way in: it fits a table of nodes, predicts with it and reports on it;
 - ``specs`` lists the trees that a set of configurations needs, and the random draws of each;
-- ``samples`` cuts and bins the rows once, and ``routes`` moves them on from node to node;
-- ``growth`` runs one pass per batch of open nodes, and ``splits`` is the query that finds their splits.
+- ``samples`` stores the rows once, in blocks, and ``routes`` moves them on from node to node;
+- ``growth`` runs one pass per batch of open nodes, and ``cells`` counts each block's share of them;
+- ``splits`` and ``histograms`` are the queries that find their splits.
 
 Nothing depends on row order or partitioning, so a retried task or another cluster gives the same trees.
 """

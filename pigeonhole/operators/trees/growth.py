@@ -1,7 +1,7 @@
 """Growing many trees together, in one pass over the rows per batch of open nodes.
 
 Nodes of different trees that hold the same rows, as when configurations agree on the splits above
-them, share a *slot* and are counted once. Each row carries the slots it is in from pass to pass.
+them, share a *slot* and are counted once. Each block of rows carries its slots from pass to pass.
 
 A pass takes the newest open slots, as many as fit a budget, which is normally a whole depth of all
 trees. So what is collected or broadcast at once is bounded, however large the trees get.
@@ -9,7 +9,7 @@ trees. So what is collected or broadcast at once is bounded, however large the t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
 
@@ -20,17 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pigeonhole.execution import cached, sharing
+from pigeonhole.operators.selection import KeptFeatures, collect_selection
 from pigeonhole.operators.training_set import TrainingSet
+from pigeonhole.operators.trees.cells import OpenSlots
+from pigeonhole.operators.trees.histograms import leading_cuts
 from pigeonhole.operators.trees.routes import Moves, advance
-from pigeonhole.operators.trees.samples import binned_rows
+from pigeonhole.operators.trees.samples import label_totals, row_blocks
 from pigeonhole.operators.trees.specs import TreeSpec, feature_draws
-from pigeonhole.operators.trees.splits import SplitSearch, impurity_terms
+from pigeonhole.operators.trees.splits import SplitSearch, best_splits, impurity_terms, unbinned_cells
 from pigeonhole.sources.storage import materialize, scratch_tables
 
 # Nodes plus pairs of a slot and a label. Each takes under 100 bytes wherever it is collected or broadcast.
 ITEMS_PER_PASS = 500_000
-# Rows are stored with their slots at least this often. In between, a pass replays the moves since.
+# Rows are stored with their slots at least this often. In between they are cached, and replayed if that is lost.
 PASSES_PER_CHECKPOINT = 6
+# A file for each block keeps Parquet from buffering many blocks at once.
+_BLOCK_FILES = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false", "compression": "none"}
 
 
 def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec]) -> DataFrame:
@@ -45,35 +50,36 @@ def grow(training: TrainingSet, selection: DataFrame, trees: Sequence[TreeSpec])
     spark = training.spark
     search = SplitSearch.of(list(dict.fromkeys(tree.rule for tree in trees)), training, selection)
     frontier, finished = _Frontier(training, trees, search), _FinishedNodes(spark)
-    with ExitStack() as scratch:
-        stored = _checkpoint(binned_rows(training.rows, selection, frontier.roots, search.resolution or 1), scratch)
+    kept = collect_selection(selection)
+    with ExitStack() as scratch, ExitStack() as broadcasts, ExitStack() as cache:
+        rows = _checkpoint(row_blocks(training.rows, kept.values(), frontier.roots), scratch)
         replay: list[Moves] = []
         while not (nodes := frontier.take()).empty:
-            with sharing(spark, replay) as moves, ExitStack() as held:
-                rows = advance(stored, moves) if replay else stored
+            with cache.pop_all():
                 if len(replay) >= PASSES_PER_CHECKPOINT or sum(len(own.slot) for own in replay) > ITEMS_PER_PASS:
-                    rows = stored = _checkpoint(rows, scratch)
-                    replay = []
-                else:
-                    rows = held.enter_context(cached(rows, "*"))
-                totals, splits = _examine(rows, nodes, search)
+                    rows, replay = _checkpoint(rows, scratch), []
+                    broadcasts.close()
+                elif replay:
+                    rows = cache.enter_context(cached(rows, "*"))
+                totals, splits = _examine(rows, nodes, search, kept)
             decided = nodes.merge(splits, on=["slot", "tree"], how="left")
             finished.add(decided, totals)
-            replay = [*replay, frontier.split(decided, totals)]
+            replay.append(frontier.split(decided, totals))
+            rows = advance(rows, broadcasts.enter_context(sharing(spark, replay[-1])))
     return finished.table()
 
 
 def _checkpoint(rows: DataFrame, scratch: ExitStack) -> DataFrame:
     """Store rows as the only table in ``scratch``. The one before goes as soon as they are written."""
     with scratch.pop_all():
-        return scratch.enter_context(scratch_tables(rows.sparkSession))(rows)
+        return scratch.enter_context(scratch_tables(rows.sparkSession))(rows, **_BLOCK_FILES)
 
 
-def _examine(rows: DataFrame, nodes: pd.DataFrame, search: SplitSearch) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _examine(
+    rows: DataFrame, nodes: pd.DataFrame, search: SplitSearch, kept: Mapping[int, KeptFeatures]
+) -> tuple[pd.DataFrame, pd.DataFrame]:
     """One pass: the nodes' rows per slot and label, and the split of each node that has one."""
-    placed = rows.selectExpr("*", "posexplode_outer(slots) AS (draw, slot)").selectExpr("*", "times[draw] AS n")
-    by_label = placed.where(F.col("slot") >= int(nodes["slot"].min())).groupBy("slot", "label")
-    totals = by_label.agg(F.sum("n").alias("n_label")).toArrow().to_pandas().sort_values(["slot", "label"])
+    totals = label_totals(rows, int(nodes["slot"].min())).toArrow().to_pandas().sort_values(["slot", "label"])
 
     terms = pd.DataFrame({"n_rows": totals["n_label"], "n_labels": 1, **impurity_terms(totals["n_label"].to_numpy())})
     mixed = terms.groupby(totals["slot"]).sum().query("n_labels > 1")
@@ -82,9 +88,14 @@ def _examine(rows: DataFrame, nodes: pd.DataFrame, search: SplitSearch) -> tuple
         return totals, splitting[["slot", "tree"]].assign(feature=0, threshold=0.0, gain=0.0, n_right=0)
     # The tree with the most features draws for a slot. Its cells serve the others too.
     widest = splitting.sort_values("n_features").drop_duplicates("slot", keep="last")
-    slots = widest[["slot", "n_features", "n_drawn"]].assign(**feature_draws(widest)).join(mixed, on="slot")
-    found = search.best_splits(placed, *(_small_table(rows.sparkSession, own) for own in (slots, totals)))
-    chosen = splitting[["slot", "tree", "rule"]].merge(found.toArrow().to_pandas(), on=["slot", "rule"])
+    slots = widest[["slot", "held_out", "n_features", "n_drawn"]].assign(**feature_draws(widest)).join(mixed, on="slot")
+    opened = OpenSlots(slots, totals, kept)
+    if search.resolution:
+        cuts = leading_cuts(rows, opened, splitting, search.rules, search.resolution)
+    else:
+        described = (_small_table(rows.sparkSession, own) for own in (slots, totals))
+        cuts = search.unbinned_cuts(unbinned_cells(rows, opened), *described)
+    chosen = splitting[["slot", "tree", "rule"]].merge(best_splits(cuts).toArrow().to_pandas(), on=["slot", "rule"])
     return totals, chosen.drop(columns="rule")
 
 
@@ -107,24 +118,24 @@ class _Frontier:
         self._trees = pd.DataFrame(
             {
                 "rule": search.rules.index(tree.rule),
+                "held_out": tree.held_out,
                 "max_depth": tree.max_depth,
                 "n_features": tree.rule.num_features,
                 "n_drawn": tree.rule.features_per_node,
                 "salt": tree.salt,
-                "n_labels": training.n_labels[tree.held_out],
             }
             for tree in trees
         )
         slot_of = {sample: slot for slot, sample in enumerate(by_sample)}
         self._open = pd.DataFrame(
-            {"slot": slot_of[tree.sample], "tree": no, "node_id": 1, "depth": 0, "n": training.n_rows[tree.held_out]}
+            {"slot": slot_of[tree.sample], "tree": no, "most_labels": training.n_labels[tree.held_out]}
             for no, tree in enumerate(trees)
-        ).sort_values("slot")
+        ).assign(node_id=1, depth=0).sort_values("slot")
 
     def take(self) -> pd.DataFrame:
         """Remove the nodes of the next pass, and return them with their trees' settings."""
         nodes = self._open.join(self._trees, on="tree")
-        items = 1 + np.minimum(nodes["n"], nodes["n_labels"]) * ~nodes["slot"].duplicated()
+        items = 1 + nodes["most_labels"] * ~nodes["slot"].duplicated()
         items_above = items.sum() - items.cumsum()
         is_taken = nodes["slot"] >= nodes["slot"][items_above < ITEMS_PER_PASS].min()
         self._open = self._open[~is_taken]
@@ -136,9 +147,11 @@ class _Frontier:
         parents["left"] = self._n_slots + 2 * parents.groupby(["slot", "feature", "threshold"]).ngroup()
         sizes = parents["slot"].map(totals.groupby("slot")["n_label"].sum()) - parents["n_right"], parents["n_right"]
         parents["depth"] += 1
+        # A child has no more labels than it has rows, or than its parent has labels.
+        most_labels = (np.minimum(n, parents["slot"].map(totals.groupby("slot").size())) for n in sizes)
         children = [
-            parents.assign(slot=parents["left"] + side, node_id=2 * parents["node_id"] + side, n=n)
-            for side, n in enumerate(sizes)
+            parents.assign(slot=parents["left"] + side, node_id=2 * parents["node_id"] + side, most_labels=n)
+            for side, n in enumerate(most_labels)
         ]
         opened = [self._open, *(own[self._open.columns] for own in children if len(own))]
         self._open = pd.concat(opened, ignore_index=True).sort_values("slot")

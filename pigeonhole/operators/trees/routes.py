@@ -9,12 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pigeonhole.functions.packed import offsets_of
 from pigeonhole.functions.sparse import SparseRows, spans
+from pigeonhole.operators.trees.samples import Block, Placement
 
 # A stored node's key is its tree's number times this, plus its node_id.
 KEYS_PER_TREE = 1 << 32
+# From so many rows on, reading a feature's column is faster than looking the feature up in each row.
+_ROWS_WORTH_A_COLUMN = 128
 
 
 @dataclass(frozen=True)
@@ -31,30 +34,39 @@ class Moves:
     threshold: np.ndarray
     left: np.ndarray
 
-    def apply(self, vectors: SparseRows, placed: SparseRows) -> SparseRows:
-        """``placed`` has an entry for each slot that a row is in, with the times the row was drawn."""
-        first = self.slot.searchsorted(placed.column, "left")
-        n_splits = self.slot.searchsorted(placed.column, "right") - first
-        split, row = spans(first, n_splits), placed.row.repeat(n_splits)
-        child = self.left[split] + (vectors.at(row, self.feature[split]) > self.threshold[split])
-        is_waiting = placed.column < self.first_slot
-        copies = n_splits + is_waiting
-        slot = placed.column.repeat(copies)
-        slot[~is_waiting.repeat(copies)] = child
-        return SparseRows(placed.n_rows, placed.row.repeat(copies), slot, placed.value.repeat(copies))
-
-
-def advance(rows: DataFrame, shared_moves: Broadcast) -> DataFrame:
-    """Carry the ``slots`` and ``times`` of binned rows through a broadcast list of ``Moves``."""
-
-    def move(indices: pa.Array, weights: pa.Array, slots: pa.Array, times: pa.Array) -> pa.Array:
-        vectors, placed = SparseRows.of_lists(indices, weights), SparseRows.of_lists(slots, times)
-        for moves in shared_moves.value:
-            placed = moves.apply(vectors, placed)
-        return pa.StructArray.from_arrays(placed.lists(placed.column, placed.value), ["slots", "times"])
-
-    moved = F.arrow_udf(move, "slots array<bigint>, times array<int>")("indices", "weights", "slots", "times")
-    return rows.withColumn("moved", moved).selectExpr("* EXCEPT (slots, times, moved)", "moved.*")
+    def apply(self, block: Block, placed: Placement) -> Placement:
+        """Replace each decided slot by those of its children that hold rows of the block."""
+        first = self.slot.searchsorted(placed.slots, "left")
+        n_splits = self.slot.searchsorted(placed.slots, "right") - first
+        split, position = spans(first, n_splits), np.arange(len(first)).repeat(n_splits)
+        is_large = placed.sizes[position] >= _ROWS_WORTH_A_COLUMN
+        small, small_splits = placed.take(position[~is_large]), split[~is_large]
+        own = small_splits.repeat(small.sizes)
+        weights = block.vectors.at(small.members.astype(np.int64), self.feature[own])
+        judged = [(small.members, small.times, weights > self.threshold[own])]
+        for at, no in zip(position[is_large], split[is_large]):
+            members, times = placed.rows_in(at)
+            judged.append((members, times, block.exceeds(self.feature[no], self.threshold[no]).take(members)))
+
+        members, times, goes_right = map(np.concatenate, zip(*judged))
+        left = self.left[np.append(small_splits, split[is_large])]
+        sizes, leaving = np.append(small.sizes, placed.sizes[position[is_large]]), np.flatnonzero(goes_right)
+        n_right = np.diff(leaving.searchsorted(offsets_of(sizes)))
+        sides = (left, sizes - n_right, ~goes_right), (left + 1, n_right, leaving)
+        children = [Placement(slots[n > 0], n[n > 0], members[picks], times[picks]) for slots, n, picks in sides]
+        return Placement.concat([placed.take(np.flatnonzero(placed.slots < self.first_slot)), *children])
+
+
+def advance(blocks: DataFrame, shared_moves: Broadcast) -> DataFrame:
+    """Carry each block's ``Placement`` through broadcast ``Moves``."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (block, placed) in enumerate(zip(Block.read(batch), Placement.read(batch))):
+                moved = shared_moves.value.apply(block, placed)
+                yield pa.record_batch(dict(zip(batch.schema.names, batch.slice(row, 1).columns)) | moved.columns())
+
+    return blocks.mapInArrow(move, blocks.schema)
 
 
 def descend(rows: DataFrame, shared_splits: Broadcast) -> DataFrame:

@@ -1,54 +1,174 @@
-"""The training rows as the trees see them: cut down to the selected features, binned and drawn."""
+"""The training rows as the trees see them: in blocks that all fits and trees share, and drawn into slots."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.functions.sparse import SparseRows
-from pigeonhole.operators.selection import KeptFeatures, collect_selection
+from pigeonhole.functions.packed import Packed, gathered, offsets_of, run_starts
+from pigeonhole.functions.sparse import NUM_FEATURES, SparseRows, small_batches, spans
+from pigeonhole.operators.selection import KeptFeatures
 from pigeonhole.operators.training_set import ALL_ROWS
 from pigeonhole.operators.trees.specs import TreeSpec
 
-_SCHEMA = """
-    label double, indices array<int>, weights array<double>, places array<int>, levels array<int>,
-    slots array<bigint>, times array<int>"""
+# Entries, once by row and once by feature, plus pairs of a row and a root. Each takes about five bytes.
+ITEMS_PER_BLOCK = 7_000_000
+_ROWS_PER_STEP = 1 << 17
 
 
-def binned_rows(rows: DataFrame, selection: DataFrame, roots: Sequence[TreeSpec], resolution: int) -> DataFrame:
-    """Each row once per fit that learns from it. ``roots`` names a tree for each root slot, in order.
+@dataclass(frozen=True)
+class Block(Packed):
+    """Some rows' entries, found both by row and by feature.
 
-    The vector keeps the fit's selected features. Beside it stand each feature's place in the selection
-    and each weight's level: one of ``resolution`` steps of equal ratio between the feature's least and
-    highest weight. That suits term frequencies, where 1 against 2 matters more than 50 against 60.
-    ``slots`` lists the roots whose sample holds the row, and ``times`` how often.
+    A *value* is a distinct ``feature``, ``value_label`` and ``weight``; values are numbered in that order.
+    ``values`` lists them row by row, and ``holders`` lists the rows value by value.
     """
-    kept = collect_selection(selection)
+
+    feature: np.ndarray
+    value_label: np.ndarray
+    weight: np.ndarray
+    row_offsets: np.ndarray
+    values: np.ndarray
+    value_offsets: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: SparseRows, labels: Labels) -> Block:
+        weight_no, weights = pd.factorize(entries.value, sort=True)
+        label_no = labels.label_no[entries.row]
+        keys = (entries.column.astype(np.int64) * len(labels.distinct) + label_no) * len(weights) + weight_no
+        order = np.argsort(keys)
+        offsets = np.append(run_starts(keys[order]), len(keys)).astype(np.int32)
+        first, values = order[offsets[:-1]], np.empty(len(keys), np.int32)
+        values[order] = np.arange(len(first)).repeat(np.diff(offsets))
+        described = entries.column[first], label_no[first], entries.value[first]
+        return cls(*described, entries.offsets(), values, offsets, _narrow(entries.row, entries.n_rows)[order])
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.row_offsets) - 1
+
+    @cached_property
+    def first_value(self) -> np.ndarray:
+        """Where each feature's values start, followed by the number of values."""
+        return offsets_of(np.bincount(self.feature, minlength=NUM_FEATURES))
+
+    @cached_property
+    def vectors(self) -> SparseRows:
+        row = np.arange(self.n_rows).repeat(np.diff(self.row_offsets))
+        return SparseRows(self.n_rows, row, self.feature.take(self.values), self.weight.take(self.values))
+
+    def exceeds(self, feature: int, threshold: float) -> np.ndarray:
+        """For each row, whether its weight of the feature is above a threshold that isn't negative."""
+        first, end = self.first_value[feature : feature + 2]
+        offsets, is_above = self.value_offsets[first : end + 1], np.zeros(self.n_rows, bool)
+        holders = self.holders[offsets[0] : offsets[-1]]
+        is_above[holders] = (self.weight[first:end] > threshold).repeat(offsets[1:] - offsets[:-1])
+        return is_above
+
+
+@dataclass(frozen=True)
+class Labels(Packed):
+    """A block's labels in ascending order, and the number of each row's label among them."""
+
+    distinct: np.ndarray
+    label_no: np.ndarray
+
+
+@dataclass(frozen=True)
+class Placement(Packed):
+    """The rows of a block that each slot holds, one slot after the other, and the times each was drawn."""
+
+    slots: np.ndarray
+    sizes: np.ndarray
+    members: np.ndarray
+    times: np.ndarray
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        return offsets_of(self.sizes)
+
+    def rows_in(self, position: int) -> tuple[np.ndarray, np.ndarray]:
+        """The members and times of the slot at one position."""
+        own = slice(self.offsets[position], self.offsets[position + 1])
+        return self.members[own], self.times[own]
+
+    def take(self, positions: np.ndarray) -> Placement:
+        """The slots at the given positions."""
+        own = spans(self.offsets[positions], self.sizes[positions])
+        return Placement(self.slots[positions], self.sizes[positions], self.members[own], self.times[own])
+
+    def parts(self, positions: np.ndarray, n_members: float) -> Iterator[Placement]:
+        """The slots at the given positions, about ``n_members`` rows at a time."""
+        bounds = run_starts(self.sizes[positions].cumsum() // n_members)
+        return map(self.take, np.split(positions, bounds)[1:])
+
+
+def row_blocks(rows: DataFrame, kept: Iterable[KeptFeatures], roots: Sequence[TreeSpec]) -> DataFrame:
+    """One row per ``Block``, with its ``Labels`` and ``Placement``. ``roots`` names a tree for each root slot.
+
+    A vector is stored once, however many fits and trees learn from it, with the features that any of them keeps.
+    """
+    is_kept = np.zeros(NUM_FEATURES, bool)
+    for features in kept:
+        is_kept[features.feature] = True
+
+    def restricted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        entries, columns = SparseRows.of(batch), dict(zip(batch.schema.names, batch.columns))
+        entries = entries.where(is_kept[entries.column])
+        columns["indices"], columns["weights"] = entries.lists(entries.column, entries.value)
+        # A copy lets go of the whole vectors, which share their buffer with the other columns.
+        return pa.concat_batches([pa.record_batch(columns)])
+
+    def items(batch: pa.RecordBatch) -> int:
+        return 2 * len(batch["indices"].flatten()) + len(batch) * len(roots)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fit, features in kept.items():
-                learned = batch if fit == ALL_ROWS else batch.filter(batch["fold"].to_numpy() != fit)
-                entries, place = features.restrict(SparseRows.of(learned))
-                per_entry = entries.column, entries.value, place, _levels(entries.value, place, features, resolution)
-                slots = np.array([slot for slot, tree in enumerate(roots) if tree.held_out == fit])
-                times = np.column_stack([roots[slot].times_drawn(learned["row_hash"].to_numpy()) for slot in slots])
-                row, root = np.nonzero(times)
-                drawn = SparseRows(len(learned), row, slots[root], times[row, root].astype(np.int32))
-                columns = [learned["label"], *entries.lists(*per_entry), *drawn.lists(drawn.column, drawn.value)]
-                yield pa.record_batch(columns, ["label", "indices", "weights", "places", "levels", "slots", "times"])
+        for batch in map(pa.concat_batches, gathered(map(restricted, small_batches(batches)), items, ITEMS_PER_BLOCK)):
+            distinct, label_no = np.unique(batch["label"].to_numpy(), return_inverse=True)
+            labels, entries = Labels(distinct, _narrow(label_no, len(distinct))), SparseRows.of(batch)
+            placement = _drawn(batch["fold"].to_numpy(), batch["row_hash"].to_numpy(), roots)
+            yield pa.record_batch(Block.of(entries, labels).columns() | labels.columns() | placement.columns())
 
     narrow = rows.select("label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash"))
-    return narrow.mapInArrow(prepare, _SCHEMA)
+    return narrow.mapInArrow(prepare, ", ".join(part.schema() for part in (Block, Labels, Placement)))
+
+
+def label_totals(blocks: DataFrame, first_slot: int) -> DataFrame:
+    """``(slot, label, n_label)``: the rows per label of each slot from ``first_slot`` on."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for labels, placement in zip(Labels.read(batch), Placement.read(batch)):
+                width = len(labels.distinct)
+                for some in placement.parts(np.flatnonzero(placement.slots >= first_slot), _ROWS_PER_STEP):
+                    keys = (np.arange(len(some.slots)) * width).repeat(some.sizes) + labels.label_no.take(some.members)
+                    n_keys = len(some.slots) * width
+                    pair, keys = pd.factorize(keys) if n_keys > 4 * len(keys) else (keys, np.arange(n_keys))
+                    n = np.bincount(pair, some.times, len(keys)).astype(np.int64)
+                    no, label_no = np.divmod(keys[n > 0], width)
+                    yield pa.record_batch({"slot": some.slots[no], "label": labels.distinct[label_no], "n": n[n > 0]})
+
+    counted = blocks.select(*Labels.names(), *Placement.names()).mapInArrow(count, "slot long, label double, n long")
+    return counted.groupBy("slot", "label").agg(F.sum("n").alias("n_label"))
+
+
+def _drawn(fold: np.ndarray, row_hash: np.ndarray, roots: Sequence[TreeSpec]) -> Placement:
+    """Put rows into the roots whose samples hold them."""
+    samples = []
+    for slot, tree in enumerate(roots):
+        times = tree.times_drawn(row_hash) * ((fold != tree.held_out) | (tree.held_out == ALL_ROWS))
+        members = _narrow(np.flatnonzero(times), len(times))
+        samples.append(Placement(np.array([slot]), np.array([len(members)]), members, times[members].astype(np.uint8)))
+    return Placement.concat(samples)
 
 
-def _levels(weights: np.ndarray, place: np.ndarray, kept: KeptFeatures, resolution: int) -> np.ndarray:
-    with np.errstate(divide="ignore", invalid="ignore"):
-        floor, ceiling = np.log(kept.least), np.log(kept.high)
-        height = np.nan_to_num((np.log(weights) - floor[place]) / (ceiling - floor)[place]).clip(0, 1)
-    # The nudge keeps a weight that lies exactly on a step from depending on the last bit of a logarithm.
-    return (height * resolution + 1e-9).astype(np.int32)
+def _narrow(numbers: np.ndarray, limit: int) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(limit))

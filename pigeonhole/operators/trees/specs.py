@@ -11,6 +11,8 @@ import pandas as pd
 
 from pigeonhole.operators.configs import DecisionTree, RandomForest
 
+MIN_GAIN = 1e-9
+GAIN_TOLERANCE = 1e-12
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(18)])
 
 

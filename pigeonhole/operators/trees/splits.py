@@ -1,27 +1,29 @@
 """The best split of each open node, by Spark aggregations over the rows' non-zero entries.
 
-A *cell* counts the rows of one slot that have a given label and a given level of a feature. Going
-down a feature's levels, each cell moves its rows from the left child to the right. So both children's
+Going down a feature's levels, each cell moves its rows from the left child to the right. So both children's
 impurities are running sums of one small change per cell, and the zeros never have to be visited.
+
+Binned trees have few cells per feature, which ``histograms`` sums as arrays. The cells of unbinned trees grow
+with the data, so they are rows here, summed by windows that can spill.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import shuffle_partitions
+from pigeonhole.execution import share, shuffle_partitions
 from pigeonhole.operators.training_set import TrainingSet
-from pigeonhole.operators.trees.specs import SplitRule
+from pigeonhole.operators.trees.cells import OpenSlots
+from pigeonhole.operators.trees.specs import GAIN_TOLERANCE, MIN_GAIN, SplitRule
 from pigeonhole.sources.storage import materialize
 
-MIN_GAIN = 1e-9
-GAIN_TOLERANCE = 1e-12
 WEIGHTS_PER_BAND = 1_000_000
 
 # Per impurity: a term for one label's count, and rows times impurity given the rows and the terms' sum.
@@ -56,45 +58,23 @@ class SplitSearch:
             raise ValueError("Binned and unbinned trees cannot be grown together.")
         return cls(rules, None, _band_edges(training, selection))
 
-    def best_splits(self, placed: DataFrame, slots: DataFrame, totals: DataFrame) -> DataFrame:
-        """``(slot, rule, feature, threshold, gain, n_right)`` wherever a rule has a split that gains something.
+    def unbinned_cuts(self, cells: DataFrame, slots: DataFrame, totals: DataFrame) -> DataFrame:
+        """``(slot, rule, feature, threshold, gain, n_right)`` of each cut that may be the best for a rule.
 
-        ``placed`` has each binned row once per ``slot`` that it is in. ``slots`` gives each slot's draw of
-        features, rows and terms, and ``totals`` its rows per label. Of the splits that tie with the best,
-        the lowest feature wins, then the lowest threshold.
+        ``slots`` gives each slot's rows and terms, and ``totals`` its rows per label.
         """
-        cells, feature = self._cells(placed.join(slots, "slot")), ["slot", "feature"]
+        feature = ["slot", "feature"]
         if self.bands is not None:
             cells, feature = _banded(cells, self.bands), [*feature, "band"]
         cuts = self._gains(self._running_sums(cells, totals, feature).join(slots, "slot"), feature)
-
-        numbers = range(len(self.rules))
-        judged = cuts.selectExpr("*", *(f"max(gain_{no}) OVER (PARTITION BY slot) AS best_{no}" for no in numbers))
-        by_rule = ", ".join(f"{no}, gain_{no}, best_{no}" for no in numbers)
-        contenders = judged.where(" OR ".join(f"gain_{no} >= best_{no} - {GAIN_TOLERANCE}" for no in numbers))
-        tied = contenders.selectExpr("*", f"stack({len(numbers)}, {by_rule}) AS (rule, gain, best)")
-        winners = tied.where(f"best > {MIN_GAIN} AND gain >= best - {GAIN_TOLERANCE}").groupBy("slot", "rule")
-        first = F.expr("min(struct(feature, threshold, gain, n_right)) AS split")
-        return winners.agg(first).select("slot", "rule", "split.*")
+        by_rule = ", ".join(f"{no}, gain_{no}" for no in range(len(self.rules)))
+        gains = f"stack({len(self.rules)}, {by_rule}) AS (rule, gain)"
+        return cuts.selectExpr("slot", "feature", "threshold", "n_right", gains)
 
     @property
     def _impurities(self) -> list[str]:
         return sorted({rule.impurity for rule in self.rules})
 
-    def _cells(self, placed: DataFrame) -> DataFrame:
-        entries = placed.selectExpr("*", "posexplode_outer(places) AS (entry, place)")
-        drawn = entries.where("place < n_features AND (place * stride + start) % n_features < n_drawn").selectExpr(
-            "slot",
-            "indices[entry] AS feature",
-            "place",
-            "label",
-            f"{'levels' if self.resolution else 'weights'}[entry] AS level",
-            "n",
-            "weights[entry] AS least",
-            "weights[entry] AS most",
-        )
-        return drawn.groupBy("slot", "feature", "place", "label", "level").agg(*map(F.expr, _CELL_SUMS))
-
     def _running_sums(self, cells: DataFrame, totals: DataFrame, feature: list[str]) -> DataFrame:
         """For a cut below each level: the rows to its right, and how it changes the terms of both sides."""
 
@@ -119,7 +99,6 @@ class SplitSearch:
             "level",
             "least AS above",
             f"lead(most, 1, 0D) OVER ({downwards(*feature)}) AS below",
-            f"lead(level) OVER ({downwards(*feature)}) AS level_below",
             *(f"{running(name, *feature)} AS {name}" for name in ["n", *changes]),
         )
 
@@ -130,26 +109,42 @@ class SplitSearch:
             cost, name = _COST[rule.impurity].format, rule.impurity
             left, right = cost(n="n_rows - n", terms=f"{name}_terms + {name}_left"), cost(n="n", terms=f"{name}_right")
             drop = f"{cost(n='n_rows', terms=f'{name}_terms')} - ({left}) - ({right})"
-            return f"if(place < {rule.num_features} AND {self._is_bin_edge(rule)}, ({drop}) / n_rows, NULL)"
+            return f"if(place < {rule.num_features}, ({drop}) / n_rows, NULL)"
 
         # Between two neighbouring doubles the midpoint may be the upper one, which must go right.
         threshold = "if(below / 2 + above / 2 < above, below / 2 + above / 2, below) AS threshold"
         gains = [f"{gain(rule)} AS gain_{no}" for no, rule in enumerate(self.rules)]
         cuts = sums.where("n < n_rows AND abs(level) < double('inf')")
         judged = cuts.selectExpr(*feature, threshold, "n AS n_right", *gains)
-        if self.resolution:
-            return judged
         # Unbinned cuts grow with the data, so each feature's losers go before a slot's cuts meet in one task.
         own = f"OVER (PARTITION BY {', '.join(feature)})"
         leads = " OR ".join(f"gain_{no} >= max(gain_{no}) {own} - {GAIN_TOLERANCE}" for no in range(len(gains)))
         return judged.withColumn("leads", F.expr(leads)).where("leads")
 
-    def _is_bin_edge(self, rule: SplitRule) -> str:
-        """Whether a level and the next one below it lie in different bins. Zero has a bin to itself."""
-        if rule.max_bins is None:
-            return "true"
-        bin_of = f"least({{}} * {rule.max_bins}L div {self.resolution}, {rule.max_bins - 2})".format
-        return f"(level_below IS NULL OR {bin_of('level')} > {bin_of('level_below')})"
+
+def best_splits(cuts: DataFrame) -> DataFrame:
+    """``(slot, rule, feature, threshold, gain, n_right)`` wherever a rule has a cut that gains something.
+
+    Of the cuts that tie with the best, the lowest feature wins, then the lowest threshold.
+    """
+    judged = cuts.selectExpr("*", "max(gain) OVER (PARTITION BY slot, rule) AS best")
+    winners = judged.where(f"best > {MIN_GAIN} AND gain >= best - {GAIN_TOLERANCE}").groupBy("slot", "rule")
+    first = F.expr("min(struct(feature, threshold, gain, n_right)) AS split")
+    return winners.agg(first).select("slot", "rule", "split.*")
+
+
+def unbinned_cells(blocks: DataFrame, slots: OpenSlots) -> DataFrame:
+    """The slots' cells as rows, with every weight a level of its own."""
+    shared, keys = share(blocks.sparkSession, slots), ["slot", "feature", "place", "label", "level"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, label = shared.value["slot"][shared.value.slot_no], shared.value.labels[shared.value.label_no]
+        for own in shared.value.tallies(batches):
+            columns = [slot[own.pair], own.kept.feature[own.place], own.place, label[own.pair], own.weight, own.n]
+            yield pa.record_batch(columns, [*keys, "n"])
+
+    counted = blocks.mapInArrow(count, "slot long, feature int, place int, label double, level double, n long")
+    return counted.selectExpr("*", "level AS least", "level AS most").groupBy(*keys).agg(*map(F.expr, _CELL_SUMS))
 
 
 def _band_edges(training: TrainingSet, selection: DataFrame) -> DataFrame | None:

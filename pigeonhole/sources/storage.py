@@ -116,12 +116,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write rows as Parquet in place of any earlier output, and return them as stored.
 
     Partition columns must not hold nulls: a folder name can't tell null from the empty string.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.fillna("", list(partition_by)).select(*rows.columns) if partition_by else stored
@@ -141,8 +141,8 @@ class ScratchTables:
     def __init__(self, spark: SparkSession) -> None:
         self._spark, self._folder = spark, scratch_folder(spark)
 
-    def __enter__(self) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+    def __enter__(self) -> Callable[..., DataFrame]:
+        return lambda rows, **options: write_table(rows, f"{self._folder}/{uuid.uuid4().hex}", **options)
 
     def __exit__(self, *_: object) -> None:
         files, location = _locate(self._spark, self._folder)
