@@ -36,3 +36,13 @@ def test_a_vector_is_stored_once_however_many_folds_and_trees_learn_from_it(monk
     blocks = [block for batch in stored[0].to_batches() for block in samples.Block.read(batch)]
     assert sum(block.n_rows for block in blocks) == N_ROWS
     assert sum(len(block.values) for block in blocks) == sparse.entries(trainer.training.rows).count()
+
+
+@pytest.mark.parametrize("config", [DecisionTree(3, 8, "entropy", 30), FOREST], ids=lambda config: config.name)
+def test_many_small_blocks_and_lanes_give_the_trees_of_one_large_block(monkeypatch, trainer, config):
+    expected = rows_of(trainer.fit([config]).tables["nodes"])
+    monkeypatch.setattr(sparse, "ENTRIES_PER_BATCH", 1000)
+    monkeypatch.setattr(samples, "ITEMS_PER_BLOCK", 1000)
+    monkeypatch.setattr(histograms, "CELLS_PER_STEP", 200)
+    monkeypatch.setattr(histograms, "_COMBINATIONS_PER_LANE", 40)
+    assert_same_rows(rows_of(trainer.fit([config]).tables["nodes"]), expected, tolerance=0)
