@@ -46,3 +46,10 @@ def test_many_small_blocks_and_lanes_give_the_trees_of_one_large_block(monkeypat
     monkeypatch.setattr(histograms, "CELLS_PER_STEP", 200)
     monkeypatch.setattr(histograms, "_COMBINATIONS_PER_LANE", 40)
     assert_same_rows(rows_of(trainer.fit([config]).tables["nodes"]), expected, tolerance=0)
+
+
+def test_rows_go_through_each_split_once(spark, monkeypatch, trainer):
+    applied, apply = spark.sparkContext.accumulator(0), routes.Moves.apply
+    monkeypatch.setattr(routes.Moves, "apply", lambda *given: applied.add(1) or apply(*given))
+    trainer.only([ALL_ROWS]).fit([DecisionTree(max_depth=4, num_features=30)])
+    assert applied.value == 4
