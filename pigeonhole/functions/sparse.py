@@ -71,9 +71,20 @@ class SparseRows:
 
     def at(self, row: np.ndarray, feature: np.ndarray) -> np.ndarray:
         """The weight of each given feature in the vector of the row given with it."""
-        (keys, values), wanted = self._by_key, row * NUM_FEATURES + feature
+        (width, marks), weights = self._marks, np.zeros(len(row))
+        asked = np.flatnonzero(marks[row * width + (feature & width - 1)])
+        (keys, values), wanted = self._by_key, row[asked] * NUM_FEATURES + feature[asked]
         entry = keys.searchsorted(wanted)
-        return np.where(keys[entry] == wanted, values[entry], 0)
+        weights[asked] = np.where(keys[entry] == wanted, values[entry], 0)
+        return weights
+
+    @cached_property
+    def _marks(self) -> tuple[int, np.ndarray]:
+        """For each row, a mark at the last bits of each of its features. Most absent features need no search."""
+        width = 8 << (len(self.row) // max(self.n_rows, 1)).bit_length()
+        marks = np.zeros(self.n_rows * width, bool)
+        marks[self.row * width + (self.column & width - 1)] = True
+        return width, marks
 
     @cached_property
     def _by_key(self) -> tuple[np.ndarray, np.ndarray]:

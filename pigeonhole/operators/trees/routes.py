@@ -6,12 +6,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from pigeonhole.functions.packed import offsets_of
-from pigeonhole.functions.sparse import SparseRows, spans
+from pigeonhole.functions.sparse import SparseRows, small_batches, spans
 from pigeonhole.operators.trees.samples import Block, Placement
 
 # A stored node's key is its tree's number times this, plus its node_id.
@@ -74,15 +75,21 @@ def descend(rows: DataFrame, shared_splits: Broadcast) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, feature, threshold = (column.to_numpy() for column in shared_splits.value.columns)
-        for batch in batches:
+        children = (keys + keys % KEYS_PER_TREE).repeat(2) + np.tile([0, 1], len(keys))
+        by_key = pd.Index(keys)
+        split_of_child = by_key.get_indexer(children)
+        for batch in small_batches(batches):
             vectors, nodes = SparseRows.of(batch), SparseRows.of_lists(batch["reached"], batch["reached"])
-            reached, moving = nodes.column, np.arange(len(nodes.row) if len(keys) else 0)
-            while len(moving):
-                split = keys.searchsorted(reached[moving]).clip(max=len(keys) - 1)
-                is_inner = keys[split] == reached[moving]
-                moving, split = moving[is_inner], split[is_inner]
-                goes_right = vectors.at(nodes.row[moving], feature[split]) > threshold[split]
-                reached[moving] += reached[moving] % KEYS_PER_TREE + goes_right
+            reached = nodes.column
+            for _, part in nodes.chunks(np.diff(nodes.offsets())):
+                split = by_key.get_indexer(reached[part])
+                moving, split = np.flatnonzero(split >= 0) + part.start, split[split >= 0]
+                while len(moving):
+                    child = 2 * split + (vectors.at(nodes.row[moving], feature[split]) > threshold[split])
+                    split = split_of_child[child]
+                    arrived = np.flatnonzero(split < 0)
+                    reached[moving[arrived]] = children[child[arrived]]
+                    moving, split = moving[split >= 0], split[split >= 0]
             yield batch.set_column(batch.schema.get_field_index("reached"), "reached", *nodes.lists(reached))
 
     return rows.mapInArrow(walk, rows.schema.toNullable())

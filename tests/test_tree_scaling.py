@@ -53,3 +53,13 @@ def test_rows_go_through_each_split_once(spark, monkeypatch, trainer):
     monkeypatch.setattr(routes.Moves, "apply", lambda *given: applied.add(1) or apply(*given))
     trainer.only([ALL_ROWS]).fit([DecisionTree(max_depth=4, num_features=30)])
     assert applied.value == 4
+
+
+def test_a_pass_makes_room_only_for_the_labels_that_a_node_can_have(monkeypatch, trainer):
+    passes, examine = [], growth._examine
+    monkeypatch.setattr(growth, "_examine", lambda *given: passes.append(given[1]) or examine(*given))
+    rows = trainer.training.rows.selectExpr("* EXCEPT (label)", "double(indices[0]) AS label")
+    grown = rows_of(Trainer.prepare(rows, [FOREST]).fit([FOREST]).tables["nodes"])
+    n_labels = {(node["tree"], node["node_id"]): len(node["classes"]) for node in grown}
+    for node in (node for nodes in passes[1:] for node in nodes.itertuples()):
+        assert n_labels[node.tree, node.node_id] <= node.most_labels <= n_labels[node.tree, node.node_id // 2]
