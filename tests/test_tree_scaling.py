@@ -63,3 +63,17 @@ def test_a_pass_makes_room_only_for_the_labels_that_a_node_can_have(monkeypatch,
     n_labels = {(node["tree"], node["node_id"]): len(node["classes"]) for node in grown}
     for node in (node for nodes in passes[1:] for node in nodes.itertuples()):
         assert n_labels[node.tree, node.node_id] <= node.most_labels <= n_labels[node.tree, node.node_id // 2]
+
+
+def test_a_node_is_judged_only_by_the_rules_whose_trees_reach_it(monkeypatch, trainer):
+    leading_cuts, n_skipped = growth.leading_cuts, []
+
+    def checked(blocks, slots, nodes, rules, resolution):
+        cuts, wanted = leading_cuts(blocks, slots, nodes, rules, resolution), set(zip(nodes["slot"], nodes["rule"]))
+        assert {(cut.slot, cut.rule) for cut in cuts.collect()} <= wanted
+        n_skipped.append(len(slots["slot"]) * len(rules) - len(wanted))
+        return cuts
+
+    monkeypatch.setattr(growth, "leading_cuts", checked)
+    trainer.fit([DecisionTree(3, 16, num_features=1), DecisionTree(3, 64, num_features=30)])
+    assert n_skipped[0] == 0 < n_skipped[-1]
