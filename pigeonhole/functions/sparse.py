@@ -148,10 +148,19 @@ class SparseMatrix:
         dense, is_entry = np.zeros((len(starts), self.width)), np.zeros((len(starts), self.width), bool)
         dense[cells], is_entry[cells] = self.value[places], True
         entry_bits, offsets = np.packbits(is_entry, axis=1), rows.offsets()
-        for some, part in rows.chunks(np.diff(offsets) * self.width):
-            firsts = offsets[some] - part.start
-            sums = np.add.reduceat(dense[key_of_entry[part]] * rows.value[part, None], firsts)
-            met = np.unpackbits(np.bitwise_or.reduceat(entry_bits[key_of_entry[part]], firsts), 1, self.width)
+        per_row = np.diff(offsets)
+        is_even = per_row.min() == per_row.max()
+        for some, part in rows.chunks(per_row * self.width):
+            if is_even:
+                # Rows of one length, such as the leaves reached in a forest, add up without a loop over the rows.
+                keys, values = (own[part].reshape(-1, per_row[0]).T for own in (key_of_entry, rows.value))
+                sums = np.einsum("erc,er->rc", dense.take(keys, axis=0), values)
+                bits = np.bitwise_or.reduce(entry_bits.take(keys, axis=0))
+            else:
+                firsts = offsets[some] - part.start
+                sums = np.add.reduceat(dense[key_of_entry[part]] * rows.value[part, None], firsts)
+                bits = np.bitwise_or.reduceat(entry_bits[key_of_entry[part]], firsts)
+            met = np.unpackbits(bits, 1, self.width)
             yield some, np.where(met, sums, -np.inf)
 
     def _sparse_products(

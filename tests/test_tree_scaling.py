@@ -77,3 +77,13 @@ def test_a_node_is_judged_only_by_the_rules_whose_trees_reach_it(monkeypatch, tr
     monkeypatch.setattr(growth, "leading_cuts", checked)
     trainer.fit([DecisionTree(3, 16, num_features=1), DecisionTree(3, 64, num_features=30)])
     assert n_skipped[0] == 0 < n_skipped[-1]
+
+
+def test_the_votes_of_equally_many_trees_are_summed_for_all_rows_at_once(monkeypatch):
+    calls, einsum, chance = [], np.einsum, np.random.default_rng(3)
+    monkeypatch.setattr(np, "einsum", lambda *given: calls.append(given) or einsum(*given))
+    shares, reached = chance.random((40, 11)) * (chance.random((40, 11)) < 0.2), chance.integers(40, size=(200, 5))
+    (votes,) = sparse.SparseMatrix.alike(*np.nonzero(shares), 11, [shares[shares > 0]])
+    leaves = sparse.SparseRows(200, np.arange(200).repeat(5), reached.ravel(), np.full(1000, 0.2))
+    ((_, scores),), expected = votes.products(leaves), shares[reached].mean(axis=1)
+    assert scores == pytest.approx(np.where(expected > 0, expected, -np.inf)) and len(calls) == 1
