@@ -65,6 +65,16 @@ def test_a_pass_makes_room_only_for_the_labels_that_a_node_can_have(monkeypatch,
         assert n_labels[node.tree, node.node_id] <= node.most_labels <= n_labels[node.tree, node.node_id // 2]
 
 
+def test_histograms_are_added_up_as_they_arrive(monkeypatch):
+    held, merged, keys = [], Cells.merged, np.arange(100)[::-1] << 40
+    monkeypatch.setattr(histograms, "CELLS_PER_STEP", 100)
+    monkeypatch.setattr(Cells, "merged", lambda cells: held.append(len(cells)) or merged(cells))
+    sent = (Cells(keys, np.full(100, 200), *np.full((100, 2), [1 / no, no]).T).compact() for no in range(1, 401))
+    total = histograms._added_up(part.expanded() for part in sent)
+    assert total.key.tolist() == sorted(keys) and max(held) == 200
+    assert set(zip(total.n, total.least, total.most)) == {(80_000, 1 / 400, 400)}
+
+
 def test_a_node_is_judged_only_by_the_rules_whose_trees_reach_it(monkeypatch, trainer):
     leading_cuts, n_skipped = growth.leading_cuts, []
 
