@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ MAX_ROWS_RANKED_IN_ONE_TASK = 1_000_000
 _SALTED_KEYS = 5_000
 _ROWS_PER_SALT = 100_000
 _SMALL_INPUT_BYTES_PER_CORE = 4 << 20
+_INPUT_BYTES_PER_RANGE = 24 << 20
+_LEAST_ROWS_PER_RANGE = 1_000
 
 
 def concurrently(*actions: Callable[[], Any], spark: SparkSession) -> list[Any]:
@@ -37,9 +40,20 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+
+
+def clustered(rows: DataFrame, n_rows: int, key: str, row_id: str) -> DataFrame:
+    """Deal rows into even partitions that each hold few values of a key. A frequent value fills several."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A source without statistics reports a huge size, so the rows set a limit too.
+    n_ranges = min(_input_bytes(rows) / _INPUT_BYTES_PER_RANGE, n_rows / _LEAST_ROWS_PER_RANGE)
+    return rows.repartitionByRange(cores * max(math.ceil(n_ranges / cores), 1), key, F.xxhash64(row_id))
+
+
+def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(place).computeStats().sizeInBytes())) for place in range(inputs.size()))
-    return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    return sum(int(str(inputs.apply(place).computeStats().sizeInBytes())) for place in range(inputs.size()))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pigeonhole.execution import concurrently, fingerprint, spread
+from pigeonhole.execution import clustered, concurrently, fingerprint, spread
 from pigeonhole.functions.aggregates import repeatable_mean
 from pigeonhole.operators import metrics
 from pigeonhole.operators.classifier import Classifier, Trainer
@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 Model = TypeVar("Model", Featurizer, Classifier)
 # The label of a category that the featurizer never saw. Such rows are predicted, always wrongly, but not learned.
 UNKNOWN_LABEL = -1.0
+# Up to so many categories, a task's counts are small without sorting the documents by category first.
+_FEW_CATEGORIES = 8
 
 
 class Mode(StrEnum):
@@ -81,7 +83,8 @@ class Experiment(ExitStack):
         metrics.require_metrics([metric])
         self.spark, self.folder, self.folds, self.grids = documents.sparkSession, folder, folds, grids
         self.metric, self._storing, self._fingerprint = metric, Lock(), None
-        self._counted = count_terms(spread(labelled(documents).select("row_id", "doc_id", "split", "category", "text")))
+        self._documents = documents.select("row_id", "doc_id", "split", "category", "text")
+        self._counted = count_terms(spread(labelled(self._documents)))
         self.featurizer = self._featurizer(f"{folder}/models/featurizer", mode, strict_holdout)
 
     @cached_property
@@ -174,11 +177,22 @@ class Experiment(ExitStack):
         """The fingerprint of the documents' term counts, which the first call stores for the passes to come."""
         with self._storing:
             if self._fingerprint is None:
-                self._counted = self.enter_context(scratch_tables(self.spark))(self._counted)
+                self._counted = self.enter_context(scratch_tables(self.spark))(self._counted_by_category())
                 vars(self).pop("vectors", None)
                 self._fingerprint = fingerprint(self._counted.withColumn("term_counts", F.unwrap_udt("term_counts")))
             return self._fingerprint
 
+    def _counted_by_category(self) -> DataFrame:
+        """The term counts, with few categories in each partition.
+
+        Selection and all learners count rows by feature and label. A task that meets every label sends
+        nearly as many counts as it reads entries, and trees have it do so for each fold and depth.
+        """
+        n_rows, n_categories = self._documents.agg(F.count("category"), F.approx_count_distinct("category")).first()
+        if n_categories <= _FEW_CATEGORIES:
+            return self._counted
+        return count_terms(clustered(labelled(self._documents), n_rows, "category", "row_id"))
+
     def _learnable(self) -> DataFrame:
         self._input()
         return self.vectors.where(F.col("label") != UNKNOWN_LABEL)

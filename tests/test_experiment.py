@@ -239,3 +239,19 @@ def test_the_command_line_works_on_real_folders(spark, odd_dir, tmp_path):
             cli.main(f"report {stage} --results {tmp_path}/corpus --out {tmp_path}/d".split())
     cli.main(f"report cv --results {tmp_path}/results --out {tmp_path}/b --save {tmp_path}/pairs".split())
     assert_rows(spark.read.parquet(f"{tmp_path}/pairs"), rows_of(reports.compare_classifiers(spark, odd_dir)))
+
+
+def test_a_category_is_counted_by_few_tasks_and_a_frequent_one_by_several(spark, tmp_path):
+    documents = spark.range(4000).selectExpr(
+        "id AS row_id",
+        "id AS doc_id",
+        "'training' AS split",
+        "if(id % 3 = 0, string(id % 40), 'frequent') AS category",
+        "concat('word', id % 7) AS text",
+    )
+    with Experiment(documents, str(tmp_path)) as featurized:
+        placed = featurized.vectors.selectExpr("row_id", "category", "spark_partition_id() AS task").collect()
+    assert sorted(row.row_id for row in placed) == list(range(4000))
+    sizes = Counter(row.task for row in placed)
+    assert len({(row.category, row.task) for row in placed}) < 41 + len(sizes)
+    assert max(sizes.values()) < sum(row.category == "frequent" for row in placed)
