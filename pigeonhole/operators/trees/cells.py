@@ -6,6 +6,7 @@ reads only the columns of the features that it drew, and a small one only its ow
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pigeonhole.functions.packed import Packed, gathered, offsets_of, run_starts
 from pigeonhole.functions.sparse import NUM_FEATURES, spans
 from pigeonhole.operators.selection import KeptFeatures
-from pigeonhole.operators.trees.samples import Block, Labels, Placement
+from pigeonhole.operators.trees.samples import Block, Crowds, Labels, Placement
 
 # So many entries at a time stay in the CPU cache.
 _ENTRIES_PER_STEP = 1 << 17
@@ -112,22 +113,38 @@ class OpenSlots:
         """Count batches of blocks. A pair's weights of one feature come together, in ascending order."""
         pair_keys = self.slot_no * len(self.labels) + self.label_no
         for batch in batches:
-            for block, labels, placement in zip(Block.read(batch), Labels.read(batch), Placement.read(batch)):
+            parts = (part.read(batch) for part in (Block, Labels, Placement, Crowds))
+            for block, labels, placement, crowds in zip(*parts):
+                if not len(block.values):
+                    continue
                 label_no = self.labels.searchsorted(labels.distinct)[block.value_label]
                 for fit, kept in self._kept.items():
                     place = kept.places(block.feature)
                     place[place < 0] = NUM_FEATURES
-                    counts = self._count(block, placement, fit, place)
+                    of_crowds = self._count_crowds(block, crowds, fit)
+                    counts = itertools.chain(of_crowds, self._count(block, placement, fit, place))
                     for some in gathered(counts, lambda own: len(own[0]), _ENTRIES_PER_STEP):
                         no, value, n = map(np.concatenate, zip(*some))
                         pair = _positions(pair_keys, no * len(self.labels) + label_no[value])
                         yield Tally(kept, pair, place[value], block.weight[value], n)
 
+    def _open_in(self, fit: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those given slots that are open in a fit, and a number for each that is right for those."""
+        no = self["slot"].searchsorted(slots).clip(max=len(self["slot"]) - 1)
+        return np.flatnonzero((self["slot"][no] == slots) & (self["held_out"][no] == fit)), no
+
+    def _count_crowds(self, block: Block, crowds: Crowds, fit: int) -> Iterator[tuple]:
+        """Slot numbers, values and their rows for the crowds of one fit."""
+        own, numbers = self._open_in(fit, crowds.crowd_slots)
+        for position, no in zip(own, numbers[own]):
+            drawn = self._kept[fit].feature[self._drawn_places(no)]
+            value, n = _count_columns(block, drawn, crowds.times(position))
+            yield np.full(len(value), no), value, n
+
     def _count(self, block: Block, placement: Placement, fit: int, place: np.ndarray) -> Iterator[tuple]:
-        """Slot numbers, values and their rows for the slots of one fit, each by the cheaper of the two ways."""
-        no = self["slot"].searchsorted(placement.slots).clip(max=len(self["slot"]) - 1)
-        own = np.flatnonzero((self["slot"][no] == placement.slots) & (self["held_out"][no] == fit))
-        if not len(own) or not len(block.values):
+        """The same for the listed slots of one fit, each by the cheaper of the two ways."""
+        own, no = self._open_in(fit, placement.slots)
+        if not len(own):
             return
         features, per_row = self._kept[fit].feature, len(block.values) / block.n_rows
         first, end = block.first_value[features], block.first_value[features + 1]
@@ -136,8 +153,9 @@ class OpenSlots:
         in_columns = entries_before[n_features] * n_drawn / n_features + _COLUMN_OVERHEAD
         is_large = 2 * placement.sizes[own] * per_row > in_columns
         for position in own[is_large]:
-            drawn = self._drawn_places(no[position])
-            value, n = _count_columns(block, first[drawn], end[drawn], *placement.rows_in(position))
+            (members, times), times_of = placement.rows_in(position), np.zeros(block.n_rows, placement.times.dtype)
+            times_of[members] = times
+            value, n = _count_columns(block, features[self._drawn_places(no[position])], times_of)
             yield np.full(len(value), no[position]), value, n
         for some in placement.parts(own[~is_large], _ENTRIES_PER_STEP / per_row):
             yield self._count_rows(block, some, place)
@@ -148,9 +166,8 @@ class OpenSlots:
         return (np.arange(self["n_drawn"][no]) - self["start"][no]) * inverse % self["n_features"][no]
 
     def _count_rows(self, block: Block, some: Placement, place_of: np.ndarray) -> tuple:
-        no, rows = self["slot"].searchsorted(some.slots), some.members.astype(np.int64)
-        lengths = block.row_offsets[rows + 1] - block.row_offsets[rows]
-        value, row = block.values.take(spans(block.row_offsets[rows], lengths)), np.arange(len(rows)).repeat(lengths)
+        no, (value, lengths) = self["slot"].searchsorted(some.slots), block.values_of(some.members)
+        row = np.arange(len(lengths)).repeat(lengths)
         if (self["n_drawn"][no] < self["n_features"][no]).any():
             n_entries = _run_sums(lengths, some.offsets[:-1])
             turn = self["stride"][no].repeat(n_entries) * place_of.take(value)
@@ -168,10 +185,9 @@ class OpenSlots:
         return no[usable], value[usable], n[usable]
 
 
-def _count_columns(block: Block, first: np.ndarray, end: np.ndarray, members: np.ndarray, times: np.ndarray) -> tuple:
-    """The values in the given ranges that the members have, and how often."""
-    times_of = np.zeros(block.n_rows, times.dtype)
-    times_of[members] = times
+def _count_columns(block: Block, features: np.ndarray, times_of: np.ndarray) -> tuple:
+    """The values of the given features that a slot has, and how often, given how often it holds each row."""
+    first, end = block.first_value[features], block.first_value[features + 1]
     offsets, value = block.value_offsets, spans(first, end - first)
     holders = block.holders[spans(offsets[first], offsets[end] - offsets[first])]
     n = _run_sums(times_of.take(holders).astype(np.int64), offsets_of(offsets[value + 1] - offsets[value])[:-1])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pigeonhole.functions.packed import offsets_of
 from pigeonhole.functions.sparse import SparseRows, small_batches, spans
-from pigeonhole.operators.trees.samples import Block, Placement
+from pigeonhole.operators.trees.samples import Block, Crowds, Placement, to_bits
 
 # A stored node's key is its tree's number times this, plus its node_id.
 KEYS_PER_TREE = 1 << 32
@@ -35,15 +35,30 @@ class Moves:
     threshold: np.ndarray
     left: np.ndarray
 
-    def apply(self, block: Block, placed: Placement) -> Placement:
+    def apply(self, block: Block, placed: Placement, crowds: Crowds) -> tuple[Placement, Crowds]:
         """Replace each decided slot by those of its children that hold rows of the block."""
+        thinned, crowds = crowds.seat(self._move_crowds(block, crowds))
+        return Placement.concat([self._move_lists(block, placed), thinned]), crowds
+
+    def _move_crowds(self, block: Block, crowds: Crowds) -> Iterator[tuple[int, int, np.ndarray]]:
+        first, end = (self.slot.searchsorted(crowds.crowd_slots, side) for side in ("left", "right"))
+        for position, (slot, draw) in enumerate(zip(crowds.crowd_slots, crowds.crowd_draws)):
+            bits = crowds.bits(position)
+            if slot < self.first_slot:
+                yield slot, draw, bits
+            for no in range(first[position], end[position]):
+                goes_right = to_bits(block.exceeds(self.feature[no], self.threshold[no]))
+                yield self.left[no], draw, bits & ~goes_right
+                yield self.left[no] + 1, draw, bits & goes_right
+
+    def _move_lists(self, block: Block, placed: Placement) -> Placement:
         first = self.slot.searchsorted(placed.slots, "left")
         n_splits = self.slot.searchsorted(placed.slots, "right") - first
         split, position = spans(first, n_splits), np.arange(len(first)).repeat(n_splits)
         is_large = placed.sizes[position] >= _ROWS_WORTH_A_COLUMN
         small, small_splits = placed.take(position[~is_large]), split[~is_large]
         own = small_splits.repeat(small.sizes)
-        weights = block.vectors.at(small.members.astype(np.int64), self.feature[own])
+        weights = block.weights_at(small.members, self.feature[own])
         judged = [(small.members, small.times, weights > self.threshold[own])]
         for at, no in zip(position[is_large], split[is_large]):
             members, times = placed.rows_in(at)
@@ -59,13 +74,14 @@ class Moves:
 
 
 def advance(blocks: DataFrame, shared_moves: Broadcast) -> DataFrame:
-    """Carry each block's ``Placement`` through broadcast ``Moves``."""
+    """Carry each block's ``Placement`` and ``Crowds`` through broadcast ``Moves``."""
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (block, placed) in enumerate(zip(Block.read(batch), Placement.read(batch))):
-                moved = shared_moves.value.apply(block, placed)
-                yield pa.record_batch(dict(zip(batch.schema.names, batch.slice(row, 1).columns)) | moved.columns())
+            for row, parts in enumerate(zip(Block.read(batch), Placement.read(batch), Crowds.read(batch))):
+                placed, crowds = shared_moves.value.apply(*parts)
+                before = dict(zip(batch.schema.names, batch.slice(row, 1).columns))
+                yield pa.record_batch(before | placed.columns() | crowds.columns())
 
     return blocks.mapInArrow(move, blocks.schema)
 

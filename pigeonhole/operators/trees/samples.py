@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -18,9 +18,11 @@ from pigeonhole.operators.selection import KeptFeatures
 from pigeonhole.operators.training_set import ALL_ROWS
 from pigeonhole.operators.trees.specs import TreeSpec
 
-# Entries, once by row and once by feature, plus pairs of a row and a root. Each takes about five bytes.
+# Entries, once by row and once by feature, plus pairs of a row and a root. Each takes up to five bytes.
 ITEMS_PER_BLOCK = 7_000_000
 _ROWS_PER_STEP = 1 << 17
+# A slot with so many rows, and with this share of its block, is smaller and faster as a bit per row than as a list.
+_CROWD_ROWS, _CROWD_SHARE = 128, 1 / 16
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Block(Packed):
         keys = (entries.column.astype(np.int64) * len(labels.distinct) + label_no) * len(weights) + weight_no
         order = np.argsort(keys)
         offsets = np.append(run_starts(keys[order]), len(keys)).astype(np.int32)
-        first, values = order[offsets[:-1]], np.empty(len(keys), np.int32)
+        first, values = order[offsets[:-1]], np.empty(len(keys), np.min_scalar_type(len(offsets)))
         values[order] = np.arange(len(first)).repeat(np.diff(offsets))
         described = entries.column[first], label_no[first], entries.value[first]
         return cls(*described, entries.offsets(), values, offsets, _narrow(entries.row, entries.n_rows)[order])
@@ -65,6 +67,21 @@ class Block(Packed):
         row = np.arange(self.n_rows).repeat(np.diff(self.row_offsets))
         return SparseRows(self.n_rows, row, self.feature.take(self.values), self.weight.take(self.values))
 
+    def values_of(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the given rows, one row after the other, and how many each row has."""
+        starts = self.row_offsets.take(members)
+        lengths = self.row_offsets[1:].take(members) - starts
+        return self.values.take(spans(starts, lengths)), lengths
+
+    def weights_at(self, members: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """The weight of each given feature in the row given with it. Only many rows are worth an index of them all."""
+        if len(members) > self.n_rows:
+            return self.vectors.at(members.astype(np.int64), feature)
+        (values, lengths), weights = self.values_of(members), np.zeros(len(members))
+        found = np.flatnonzero(self.feature.take(values) == feature.astype(np.int32).repeat(lengths))
+        weights[lengths.cumsum().searchsorted(found, "right")] = self.weight[values[found]]
+        return weights
+
     def exceeds(self, feature: int, threshold: float) -> np.ndarray:
         """For each row, whether its weight of the feature is above a threshold that isn't negative."""
         first, end = self.first_value[feature : feature + 2]
@@ -111,8 +128,63 @@ class Placement(Packed):
         return map(self.take, np.split(positions, bounds)[1:])
 
 
+@dataclass(frozen=True)
+class Crowds(Packed):
+    """The slots that hold much of a block, each as one bit per row. The other slots are in its ``Placement``.
+
+    Most rows lack any given feature, so most of a tree's sample stays in one slot from depth to depth.
+    ``drawn`` has the times of all rows for one draw after the other, and all folds share a draw.
+    """
+
+    crowd_slots: np.ndarray
+    crowd_draws: np.ndarray
+    crowd_bits: np.ndarray
+    drawn: np.ndarray
+    row_count: np.ndarray
+
+    def bits(self, position: int) -> np.ndarray:
+        """The rows of the crowd at one position, as ``to_bits`` gives them."""
+        return self.crowd_bits.reshape(len(self.crowd_slots), -1)[position]
+
+    def times(self, position: int) -> np.ndarray:
+        """How often each row of the block is in the crowd at one position."""
+        drawn = self._draw(self.crowd_draws[position])
+        return np.unpackbits(self.bits(position).view(np.uint8), count=len(drawn)) * drawn
+
+    def seat(self, slots: Iterable[tuple[int, int, np.ndarray]]) -> tuple[Placement, Crowds]:
+        """Lay out slots of the same block, each given as its number, its draw and its bits. Empty ones go."""
+        n_rows, crowded = self.row_count[0], []
+        nobody = np.empty(0, np.int64)
+        listed = [Placement(nobody, nobody, _narrow(nobody, n_rows), self.drawn[:0])]
+        for slot, draw, bits in slots:
+            size = int(np.bitwise_count(bits).sum())
+            if size >= max(_CROWD_ROWS, _CROWD_SHARE * n_rows):
+                crowded.append((slot, draw, bits))
+            elif size:
+                members = _narrow(set_bits(bits), n_rows)
+                listed.append(Placement(np.array([slot]), np.array([size]), members, self._draw(draw)[members]))
+        numbers, draws = (np.array([own[field] for own in crowded], np.int64) for field in (0, 1))
+        bits = np.array([own[2] for own in crowded], np.uint64).ravel()
+        return Placement.concat(listed), replace(self, crowd_slots=numbers, crowd_draws=draws, crowd_bits=bits)
+
+    def _draw(self, no: int) -> np.ndarray:
+        return self.drawn.reshape(-1, self.row_count[0])[no]
+
+
+def to_bits(mask: np.ndarray) -> np.ndarray:
+    """A mask as words of 64 bits."""
+    words = np.zeros(-(-len(mask) // 64), np.uint64)
+    words.view(np.uint8)[: -(-len(mask) // 8)] = np.packbits(mask)
+    return words
+
+
+def set_bits(words: np.ndarray) -> np.ndarray:
+    """Where the mask behind ``to_bits`` was true."""
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8)).view(bool))
+
+
 def row_blocks(rows: DataFrame, kept: Iterable[KeptFeatures], roots: Sequence[TreeSpec]) -> DataFrame:
-    """One row per ``Block``, with its ``Labels`` and ``Placement``. ``roots`` names a tree for each root slot.
+    """One row per ``Block``, with its ``Labels``, ``Placement`` and ``Crowds``. ``roots`` has a tree per root slot.
 
     A vector is stored once, however many fits and trees learn from it, with the features that any of them keeps.
     """
@@ -134,11 +206,12 @@ def row_blocks(rows: DataFrame, kept: Iterable[KeptFeatures], roots: Sequence[Tr
         for batch in map(pa.concat_batches, gathered(map(restricted, small_batches(batches)), items, ITEMS_PER_BLOCK)):
             distinct, label_no = np.unique(batch["label"].to_numpy(), return_inverse=True)
             labels, entries = Labels(distinct, _narrow(label_no, len(distinct))), SparseRows.of(batch)
-            placement = _drawn(batch["fold"].to_numpy(), batch["row_hash"].to_numpy(), roots)
-            yield pa.record_batch(Block.of(entries, labels).columns() | labels.columns() | placement.columns())
+            placed = _drawn(batch["fold"].to_numpy(), batch["row_hash"].to_numpy(), roots)
+            parts = Block.of(entries, labels), labels, *placed
+            yield pa.record_batch({name: column for part in parts for name, column in part.columns().items()})
 
     narrow = rows.select("label", "indices", "weights", "fold", F.xxhash64("row_id").alias("row_hash"))
-    return narrow.mapInArrow(prepare, ", ".join(part.schema() for part in (Block, Labels, Placement)))
+    return narrow.mapInArrow(prepare, ", ".join(part.schema() for part in (Block, Labels, Placement, Crowds)))
 
 
 def label_totals(blocks: DataFrame, first_slot: int) -> DataFrame:
@@ -146,8 +219,11 @@ def label_totals(blocks: DataFrame, first_slot: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for labels, placement in zip(Labels.read(batch), Placement.read(batch)):
+            for labels, placement, crowds in zip(Labels.read(batch), Placement.read(batch), Crowds.read(batch)):
                 width = len(labels.distinct)
+                of_crowds = _crowd_totals(labels, crowds, first_slot)
+                for some in gathered(of_crowds, lambda own: len(own[0]), _ROWS_PER_STEP):
+                    yield pa.record_batch(list(map(np.concatenate, zip(*some))), ["slot", "label", "n"])
                 for some in placement.parts(np.flatnonzero(placement.slots >= first_slot), _ROWS_PER_STEP):
                     keys = (np.arange(len(some.slots)) * width).repeat(some.sizes) + labels.label_no.take(some.members)
                     n_keys = len(some.slots) * width
@@ -156,18 +232,29 @@ def label_totals(blocks: DataFrame, first_slot: int) -> DataFrame:
                     no, label_no = np.divmod(keys[n > 0], width)
                     yield pa.record_batch({"slot": some.slots[no], "label": labels.distinct[label_no], "n": n[n > 0]})
 
-    counted = blocks.select(*Labels.names(), *Placement.names()).mapInArrow(count, "slot long, label double, n long")
+    placed = blocks.select(*Labels.names(), *Placement.names(), *Crowds.names())
+    counted = placed.mapInArrow(count, "slot long, label double, n long")
     return counted.groupBy("slot", "label").agg(F.sum("n").alias("n_label"))
 
 
-def _drawn(fold: np.ndarray, row_hash: np.ndarray, roots: Sequence[TreeSpec]) -> Placement:
+def _crowd_totals(labels: Labels, crowds: Crowds, first_slot: int) -> Iterator[tuple]:
+    """The slot, its labels and their rows, for each crowd from ``first_slot`` on."""
+    label_no = labels.label_no.astype(np.intp)
+    for position in np.flatnonzero(crowds.crowd_slots >= first_slot):
+        n = np.bincount(label_no, crowds.times(position)).astype(np.int64)
+        present = np.flatnonzero(n)
+        yield np.full(len(present), crowds.crowd_slots[position]), labels.distinct[present], n[present]
+
+
+def _drawn(fold: np.ndarray, row_hash: np.ndarray, roots: Sequence[TreeSpec]) -> tuple[Placement, Crowds]:
     """Put rows into the roots whose samples hold them."""
-    samples = []
-    for slot, tree in enumerate(roots):
-        times = tree.times_drawn(row_hash) * ((fold != tree.held_out) | (tree.held_out == ALL_ROWS))
-        members = _narrow(np.flatnonzero(times), len(times))
-        samples.append(Placement(np.array([slot]), np.array([len(members)]), members, times[members].astype(np.uint8)))
-    return Placement.concat(samples)
+    by_draw = {tree.draw: tree for tree in roots}
+    drawn = np.array([tree.times_drawn(row_hash).astype(np.uint8) for tree in by_draw.values()])
+    is_drawn, draw_no = [to_bits(times > 0) for times in drawn], {draw: no for no, draw in enumerate(by_draw)}
+    in_fit = {fit: to_bits((fold != fit) | (fit == ALL_ROWS)) for fit in {tree.held_out for tree in roots}}
+    draws, nobody = [draw_no[tree.draw] for tree in roots], np.empty(0, np.int64)
+    samples = ((slot, no, is_drawn[no] & in_fit[tree.held_out]) for slot, (tree, no) in enumerate(zip(roots, draws)))
+    return Crowds(nobody, nobody, nobody, drawn.ravel(), np.array([len(fold)])).seat(samples)
 
 
 def _narrow(numbers: np.ndarray, limit: int) -> np.ndarray:

@@ -51,6 +51,11 @@ class TreeSpec:
             return (self.held_out,)
         return self.held_out, self.rule.seed, self.tree_no, self.rule.num_features
 
+    @property
+    def draw(self) -> tuple:
+        """Trees with the same draw take a row equally often, unless they hold it out."""
+        return self.rule.seed, self.tree_no
+
     @property
     def salt(self) -> int:
         """What sets this tree's draws apart from those of other trees and seeds."""

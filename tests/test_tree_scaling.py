@@ -11,6 +11,7 @@ from pigeonhole.operators.configs import DecisionTree, RandomForest
 from pigeonhole.operators.training_set import ALL_ROWS
 from pigeonhole.operators.trees import growth, histograms, routes, samples
 from pigeonhole.operators.trees.cells import Cells
+from pigeonhole.operators.trees.specs import trees_for
 from tests.support import assert_same_rows, rows_of, vectors_frame
 
 N_ROWS = 4000
@@ -97,3 +98,16 @@ def test_the_votes_of_equally_many_trees_are_summed_for_all_rows_at_once(monkeyp
     leaves = sparse.SparseRows(200, np.arange(200).repeat(5), reached.ravel(), np.full(1000, 0.2))
     ((_, scores),), expected = votes.products(leaves), shares[reached].mean(axis=1)
     assert scores == pytest.approx(np.where(expected > 0, expected, -np.inf)) and len(calls) == 1
+
+
+def test_the_samples_of_a_cross_validated_forest_take_under_half_a_byte_per_row_and_tree(trainer):
+    roots = trees_for([RandomForest()], [*range(10), ALL_ROWS])
+    assert samples.row_blocks(trainer.training.rows, [], roots).toArrow().nbytes < N_ROWS * len(roots) / 2
+
+
+def test_rows_kept_as_bits_give_the_trees_of_rows_kept_as_lists(monkeypatch, trainer):
+    kinds = [[FOREST], [DecisionTree(3, 4, num_features=5), DecisionTree(3, 64, num_features=30)]]
+    grown = [rows_of(trainer.fit(configs).tables["nodes"]) for configs in kinds]
+    monkeypatch.setattr(samples, "_CROWD_ROWS", N_ROWS + 1)
+    for configs, nodes in zip(kinds, grown):
+        assert_same_rows(nodes, rows_of(trainer.fit(configs).tables["nodes"]), tolerance=0)
