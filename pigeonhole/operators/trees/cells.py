@@ -1,7 +1,8 @@
 """Counting the entries of a block that its open slots may split on.
 
 A *cell* counts the rows of one slot that have a given label and a given level of a feature. A large slot
-reads only the columns of the features that it drew, and a small one only its own rows.
+reads only the columns of the features that it drew, and a small one only its own rows. Trees without random
+draws have much the same crowds in every fold and under every rule, so those read only the rows that differ.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pigeonhole.functions.packed import Packed, gathered, offsets_of, run_starts
 from pigeonhole.functions.sparse import NUM_FEATURES, spans
 from pigeonhole.operators.selection import KeptFeatures
-from pigeonhole.operators.trees.samples import Block, Crowds, Labels, Placement
+from pigeonhole.operators.trees.samples import Block, Crowds, Labels, Placement, set_bits
 
 # So many entries at a time stay in the CPU cache.
 _ENTRIES_PER_STEP = 1 << 17
 # What it costs to turn to one slot's columns, in entries.
 _COLUMN_OVERHEAD = 10_000
+# The counts that a task keeps of a block's crowds for others to start from, and the most crowds that they may be of.
+_REMEMBERED_COUNTS, _REMEMBERED_SLOTS = 1 << 22, 64
 
 
 @dataclass(frozen=True)
@@ -86,6 +89,37 @@ class Tally:
         return (height * resolution + 1e-9).astype(np.int32)
 
 
+class ValueCounter:
+    """Counts the values in sets of a block's rows, each from the counts of the most similar recent set."""
+
+    def __init__(self, block: Block) -> None:
+        self.block = block
+        size = min(_REMEMBERED_SLOTS, 1 + _REMEMBERED_COUNTS // max(len(block.feature), 1))
+        self._members = np.zeros((size, -(-block.n_rows // 64)), np.uint64)
+        self._counts = [np.zeros(len(block.feature), np.int32)] * size
+        self._n_counted = 0
+
+    def count(self, bits: np.ndarray) -> np.ndarray:
+        """For each of the block's values, how many of the rows whose bits are set have it."""
+        distance = np.bitwise_count(self._members ^ bits).sum(axis=1)
+        if distance[nearest := distance.argmin()] < np.bitwise_count(bits).sum():
+            known, counts = self._members[nearest], self._counts[nearest].copy()
+            self._add(counts, set_bits(bits & ~known), 1)
+            self._add(counts, set_bits(known & ~bits), -1)
+        else:
+            self._add(counts := np.zeros_like(self._counts[0]), set_bits(bits), 1)
+        oldest = self._n_counted % len(self._counts)
+        self._members[oldest], self._counts[oldest] = bits, counts
+        self._n_counted += 1
+        return counts
+
+    def _add(self, counts: np.ndarray, members: np.ndarray, sign: int) -> None:
+        step = 1 + _ENTRIES_PER_STEP * self.block.n_rows // len(self.block.values)
+        for first in range(0, len(members), step):
+            values, _ = self.block.values_of(members[first : first + step])
+            np.add.at(counts, values.astype(np.intp), np.int32(sign))
+
+
 class OpenSlots:
     """The slots that a pass may split, numbered in order, and their *pairs* of a slot and a label, likewise.
 
@@ -118,10 +152,11 @@ class OpenSlots:
                 if not len(block.values):
                     continue
                 label_no = self.labels.searchsorted(labels.distinct)[block.value_label]
+                counter = ValueCounter(block)
                 for fit, kept in self._kept.items():
                     place = kept.places(block.feature)
                     place[place < 0] = NUM_FEATURES
-                    of_crowds = self._count_crowds(block, crowds, fit)
+                    of_crowds = self._count_crowds(counter, crowds, fit, place)
                     counts = itertools.chain(of_crowds, self._count(block, placement, fit, place))
                     for some in gathered(counts, lambda own: len(own[0]), _ENTRIES_PER_STEP):
                         no, value, n = map(np.concatenate, zip(*some))
@@ -133,12 +168,17 @@ class OpenSlots:
         no = self["slot"].searchsorted(slots).clip(max=len(self["slot"]) - 1)
         return np.flatnonzero((self["slot"][no] == slots) & (self["held_out"][no] == fit)), no
 
-    def _count_crowds(self, block: Block, crowds: Crowds, fit: int) -> Iterator[tuple]:
+    def _count_crowds(self, counter: ValueCounter, crowds: Crowds, fit: int, place: np.ndarray) -> Iterator[tuple]:
         """Slot numbers, values and their rows for the crowds of one fit."""
         own, numbers = self._open_in(fit, crowds.crowd_slots)
         for position, no in zip(own, numbers[own]):
-            drawn = self._kept[fit].feature[self._drawn_places(no)]
-            value, n = _count_columns(block, drawn, crowds.times(position))
+            times = crowds.times(position)
+            if self["n_drawn"][no] == self["n_features"][no] and times.max() == 1:
+                counts = counter.count(crowds.bits(position))
+                value = np.flatnonzero((counts > 0) & (place < self["n_features"][no]))
+                n = counts[value].astype(np.int64)
+            else:
+                value, n = _count_columns(counter.block, self._kept[fit].feature[self._drawn_places(no)], times)
             yield np.full(len(value), no), value, n
 
     def _count(self, block: Block, placement: Placement, fit: int, place: np.ndarray) -> Iterator[tuple]:

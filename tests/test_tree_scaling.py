@@ -9,7 +9,7 @@ from pigeonhole.functions import sparse
 from pigeonhole.operators.classifier import Trainer
 from pigeonhole.operators.configs import DecisionTree, RandomForest
 from pigeonhole.operators.training_set import ALL_ROWS
-from pigeonhole.operators.trees import growth, histograms, routes, samples
+from pigeonhole.operators.trees import cells, growth, histograms, routes, samples
 from pigeonhole.operators.trees.cells import Cells
 from pigeonhole.operators.trees.specs import trees_for
 from tests.support import assert_same_rows, rows_of, vectors_frame
@@ -111,3 +111,13 @@ def test_rows_kept_as_bits_give_the_trees_of_rows_kept_as_lists(monkeypatch, tra
     monkeypatch.setattr(samples, "_CROWD_ROWS", N_ROWS + 1)
     for configs, nodes in zip(kinds, grown):
         assert_same_rows(nodes, rows_of(trainer.fit(configs).tables["nodes"]), tolerance=0)
+
+
+def test_each_further_fold_of_a_tree_reads_only_the_rows_in_which_it_differs(spark, monkeypatch, trainer):
+    config, rows = DecisionTree(max_depth=1, num_features=30), trainer.training.rows
+    ten_folds = Trainer.prepare(rows.withColumn("fold", rows.row_id % 10), [config], range(10))
+    n_read = spark.sparkContext.accumulator(0)
+    for module in (cells, samples):
+        monkeypatch.setattr(module, "spans", lambda *given: n_read.add(int(given[1].sum())) or sparse.spans(*given))
+    ten_folds.fit([config])
+    assert 0 < n_read.value < 3 * sparse.entries(rows).count()
