@@ -85,6 +85,7 @@ class Scorer:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels, matrices = shared.value
             for kept, config_no, evidence in _encoded(batches, encode):
+                evidence, case = _distinct(evidence) if listing is Listing.NONE else (evidence, slice(None))
                 prediction, probability = np.full((2, evidence.n_rows), np.nan)
                 listed = [(np.empty(0, int), np.empty(0), np.empty(0))]
                 for some, scores in matrices[channels[config_no]].products(evidence):
@@ -95,9 +96,9 @@ class Scorer:
                     listed.append((row + some.start, labels[column], shares[row, column]))
                 row, *entries = map(np.concatenate, zip(*listed))
                 added = {
-                    "config_no": np.full(evidence.n_rows, config_no, np.int32),
-                    "prediction": pa.array(prediction, from_pandas=True),
-                    "probability": pa.array(probability, from_pandas=True),
+                    "config_no": np.full(len(kept), config_no, np.int32),
+                    "prediction": pa.array(prediction[case], from_pandas=True),
+                    "probability": pa.array(probability[case], from_pandas=True),
                     "probabilities": pa.MapArray.from_arrays(row.searchsorted(np.arange(len(kept) + 1)), *entries),
                 }
                 yield pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | added)
@@ -203,6 +204,14 @@ def _encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tup
                 yield part.drop_columns(_INPUTS), config_no, evidence
 
 
+def _distinct(evidence: SparseRows) -> tuple[SparseRows, np.ndarray | slice]:
+    """The evidence to score, and where each row's is. Rows that give only a key, as a tree's leaf, share its scores."""
+    if not np.array_equal(evidence.row, np.arange(evidence.n_rows)) or (evidence.value != 1).any():
+        return evidence, slice(None)
+    keys, case = np.unique(evidence.column, return_inverse=True)
+    return SparseRows(len(keys), np.arange(len(keys)), keys, np.ones(len(keys))), case
+
+
 def _is_listed(listing: Listing, scores: np.ndarray, labels: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
     if listing is Listing.OWN_LABEL:
         return (scores > -np.inf) & (rows["label"].to_numpy(zero_copy_only=False)[:, None] == labels)

@@ -74,3 +74,14 @@ def test_long_vectors_are_scored_a_bounded_number_of_entries_at_a_time():
         assert np.array_equal(evidence.value, kept["row_id"].to_numpy().repeat(length) + 1)
         seen += kept["row_id"].to_pylist()
     assert seen == list(range(n_rows))
+
+
+def test_rows_that_end_in_one_leaf_of_a_tree_are_scored_once(spark, monkeypatch):
+    made = [{"label": no % 4 if no % 5 else 9, "vector": {no % 4: 1}} for no in range(400)]
+    rows = vectors_frame(spark, made).coalesce(1)
+    model = Classifier.fit(rows, DecisionTree(max_depth=3, num_features=4))
+    n_scored, winners = spark.sparkContext.accumulator(0), scoring._winners
+    monkeypatch.setattr(scoring, "_winners", lambda *given: n_scored.add(len(given[0])) or winners(*given))
+    found = {row.row_id: (row.prediction, row.probability) for row in model.predict(rows).collect()}
+    assert found == {no: (no % 4, 0.8) for no in range(400)}
+    assert n_scored.value == 4
